@@ -41,7 +41,7 @@ def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     distinct = points.groupBy("point").count().select(array_to_vector("point").alias("features"), "count").persist()
     try:
         attainable = min(segments, distinct.count())
-        learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
+        learner = KMeans(k=attainable, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
         for attempt in range(_ATTEMPTS):
             model = learner.setSeed(seed + attempt).setInitMode("random" if attempt else "k-means||").fit(distinct)
             if sum(size > 0 for size in model.summary.clusterSizes) == attainable:

@@ -95,12 +95,20 @@ def _segment_keys(spellings: DataFrame, places: list[tuple[int, int, int]], part
 
 
 def _deletion_keys(spellings: DataFrame, max_edits: int) -> DataFrame:
-    """One key per way of deleting up to ``max_edits`` characters, from right to left; cut 0 deletes none."""
+    """One key per text that deleting up to ``max_edits`` characters can leave.
+
+    Cuts go from right to left, and cut 0 deletes nothing. Deleting only the last of a run of
+    equal characters gives each such text exactly once.
+    """
     rest, cut = F.col("rest"), F.col("cut")
+    ends_run = F.substring(rest, cut, 1) != F.substring(rest, cut + 1, 1)
     variants = spellings.withColumns({"rest": F.col("text"), "cut": F.length("text") + 1})
     for _ in range(max_edits):
-        variants = variants.withColumn("cut", F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0)))))
-        variants = variants.withColumn("rest", F.when(cut > 0, F.overlay(rest, F.lit(""), cut, 1)).otherwise(rest))
+        variants = (
+            variants.withColumn("cut", F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0)))))
+            .where((cut == 0) | ends_run)
+            .withColumn("rest", F.when(cut > 0, F.overlay(rest, F.lit(""), cut, 1)).otherwise(rest))
+        )
     return variants.select("block", "text", F.xxhash64("block", rest).alias("key"))
 
 

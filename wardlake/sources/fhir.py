@@ -21,7 +21,8 @@ def fhir_items(messages: DataFrame) -> DataFrame:
         return F.coalesce(*[F.try_variant_get(of, f"$.{path}", "string") for path in paths])
 
     def target_of(*links: str) -> Column:
-        return F.substring_index(text(*[f"{link}.reference" for link in links]), "/", -1)
+        reference = text(*[f"{link}.reference" for link in links])
+        return F.nullif(F.substring_index(reference, "/", -1), F.lit(""))
 
     entries = F.try_variant_get("document", "$.entry", "array<struct<resource variant>>")
     resources = F.coalesce(entries["resource"], F.array("document"))
