@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.clinical.privacy import LINEAGE_COLUMN, tag_lineage
 from wardlake.functions.text import as_code, as_title, is_filled
 from wardlake.functions.times import time_column, utc_date
-from wardlake.operators.changes import ChangeLayout, merge_in_phases, replay_in_order
+from wardlake.operators.changes import ChangeLayout, changed_keys, merge_in_phases, replay_in_order
 from wardlake.operators.relational import first_per_key
 
 ENCOUNTER_CHANGES = ChangeLayout(key="encounter_id", value="status")
@@ -79,6 +79,12 @@ def replay_changes(encounters: DataFrame, changes: DataFrame) -> DataFrame:
     return replay_in_order(encounters, typed_changes(changes), ENCOUNTER_CHANGES)
 
 
+def touched_by(changes: DataFrame, encounters: DataFrame, column: str) -> DataFrame:
+    """The distinct values that changed encounters have in ``column``, before or after the replay."""
+    before = encounters.join(changed_keys(changes, ENCOUNTER_CHANGES), "encounter_id", "left_semi")
+    return before.unionByName(replay_changes(before, changes)).select(column).distinct()
+
+
 def count_changed() -> Column:
     """Aggregate: the number of amended or cancelled encounters."""
     return F.count_if(F.col("status").isin(*CHANGED_STATUSES))

@@ -93,5 +93,5 @@ def _common_shape(rows: DataFrame, record_id: str, category: str | None, value:
 
 
 def _readable_results(labs: DataFrame) -> DataFrame:
-    typed = labs.withColumns({"test_name": as_code("test_name"), "result_value": parse_number("result_value")})
-    return typed.dropna(subset=["test_name", "result_value"]).select("lab_id", "patient_id", "test_name", "result_value")
+    typed = {"test_name": as_code("test_name"), "result_value": parse_number("result_value")}
+    return labs.withColumns(typed).dropna(subset=list(typed)).select("lab_id", "patient_id", *typed)

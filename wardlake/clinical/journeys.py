@@ -35,7 +35,7 @@ def timeline(encounters: DataFrame, messages: DataFrame) -> DataFrame:
         "message": entries_of(patient_events(first_deliveries(messages)), "message_id", "message_type"),
     }
     numbered = scan_in_order(
-        stack_labelled("source", sources),
+        pin(stack_labelled("source", sources)),
         ["patient_id"],
         ["event_time", "source", "record_id"],
         time_axis("event_time"),
@@ -48,7 +48,8 @@ def timeline(encounters: DataFrame, messages: DataFrame) -> DataFrame:
 
 def inpatient_returns(encounters: DataFrame, within_days: int = 30) -> DataFrame:
     """Each inpatient stay that was not cancelled, with the patient's next one at any facility."""
-    stays = encounters.where((F.col("encounter_type") == "Inpatient") & ~F.col("status").eqNullSafe("CANCELLED"))
+    is_stay = (F.col("encounter_type") == "Inpatient") & ~F.col("status").eqNullSafe("CANCELLED")
+    stays = pin(encounters.where(is_stay).select("patient_id", "facility", "event_date", *_VISIT_ORDER))
     following = {"next": F.struct("encounter_id", "facility", "event_date")}
     days = F.datediff("next.event_date", "event_date")
     return scan_in_order(stays, ["patient_id"], _VISIT_ORDER, time_axis("event_time"), following=following).select(
@@ -71,7 +72,7 @@ def messages_in_context(
     sent = messages.withColumns({"site": as_code("facility"), "message_time": parse_time("event_time")})
     visits = encounters.select("patient_id", "facility", "event_time", "encounter_id")
     matches = nearest_in_time(
-        sent, visits.toDF(*keys, "message_time", "encounter_id"), keys, "message_time", "previous", within
+        sent, visits.toDF(*keys, "message_time", "encounter_id"), keys, "message_time", "previous", within, pin
     )
     return sent.join(matches.where(F.col("match").isNotNull()), [*keys, "message_time"], "left").select(
         "message_id",
@@ -88,7 +89,7 @@ def handoffs(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     visits = encounters.join(providers, "provider_id", "left_semi").select("patient_id", "provider_id", *_VISIT_ORDER)
     previous = {"source": F.col("provider_id")}
     return (
-        scan_in_order(visits, ["patient_id"], _VISIT_ORDER, time_axis("event_time"), previous=previous)
+        scan_in_order(pin(visits), ["patient_id"], _VISIT_ORDER, time_axis("event_time"), previous=previous)
         .where(F.col("source") != F.col("provider_id"))
         .groupBy("source", F.col("provider_id").alias("target"))
         .agg(F.count("*").alias("weight"))

@@ -27,9 +27,15 @@ class Facts(NamedTuple):
 
 
 def encounter_measures(encounters: DataFrame, key: str = "patient_id") -> DataFrame:
-    """The ``ENCOUNTER_MEASURES`` of each ``key`` that has encounters. Every status counts."""
-    aggregates = (F.count("*"), F.max("event_time"), F.count_distinct("facility"), F.count_distinct("provider_id"))
-    return encounters.groupBy(key).agg(*[value.alias(name) for name, value in zip(ENCOUNTER_MEASURES, aggregates)])
+    """The ``ENCOUNTER_MEASURES`` of each ``key`` that has encounters. Every status counts.
+
+    Two distinct counts beside plain aggregates would triple the rows; two grouping sets double them.
+    """
+    groups = encounters.groupingSets([(key, "facility"), (key, "provider_id")], key, "facility", "provider_id").agg(
+        F.when(F.grouping("facility") == 0, F.count("*")).alias("visits"), F.max("event_time").alias("latest")
+    )
+    aggregates = (F.sum("visits"), F.max("latest"), F.count("facility"), F.count("provider_id"))
+    return groups.groupBy(key).agg(*aggregates).toDF(key, *ENCOUNTER_MEASURES)
 
 
 def with_measures(subjects: DataFrame, facts: Facts, key: str = "patient_id") -> DataFrame:
@@ -54,10 +60,9 @@ def patient_profiles(demographics: DataFrame, facts: Facts) -> DataFrame:
 
 
 def recompute_profiles(profiles: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """All ``profiles``, with the encounter measures of ``patients`` recomputed and all else kept."""
-    affected = patients.select("patient_id").distinct()
-    measured = encounter_measures(encounters.join(affected, "patient_id", "left_semi"))
-    fresh = affected.join(measured, "patient_id", "left").fillna(0, subset=list(ENCOUNTER_MEASURES))
+    """All ``profiles``, with the encounter measures of the distinct ``patients`` recomputed and all else kept."""
+    measured = encounter_measures(encounters.join(patients, "patient_id", "left_semi"))
+    fresh = patients.join(measured, "patient_id", "left").fillna(0, subset=list(ENCOUNTER_MEASURES))
     update = F.col("update")
     return (
         profiles.join(fresh.select("patient_id", F.struct(*ENCOUNTER_MEASURES).alias("update")), "patient_id", "left")

@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.clinical.encounters import replay_changes, touched_by
+from wardlake.clinical.profiles import Facts, patient_profiles, recompute_profiles
 from wardlake.operators.relational import first_per_key, overall
+from wardlake.sources.scratch import pin, temporary_pins
 
 HIGH = "HIGH"
 
@@ -57,10 +60,27 @@ def is_high(tier: str = "risk_tier") -> Column:
     return F.col(tier) == HIGH
 
 
+def score_breakdown(profiles: DataFrame, rules: RiskRules = STANDARD_RULES) -> DataFrame:
+    """Per patient and feature: its value, the ``points`` it earns and the ``next_bound`` that would earn more."""
+
+    def explained(feature: str, bands: Mapping[float, int]) -> Column:
+        value = F.col(feature)
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            value.cast("double").alias("feature_value"),
+            _band(value, bands, 0).alias("points"),
+            F.coalesce(*[F.when(value < bound, float(bound)) for bound in sorted(bands)]).alias("next_bound"),
+        )
+
+    return profiles.select("patient_id", F.inline(F.array(*[explained(*rule) for rule in rules.points.items()])))
+
+
 def care_team_alerts(scored: DataFrame, encounters: DataFrame) -> DataFrame:
     """One alert per HIGH patient, addressed to the facility and provider of their latest encounter."""
-    latest = first_per_key(encounters, ["patient_id"], [F.desc("event_time"), F.desc("encounter_id")])
-    alerts = scored.where(is_high()).select("patient_id", "risk_score", "alert", "last_encounter")
+    alerts = pin(scored.where(is_high()).select("patient_id", "risk_score", "alert", "last_encounter"))
+    last_seen = alerts.select("patient_id", F.col("last_encounter").alias("event_time"))
+    last_visits = encounters.join(last_seen, last_seen.columns, "left_semi")
+    latest = first_per_key(last_visits, ["patient_id"], [F.desc("encounter_id")])
     return alerts.join(latest.select("patient_id", "facility", "provider_id"), "patient_id", "left")
 
 
@@ -77,6 +97,21 @@ def score_changes(before: DataFrame, after: DataFrame, rules: RiskRules = STANDA
     )
 
 
+def scores_moved_by(
+    changes: DataFrame, demographics: DataFrame, facts: Facts, rules: RiskRules = STANDARD_RULES
+) -> DataFrame:
+    """The ``score_changes`` that a change feed causes. Only the patients it touches are profiled."""
+    with temporary_pins(changes.sparkSession) as hold:
+        facts = facts._replace(encounters=hold(facts.encounters))
+        patients = hold(touched_by(changes, facts.encounters, "patient_id"))
+        registered, encounters, claims, labs = (
+            rows.join(patients, "patient_id", "left_semi") for rows in (demographics, *facts)
+        )
+        before = hold(patient_profiles(registered, Facts(encounters, claims, labs)))
+        after = recompute_profiles(before, replay_changes(encounters, changes), patients)
+        return pin(score_changes(before, after, rules))
+
+
 def recent_risk(
     profiles: DataFrame, encounters: DataFrame, days: int = 30, rules: RiskRules = STANDARD_RULES
 ) -> DataFrame:

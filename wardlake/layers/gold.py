@@ -5,25 +5,32 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.clinical.encounters import ENCOUNTER_CHANGES, replay_changes
 from wardlake.clinical.privacy import tag_lineage, view_for_role
 from wardlake.clinical.profiles import Facts, patient_profiles, recompute_profiles
 from wardlake.clinical.volume import daily_volume
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.changes import changed_keys
+from wardlake.operators.relational import stack
+from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Partition, Position, Table
 
 _SILVER_ENCOUNTERS = "silver/encounters"
 
 
-def sync_daily_volume(lake: Lakehouse) -> None:
-    """Bring the daily table level with the stored encounters.
+def sync(lake: Lakehouse) -> None:
+    """Bring the daily volume and the profiles level with the stored encounters.
 
-    The table remembers which version of them it reflects, so only dates written since then are
-    recomputed, and a run that stopped between the two tables is completed by the next.
+    Each table remembers which version of the encounters it reflects, so only what was written
+    since is looked at, and a run that stopped between two tables is completed by the next.
     """
-    current = Position(_SILVER_ENCOUNTERS, lake.encounters.version())
+    sync_daily_volume(lake)
+    sync_profiles(lake)
+
+
+def sync_daily_volume(lake: Lakehouse) -> None:
+    """Recompute the dates that were written to the encounters since the daily table last followed them."""
+    current = _encounters_now(lake)
     reflected = lake.encounter_daily.position_in(current.source)
     if reflected is None:
         lake.encounter_daily.replace(daily_volume(lake.encounters.read()), current)
@@ -39,15 +46,29 @@ def refresh_daily_volume(
     daily.rewrite(dates, daily_volume(encounters.where(daily.within(dates))), position)
 
 
+def sync_profiles(lake: Lakehouse) -> None:
+    """Recompute the patients whose encounters differ from those that the profiles last followed."""
+    current = _encounters_now(lake)
+    reflected = lake.patient_360.position_in(current.source)
+    if reflected is None:
+        publish_profiles(lake)
+    elif dates := lake.encounters.changed_since(reflected):
+        with temporary_pins(lake.spark) as pin:
+            patients = pin(_patients_who_differ(lake.encounters.read(dates, reflected), lake.encounters.read(dates)))
+            refresh_profiles(lake, lake.encounters.read(), patients, current)
+
+
 def publish_profiles(lake: Lakehouse) -> Table:
     """Rebuild all patient profiles from the stored Silver tables."""
     facts = Facts(*[lake.silver(feed).read() for feed in Facts._fields])
-    return lake.patient_360.replace(patient_profiles(lake.silver("demographics").read(), facts))
+    return lake.patient_360.replace(patient_profiles(lake.silver("demographics").read(), facts), _encounters_now(lake))
 
 
-def refresh_profiles(lake: Lakehouse, encounters: DataFrame, patients: DataFrame) -> Table:
+def refresh_profiles(
+    lake: Lakehouse, encounters: DataFrame, patients: DataFrame, position: Position | None = None
+) -> Table:
     """Upsert the stored profiles of ``patients``, recomputed from the current ``encounters``."""
-    return lake.patient_360.replace(recompute_profiles(lake.patient_360.read(), encounters, patients))
+    return lake.patient_360.replace(recompute_profiles(lake.patient_360.read(), encounters, patients), position)
 
 
 def publish_for_analysts(lake: Lakehouse, scored: DataFrame) -> Table:
@@ -55,7 +76,11 @@ def publish_for_analysts(lake: Lakehouse, scored: DataFrame) -> Table:
     return lake.analyst_patient_360.replace(tag_lineage(view_for_role(scored, "analyst"), "patient_360"))
 
 
-def touched_by(changes: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The dates and patients that hold a changed encounter before or after the changes are replayed."""
-    before = encounters.join(changed_keys(changes, ENCOUNTER_CHANGES), "encounter_id", "left_semi")
-    return before.unionByName(replay_changes(before, changes)).select("event_date", "patient_id").distinct()
+def _encounters_now(lake: Lakehouse) -> Position:
+    return Position(_SILVER_ENCOUNTERS, lake.encounters.version())
+
+
+def _patients_who_differ(before: DataFrame, after: DataFrame) -> DataFrame:
+    """An encounter whose profiled columns are unchanged occurs twice, once in each state."""
+    profiled = ("encounter_id", "patient_id", "event_time", "facility", "provider_id")
+    return stack([before, after]).groupBy(*profiled).count().where(F.col("count") == 1).select("patient_id").distinct()

@@ -40,7 +40,8 @@ def forecast_from(counts: DataFrame, first_day: date, days: int = 14) -> DataFra
     history = counts.where((offset < 0) & F.col("facility").isNotNull())
     latest, usual = total_of_last(1), total_of_last(_LEVEL_WEEKS) / _LEVEL_WEEKS
     level = F.when(F.abs(latest - usual) > _LEVEL_SHIFT_DEVIATIONS * F.sqrt(usual), latest).otherwise(usual)
-    own = history.groupBy("facility", F.pmod(offset, 7).alias("weekday")).agg(total_of_last(_PATTERN_WEEKS).alias("own"))
+    weekday = F.pmod(offset, 7).alias("weekday")
+    own = history.groupBy("facility", weekday).agg(total_of_last(_PATTERN_WEEKS).alias("own"))
     group = own.groupBy("weekday").agg(F.sum("own").alias("group"))
 
     week = Window.partitionBy("facility")

@@ -55,8 +55,8 @@ class SchemaDrift(NamedTuple):
 
     @classmethod
     def of(cls, table: DataFrame, expected: Collection[str]) -> SchemaDrift:
-        differing = sorted({*table.columns} ^ {*expected})
-        return cls([name for name in differing if name in expected], [name for name in differing if name not in expected])
+        present, wanted = set(table.columns), set(expected)
+        return cls(missing=sorted(wanted - present), unexpected=sorted(present - wanted))
 
     def __bool__(self) -> bool:
         return bool(self.missing or self.unexpected)

@@ -58,13 +58,15 @@ def field_drift(
 ) -> DataFrame:
     """Per topic, day and top-level JSON key: how many decodable records have it, and whether that is OK."""
     group, name = ["topic", "arrival_date"], F.col("field_name")
+    keys = F.when(F.col("outcome") == "ok", F.json_object_keys(payload_text()))
+    # Undecodable records are dropped after counting; filtering first would parse each payload again.
     shapes = (
         with_decoded_fields(records, fields=())
-        .where(F.col("outcome") == "ok")
-        .select(*POSITION, utc_date("broker_time").alias("arrival_date"), F.json_object_keys(payload_text()).alias("keys"))
+        .select(*POSITION, utc_date("broker_time").alias("arrival_date"), keys.alias("keys"))
         .distinct()
         .groupBy(*group, "keys")
-        .count()
+        .agg(F.count("keys").alias("count"))
+        .where(F.col("count") > 0)
     )
     totals = shapes.groupBy(*group).agg(F.sum("count").alias("records"))
     absent_share = (F.col("records") - F.col("present")) / F.col("records")

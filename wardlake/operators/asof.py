@@ -12,9 +12,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import micros
+from wardlake.functions.times import micros, shifted
 from wardlake.operators.ordered import SLICE_ROWS, scan_in_order, time_axis
-from wardlake.operators.relational import stack
+from wardlake.operators.relational import overall, stack
+from wardlake.sources.scratch import Pin
 
 
 def nearest_in_time(
@@ -24,6 +25,7 @@ def nearest_in_time(
     time: str,
     direction: Literal["previous", "following"],
     within: timedelta,
+    pin: Pin,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """One row per distinct ``keys`` and non-null ``time`` of ``probes``, with its ``match``.
@@ -33,8 +35,10 @@ def nearest_in_time(
     candidates, looking back takes the greatest and looking ahead the smallest.
     """
     details = [name for name in candidates.columns if name not in (*keys, time)]
-    offered = candidates.dropna(subset=[*keys, time]).select(*keys, time, F.struct(time, *details).alias("_offer"))
-    asked = probes.where(F.col(time).isNotNull()).select(*keys, time).distinct()
+    asked = pin(probes.select(*keys, time).distinct()).where(F.col(time).isNotNull())
+    span = overall(asked, shifted(F.min(time), -within)), overall(asked, shifted(F.max(time), within))
+    reachable = pin(candidates.dropna(subset=list(keys)).where(F.col(time).between(*span)))
+    offered = reachable.select(*keys, time, F.struct(time, *details).alias("_offer"))
     is_probe = F.col("_offer").isNull()
     # At equal times a probe must sort so that the candidates lie on the side it looks at.
     merged = stack([asked, offered]).withColumn("_turn", is_probe if direction == "previous" else ~is_probe)

@@ -62,7 +62,7 @@ def scan_in_order(
 
     Each mapping gives new column names and the expressions behind them: ``previous`` and
     ``following`` take the nearest non-null value in an earlier or a later row, and ``running``
-    sums up to and including the row.
+    sums up to and including the row. ``rows`` are read three times, so pin them if they are costly.
     """
     previous, following, running = previous or {}, following or {}, running or {}
     sliced = _with_slices(rows, keys, axis).withColumns({**previous, **following, **running})

@@ -1,9 +1,9 @@
 """Weighted PageRank with a guaranteed relative error for every node.
 
-When teleports and the scores of dead ends are both spread evenly, PageRank is proportional to the
-solution of ``mass = 1 + damping · Pᵀ mass``. Iterating that needs no total over all nodes, only a
-join and a sum per step. Moreover, once a step moves no node's mass by more than e, every mass is
-within the fraction e of its limit.
+Teleports and the scores of dead ends are both spread evenly. So in the limit every node's mass
+exceeds its inflow by the same even share. If the excesses of an estimate lie between ``low`` and
+``high``, each of its scores is within the factor ``high / low`` of its limit. That is the stopping
+rule: it needs no fixed number of steps, and a well-mixed graph meets it after a few.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.relational import overall
 from wardlake.sources.scratch import pin, temporary_pins
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 4
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -24,30 +24,32 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    mass = 1 + F.coalesce("inflow", F.lit(0.0))
     with temporary_pins(edges.sparkSession) as hold:
         totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
         passed_on = damping * F.col("weight") / F.col("total")
         links = hold(edges.join(totals, "source").select("source", "target", passed_on.alias("share")))
 
-        def step(inflows: DataFrame) -> DataFrame:
-            """``gain`` is what the last step added to a mass; it spreads along the same links."""
-            return (
-                links.join(inflows.withColumnRenamed("node", "source"), "source", "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("share") * mass).alias("inflow"), F.sum(F.col("share") * F.col("gain")).alias("gain"))
-            )
-
-        first_inflow = F.sum("share")
-        inflows = links.groupBy(F.col("target").alias("node")).agg(
-            first_inflow.alias("inflow"), first_inflow.alias("gain")
-        )
+        inflows = links.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("inflow"))
+        even_share = 1 - damping
         while True:
             for _ in range(_STEPS_PER_CHECK):
-                inflows = step(inflows)
-            inflows = hold(inflows)
-            if inflows.where(F.col("gain") > tolerance / (1 + tolerance)).isEmpty():
+                earlier, inflows = inflows, _step(links, inflows, even_share)
+            both = nodes.join(earlier.toDF("node", "earlier"), "node", "left").join(inflows, "node", "left")
+            inflows = hold(both.fillna(0, subset=["earlier", "inflow"]))
+            excess = even_share + F.col("earlier") - F.col("inflow")
+            low, high, even_share = inflows.agg(F.min(excess), F.max(excess), F.avg(excess)).first()
+            if low is None or high <= low * (1 + tolerance):
                 break
 
-        masses = nodes.join(inflows, "node", "left").select("node", mass.alias("mass"))
-        return pin(masses.select("node", (F.col("mass") / overall(masses, F.sum("mass"))).alias("score")))
+        mass = F.col("inflow") + even_share
+        return pin(inflows.select("node", (mass / overall(inflows, F.sum(mass))).alias("score")))
+
+
+def _step(links: DataFrame, inflows: DataFrame, even_share: float) -> DataFrame:
+    """Pass every node's mass, which is its inflow and the even share, along its links."""
+    mass = even_share + F.coalesce("inflow", F.lit(0.0))
+    return (
+        links.join(inflows.withColumnRenamed("node", "source"), "source", "left")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("share") * mass).alias("inflow"))
+    )

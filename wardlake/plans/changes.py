@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.clinical.encounters import (
     ENCOUNTER_CHANGES,
     merge_changes,
     merge_with_lineage,
     replay_changes,
+    touched_by,
     typed_changes,
 )
 from wardlake.clinical.profiles import patient_profiles
-from wardlake.clinical.risk import score_changes
+from wardlake.clinical.risk import scores_moved_by
 from wardlake.clinical.volume import daily_volume
 from wardlake.layers import gold, silver
-from wardlake.operators.history import audit_changes, version_history
+from wardlake.operators.history import as_of, audit_changes, version_history
 from wardlake.plans import inputs
 from wardlake.sources.feeds import CHANGE_FEED, raw_path, read_archived, read_change_feed
 from wardlake.sources.scratch import temporary_pins
@@ -23,13 +28,15 @@ from wardlake.sources.scratch import temporary_pins
 
 def cdc_merge(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the JSON-lines change feed in phases (updates, deletes, inserts) and store the result."""
-    merged = merge_changes(inputs.encounters(spark, archive), _changes_from_files(spark, archive))
-    return inputs.new_lakehouse(spark).encounters.replace(merged).read()
+    with _changes_from_files(spark, archive) as changes:
+        merged = merge_changes(inputs.encounters(spark, archive), changes)
+        return inputs.new_lakehouse(spark).encounters.replace(merged).read()
 
 
 def cdc_merge_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the change feed into the stored encounters, replacing them safely, and report the counts."""
-    return silver.merge_feed(inputs.lakehouse_with_encounters(spark, archive), _changes_from_files(spark, archive))
+    with _changes_from_files(spark, archive) as changes:
+        return silver.merge_feed(inputs.lakehouse_with_encounters(spark, archive), changes)
 
 
 def encounter_lineage(spark: SparkSession, archive: str) -> DataFrame:
@@ -64,37 +71,42 @@ def encounter_history(spark: SparkSession, archive: str) -> DataFrame:
     return inputs.new_lakehouse(spark).encounter_history.replace(versions).read()
 
 
+def encounters_as_of(spark: SparkSession, archive: str, position: int | None = None) -> DataFrame:
+    """Show auditors the encounters as they stood at a position in the change log, by default its midpoint."""
+    if position is None:
+        first, last = inputs.changes(spark, archive).agg(F.min("change_seq"), F.max("change_seq")).first()
+        position = 0 if first is None else first + (last - first) // 2
+    return as_of(encounter_history(spark, archive), position).drop("valid_from_seq", "valid_to_seq", "is_current")
+
+
 def gold_daily_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Store the daily volume, then bring it up to date with the changes, recomputing only their dates."""
     lake, changes = inputs.new_lakehouse(spark), inputs.changes(spark, archive)
     with temporary_pins(spark) as pin:
         encounters = pin(inputs.encounters(spark, archive))
         daily = lake.encounter_daily.replace(daily_volume(encounters))
-        dates = daily.partitions_of(gold.touched_by(changes, encounters))
+        dates = daily.partitions_of(touched_by(changes, encounters, "event_date"))
         gold.refresh_daily_volume(lake, replay_changes(encounters, changes), dates)
     return daily.read()
 
 
 def patient_360_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Store the profiles, then bring them up to date with the changes, recomputing only their patients."""
-    _, refreshed = _profiles_before_and_after(spark, archive)
-    return refreshed
+    lake, changes, facts = inputs.new_lakehouse(spark), inputs.changes(spark, archive), inputs.facts(spark, archive)
+    with temporary_pins(spark) as pin:
+        facts = facts._replace(encounters=pin(facts.encounters))
+        lake.patient_360.replace(patient_profiles(read_archived(spark, archive, "demographics"), facts))
+        patients = pin(touched_by(changes, facts.encounters, "patient_id"))
+        return gold.refresh_profiles(lake, replay_changes(facts.encounters, changes), patients).read()
 
 
 def risk_score_changes(spark: SparkSession, archive: str) -> DataFrame:
     """Show whose risk the changes move, and which alerts must be raised or cleared."""
-    return score_changes(*_profiles_before_and_after(spark, archive))
+    demographics = read_archived(spark, archive, "demographics")
+    return scores_moved_by(inputs.changes(spark, archive), demographics, inputs.facts(spark, archive))
 
 
-def _changes_from_files(spark: SparkSession, archive: str) -> DataFrame:
-    return read_change_feed(spark, raw_path(inputs.restore_raw_files(spark, archive, [CHANGE_FEED]), CHANGE_FEED))
-
-
-def _profiles_before_and_after(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
-    lake, changes, facts = inputs.new_lakehouse(spark), inputs.changes(spark, archive), inputs.facts(spark, archive)
-    with temporary_pins(spark) as pin:
-        encounters = pin(facts.encounters)
-        profiles = patient_profiles(read_archived(spark, archive, "demographics"), facts._replace(encounters=encounters))
-        before = lake.patient_360.replace(profiles).read()
-        patients = pin(gold.touched_by(changes, encounters))
-        return before, gold.refresh_profiles(lake, replay_changes(encounters, changes), patients).read()
+@contextmanager
+def _changes_from_files(spark: SparkSession, archive: str) -> Iterator[DataFrame]:
+    with inputs.raw_files(spark, archive, [CHANGE_FEED]) as raw_folder:
+        yield read_change_feed(spark, raw_path(raw_folder, CHANGE_FEED))

@@ -101,3 +101,9 @@ SELECT patient_id, o.risk_score AS old_score, n.risk_score AS new_score,
 FROM ({SCORED_PROFILES}) o JOIN ({scored(REFRESHED_PROFILES)}) n USING (patient_id)
 WHERE o.risk_score <> n.risk_score
 """
+
+VERSIONS_AT_MIDPOINT = f"""
+WITH log AS (SELECT min(change_seq) + (max(change_seq) - min(change_seq)) // 2 AS midpoint FROM encounters_cdc)
+SELECT * EXCLUDE (valid_from_seq, valid_to_seq, is_current) FROM ({ENCOUNTER_VERSIONS})
+WHERE (valid_from_seq <= (FROM log)) IS NOT FALSE AND (valid_to_seq > (FROM log)) IS NOT FALSE
+"""

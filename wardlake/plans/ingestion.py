@@ -20,14 +20,15 @@ from wardlake.sources.scratch import new_folder, temporary_pins
 
 def bronze_encounters(spark: SparkSession, archive: str) -> DataFrame:
     """Land the encounters CSV feed unchanged, stamped with ingest time and source file."""
-    raw_folder = inputs.restore_raw_files(spark, archive, ["encounters"])
-    return bronze.land_feed(inputs.new_lakehouse(spark), raw_folder, "encounters").read()
+    with inputs.raw_files(spark, archive, ["encounters"]) as raw_folder:
+        return bronze.land_feed(inputs.new_lakehouse(spark), raw_folder, "encounters").read()
 
 
 def bronze_all_feeds(spark: SparkSession, archive: str) -> DataFrame:
     """Land all six CSV feeds and count the rows, nulls and characters stored for each column."""
     lake = inputs.new_lakehouse(spark)
-    bronze.land_feeds(lake, inputs.restore_raw_files(spark, archive, CSV_FEEDS))
+    with inputs.raw_files(spark, archive, CSV_FEEDS) as raw_folder:
+        bronze.land_feeds(lake, raw_folder)
     totals = {feed: bronze.control_totals(lake.bronze(feed).read(), columns) for feed, columns in CSV_FEEDS.items()}
     return stack_labelled("feed", totals)
 
@@ -84,7 +85,7 @@ def silver_incremental_load(spark: SparkSession, archive: str) -> DataFrame:
 def silver_typed_facts(spark: SparkSession, archive: str) -> DataFrame:
     """Store claims, bills and labs with their values as numbers, marking those that cannot be read."""
     facts = typed_facts(**read_all_archived(spark, archive, FACT_FEEDS))
-    return inputs.new_lakehouse(spark).typed_facts.replace(facts).read()
+    return inputs.new_lakehouse(spark).typed_facts.replace(facts, arranged=True).read()
 
 
 def gated_publish(spark: SparkSession, archive: str) -> DataFrame:
@@ -97,4 +98,5 @@ def gated_publish(spark: SparkSession, archive: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Rebuild every layer from raw feed files and report the figures of the run."""
-    return refresh_all(spark, inputs.restore_raw_files(spark, archive, [*CSV_FEEDS, CHANGE_FEED]), new_folder(spark))
+    with inputs.raw_files(spark, archive, [*CSV_FEEDS, CHANGE_FEED]) as raw_folder:
+        return refresh_all(spark, raw_folder, new_folder(spark))

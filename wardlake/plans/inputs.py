@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from wardlake.clinical.risk import with_risk
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.session import run_together
 from wardlake.sources.feeds import CHANGE_FEED, CSV_FEEDS, raw_path, read_archived, write_change_feed, write_csv_feed
-from wardlake.sources.scratch import new_folder
+from wardlake.sources.scratch import new_folder, temporary_folder
 
 
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -27,16 +28,17 @@ def lakehouse_with_encounters(spark: SparkSession, archive: str) -> Lakehouse:
     return lake
 
 
-def restore_raw_files(spark: SparkSession, archive: str, feeds: Iterable[str]) -> str:
-    """Write archived feeds back out in the formats in which they are sent, and return their folder."""
-    folder = new_folder(spark)
+@contextmanager
+def raw_files(spark: SparkSession, archive: str, feeds: Iterable[str]) -> Iterator[str]:
+    """A temporary folder with archived feeds in the formats in which they are sent."""
+    with temporary_folder(spark) as folder:
 
-    def restore(feed: str) -> None:
-        write = write_csv_feed if feed in CSV_FEEDS else write_change_feed
-        write(read_archived(spark, archive, feed), raw_path(folder, feed))
+        def restore(feed: str) -> None:
+            write = write_csv_feed if feed in CSV_FEEDS else write_change_feed
+            write(read_archived(spark, archive, feed), raw_path(folder, feed))
 
-    run_together(spark, restore, feeds)
-    return folder
+        run_together(spark, restore, feeds)
+        yield folder
 
 
 def encounters(spark: SparkSession, archive: str) -> DataFrame:

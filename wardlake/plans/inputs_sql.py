@@ -130,10 +130,10 @@ QUALIFY row_number() OVER (
 
 BROKER_PAYLOADS = f"""
 SELECT topic, partition_no, record_offset, {in_utc("broker_time")} AS broker_time,
-       CASE WHEN try(json_type(decode(record_value))) = 'OBJECT' THEN try(decode(record_value)) END AS payload,
+       CASE WHEN encode(body) = record_value AND try(json_type(body)) = 'OBJECT' THEN body END AS payload,
        CASE WHEN payload IS NOT NULL THEN 'ok' WHEN octet_length(record_value) > 0 THEN 'malformed' ELSE 'empty' END
            AS outcome
-FROM (SELECT DISTINCT * FROM broker_records)
+FROM (SELECT DISTINCT *, decode(record_value, 'replace') AS body FROM broker_records)
 """
 
 ENCOUNTER_NAMES = "['encounter_id', 'patient_id', 'event_time', 'facility', 'encounter_type', 'provider_id', 'status']"

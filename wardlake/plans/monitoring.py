@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.clinical.encounters import merge_changes
 from wardlake.monitoring import availability, facilities, health, raw_feeds, transport
+from wardlake.monitoring.scorecard import scorecard
 from wardlake.operators.relational import stack, stack_labelled
 from wardlake.plans import inputs
 from wardlake.sources.deliveries import header_drift
@@ -91,3 +92,9 @@ def availability_report(spark: SparkSession, archive: str) -> DataFrame:
 def availability_error_budget(spark: SparkSession, archive: str) -> DataFrame:
     """Track how much of its 30-day downtime allowance each service has used, day by day."""
     return availability.error_budget(read_archived(spark, archive, "service_uptime"))
+
+
+def operations_scorecard(spark: SparkSession, archive: str) -> DataFrame:
+    """Measure the dashboard's headline figures: volume, latency, HIGH-risk patients, availability and health."""
+    messages, uptime = (read_archived(spark, archive, feed) for feed in ("hl7_messages", "service_uptime"))
+    return scorecard(messages, inputs.scored_profiles(spark, archive), uptime, health_report(spark, archive))

@@ -6,6 +6,7 @@ from wardlake.plans.inputs_sql import (
     CLEAN_ENCOUNTERS,
     ENCOUNTER_NAMES,
     FILE_LINES,
+    SCORED_PROFILES,
     TIMED_MESSAGES,
     code_of,
     in_utc,
@@ -171,3 +172,18 @@ SELECT service, report_date, sum(sum(due)) OVER recent AS window_minutes,
 FROM ({_USABLE_MINUTES}) GROUP BY service, report_date
 WINDOW recent AS (PARTITION BY service ORDER BY report_date RANGE INTERVAL 29 DAY PRECEDING)
 """
+
+HEADLINE_FIGURES = f"""
+WITH figures(indicator, value, target, met) AS (
+    SELECT 'messages', count(*), NULL, NULL FROM hl7_messages
+    UNION ALL SELECT 'p95_latency_seconds', list(latency ORDER BY latency)[(count(latency) * 95 + 99) // 100] AS p95,
+                     45, p95 < 45 FROM ({TIMED_MESSAGES})
+    UNION ALL SELECT 'high_risk_patients', count(*) FILTER (risk_tier = 'HIGH'), NULL, NULL FROM ({SCORED_PROFILES})
+    UNION ALL SELECT 'availability', coalesce(sum(up) / nullif(sum(due), 0), 0) AS ratio, 0.9999, ratio >= 0.9999
+              FROM ({_USABLE_MINUTES})
+    UNION ALL SELECT 'checks_passed', count(*) FILTER (status = 'OK') / 6 AS ratio, 1, ratio = 1 FROM ({HEALTH_CHECKS})
+)
+SELECT indicator, value, CAST(target AS DOUBLE) AS target,
+       CASE WHEN met THEN 'MET' WHEN NOT met THEN 'BREACHED' END AS status
+FROM figures
+"""

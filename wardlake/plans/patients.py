@@ -25,6 +25,11 @@ def patient_risk(spark: SparkSession, archive: str) -> DataFrame:
     return inputs.scored_profiles(spark, archive)
 
 
+def risk_score_breakdown(spark: SparkSession, archive: str) -> DataFrame:
+    """Explain every risk score: what each feature earns, and from which value it would earn more."""
+    return risk.score_breakdown(inputs.profiles(spark, archive))
+
+
 def patient_risk_recent(spark: SparkSession, archive: str, days: int = 30) -> DataFrame:
     """Score risk on recent encounters only, beside the lifetime score."""
     return risk.recent_risk(inputs.profiles(spark, archive), inputs.encounters(spark, archive), days)

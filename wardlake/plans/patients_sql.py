@@ -169,3 +169,18 @@ FROM members
 JOIN ({scored(measures_of(CLEAN_ENCOUNTERS, "SELECT patient_id, person_id AS owner FROM people"))}) p
     ON owner = person_id
 """
+
+POINTS_BY_FEATURE = f"""
+WITH bands(feature, bound, points) AS (
+    VALUES ('total_encounters', 5, 15), ('total_encounters', 10, 30),
+           ('facilities_visited', 4, 10), ('facilities_visited', 8, 20),
+           ('total_claim_amount', 30000, 12), ('total_claim_amount', 80000, 25),
+           ('total_labs', 12, 15)
+), features AS (
+    UNPIVOT ({SCORED_PROFILES}) ON total_encounters, facilities_visited, total_claim_amount, total_labs
+    INTO NAME feature VALUE feature_value
+)
+SELECT patient_id, feature, feature_value, coalesce(max(points) FILTER (feature_value >= bound), 0) AS points,
+       CAST(min(bound) FILTER (feature_value < bound) AS DOUBLE) AS next_bound
+FROM features JOIN bands USING (feature) GROUP BY ALL
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.times import parse_time
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.models import deterioration
 from wardlake.plans import inputs
@@ -110,7 +109,7 @@ def stream_cdc_merge(spark: SparkSession, archive: str) -> DataFrame:
 def stream_encounter_daily(spark: SparkSession, archive: str) -> DataFrame:
     """Clean streaming encounters into Silver and keep the Gold daily volume current."""
     lake, raw = inputs.new_lakehouse(spark), read_archived(spark, archive, "encounters")
-    replay(raw, in_time_order(raw, parse_time("event_time")), replication.maintain_daily_volume, lake)
+    replay(raw, in_time_order(raw, F.try_to_timestamp("event_time")), replication.maintain_daily_volume, lake)
     return lake.encounter_daily.read()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession))
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts for a ``with`` block."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
+
+
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[Pin]:
     """A ``pin`` for results that are not needed after the ``with`` block."""
-    parent = shared_folder(spark)
-    with Files(spark, parent).temporary_folder(parent) as folder:
+    with temporary_folder(spark) as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
 
 

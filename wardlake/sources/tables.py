@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -46,8 +46,9 @@ class Position(NamedTuple):
 @dataclass(frozen=True)
 class _Listing:
     schema: dict
-    folders: list[str]
-    positions: dict[str, int]
+    partition_by: str | None
+    folders: list[str] = field(default_factory=list)
+    positions: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -62,6 +63,11 @@ class Table:
         self.small_partitions = small_partitions
         self._last_seen = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, partitioned as it was written."""
+        return cls(spark, path, cls(spark, path)._listing().partition_by)
+
     def version(self) -> int:
         """How many times the table has been published; 0 if it does not exist."""
         if not self._last_seen:
@@ -72,9 +78,9 @@ class Table:
             self._last_seen += 1
         return self._last_seen
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, which later writes do not disturb. Other partitions are not even listed."""
-        listing = self._listing()
+    def read(self, partitions: Collection[Partition] | None = None, version: int | None = None) -> DataFrame:
+        """The rows now or at ``version``, which later writes do not disturb. Other partitions are not listed."""
+        listing = self._listing(version)
         schema = StructType.fromJson(listing.schema)
         folders = [f for f in listing.folders if partitions is None or _partition(f) in partitions]
         reader = self.spark.read.schema(schema)
@@ -85,14 +91,17 @@ class Table:
     def create(self, schema: StructType) -> Table:
         """Publish an empty table unless there is one already."""
         if not self.version():
-            self._publish(1, _Listing(schema.jsonValue(), [], {}))
+            self._publish(1, _Listing(schema.jsonValue(), self.partition_by))
         return self
 
-    def replace(self, rows: DataFrame, position: Position | None = None) -> Table:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, position: Position | None = None, arranged: bool = False) -> Table:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        Rows that are already ``arranged`` with few partitions per task are not shuffled again.
+        """
         version = self.version()
-        folders = self._write(self._spread(rows))
-        self._publish(version + 1, _Listing(rows.schema.jsonValue(), folders, _marks(position)))
+        folders = self._write(rows if arranged else self._spread(rows))
+        self._publish(version + 1, _Listing(rows.schema.jsonValue(), self.partition_by, folders, _marks(position)))
         return self
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame, position: Position | None = None) -> None:
@@ -118,7 +127,8 @@ class Table:
         listing = self._listing(version)
         kept = [folder for folder in listing.folders if _partition(folder) not in partitions]
         added = self._write(rows.select(*StructType.fromJson(listing.schema).names), rows_per_file)
-        self._publish(version + 1, _Listing(listing.schema, kept + added, listing.positions | _marks(position)))
+        positions = listing.positions | _marks(position)
+        self._publish(version + 1, _Listing(listing.schema, self.partition_by, kept + added, positions))
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
@@ -132,7 +142,7 @@ class Table:
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter on the partition column that keeps these partitions."""
         value = F.col(self.partition_by)
-        named = value.cast("string").isin([name for name in partitions if name is not None])
+        named = value.isin([name for name in partitions if name is not None])
         return named | value.isNull() if None in partitions else named
 
     def changed_since(self, version: int) -> set[Partition]:
@@ -148,6 +158,10 @@ class Table:
         reached = self.position_in(position.source)
         return reached is not None and reached >= position.number
 
+    def current_folders(self) -> list[str]:
+        """The plain Parquet folders that make up the table, for readers outside this library."""
+        return [f"{self.path}/{folder}" for folder in sorted(self._listing().folders)]
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask while no write is running."""
         stored = {folder for load in self._files.names_in(self.path) for folder in self._folders_of(load)}

@@ -16,7 +16,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.times import shifted, utc_date
 from wardlake.sources.tables import Partition, Position, Table
@@ -24,27 +24,28 @@ from wardlake.sources.tables import Partition, Position, Table
 Trigger = str | bool
 
 
-def start(writer: DataStreamWriter, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
-    """Start a stream that saves its progress in ``checkpoint`` and resumes from there."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
-
-
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, Position], None], checkpoint: str, **trigger: Trigger
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Position], None],
+    checkpoint: str,
+    cache: bool = True,
+    **trigger: Trigger,
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch's new or updated rows, which are read only once."""
+    """Call ``handle`` with each micro-batch's new or updated rows, saving progress in ``checkpoint``.
+
+    Turn ``cache`` off for a handler that reads the rows only once.
+    """
 
     def run(rows: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
         try:
-            handle(rows, Position(stream_id, batch_id))
+            handle(rows.persist() if cache else rows, Position(stream_id, batch_id))
         finally:
             rows.unpersist()
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(run), checkpoint, **trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def maintain_summary(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +15,7 @@ from wardlake.functions.times import seconds_between, shifted, utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.asof import nearest_in_time
 from wardlake.operators.relational import stack
+from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Partition, Position
 from wardlake.streaming.batches import Trigger, for_each_batch, maintain_summary
 
@@ -65,21 +68,23 @@ def match_orders(
     def of_kind(rows: DataFrame, wanted: str) -> DataFrame:
         return rows.where(kind == wanted).select(*_ORDER_KEYS, time, date)
 
-    def dates_between(rows: DataFrame, first: Column, last: Column) -> set[Partition]:
-        spans = rows.select(first.alias("first"), last.alias("last")).distinct()
-        return orders.partitions_of(spans.select(F.explode(F.sequence("first", "last")).alias("event_date")))
+    def affected_dates(rows: DataFrame) -> set[Partition]:
+        earliest = F.when(kind == RESULT, utc_date(shifted(time, -within))).otherwise(date)
+        days = rows.select(F.explode(F.sequence(F.unix_date(earliest), F.unix_date(date))).alias("day"))
+        return orders.partitions_of(days.select(F.date_from_unix_date("day").alias("event_date")))
 
     def match(rows: DataFrame, batch: Position) -> None:
         if not results.has_reached(batch):
             results.rewrite((), of_kind(rows, RESULT).distinct(), batch)
         if orders.has_reached(batch):
             return
-        dates = dates_between(rows, F.when(kind == RESULT, utc_date(shifted(time, -within))).otherwise(date), date)
+        dates = affected_dates(rows)
         placed = stack([orders.read(dates), of_kind(rows, ORDER)])
-        answers = results.read(dates_between(placed, date, utc_date(shifted(time, within))))
-        matched = nearest_in_time(placed, answers, _ORDER_KEYS, "event_time", "following", within)
+        answers = results.read(_with_following_dates(dates, within)).drop("event_date")
         columns = {"event_date": utc_date(time), "result_time": F.col("match.event_time")}
-        orders.rewrite(dates, matched.withColumns(columns).drop("match"), batch)
+        with temporary_pins(lake.spark) as pin:
+            matched = nearest_in_time(placed, answers, _ORDER_KEYS, "event_time", "following", within, pin)
+            orders.rewrite(dates, matched.withColumns(columns).drop("match"), batch)
 
     events = patient_events(messages).where(kind.isin(ORDER, RESULT)).withColumn("event_date", utc_date(time))
     results.create(of_kind(events, RESULT).schema)
@@ -91,3 +96,9 @@ def order_turnaround(lake: Lakehouse) -> DataFrame:
     """All distinct orders so far with the seconds until their result; null while there is none."""
     orders = lake.order_results.read().select(*_ORDER_KEYS, F.col("event_time").alias("order_time"), "result_time")
     return orders.withColumn("turnaround_seconds", seconds_between("order_time", "result_time"))
+
+
+def _with_following_dates(dates: Iterable[str], reach: timedelta) -> set[Partition]:
+    offsets = [timedelta(days=days) for days in range(math.ceil(reach / timedelta(days=1)) + 1)]
+    days = map(datetime.fromisoformat, dates)
+    return {str((day + offset).date()) for day in days for offset in offsets if offset <= datetime.max - day}

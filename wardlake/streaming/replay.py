@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.sources.files import Files
-from wardlake.sources.scratch import shared_folder
+from wardlake.sources.scratch import temporary_folder
 
 DELIVERIES = 3
 
@@ -58,10 +58,8 @@ def replay_files(
     A delivery is a folder of any number of files, written in parallel and moved into the inbox
     at once. The next follows when the job has processed it.
     """
-    parent = shared_folder(rows.sparkSession)
-    files = Files(rows.sparkSession, parent)
-    with files.temporary_folder(parent) as folder:
-        staged, inbox = f"{folder}/staged", f"{folder}/inbox"
+    with temporary_folder(rows.sparkSession) as folder:
+        files, staged, inbox = Files(rows.sparkSession, folder), f"{folder}/staged", f"{folder}/inbox"
         rows.select(*columns, delivery.alias("delivery")).write.save(staged, file_format, partitionBy="delivery")
         numbers = sorted(int(name.removeprefix("delivery=")) for name in files.names_in(staged))
         files.make_folder(inbox)

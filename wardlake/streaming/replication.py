@@ -26,8 +26,8 @@ def replicate_changes(changes: DataFrame, lake: Lakehouse, checkpoint: str, **tr
     def replicate(rows: DataFrame, batch: Position) -> None:
         lake.change_ledger.append(decisive_changes(rows, ENCOUNTER_CHANGES), batch)
         if not lake.encounters.has_reached(batch):
+            known = lake.change_ledger.read().join(changed_keys(rows, ENCOUNTER_CHANGES), "encounter_id", "left_semi")
             with temporary_pins(lake.spark) as pin:
-                known = lake.change_ledger.read().join(changed_keys(rows, ENCOUNTER_CHANGES), "encounter_id", "left_semi")
                 silver.replay_feed(lake, pin(known), batch)
 
     return for_each_batch(changes, replicate, checkpoint, **trigger)
@@ -42,4 +42,4 @@ def maintain_daily_volume(raw: DataFrame, lake: Lakehouse, checkpoint: str, **tr
         gold.sync_daily_volume(lake)
 
     lake.encounter_daily.create(daily_volume(clean(raw)).schema)
-    return for_each_batch(raw, load, checkpoint, **trigger)
+    return for_each_batch(raw, load, checkpoint, cache=False, **trigger)

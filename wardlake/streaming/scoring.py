@@ -27,7 +27,7 @@ def score_with_rules(
     def score(rows: DataFrame, batch: Position) -> None:
         lake.rule_scored_messages.append(rows.join(risks, "patient_id", "left"), batch)
 
-    return for_each_batch(messages, score, checkpoint, **trigger)
+    return for_each_batch(messages, score, checkpoint, cache=False, **trigger)
 
 
 def score_with_model(
@@ -40,8 +40,8 @@ def score_with_model(
     model = load_latest(lake)
 
     def score(rows: DataFrame, batch: Position) -> None:
-        chances = with_probability(profiles.join(rows.select("patient_id").distinct(), "patient_id", "left_semi"), model)
-        scored = rows.join(chances.select("patient_id", "probability"), "patient_id", "left")
+        heard_of = profiles.join(rows.select("patient_id").distinct(), "patient_id", "left_semi")
+        scored = rows.join(with_probability(heard_of, model).select("patient_id", "probability"), "patient_id", "left")
         lake.model_scored_messages.append(scored.withColumn("known_patient", F.col("probability").isNotNull()), batch)
 
     return for_each_batch(messages, score, checkpoint, **trigger)
