@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,8 +41,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples with naive UTC times, whatever the time zones of machine and session are."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[[_plain(value) for value in column.to_pylist()] for column in table.columns]))
+    return list(zip(*[[_plain(value) for value in column.to_pylist()] for column in _as_arrow(result).columns]))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -60,13 +62,30 @@ def run_sql(sql: str, archive: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, archive: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, archive: str) -> None:
     """The same column names, column types and rows."""
-    got, expected = result.toArrow(), run_sql(sql, archive)
+    got, expected = _as_arrow(result), run_sql(sql, archive)
     assert [(f.name, _kind(f.type)) for f in got.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert_rows(got, rows_of(expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that ends up in the fullest partition."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     if pa.types.is_timestamp(arrow_type):
         return "timestamp"
