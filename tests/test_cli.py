@@ -41,7 +41,7 @@ def test_feeds_changes_and_deliveries_all_reach_gold(spark, lake, tmp_path, run,
     run("apply-changes", write(tmp_path / "changes" / "1.json", insert), lake.root)
     delivery = ",".join(CSV_FEEDS["encounters"]), "E3,P1,2025-03-01,south,emergency,D1,final"
     run("load-deliveries", write(tmp_path / "deliveries" / "1.csv", *delivery), lake.root)
-    run("compact", lake.root, "--dates", "2025-03-01")
+    run("compact", lake.encounters.path, "patient_id", "encounter_id", "--dates", "2025-03-01")
     assert_rows(lake.encounters.read().select("status"), [("AMENDED",), (None,), ("FINAL",)])
     assert_rows(lake.encounter_daily.read().select("facility"), [("NORTH",), ("SOUTH",), (None,)])
 

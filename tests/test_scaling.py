@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import largest_task_share, physical_plan
+from tests.support import assert_rows, largest_task_share, physical_plan, rows_of
 from wardlake.clinical.journeys import inpatient_returns
 from wardlake.monitoring.health import check_table
 from wardlake.monitoring.transport import offset_gaps
 from wardlake.operators.similar_text import similar_pairs
+from wardlake.operators.skew import join_lookup
 from wardlake.plans import activity, changes, ingestion, inputs, monitoring, patients
 from wardlake.sources.feeds import read_archived
 
@@ -51,6 +52,19 @@ def test_no_growing_table_is_forced_into_a_broadcast_a_product_or_python(wide_sp
     assert not re.search("Broadcast|Cartesian|Python|Pandas", physical_plan(plan(wide_spark, awkward_archive)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(wide_spark, how):
+    rows = wide_spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    lookup = rows.where("id % 2 = 0").groupBy("key").count()
+    joined = join_lookup(rows, lookup, ["key"], how, hot_rows=50)
+    assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
+    assert largest_task_share(joined) < 0.15 < largest_task_share(rows.join(lookup, "key", how))
+
+
+def test_a_small_lookup_costs_no_shuffle(spark):
+    assert nodes(join_lookup(spark.range(10**9), spark.range(10), ["id"]), "Exchange") == 0
+
+
 def test_one_patient_with_all_stays_is_spread_over_tasks(wide_spark):
     stays = wide_spark.range(200_000).selectExpr(
         "string(id) AS encounter_id",

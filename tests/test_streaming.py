@@ -2,16 +2,17 @@
 
 import json
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of
 from wardlake.plans import activity_sql, inputs, inputs_sql, streams_sql
 from wardlake.sources.batch_log import BATCH_COLUMNS
-from wardlake.sources.feeds import CHANGE_SCHEMA, read_archived
+from wardlake.sources.feeds import CHANGE_SCHEMA, MESSAGE_SCHEMA, read_archived
 from wardlake.sources.scratch import pin
 from wardlake.streaming import activity, landing, monitors, patients, replication, scoring
 
@@ -93,6 +94,19 @@ def test_order_and_stops_do_not_matter(spark, lake, awkward_archive, deliver, de
     assert_matches_sql(result(lake), sql, awkward_archive)
 
 
+def test_a_very_late_message_rewrites_only_the_dates_that_it_can_reach(spark, lake, deliver):
+    def messages(patient, *hours):
+        times = [at("2025-03-01") + timedelta(hours=hour) for hour in hours]
+        return frame(spark, MESSAGE_SCHEMA, [(None, time.isoformat(), patient, "ADT", None) for time in times])
+
+    deliver(messages("long stay", *range(0, 85, 2)).union(messages("short stay", 156)), activity.track_sessions)
+    version = lake.patient_sessions.version()
+    deliver(messages("long stay", 11, -996), activity.track_sessions)
+    assert lake.patient_sessions.changed_since(version) == {"2025-01-18", "2025-03-04"}
+    sizes = activity.sessions(lake).select("patient_id", "messages")
+    assert_rows(sizes, [("long stay", 1), ("long stay", 44), ("short stay", 1)])
+
+
 def test_a_restart_raises_no_alert_twice(spark, lake, awkward_archive, deliver, deliver_with_stops):
     messages, is_early = read_archived(spark, awkward_archive, "hl7_messages"), F.col("batch_no") < 1
     scored = pin(inputs.scored_profiles(spark, awkward_archive))
@@ -160,6 +174,6 @@ def test_each_file_is_landed_and_counted_once(spark, lake, tmp_path, stop_before
     assert len(landed) == 5
     assert_rows(lake.landed_messages.read(), landed)
     assert_rows(
-        lake.batch_counts.read().select("batch_id", "message_type", "messages", "batch_total"),
+        landing.counts_by_batch(lake).select("batch_id", "message_type", "messages", "batch_total"),
         [(0, "ADT", 2, 3), (0, None, 1, 3), (1, "ORU", 1, 1), (2, "ADT", 1, 1)],
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from wardlake.operators.compaction import compact
 from wardlake.sources.scratch import pin, shared_folder, temporary_pins
 from wardlake.sources.tables import Position, Table
 
@@ -47,16 +48,19 @@ def test_a_rewrite_leaves_other_partitions_files_alone_and_drops_emptied_ones(sp
     assert_rows(spark.read.parquet(*table.superseded_folders()), [(2,), (3,)])
 
 
-def test_appends_do_not_fragment_a_partition_without_end(spark, table):
-    for _ in range(17):
-        table.rewrite((), frame(spark, SCHEMA, [FIRST]))
-    assert_rows(table.read(), [*[FIRST] * 18, SECOND, UNDATED])
-    assert len(table.read(["2025-03-01"]).inputFiles()) == 2
+def test_appends_keep_earlier_files_until_compaction_unites_them(spark, table):
+    earlier = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(frame(spark, SCHEMA, [FIRST, UNDATED]))
+    assert earlier < set(table.read().inputFiles())
+    compact(table, ["id"], rows_per_file=100)
+    assert_rows(table.read(), [*[FIRST, UNDATED] * 4, SECOND])
+    assert len(table.read().inputFiles()) == 3
 
 
 def test_a_table_remembers_each_source_that_it_follows(spark, table):
-    table.rewrite((), frame(spark, SCHEMA, []), Position("a", 4))
-    table.rewrite((), frame(spark, SCHEMA, []), Position("b", 0))
+    table.append(frame(spark, SCHEMA, []), Position("a", 4))
+    table.append(frame(spark, SCHEMA, []), Position("b", 0))
     reopened = Table.open(spark, table.path)
     asked = [Position("a", 4), Position("b", 0), Position("a", 5), Position("c", 0)]
     assert list(map(reopened.has_reached, asked)) == [True, True, False, False]

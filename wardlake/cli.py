@@ -14,6 +14,7 @@ from wardlake.layers import gold, silver
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.layers.refresh import refresh_all
 from wardlake.monitoring.health import check_table
+from wardlake.operators import compaction
 from wardlake.plans.catalog import all_plans
 from wardlake.session import build_session
 from wardlake.sources.deliveries import read_deliveries
@@ -51,8 +52,9 @@ def land_messages(options: Namespace) -> None:
 
 
 def compact(options: Namespace) -> None:
-    """Rewrite the Silver encounters into few files that are sorted by patient."""
-    silver.compact_encounters(Lakehouse(build_session(), options.root), options.rows_per_file, options.dates)
+    """Rewrite a table that is stored by date into few, sorted files."""
+    table = Table.open(build_session(), options.table)
+    compaction.compact(table, options.cluster_by, options.rows_per_file, options.dates)
 
 
 def health(options: Namespace) -> int:
@@ -121,7 +123,8 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--every", help="keep running, and look for files this often, such as '10 seconds'")
     streaming.add_argument("--files-per-batch", type=int, default=1, help="0 takes all that have arrived")
 
-    compacting = add(compact, "root")
+    compacting = add(compact, "table")
+    compacting.add_argument("cluster_by", nargs="+", help="the columns to sort by, ending with a unique one")
     compacting.add_argument("--rows-per-file", type=int, default=5_000_000)
     compacting.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
 

@@ -9,6 +9,7 @@ from wardlake.functions.numbers import money_total, parse_number
 from wardlake.functions.text import as_code
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.relational import stack_labelled
+from wardlake.operators.skew import join_lookup
 from wardlake.sources.scratch import pin
 
 # Each fact feed's id, category and value columns.
@@ -69,7 +70,7 @@ def outlying_results(labs: DataFrame, low: float = 0.025, high: float = 0.975) -
     value = F.col("result_value")
     direction = F.when(value < F.col("low_limit"), "LOW").when(value > F.col("high_limit"), "HIGH")
     return (
-        results.join(limits, "test_name")
+        join_lookup(results, limits, ["test_name"])
         .select(*results.columns, "low_limit", "high_limit", direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
@@ -79,9 +80,9 @@ def usual_ranges(labs: DataFrame, demographics: DataFrame) -> DataFrame:
     """Per test and sex, the estimated median and central 95% of registered patients' results."""
     fractions = {"low_value": 0.025, "median_value": 0.5, "high_value": 0.975}
     estimates = F.percentile_approx("result_value", list(fractions.values()), _QUANTILE_ACCURACY)
+    sexes = demographics.select("patient_id", as_code("sex").alias("sex"))
     return (
-        _readable_results(labs)
-        .join(demographics.select("patient_id", as_code("sex").alias("sex")), "patient_id")
+        join_lookup(_readable_results(labs), sexes, ["patient_id"])
         .groupBy("test_name", "sex")
         .agg(F.count("*").alias("results"), *[estimates[index].alias(name) for index, name in enumerate(fractions)])
     )

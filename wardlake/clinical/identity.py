@@ -10,6 +10,7 @@ from wardlake.clinical.risk import STANDARD_RULES, RiskRules, is_high, with_risk
 from wardlake.functions.text import as_name, is_filled
 from wardlake.operators.components import connected_components
 from wardlake.operators.similar_text import similar_pairs
+from wardlake.operators.skew import join_lookup
 
 _FILLER_SSN = "000000000"
 
@@ -49,8 +50,8 @@ def person_profiles(people: DataFrame, facts: Facts, rules: RiskRules = STANDARD
         F.bool_or(is_high()).alias("already_high"), *[F.max(name).alias(name) for name in MEASURES]
     )
 
-    split = people.where(F.col("records") > 1)
-    pooled_facts = Facts(*[rows.join(split, "patient_id") for rows in facts])
+    split = people.where(F.col("records") > 1).select("patient_id", "person_id")
+    pooled_facts = Facts(*[join_lookup(rows, split, ["patient_id"]) for rows in facts])
     pooled = with_measures(split.select("person_id").distinct(), pooled_facts, "person_id")
     measures = by_person.join(pooled.select("person_id", F.struct(*MEASURES).alias("pooled")), "person_id", "left")
     scored = with_risk(measures.withColumns({name: F.coalesce(f"pooled.{name}", name) for name in MEASURES}), rules)
@@ -67,4 +68,4 @@ def _links(records: DataFrame) -> DataFrame:
     """Link each record to the smallest id that agrees in all other columns: n edges for n records."""
     shared = [name for name in records.columns if name != "patient_id"]
     anchors = records.groupBy(*shared).agg(F.min("patient_id").alias("b"), F.count("*").alias("sharing"))
-    return records.join(anchors.where(F.col("sharing") > 1), shared).select(F.col("patient_id").alias("a"), "b")
+    return join_lookup(records, anchors.where(F.col("sharing") > 1), shared).select(F.col("patient_id").alias("a"), "b")

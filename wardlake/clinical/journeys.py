@@ -18,6 +18,7 @@ from wardlake.operators.asof import nearest_in_time
 from wardlake.operators.ordered import scan_in_order, time_axis
 from wardlake.operators.pagerank import pagerank
 from wardlake.operators.relational import stack_labelled
+from wardlake.operators.skew import join_lookup
 from wardlake.sources.scratch import pin
 
 _VISIT_ORDER = ("event_time", "encounter_id")
@@ -86,7 +87,8 @@ def messages_in_context(
 
 def handoffs(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """How often (``weight``) a patient went from one registered provider (``source``) to another (``target``)."""
-    visits = encounters.join(providers, "provider_id", "left_semi").select("patient_id", "provider_id", *_VISIT_ORDER)
+    registered = providers.select("provider_id")
+    visits = join_lookup(encounters.select("patient_id", "provider_id", *_VISIT_ORDER), registered, ["provider_id"])
     previous = {"source": F.col("provider_id")}
     return (
         scan_in_order(pin(visits), ["patient_id"], _VISIT_ORDER, time_axis("event_time"), previous=previous)

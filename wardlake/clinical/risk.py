@@ -77,11 +77,11 @@ def score_breakdown(profiles: DataFrame, rules: RiskRules = STANDARD_RULES) -> D
 
 def care_team_alerts(scored: DataFrame, encounters: DataFrame) -> DataFrame:
     """One alert per HIGH patient, addressed to the facility and provider of their latest encounter."""
-    alerts = pin(scored.where(is_high()).select("patient_id", "risk_score", "alert", "last_encounter"))
-    last_seen = alerts.select("patient_id", F.col("last_encounter").alias("event_time"))
-    last_visits = encounters.join(last_seen, last_seen.columns, "left_semi")
-    latest = first_per_key(last_visits, ["patient_id"], [F.desc("encounter_id")])
-    return alerts.join(latest.select("patient_id", "facility", "provider_id"), "patient_id", "left")
+    alerts = scored.where(is_high()).select("patient_id", "risk_score", "alert", "last_encounter")
+    visits = encounters.withColumnRenamed("event_time", "last_encounter")
+    addressed = alerts.join(visits, ["patient_id", "last_encounter"], "left")
+    latest = first_per_key(addressed, ["patient_id"], [F.desc("encounter_id")])
+    return latest.select(*alerts.columns, "facility", "provider_id")
 
 
 def score_changes(before: DataFrame, after: DataFrame, rules: RiskRules = STANDARD_RULES) -> DataFrame:
@@ -104,11 +104,8 @@ def scores_moved_by(
     with temporary_pins(changes.sparkSession) as hold:
         facts = facts._replace(encounters=hold(facts.encounters))
         patients = hold(touched_by(changes, facts.encounters, "patient_id"))
-        registered, encounters, claims, labs = (
-            rows.join(patients, "patient_id", "left_semi") for rows in (demographics, *facts)
-        )
-        before = hold(patient_profiles(registered, Facts(encounters, claims, labs)))
-        after = recompute_profiles(before, replay_changes(encounters, changes), patients)
+        before = hold(patient_profiles(demographics.join(patients, "patient_id"), facts))
+        after = recompute_profiles(before, replay_changes(facts.encounters, changes), patients)
         return pin(score_changes(before, after, rules))
 
 

@@ -9,9 +9,7 @@ from wardlake.sources.batch_log import BatchLog
 from wardlake.sources.feeds import CHANGE_SCHEMA, MESSAGE_SCHEMA
 from wardlake.sources.tables import Table
 
-_BATCH_COUNTS = "message_type string, messages bigint, batch_total bigint, first_file string"
-_BROKER_STAMPS = "topic string, partition_no int, record_offset bigint, broker_time timestamp, _ingested_at timestamp"
-_RAW_RECORD = "outcome string, record_key binary, record_value binary"
+_BATCH_COUNTS = "message_type string, is_total boolean, messages bigint, first_file string"
 _RECEIVED_MESSAGE = f"{MESSAGE_SCHEMA}, received_at timestamp"
 _RULE_SCORED = f"{MESSAGE_SCHEMA}, risk_score int, risk_tier string, alert string"
 _MODEL_SCORED = "message_id string, patient_id string, received_at timestamp, known_patient boolean, probability double"
@@ -28,7 +26,7 @@ class Lakehouse:
         self.accepted_encounters = self.table("bronze/accepted_encounters")
         self.landed_messages = self.log("bronze/hl7_events", f"{MESSAGE_SCHEMA}, _ingested_at timestamp")
         self.batch_counts = self.log("bronze/hl7_batch_counts", _BATCH_COUNTS)
-        self.broker_messages = self.log("bronze/broker_messages", f"{_BROKER_STAMPS}, {MESSAGE_SCHEMA}")
+        self.broker_messages = self.table("bronze/broker_messages", "broker_date")
 
         self.encounters = self.silver("encounters")
         self.encounter_history = self.table("silver/encounter_history")
@@ -63,7 +61,7 @@ class Lakehouse:
         self.rejected_encounters = self.table("quarantine/rejected_encounters")
         self.held_encounters = self.table("quarantine/held_encounters", "event_date")
         self.refused_files = self.table("quarantine/refused_files")
-        self.dead_letters = self.log("quarantine/dead_letters", f"{_BROKER_STAMPS}, {_RAW_RECORD}")
+        self.dead_letters = self.table("quarantine/dead_letters", "broker_date")
         self.messages_without_id = self.log("quarantine/messages_without_id", _RECEIVED_MESSAGE)
 
     def table(self, name: str, partition_by: str | None = None, small_partitions: bool = False) -> Table:

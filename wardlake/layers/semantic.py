@@ -13,6 +13,7 @@ from wardlake.functions.numbers import parse_number
 from wardlake.functions.text import as_code, as_title
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import first_per_key, overall, stack
+from wardlake.operators.skew import join_lookup
 from wardlake.session import run_together
 from wardlake.sources.feeds import CSV_FEEDS
 
@@ -72,7 +73,7 @@ def export(lake: Lakehouse, feeds: Mapping[str, DataFrame], role: str = "analyst
     def store_link(link: tuple[str, str]) -> DataFrame:
         source, target = link
         name, keys = f"{source}_{target}", [primary_key(source), primary_key(target)]
-        resolved = stored[source].join(stored[target], primary_key(target), "left_semi").select(*keys)
+        resolved = join_lookup(stored[source].select(*keys), stored[target].select(keys[1]), keys[1:]).select(*keys)
         links = lake.table(f"semantic/{role}/links/{name}").replace(resolved).read()
         entry = _catalogue_entry(links, "link", name, keys)
         return entry.withColumn("unlinked", overall(stored[source], F.count("*")) - F.col("row_count"))

@@ -24,7 +24,6 @@ from wardlake.operators.upsert import keep_best, replay_into
 from wardlake.session import run_together
 from wardlake.sources.deliveries import delivered_rows, has_columns, header_drift
 from wardlake.sources.feeds import ENCOUNTER_COLUMNS
-from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Partition, Position
 
 
@@ -68,9 +67,8 @@ def changes_by_date(before: DataFrame, after: DataFrame, changes: DataFrame) ->
 
 def upsert_encounters(lake: Lakehouse, raw: DataFrame, position: Position | None = None) -> None:
     """Clean raw encounters into the stored ones, as if both had been cleaned together."""
-    with temporary_pins(lake.spark) as pin:
-        incoming = pin(clean(raw))
-        keep_best(lake.encounters.create(incoming.schema), incoming, "encounter_id", survivor_order(), position)
+    incoming = clean(raw)
+    keep_best(lake.encounters.create(incoming.schema), incoming, "encounter_id", survivor_order(), position)
 
 
 def load_deliveries(lake: Lakehouse, files: DataFrame) -> None:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import micros, shifted
-from wardlake.operators.ordered import SLICE_ROWS, scan_in_order, time_axis
+from wardlake.operators.ordered import scan_in_order, time_axis
 from wardlake.operators.relational import overall, stack
+from wardlake.operators.skew import HOT_ROWS
 from wardlake.sources.scratch import Pin
 
 
@@ -26,7 +27,7 @@ def nearest_in_time(
     direction: Literal["previous", "following"],
     within: timedelta,
     pin: Pin,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """One row per distinct ``keys`` and non-null ``time`` of ``probes``, with its ``match``.
 

@@ -33,4 +33,5 @@ def compact(
         tasks = max(1, sum(sizes[name] for name in large) // (_FULL_FILES_PER_TASK * rows_per_file))
         ranged = stored.where(table.within(large)).repartitionByRange(tasks, partition, *cluster_by)
         arranged = arranged.unionByName(ranged)
-    table.rewrite_as_arranged(sizes, arranged.sortWithinPartitions(partition, *cluster_by), rows_per_file=rows_per_file)
+    ordered = arranged.sortWithinPartitions(partition, *cluster_by)
+    table.rewrite(sizes, ordered, arranged=True, rows_per_file=rows_per_file)

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-In each step every node joins the neighbour with the lowest hash, and edges are redrawn between
-the groups so formed. The graph shrinks geometrically whatever its shape, so a chain of n nodes
-takes about log n steps, and finished components drop out. See Bögeholz, Brand and Todor,
-"In-database connected component analysis" (2020).
+In each step every node picks the neighbour with the lowest hash and joins that one's own pick, and
+edges are redrawn between the groups so formed. The graph shrinks geometrically whatever its shape,
+so a chain of n nodes takes about log n steps, and finished components drop out. See Bögeholz, Brand
+and Todor, "In-database connected component analysis" (2020).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.skew import join_lookup
 from wardlake.sources.scratch import pin, temporary_pins
 
 
@@ -22,38 +23,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = hold(edges.where(F.col("a") != F.col("b")).select("a", "b"))
         steps: list[DataFrame] = []
         while not steps or not remaining.isEmpty():
-            leaders = hold(_choose_leaders(remaining, seed=len(steps)))
+            choices = hold(_choose_leaders(remaining, seed=len(steps)))
+            leaders = hold(_follow(choices, choices))
             remaining = hold(_contract(remaining, leaders))
             steps.append(leaders)
 
         roots = steps.pop()
         for leaders in reversed(steps):
-            roots = _follow(leaders, roots)
-        roots = hold(roots)
+            roots = hold(_follow(leaders, roots))
         summary = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return pin(roots.join(summary, "leader").drop("leader"))
+        return pin(join_lookup(roots, summary, ["leader"]).drop("leader"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's lowest-hashed neighbour (or itself), and then that one's own choice."""
+    """Each node's lowest-hashed neighbour (or itself)."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id")) for end in ("a", "b")]
-    choices = (
+    return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
         .groupBy("node")
         .agg(F.min("best")["id"].alias("leader"))
     )
-    return _follow(choices, choices)
 
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each leader by its own leader in ``onward``, where it has one."""
     next_hop = onward.select(F.col("node").alias("leader"), F.col("leader").alias("next"))
-    return leaders.join(next_hop, "leader", "left").select("node", F.coalesce("next", "leader").alias("leader"))
+    followed = join_lookup(leaders, next_hop, ["leader"], "left")
+    return followed.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+        edges = join_lookup(edges, leaders.toDF(end, f"{end}_leader"), [end])
     ends = ("a_leader", "b_leader")
     return (
         edges.where(F.col("a_leader") != F.col("b_leader"))

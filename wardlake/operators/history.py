@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.changes import DELETE, INSERT, UPDATE, ChangeLayout, aligned_changes
-from wardlake.operators.ordered import SLICE_ROWS, scan_in_order, sequence_axis
+from wardlake.operators.ordered import scan_in_order, sequence_axis
+from wardlake.operators.relational import stack
+from wardlake.operators.skew import HOT_ROWS
 from wardlake.sources.scratch import pin
 
 _STARTS_VERSION = ("inserted", "replaced", "updated")
 
 
-def audit_changes(base: DataFrame, changes: DataFrame, layout: ChangeLayout, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def audit_changes(base: DataFrame, changes: DataFrame, layout: ChangeLayout, slice_rows: int = HOT_ROWS) -> DataFrame:
     """One row per distinct change, with its ``outcome`` and the record's value just before it.
 
     The outcomes are inserted, replaced, updated, unchanged, deleted, no_target (the record did
@@ -23,9 +25,7 @@ def audit_changes(base: DataFrame, changes: DataFrame, layout: ChangeLayout, sli
     )
 
 
-def version_history(
-    base: DataFrame, changes: DataFrame, layout: ChangeLayout, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def version_history(base: DataFrame, changes: DataFrame, layout: ChangeLayout, slice_rows: int = HOT_ROWS) -> DataFrame:
     """Every version of every record, valid from ``valid_from_seq`` until before ``valid_to_seq``.
 
     Rows of ``base`` are first versions without a start. Each insert starts a version, and so does
@@ -54,7 +54,7 @@ def version_history(
         .withColumns({c: F.when(layout.is_a(INSERT), F.col(c)).otherwise(F.col("_record")[c]) for c in inherited})
         .select(
             *base.columns,
-            (F.col("_started") + F.col("_in_base").cast("int")).cast("int").alias("version_no"),
+            (F.col("_started") + F.col("_in_base").isNotNull().cast("int")).cast("int").alias("version_no"),
             sequence.alias("valid_from_seq"),
             "valid_to_seq",
         )
@@ -71,22 +71,24 @@ def as_of(history: DataFrame, sequence: int) -> DataFrame:
 def _trace(base: DataFrame, changes: DataFrame, layout: ChangeLayout, slice_rows: int) -> DataFrame:
     """Distinct changes with their ``outcome`` and the ``_record`` and ``_value`` that they met.
 
-    A record exists if the last insert or delete before the change was an insert, or, failing
-    both, if ``base`` has it. Its value is the last one that an insert or update set.
+    A stored row enters the scan as an insert just before its key's first change. A record then
+    exists if the last insert or delete was an insert, and its value is the last one that was set.
     """
-    value, record, stored = F.col(layout.value), F.col("_record"), F.col("_stored")
+    value, record, is_change = F.col(layout.value), F.col("_record"), F.col("_is_change")
     row = F.struct(*[name for name in base.columns if name != layout.key])
+    first_changes = changes.groupBy(layout.key).agg(F.min(layout.sequence).alias(layout.sequence))
+    stored = base.join(first_changes, layout.key).withColumn(layout.operation, F.lit(INSERT))
     scanned = scan_in_order(
-        aligned_changes(base, changes, layout).distinct(),
+        pin(stack([aligned_changes(base, changes, layout).distinct().withColumn("_is_change", F.lit(True)), stored])),
         [layout.key],
-        [layout.sequence],
+        [layout.sequence, "_is_change"],
         sequence_axis(layout.sequence, slice_rows),
         previous={
             "_reset": F.when(layout.is_a(INSERT, DELETE), F.struct(F.when(layout.is_a(INSERT), row).alias("row"))),
             "_set": F.when(layout.is_a(INSERT) | layout.sets_value(), F.struct(layout.value)),
+            "_in_base": F.when(is_change.isNull(), True),
         },
     )
-    last_value = F.when(F.col("_set").isNull(), stored[layout.value]).otherwise(F.col("_set")[layout.value])
     outcome = (
         F.when(layout.is_a(INSERT), F.when(record.isNull(), "inserted").otherwise("replaced"))
         .when(layout.is_a(UPDATE, DELETE) & record.isNull(), "no_target")
@@ -95,11 +97,10 @@ def _trace(base: DataFrame, changes: DataFrame, layout: ChangeLayout, slice_rows
         .when(layout.is_a(UPDATE), "unchanged")
         .otherwise("bad_op")
     )
-    named = base.join(changes.select(layout.key).distinct(), layout.key, "left_semi")
     return (
-        scanned.join(named.select(layout.key, row.alias("_stored")), layout.key, "left")
-        .withColumn("_record", F.when(F.col("_reset").isNull(), stored).otherwise(F.col("_reset.row")))
-        .withColumn("_value", F.when(record.isNotNull(), last_value))
-        .withColumns({"outcome": outcome, "_in_base": stored.isNotNull()})
-        .drop("_reset", "_set", "_stored")
+        scanned.where(is_change)
+        .withColumn("_record", F.col("_reset.row"))
+        .withColumn("_value", F.when(record.isNotNull(), F.col("_set")[layout.value]))
+        .withColumn("outcome", outcome)
+        .drop("_reset", "_set", "_is_change")
     )

@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import micros
 from wardlake.operators.relational import join_on_groups, stack
-
-SLICE_ROWS = 50_000
-
-# Bounds the broadcast. A key beyond this rank holds at most 1/10,000 of the rows and stays whole.
-_MAX_SLICED_KEYS = 10_000
+from wardlake.operators.skew import HOT_ROWS, hot_keys
 
 _BEFORE, _DATA, _AFTER = range(3)
 
@@ -35,15 +31,15 @@ class Axis:
 
     position: Column
     widest: float = float("inf")
-    slice_rows: int = SLICE_ROWS
+    slice_rows: int = HOT_ROWS
 
 
-def time_axis(time: str, slice_rows: int = SLICE_ROWS) -> Axis:
+def time_axis(time: str, slice_rows: int = HOT_ROWS) -> Axis:
     """Cut along a timestamp column, into slices of an hour at most."""
     return Axis(F.unix_micros(time), micros(timedelta(hours=1)), slice_rows)
 
 
-def sequence_axis(number: str, slice_rows: int = SLICE_ROWS) -> Axis:
+def sequence_axis(number: str, slice_rows: int = HOT_ROWS) -> Axis:
     """Cut along a sequence number, into slices of ten million positions at most."""
     return Axis(F.col(number), 10_000_000, slice_rows)
 
@@ -103,16 +99,9 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], axis: Axis) -> DataFrame:
     """Add ``_slice``: ascending along the order for hot keys, null for all others."""
     position, size = axis.position.cast("double"), F.col("_size")
     width = F.least((F.col("_high") - F.col("_low")) / size * axis.slice_rows, F.lit(float(axis.widest)))
-    hot_keys = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.min(position).alias("_low"), F.max(position).alias("_high"))
-        .where(size > axis.slice_rows)
-        .orderBy(size.desc(), *keys)
-        .limit(_MAX_SLICED_KEYS)
-        .select(*keys, "_low", width.alias("_width"))
-    )
+    hot = hot_keys(rows, keys, axis.slice_rows, F.min(position).alias("_low"), F.max(position).alias("_high"))
     return (
-        join_on_groups(rows, F.broadcast(hot_keys), keys, "left")
+        join_on_groups(rows, F.broadcast(hot.select(*keys, "_low", width.alias("_width"))), keys, "left")
         .withColumn("_slice", F.floor(F.try_divide(position - F.col("_low"), "_width")))
         .drop("_low", "_width")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.relational import overall
+from wardlake.operators.skew import join_lookup
 from wardlake.sources.scratch import pin, temporary_pins
 
 _STEPS_PER_CHECK = 4
@@ -27,7 +28,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     with temporary_pins(edges.sparkSession) as hold:
         totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
         passed_on = damping * F.col("weight") / F.col("total")
-        links = hold(edges.join(totals, "source").select("source", "target", passed_on.alias("share")))
+        links = hold(join_lookup(edges, totals, ["source"]).select("source", "target", passed_on.alias("share")))
 
         inflows = links.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("inflow"))
         even_share = 1 - damping

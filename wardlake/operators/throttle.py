@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import micros, shifted
 from wardlake.operators.relational import first_per_key, stack
+from wardlake.operators.skew import join_lookup
 from wardlake.sources.scratch import Pin
 
 _LOOKAHEAD = 1000
@@ -30,7 +31,7 @@ def throttle(
     settled, pending = [], events
     while True:
         walks = pin(_walk(pending, key, time, quiet, lookahead))
-        walked = pending.join(walks, key)
+        walked = join_lookup(pending, walks, [key])
         settled.append(walked.where(moment < F.col("_due")).select(*events.columns, passed_at.alias("passed_at")))
         if walks.where("_stuck").isEmpty():
             return stack(settled)
@@ -51,7 +52,8 @@ def _walk(events: DataFrame, key: str, time: str, quiet: timedelta, lookahead: i
 
     origins = events.groupBy(key).agg(F.min(time).alias("_origin"))
     elapsed = F.unix_micros(time) - F.unix_micros("_origin")
-    in_periods = events.join(origins, key).select(key, time, (elapsed - elapsed % micros(quiet)).alias("_period"))
+    period = (elapsed - elapsed % micros(quiet)).alias("_period")
+    in_periods = join_lookup(events.select(key, time), origins, [key]).select(key, time, period)
     start = state(F.array().cast("array<timestamp>"), F.col("_periods")[0][0], F.lit(False))
     return (
         first_per_key(in_periods, [key, "_period"], [F.asc(time)], lookahead)

@@ -31,14 +31,18 @@ def keep_best(
 
     Only partitions that lose a row are rewritten, so rows that are sent again change no file.
     """
-    stored, keys, is_new = table.read(), incoming.select(key), F.col("_new")
-    holders = table.partitions_of(stored.join(keys, key, "left_semi"))
-    rivals = stored.where(table.within(holders)).join(keys, key, "left_semi")
-    contest = stack([rivals.withColumn("_new", F.lit(False)), incoming.withColumn("_new", F.lit(True))])
+    stored, is_new = table.read(), F.col("_new")
     wins = F.row_number().over(Window.partitionBy(key).orderBy(*order, is_new)) == 1
     with temporary_pins(table.spark) as pin:
-        moves = pin(contest.withColumn("_wins", wins).where(F.col("_wins") == is_new).drop("_wins"))
-        arriving, leaving = moves.where(is_new).drop("_new"), moves.where(~is_new)
-        stale = table.partitions_of(leaving)
-        staying = stored.where(table.within(stale)).join(leaving.select(key), key, "left_anti")
-        table.rewrite(stale, staying.unionByName(arriving), position)
+        incoming = pin(incoming)
+        holders = table.partitions_of(stored.join(incoming, key, "left_semi"))
+        if not holders:
+            table.append(incoming, position)
+            return
+        rivals = pin(stored.where(table.within(holders)).join(incoming, key, "left_semi"))
+        challengers = incoming.join(rivals, key, "left_semi")
+        contest = stack([rivals.withColumn("_new", F.lit(False)), challengers.withColumn("_new", F.lit(True))])
+        losers = pin(contest.withColumn("_wins", wins).where(~F.col("_wins")).select(key, table.partition_by, is_new))
+        stale = table.partitions_of(losers.where(~is_new))
+        staying = stored.where(table.within(stale)).join(losers.where(~is_new), key, "left_anti")
+        table.rewrite(stale, staying.unionByName(incoming.join(losers.where(is_new), key, "left_anti")), position)

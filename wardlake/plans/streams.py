@@ -29,7 +29,7 @@ def stream_message_landing(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_batch_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Report how many messages each micro-batch brought, in total and by message type."""
-    counts = _landed(spark, archive).batch_counts.read()
+    counts = landing.counts_by_batch(_landed(spark, archive))
     return counts.select(delivery_number("first_file").alias("batch_no"), "message_type", "messages", "batch_total")
 
 

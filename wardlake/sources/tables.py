@@ -15,7 +15,6 @@ Nothing is deleted here; ``superseded_folders`` names what a retention job may e
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -33,7 +32,6 @@ from wardlake.sources.files import Files
 Partition = str | None
 
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_MAX_LOADS_PER_PARTITION = 16
 
 
 class Position(NamedTuple):
@@ -104,29 +102,24 @@ class Table:
         self._publish(version + 1, _Listing(rows.schema.jsonValue(), self.partition_by, folders, _marks(position)))
         return self
 
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame, position: Position | None = None) -> None:
-        """Drop ``partitions`` and add ``rows`` in one step. Rows of other partitions are appended.
+    def append(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Add ``rows`` and leave all stored files as they are."""
+        self.rewrite((), rows, position)
 
-        Partitions that many appends have fragmented are written afresh along the way.
-        """
-        loads = Counter(map(_partition, self._listing().folders))
-        fragmented = {name for name, count in loads.items() if count >= _MAX_LOADS_PER_PARTITION} - {*partitions}
-        if fragmented:
-            rows = rows.unionByName(self.read(fragmented))
-        self.rewrite_as_arranged({*partitions, *fragmented}, self._spread(rows), position)
-
-    def rewrite_as_arranged(
+    def rewrite(
         self,
         partitions: Collection[Partition],
         rows: DataFrame,
         position: Position | None = None,
+        arranged: bool = False,
         rows_per_file: int | None = None,
     ) -> None:
-        """``rewrite`` for rows that the caller has already distributed and sorted."""
+        """Drop ``partitions`` and add ``rows`` in one step. Rows of other partitions are appended."""
         version = self.version()
         listing = self._listing(version)
         kept = [folder for folder in listing.folders if _partition(folder) not in partitions]
-        added = self._write(rows.select(*StructType.fromJson(listing.schema).names), rows_per_file)
+        aligned = rows.select(*StructType.fromJson(listing.schema).names)
+        added = self._write(aligned if arranged else self._spread(aligned), rows_per_file)
         positions = listing.positions | _marks(position)
         self._publish(version + 1, _Listing(listing.schema, self.partition_by, kept + added, positions))
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.clinical.messages import ORDER, RESULT, patient_events
-from wardlake.functions.times import seconds_between, utc_date
+from wardlake.functions.times import seconds_between, shifted, utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import overall
 from wardlake.operators.spells import merge_spells, spell_pieces
-from wardlake.sources.tables import Table
-from wardlake.streaming.batches import Trigger, dates_within_reach, maintain_summary
+from wardlake.sources.tables import Partition, Table
+from wardlake.streaming.batches import Trigger, dates_spanned, maintain_summary
 
 SESSION_GAP = timedelta(hours=2)
 TOLERATED_SILENCE = timedelta(minutes=15)
@@ -70,14 +70,25 @@ def _track_spells(
     checkpoint: str,
     **trigger: Trigger,
 ) -> StreamingQuery:
-    """Spells are stored by their last date, so those that ended out of reach are never read again."""
+    """Spells are stored by their last date, and only dates that a micro-batch can reach are rewritten."""
     last_date = {"last_date": utc_date("last_time")}
     return maintain_summary(
         events,
         table,
         summarise=lambda rows: spell_pieces(rows, [key], time, gap, counts).withColumns(last_date),
         merge=lambda stored, fresh: merge_spells(stored.unionByName(fresh), [key], gap, counts).withColumns(last_date),
-        affected=lambda fresh: dates_within_reach(table, fresh, "first_time", gap),
+        affected=lambda fresh: _dates_within_reach(table, fresh, gap),
         checkpoint=checkpoint,
         **trigger,
     )
+
+
+def _dates_within_reach(table: Table, fresh: DataFrame, gap: timedelta) -> set[Partition]:
+    """The dates near fresh spells, and any later date with a spell that began by then."""
+    near = dates_spanned(fresh, shifted("first_time", -gap), shifted("last_time", gap))
+    later = {date for date in table.partitions() - near if near and date > min(near)}
+    if not later:
+        return near
+    near_dates = F.lit(sorted(near)).cast("array<date>")
+    spans = F.exists(near_dates, lambda date: date.between(utc_date("first_time"), F.col("last_date")))
+    return near | table.partitions_of(table.read(later).where(spans))

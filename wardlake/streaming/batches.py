@@ -11,14 +11,14 @@ or ``processingTime="30 seconds"``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from datetime import timedelta
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.times import shifted, utc_date
+from wardlake.functions.times import utc_date
 from wardlake.sources.tables import Partition, Position, Table
 
 Trigger = str | bool
@@ -39,10 +39,8 @@ def for_each_batch(
     def run(rows: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        try:
-            handle(rows.persist() if cache else rows, Position(stream_id, batch_id))
-        finally:
-            rows.unpersist()
+        with _cached(rows) if cache else nullcontext():
+            handle(rows, Position(stream_id, batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -60,21 +58,30 @@ def maintain_summary(
     """Keep a mergeable summary current.
 
     Each micro-batch is summarised, and ``merge(stored, fresh)`` replaces the stored partitions
-    that are ``affected`` by it: by default those in which the fresh summary has rows.
+    that are ``affected`` by it: at least, and by default, those in which the fresh summary has rows.
     """
     table.create(summarise(stream).schema)
 
     def fold(rows: DataFrame, batch: Position) -> None:
-        fresh = summarise(rows)
-        # Evaluated even for a replay: a stateful operator upstream saves its state only when read.
-        partitions = (affected or table.partitions_of)(fresh)
-        if not table.has_reached(batch) and not rows.isEmpty():
-            table.rewrite(partitions, merge(table.read(partitions), fresh), batch)
+        with _cached(summarise(rows)) as fresh:
+            # Evaluated even for a replay: a stateful operator upstream saves its state only when read.
+            partitions = (affected or table.partitions_of)(fresh)
+            if partitions and not table.has_reached(batch):
+                table.rewrite(partitions, merge(table.read(partitions), fresh), batch)
 
-    return for_each_batch(stream, fold, checkpoint, **trigger)
+    return for_each_batch(stream, fold, checkpoint, cache=False, **trigger)
 
 
-def dates_within_reach(table: Table, rows: DataFrame, time: str, reach: timedelta) -> set[Partition]:
-    """The stored dates from ``reach`` before the earliest of ``rows`` onwards."""
-    earliest = rows.agg(utc_date(shifted(F.min(time), -reach)).cast("string")).first()[0]
-    return {name for name in table.partitions() if earliest is not None and name >= earliest}
+def dates_spanned(rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """The UTC dates that any row touches between its times ``first`` and ``last``."""
+    days = F.explode(F.sequence(*[F.unix_date(utc_date(time)) for time in (first, last)]))
+    dates = rows.select(days.alias("day")).distinct().select(F.date_from_unix_date("day").cast("string"))
+    return {date for (date,) in dates.collect()}
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -10,12 +10,12 @@ from wardlake.clinical.messages import delivery_order, first_deliveries
 from wardlake.functions.text import is_filled
 from wardlake.functions.times import utc_date
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.relational import overall, stack
+from wardlake.operators.relational import stack
 from wardlake.operators.upsert import keep_best
+from wardlake.sources.batch_log import BATCH_COLUMNS
 from wardlake.sources.broker import POSITION, with_decoded_fields
-from wardlake.sources.feeds import MESSAGE_SCHEMA
-from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Position
+from wardlake.sources.feeds import MESSAGE_FIELDS, MESSAGE_SCHEMA
+from wardlake.sources.tables import Position, Table
 from wardlake.streaming.batches import Trigger, for_each_batch
 
 
@@ -35,29 +35,43 @@ def land_messages(
 
     def land(messages: DataFrame, batch: Position) -> None:
         lake.landed_messages.append(messages, batch)
-        lake.batch_counts.append(_counts_by_type(messages), batch)
+        lake.batch_counts.append(_counts_with_total(messages), batch)
 
     return for_each_batch(reader.json(inbox).withColumns(stamps), land, checkpoint, **trigger)
 
 
+def counts_by_batch(lake: Lakehouse) -> DataFrame:
+    """The recorded ``messages`` of each micro-batch and type, with its ``batch_total`` and ``first_file``."""
+    counts, is_total = lake.batch_counts.read(), F.col("is_total")
+    totals = counts.where(is_total).select(*BATCH_COLUMNS, F.col("messages").alias("batch_total"), "first_file")
+    return counts.where(~is_total).drop("is_total", "first_file").join(totals, list(BATCH_COLUMNS))
+
+
 def land_broker_records(records: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
     """Store each broker position exactly once: decoded in Bronze, or with its raw bytes as a dead letter.
 
-    A record that is read again keeps its broker time. So however late it comes, only stored
-    records from the micro-batch's own span of broker times need to be compared.
+    A record that is read again keeps its broker time. So however late it comes, only the stored
+    positions of the micro-batch's own broker dates need to be compared. A replayed micro-batch is
+    recognised in the same way.
     """
-    is_ok, time = F.col("outcome") == "ok", F.col("broker_time")
+    is_ok = F.col("outcome") == "ok"
+    raw_bytes = {name: F.when(~is_ok, F.col(name)) for name in ("record_key", "record_value")}
+    stamps = {"broker_date": utc_date("broker_time"), "_ingested_at": F.current_timestamp()}
+
+    def routed(decoded: DataFrame) -> dict[Table, DataFrame]:
+        return {
+            lake.broker_messages: decoded.where(is_ok).drop("outcome", *raw_bytes),
+            lake.dead_letters: decoded.where(~is_ok).drop(*MESSAGE_FIELDS),
+        }
 
     def land(decoded: DataFrame, batch: Position) -> None:
-        span = decoded.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        seen = _stored_records(lake).where(time.between(*[F.timestamp_micros(F.lit(end)) for end in span]))
-        with temporary_pins(lake.spark) as pin:
-            unseen = pin(decoded.distinct().join(seen, list(POSITION), "left_anti"))
-            lake.broker_messages.append(unseen.where(is_ok), batch)
-            lake.dead_letters.append(unseen.where(~is_ok), batch)
+        dates = lake.broker_messages.partitions_of(decoded)
+        for table, rows in routed(decoded).items():
+            table.append(rows.distinct().join(table.read(dates), list(POSITION), "left_anti"), batch)
 
-    raw_bytes = {name: F.when(~is_ok, F.col(name)) for name in ("record_key", "record_value")}
-    stream = with_decoded_fields(records).withColumns({**raw_bytes, "_ingested_at": F.current_timestamp()})
+    stream = with_decoded_fields(records).withColumns(raw_bytes | stamps)
+    for table, rows in routed(stream).items():
+        table.create(rows.schema)
     return for_each_batch(stream, land, checkpoint, **trigger)
 
 
@@ -65,7 +79,7 @@ def broker_totals(lake: Lakehouse) -> DataFrame:
     """Per topic and partition: stored messages, dead letters by outcome, and the greatest offset."""
     outcome = F.col("outcome")
     return (
-        _stored_records(lake)
+        stack([lake.broker_messages.read(), lake.dead_letters.read()])
         .groupBy("topic", "partition_no")
         .agg(
             F.count_if(outcome.isNull()).alias("landed"),
@@ -94,12 +108,10 @@ def deduplicate_messages(messages: DataFrame, lake: Lakehouse, checkpoint: str,
     return for_each_batch(messages, deduplicate, checkpoint, **trigger)
 
 
-def _stored_records(lake: Lakehouse) -> DataFrame:
-    return stack([lake.broker_messages.read(), lake.dead_letters.read()])
-
-
-def _counts_by_type(messages: DataFrame) -> DataFrame:
-    by_type = messages.groupBy("message_type").agg(F.count("*").alias("messages"), F.min("_source_file").alias("file"))
-    return by_type.withColumns(
-        {"batch_total": overall(by_type, F.sum("messages")), "first_file": overall(by_type, F.min("file"))}
+def _counts_with_total(messages: DataFrame) -> DataFrame:
+    by_file = messages.groupBy("message_type", "_source_file").count()
+    return by_file.rollup("message_type").agg(
+        (F.grouping("message_type") == 1).alias("is_total"),
+        F.sum("count").alias("messages"),
+        F.min("_source_file").alias("first_file"),
     )

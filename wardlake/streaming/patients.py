@@ -17,7 +17,7 @@ from wardlake.operators.asof import nearest_in_time
 from wardlake.operators.relational import stack
 from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Partition, Position
-from wardlake.streaming.batches import Trigger, for_each_batch, maintain_summary
+from wardlake.streaming.batches import Trigger, dates_spanned, for_each_batch, maintain_summary
 
 _LAST_TEXTS = ("last_message_id", "last_message_type", "last_facility")
 _ORDER_KEYS = ("patient_id", "facility")
@@ -68,17 +68,12 @@ def match_orders(
     def of_kind(rows: DataFrame, wanted: str) -> DataFrame:
         return rows.where(kind == wanted).select(*_ORDER_KEYS, time, date)
 
-    def affected_dates(rows: DataFrame) -> set[Partition]:
-        earliest = F.when(kind == RESULT, utc_date(shifted(time, -within))).otherwise(date)
-        days = rows.select(F.explode(F.sequence(F.unix_date(earliest), F.unix_date(date))).alias("day"))
-        return orders.partitions_of(days.select(F.date_from_unix_date("day").alias("event_date")))
-
     def match(rows: DataFrame, batch: Position) -> None:
         if not results.has_reached(batch):
-            results.rewrite((), of_kind(rows, RESULT).distinct(), batch)
+            results.append(of_kind(rows, RESULT).distinct(), batch)
         if orders.has_reached(batch):
             return
-        dates = affected_dates(rows)
+        dates = dates_spanned(rows, F.when(kind == RESULT, shifted(time, -within)).otherwise(time), time)
         placed = stack([orders.read(dates), of_kind(rows, ORDER)])
         answers = results.read(_with_following_dates(dates, within)).drop("event_date")
         columns = {"event_date": utc_date(time), "result_time": F.col("match.event_time")}

@@ -7,15 +7,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardlake.clinical.risk import is_high
-from wardlake.functions.times import utc_date
+from wardlake.functions.times import shifted, utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.models.deterioration import load_latest, with_probability
+from wardlake.operators.skew import join_lookup
 from wardlake.operators.throttle import throttle
 from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Position
-from wardlake.streaming.batches import Trigger, dates_within_reach, for_each_batch
+from wardlake.streaming.batches import Trigger, dates_spanned, for_each_batch
+
+_ALERT = "patient_id string, alert_time timestamp, risk_score int, messages bigint, alert_date date"
 
 
 def score_with_rules(
@@ -25,9 +29,9 @@ def score_with_rules(
     risks = scored.select("patient_id", "risk_score", "risk_tier", "alert")
 
     def score(rows: DataFrame, batch: Position) -> None:
-        lake.rule_scored_messages.append(rows.join(risks, "patient_id", "left"), batch)
+        lake.rule_scored_messages.append(join_lookup(rows, risks, ["patient_id"], "left"), batch)
 
-    return for_each_batch(messages, score, checkpoint, cache=False, **trigger)
+    return for_each_batch(messages, score, checkpoint, **trigger)
 
 
 def score_with_model(
@@ -41,7 +45,8 @@ def score_with_model(
 
     def score(rows: DataFrame, batch: Position) -> None:
         heard_of = profiles.join(rows.select("patient_id").distinct(), "patient_id", "left_semi")
-        scored = rows.join(with_probability(heard_of, model).select("patient_id", "probability"), "patient_id", "left")
+        chances = with_probability(heard_of, model).select("patient_id", "probability")
+        scored = join_lookup(rows, chances, ["patient_id"], "left")
         lake.model_scored_messages.append(scored.withColumn("known_patient", F.col("probability").isNotNull()), batch)
 
     return for_each_batch(messages, score, checkpoint, **trigger)
@@ -60,11 +65,11 @@ def raise_alerts(
     Messages must be read in order of ``received_at``. Recent alerts re-enter the throttle as
     arrivals that stand for all their messages, so each passes again and only its count grows.
     """
-    alerts = lake.message_alerts
+    alerts = lake.message_alerts.create(StructType.fromDDL(_ALERT))
     high_risk = scored.where(is_high()).select("patient_id", "risk_score")
 
     def arrivals(rows: DataFrame) -> DataFrame:
-        return rows.join(high_risk, "patient_id").select(
+        return join_lookup(rows, high_risk, ["patient_id"]).select(
             "patient_id",
             F.col("received_at").alias("alert_time"),
             "risk_score",
@@ -75,7 +80,7 @@ def raise_alerts(
     def alert(rows: DataFrame, batch: Position) -> None:
         if alerts.has_reached(batch):
             return
-        dates = dates_within_reach(alerts, rows, "received_at", quiet)
+        dates = dates_spanned(rows, shifted("received_at", -quiet), F.col("received_at"))
         with temporary_pins(lake.spark) as pin:
             events = pin(arrivals(rows).unionByName(alerts.read(dates)))
             raised = (
@@ -86,5 +91,4 @@ def raise_alerts(
             )
             alerts.rewrite(dates, raised.drop("passed_at"), batch)
 
-    alerts.create(arrivals(messages).schema)
-    return for_each_batch(messages, alert, checkpoint, **trigger)
+    return for_each_batch(messages.select("patient_id", "received_at"), alert, checkpoint, **trigger)
