@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.asof import nearest_in_time
 from wardlake.operators.relational import stack
 from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Partition, Position
+from wardlake.sources.tables import Position
 from wardlake.streaming.batches import Trigger, dates_spanned, for_each_batch, maintain_summary
 
 _LAST_TEXTS = ("last_message_id", "last_message_type", "last_facility")
@@ -75,7 +73,7 @@ def match_orders(
             return
         dates = dates_spanned(rows, F.when(kind == RESULT, shifted(time, -within)).otherwise(time), time)
         placed = stack([orders.read(dates), of_kind(rows, ORDER)])
-        answers = results.read(_with_following_dates(dates, within)).drop("event_date")
+        answers = results.read(dates_spanned(placed, time, shifted(time, within))).drop("event_date")
         columns = {"event_date": utc_date(time), "result_time": F.col("match.event_time")}
         with temporary_pins(lake.spark) as pin:
             matched = nearest_in_time(placed, answers, _ORDER_KEYS, "event_time", "following", within, pin)
@@ -91,9 +89,3 @@ def order_turnaround(lake: Lakehouse) -> DataFrame:
     """All distinct orders so far with the seconds until their result; null while there is none."""
     orders = lake.order_results.read().select(*_ORDER_KEYS, F.col("event_time").alias("order_time"), "result_time")
     return orders.withColumn("turnaround_seconds", seconds_between("order_time", "result_time"))
-
-
-def _with_following_dates(dates: Iterable[str], reach: timedelta) -> set[Partition]:
-    offsets = [timedelta(days=days) for days in range(math.ceil(reach / timedelta(days=1)) + 1)]
-    days = map(datetime.fromisoformat, dates)
-    return {str((day + offset).date()) for day in days for offset in offsets if offset <= datetime.max - day}
