@@ -61,6 +61,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(wide_spark, h
     assert largest_task_share(joined) < 0.15 < largest_task_share(rows.join(lookup, "key", how))
 
 
+def test_exact_copies_of_one_row_are_spread_too(wide_spark):
+    copies = wide_spark.range(9000, numPartitions=30).selectExpr("id DIV 9000 AS id")
+    joined = join_lookup(copies, wide_spark.range(5), ["id"], hot_rows=50)
+    assert joined.count() == 9000 and largest_task_share(joined) < 0.25
+
+
 def test_a_small_lookup_costs_no_shuffle(spark):
     assert nodes(join_lookup(spark.range(10**9), spark.range(10), ["id"]), "Exchange") == 0
 

@@ -107,6 +107,17 @@ def test_an_hl7_result_gives_one_row_per_observation(spark):
     )
 
 
+def test_hl7_times_may_stop_at_any_unit(spark):
+    times = {
+        "20250309": at("2025-03-09 00:00"),
+        "2025030902": at("2025-03-09 02:00"),
+        "20250309023015.5-0330": at("2025-03-09 06:00:15.5"),
+        **dict.fromkeys(["20250230", "2025030925", "202503090", "20250309+9900", "soon", ""]),
+    }
+    bodies = [(time, f"MSH|^~\\&|||||{time}||ADT^A01\rPV1|1") for time in times]
+    assert_rows(clinical_items(frame(spark, BODIES, bodies)).select("message_id", "event_time"), times.items())
+
+
 def test_each_kind_of_item_reaches_its_table_and_unreadable_messages_are_listed(spark, lake):
     order = {"resourceType": "ServiceRequest", "subject": {"reference": "Patient/P2"}, "authoredOn": "2025-05-02"}
     bound = {"resourceType": "Observation", "valueQuantity": {"comparator": "<", "value": 0.1}}

@@ -48,6 +48,17 @@ def test_a_rewrite_leaves_other_partitions_files_alone_and_drops_emptied_ones(sp
     assert_rows(spark.read.parquet(*table.superseded_folders()), [(2,), (3,)])
 
 
+def test_neither_kept_versions_nor_a_running_write_count_as_superseded(spark, table, stop_before_publishing):
+    first = table.current_folders()
+    table.replace(frame(spark, SCHEMA, [FIRST]))
+    with stop_before_publishing("visits"), pytest.raises(InterruptedError):
+        table.replace(frame(spark, SCHEMA, [SECOND]))
+    assert table.superseded_folders() == first
+    assert table.superseded_folders(keep_versions=2) == []
+    table.append(frame(spark, SCHEMA, []))
+    assert len(table.superseded_folders()) == len(first) + 1
+
+
 def test_appends_keep_earlier_files_until_compaction_unites_them(spark, table):
     earlier = set(table.read().inputFiles())
     for _ in range(3):

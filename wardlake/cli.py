@@ -73,7 +73,7 @@ def export(options: Namespace) -> None:
 def folders(options: Namespace) -> None:
     """List the Parquet folders that make up a stored table, or those it no longer uses."""
     table = Table.open(build_session(), options.table)
-    for folder in table.superseded_folders() if options.superseded else table.current_folders():
+    for folder in table.superseded_folders(options.keep_versions) if options.superseded else table.current_folders():
         print(folder)
 
 
@@ -131,9 +131,12 @@ def _parser() -> ArgumentParser:
     add(health, "root").add_argument(
         "--not-before", type=date.fromisoformat, metavar="YYYY-MM-DD", help="alert if the latest encounter is older"
     )
-    add(folders, "table").add_argument("--superseded", action="store_true")
-    add(plans)
 
+    listing = add(folders, "table")
+    listing.add_argument("--superseded", action="store_true")
+    listing.add_argument("--keep-versions", type=int, default=10, help="versions that slow readers may still need")
+
+    add(plans)
     running = add(run)
     running.add_argument("plan", choices=all_plans(), metavar="plan")
     running.add_argument("archive")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.numbers import money_total, parse_number
 from wardlake.operators.skew import join_lookup
 
+PROFILED_COLUMNS = ("patient_id", "event_time", "facility", "provider_id")
 ENCOUNTER_MEASURES = ("total_encounters", "last_encounter", "facilities_visited", "providers_seen")
 CLAIM_MEASURES = ("total_claims", "total_claim_amount")
 MEASURES = (*ENCOUNTER_MEASURES, *CLAIM_MEASURES, "total_labs")
@@ -62,7 +63,7 @@ def patient_profiles(demographics: DataFrame, facts: Facts) -> DataFrame:
 
 def recompute_profiles(profiles: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """All ``profiles``, with the encounter measures of the distinct ``patients`` recomputed and all else kept."""
-    measured = encounter_measures(join_lookup(encounters, patients, ["patient_id"]))
+    measured = encounter_measures(join_lookup(encounters.select(*PROFILED_COLUMNS), patients, ["patient_id"]))
     fresh = patients.join(measured, "patient_id", "left").fillna(0, subset=list(ENCOUNTER_MEASURES))
     update = F.col("update")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.clinical.privacy import tag_lineage, view_for_role
-from wardlake.clinical.profiles import Facts, patient_profiles, recompute_profiles
+from wardlake.clinical.profiles import PROFILED_COLUMNS, Facts, patient_profiles, recompute_profiles
 from wardlake.clinical.volume import daily_volume
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import stack
@@ -82,5 +82,5 @@ def _encounters_now(lake: Lakehouse) -> Position:
 
 def _patients_who_differ(before: DataFrame, after: DataFrame) -> DataFrame:
     """An encounter whose profiled columns are unchanged occurs twice, once in each state."""
-    profiled = ("encounter_id", "patient_id", "event_time", "facility", "provider_id")
-    return stack([before, after]).groupBy(*profiled).count().where(F.col("count") == 1).select("patient_id").distinct()
+    versions = stack([before, after]).groupBy("encounter_id", *PROFILED_COLUMNS).count()
+    return versions.where(F.col("count") == 1).select("patient_id").distinct()

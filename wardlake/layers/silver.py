@@ -8,19 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.clinical.encounters import (
-    ENCOUNTER_CHANGES,
-    clean,
-    count_changed,
-    merge_changes,
-    survivor_order,
-    typed_changes,
-)
+from wardlake.clinical.encounters import ENCOUNTER_CHANGES, clean, count_changed, survivor_order, typed_changes
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.changes import changed_keys
+from wardlake.operators.changes import changed_keys, merge_in_phases, replay_in_order
 from wardlake.operators.compaction import compact
 from wardlake.operators.relational import stack_labelled
-from wardlake.operators.upsert import keep_best, replay_into
+from wardlake.operators.upsert import apply_changes, keep_best
 from wardlake.session import run_together
 from wardlake.sources.deliveries import delivered_rows, has_columns, header_drift
 from wardlake.sources.feeds import ENCOUNTER_COLUMNS
@@ -43,15 +36,18 @@ def encounters_between(lake: Lakehouse, first: date, last: date) -> DataFrame:
 
 
 def merge_feed(lake: Lakehouse, changes: DataFrame) -> DataFrame:
-    """Replace the stored encounters with their merge in phases, and return one row of counts."""
+    """Replace the stored encounters with their merge in phases, and return one row of counts.
+
+    Dates that the feed does not touch keep their files.
+    """
     before = lake.encounters.read()
-    after = lake.encounters.replace(merge_changes(before, changes)).read()
-    return _both_states(before, after).agg(*_merge_counts())
+    apply_changes(lake.encounters, typed_changes(changes), ENCOUNTER_CHANGES, merge_in_phases)
+    return _both_states(before, lake.encounters.read()).agg(*_merge_counts())
 
 
 def replay_feed(lake: Lakehouse, changes: DataFrame, position: Position | None = None) -> None:
     """Replay changes in order onto the stored encounters, rewriting only the dates they touch."""
-    replay_into(lake.encounters, typed_changes(changes), ENCOUNTER_CHANGES, position)
+    apply_changes(lake.encounters, typed_changes(changes), ENCOUNTER_CHANGES, replay_in_order, position)
 
 
 def changes_by_date(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:

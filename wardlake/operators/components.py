@@ -1,14 +1,14 @@
 """Connected components by randomised contraction.
 
-In each step every node picks the neighbour with the lowest hash and joins that one's own pick, and
-edges are redrawn between the groups so formed. The graph shrinks geometrically whatever its shape,
-so a chain of n nodes takes about log n steps, and finished components drop out. See Bögeholz, Brand
-and Todor, "In-database connected component analysis" (2020).
+In each step every node picks its neighbour with the lowest hash, and joins that one or that one's
+own pick, whichever is lower. Edges are then redrawn between the groups so formed. A star collapses
+in one step, a chain of n nodes in about log n, and finished components drop out. After Bögeholz,
+Brand and Todor, "In-database connected component analysis" (2020).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.skew import join_lookup
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = hold(edges.where(F.col("a") != F.col("b")).select("a", "b"))
         steps: list[DataFrame] = []
         while not steps or not remaining.isEmpty():
-            choices = hold(_choose_leaders(remaining, seed=len(steps)))
-            leaders = hold(_follow(choices, choices))
+            picks = hold(_lowest_neighbours(remaining, seed=len(steps)))
+            leaders = hold(_choose_leaders(picks, seed=len(steps)))
             remaining = hold(_contract(remaining, leaders))
             steps.append(leaders)
 
@@ -35,14 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return pin(join_lookup(roots, summary, ["leader"]).drop("leader"))
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's lowest-hashed neighbour (or itself)."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id")) for end in ("a", "b")]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["id"].alias("leader"))
-    )
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    directions = [F.struct(F.col(start).alias("node"), F.col(end).alias("pick")) for start, end in ("ab", "ba")]
+    neighbours = edges.select(F.inline(F.array(*directions)))
+    return neighbours.groupBy("node").agg(F.min(_rank("pick", seed))["id"].alias("pick"))
+
+
+def _choose_leaders(picks: DataFrame, seed: int) -> DataFrame:
+    leader = F.least(_rank("pick", seed), _rank("next", seed))["id"]
+    return join_lookup(picks, picks.toDF("pick", "next"), ["pick"]).select("node", leader.alias("leader"))
+
+
+def _rank(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
 
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:

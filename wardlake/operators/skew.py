@@ -38,8 +38,8 @@ def join_lookup(
     """Join ``rows``, of which one key may hold any share, to a ``lookup`` with one row per key.
 
     A lookup below the session's broadcast threshold is broadcast. Otherwise the rows of hot keys
-    are salted, and only those keys' lookup rows are repeated. The salt is a hash of the row, so a
-    retried task sends every row to the same place.
+    are salted, and only those keys' lookup rows are repeated. The salt is a hash of the row and
+    its input partition: that parts exact copies too, and a retried task arrives at the same salts.
     """
     keys = list(keys)
     if _fits_broadcast(lookup):
@@ -52,7 +52,7 @@ def join_lookup(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_on_groups(side, hot, keys, "left").select(*side.columns, salt.alias("_salt"))
 
-    spread = salted(rows, F.pmod(F.hash(*rows.columns), salts))
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

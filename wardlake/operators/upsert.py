@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.changes import ChangeLayout, changed_keys, replay_in_order
+from wardlake.operators.changes import ChangeLayout, changed_keys
 from wardlake.operators.relational import stack
 from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Position, Table
 
+Applier = Callable[[DataFrame, DataFrame, ChangeLayout], DataFrame]
 
-def replay_into(table: Table, changes: DataFrame, layout: ChangeLayout, position: Position | None = None) -> None:
-    """Replay changes in order onto a table, rewriting only partitions that hold a changed key.
+
+def apply_changes(
+    table: Table, changes: DataFrame, layout: ChangeLayout, apply: Applier, position: Position | None = None
+) -> None:
+    """Merge or replay changes onto a table, rewriting only partitions that hold a changed key.
 
     Those are found by scanning the key column alone. A row that lands in any other partition is
     appended to it, and a partition that loses all its rows disappears.
     """
     stored = table.read()
     holders = table.partitions_of(stored.join(changed_keys(changes, layout), layout.key, "left_semi"))
-    table.rewrite(holders, replay_in_order(stored.where(table.within(holders)), changes, layout), position)
+    table.rewrite(holders, apply(stored.where(table.within(holders)), changes, layout), position)
 
 
 def keep_best(

@@ -16,7 +16,7 @@ _ITEM_SEGMENTS = {"ADT": ("PV1", "admission"), "ORM": ("OBR", "order"), "ORU": (
 # Escape letters and the place in a message of the delimiter that each stands for.
 _DELIMITER_PLACES = {"F": 4, "S": 5, "R": 6, "T": 8, "E": 7}
 
-_TIME = r"^(\d{8})((?:\d\d){0,3})(\.\d+)?([+-]\d{4})?\z"
+_TIME = r"^(\d{8}(?:\d\d){0,3})((?:\.\d+)?(?:[+-]\d{4})?)\z"
 
 
 def is_hl7() -> Column:
@@ -40,34 +40,36 @@ def hl7_items(messages: DataFrame) -> DataFrame:
     wanted = by_type(**{name: F.lit(segment) for name, (segment, _) in _ITEM_SEGMENTS.items()})
     kind = by_type(**{name: F.lit(kind) for name, (_, kind) in _ITEM_SEGMENTS.items()})
     # In MSH the field separator is itself field 1, so the others sit one place earlier.
-    facility, sent_at, message_type, trigger = (_part(header, *place) for place in ((3,), (6,), (8, 1), (8, 2)))
+    of_message = {
+        "facility": _part(header, 3),
+        "sent_at": _part(header, 6),
+        "type": _part(header, 8),
+        "trigger": _part(header, 8, 2),
+        "patient_id": _part(F.col("patient"), 3),
+    }
+    of_item = {
+        "item_id": by_type(ADT=_part(item, 19), ORM=_part(item, 2), ORU=_part(item, 21)),
+        "code": by_type(ADT=_part(item, 2), ORM=_part(item, 4), ORU=_part(item, 3)),
+        "label": by_type(ORM=_part(item, 4, 2), ORU=_part(item, 3, 2)),
+        "status": by_type(ADT=F.col("trigger"), ORM=_part(item, 25), ORU=_part(item, 11)),
+        "value_text": by_type(ORU=_part(item, 5)),
+        "unit": by_type(ORU=_part(item, 6)),
+    }
     item_time = by_type(ADT=_part(item, 44), ORM=_part(item, 6), ORU=_part(item, 14))
     items = (
         messages.withColumns({"delimiters": F.substring("body", 1, 8), "segments": F.split("body", r"[\r\n]+")})
         .withColumns({"header": first_segment("MSH"), "patient": first_segment("PID")})
-        .withColumn("type", message_type)
+        .withColumns(of_message)
         .select("*", F.posexplode_outer(F.filter("segments", lambda s: s.startswith(wanted))).alias("index", "item"))
-        .withColumns(
-            {
-                "patient_id": _part(F.col("patient"), 3),
-                "facility": facility,
-                "time": F.coalesce(item_time, sent_at),
-                "item_id": by_type(ADT=_part(item, 19), ORM=_part(item, 2), ORU=_part(item, 21)),
-                "code": by_type(ADT=_part(item, 2), ORM=_part(item, 4), ORU=_part(item, 3)),
-                "label": by_type(ORM=_part(item, 4, 2), ORU=_part(item, 3, 2)),
-                "status": by_type(ADT=trigger, ORM=_part(item, 25), ORU=_part(item, 11)),
-                "value_text": by_type(ORU=_part(item, 5)),
-                "unit": by_type(ORU=_part(item, 6)),
-            }
-        )
+        .withColumns({**of_item, "time": item_time})
+        .withColumn("time", F.coalesce(_unless_empty("time"), "sent_at"))
     )
-    texts = ("patient_id", "facility", "item_id", "code", "label", "status", "value_text", "unit")
     return items.select(
         *[name for name in messages.columns if name != "body"],
         F.when(item.isNotNull(), kind).alias("item_kind"),
         (F.col("index") + 1).alias("item_no"),
         _read_time("time").alias("event_time"),
-        *[_unescape(F.col(name)).alias(name) for name in texts],
+        *[_unescape(_unless_empty(name)).alias(name) for name in ("patient_id", "facility", *of_item)],
     )
 
 
@@ -76,10 +78,21 @@ def _delimiter(letter: str) -> Column:
 
 
 def _part(segment: Column, field: int, component: int = 1) -> Column:
-    """A component of a field's first repetition; null if empty."""
+    """A component of a field's first repetition; empty if absent."""
     for letter, place in (("F", field + 1), ("R", 1), ("S", component)):
-        segment = F.split_part(segment, _delimiter(letter), F.lit(place))
-    return F.nullif(segment, F.lit(""))
+        segment = _piece(segment, _delimiter(letter), place)
+    return segment
+
+
+def _piece(text: Column, delimiter: Column, place: int) -> Column:
+    """Like ``split_part``, but without splitting the whole text by a pattern."""
+    padded = F.concat(text, F.repeat(delimiter, place))
+    head = F.call_function("substring_index", padded, delimiter, F.lit(place))
+    return F.call_function("substring_index", head, delimiter, F.lit(-1))
+
+
+def _unless_empty(name: str) -> Column:
+    return F.when(F.col(name) != "", F.col(name))
 
 
 def _unescape(text: Column) -> Column:
@@ -93,6 +106,6 @@ def _unescape(text: Column) -> Column:
 
 def _read_time(name: str) -> Column:
     """``YYYYMMDD[HH[MM[SS[.S]]]][+ZZZZ]``, in UTC unless it has an offset."""
-    day, clock, fraction, zone = (F.regexp_extract(name, _TIME, group) for group in range(1, 5))
-    iso = F.regexp_replace(F.concat(day, F.rpad(clock, 6, "0")), r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
-    return parse_time(F.concat(iso, fraction, zone))
+    digits, fraction_and_zone = (F.regexp_extract(name, _TIME, group) for group in (1, 2))
+    iso = F.regexp_replace(F.rpad(digits, 14, "0"), r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
+    return parse_time(F.concat(iso, fraction_and_zone))

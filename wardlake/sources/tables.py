@@ -4,8 +4,8 @@ Overwriting a Parquet folder destroys it if the job stops halfway or is reading
 So every write goes to a new ``load-*`` folder, and only then a small file in ``_versions`` lists
 the folders that now make up the table::
 
-    encounters/load-3f2a/event_date=2025-03-01/part-*.parquet
-    encounters/load-91bc/event_date=2025-03-02/part-*.parquet
+    encounters/load-1-3f2a/event_date=2025-03-01/part-*.parquet
+    encounters/load-2-91bc/event_date=2025-03-02/part-*.parquet
     encounters/_versions/0000000002.json
 
 Readers see the old table or the new one, never a mixture. A table has one writer at a time.
@@ -15,6 +15,7 @@ Nothing is deleted here; ``superseded_folders`` names what a retention job may e
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -32,6 +33,7 @@ from wardlake.sources.files import Files
 Partition = str | None
 
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LOAD_NAME = re.compile(r"load-(?P<version>\d+)-\w+")
 
 
 class Position(NamedTuple):
@@ -60,6 +62,7 @@ class Table:
         self.partition_by = partition_by
         self.small_partitions = small_partitions
         self._last_seen = 0
+        self._listed: dict[int, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -78,13 +81,13 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None, version: int | None = None) -> DataFrame:
         """The rows now or at ``version``, which later writes do not disturb. Other partitions are not listed."""
-        listing = self._listing(version)
-        schema = StructType.fromJson(listing.schema)
-        folders = [f for f in listing.folders if partitions is None or _partition(f) in partitions]
-        reader = self.spark.read.schema(schema)
-        if self.partition_by:
-            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+        version = version or self.version()
+        if partitions is not None:
+            return self._read(version, partitions)
+        # A version never changes, so the jobs of one run can share the listing of its files.
+        if version not in self._listed:
+            self._listed = {version: self._read(version)}
+        return self._listed[version]
 
     def create(self, schema: StructType) -> Table:
         """Publish an empty table unless there is one already."""
@@ -98,7 +101,7 @@ class Table:
         Rows that are already ``arranged`` with few partitions per task are not shuffled again.
         """
         version = self.version()
-        folders = self._write(rows if arranged else self._spread(rows))
+        folders = self._write(version + 1, rows if arranged else self._spread(rows))
         self._publish(version + 1, _Listing(rows.schema.jsonValue(), self.partition_by, folders, _marks(position)))
         return self
 
@@ -119,7 +122,7 @@ class Table:
         listing = self._listing(version)
         kept = [folder for folder in listing.folders if _partition(folder) not in partitions]
         aligned = rows.select(*StructType.fromJson(listing.schema).names)
-        added = self._write(aligned if arranged else self._spread(aligned), rows_per_file)
+        added = self._write(version + 1, aligned if arranged else self._spread(aligned), rows_per_file)
         positions = listing.positions | _marks(position)
         self._publish(version + 1, _Listing(listing.schema, self.partition_by, kept + added, positions))
 
@@ -155,15 +158,26 @@ class Table:
         """The plain Parquet folders that make up the table, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in sorted(self._listing().folders)]
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use. Ask while no write is running."""
-        stored = {folder for load in self._files.names_in(self.path) for folder in self._folders_of(load)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - {*self._listing().folders})]
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """Data folders that neither the last ``keep_versions`` nor a running write can use."""
+        oldest = max(1, self.version() - keep_versions + 1)
+        loads = filter(None, map(_LOAD_NAME.fullmatch, self._files.names_in(self.path)))
+        stored = {folder for load in loads if int(load["version"]) <= oldest for folder in self._folders_of(load[0])}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - {*self._listing(oldest).folders})]
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
+    def _read(self, version: int, partitions: Collection[Partition] | None = None) -> DataFrame:
+        listing = self._listing(version)
+        schema = StructType.fromJson(listing.schema)
+        folders = [f for f in listing.folders if partitions is None or _partition(f) in partitions]
+        reader = self.spark.read.schema(schema)
+        if self.partition_by:
+            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that tasks do not each write a file per date."""
         if not self.partition_by:
@@ -173,8 +187,8 @@ class Table:
         # Unlike a plain repartition, a rebalance lets Spark split an oversized date over many tasks.
         return rows.hint("rebalance", self.partition_by)
 
-    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
-        load = f"load-{uuid4().hex}"
+    def _write(self, version: int, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
+        load = f"load-{version}-{uuid4().hex}"
         writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
         writer.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
         return self._folders_of(load)
