@@ -6,23 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, largest_task_share, physical_plan, rows_of
+from wardlake.clinical.encounters import clean
 from wardlake.clinical.journeys import inpatient_returns
 from wardlake.monitoring.health import check_table
 from wardlake.monitoring.transport import offset_gaps
 from wardlake.operators.similar_text import similar_pairs
 from wardlake.operators.skew import join_lookup
 from wardlake.plans import activity, changes, ingestion, inputs, monitoring, patients
-from wardlake.sources.feeds import read_archived
+from wardlake.sources.feeds import ENCOUNTER_COLUMNS, read_archived
 
 
 def nodes(result, name):
     return len(re.findall(rf"^\(\d+\) {name}", physical_plan(result), re.MULTILINE))
 
 
-def test_cleaning_shuffles_once_and_thins_out_copies_first(spark, awkward_archive):
-    cleaned = inputs.encounters(spark, awkward_archive)
-    assert (nodes(cleaned, "Scan"), nodes(cleaned, "Exchange")) == (1, 1)
-    assert "row_number(), 1, Partial" in physical_plan(cleaned)
+def test_cleaning_shuffles_once_and_thins_out_a_large_feeds_copies_first(spark, awkward_archive):
+    small = inputs.encounters(spark, awkward_archive)
+    assert (nodes(small, "Scan"), nodes(small, "Exchange")) == (1, 1)
+    large = clean(spark.range(10**9).select(*[F.col("id").cast("string").alias(name) for name in ENCOUNTER_COLUMNS]))
+    assert nodes(large, "Exchange") == 1
+    assert "row_number(), 1, Partial" in physical_plan(large).partition(") Exchange")[0]
 
 
 def test_all_health_checks_share_one_scan(spark, awkward_archive):

@@ -12,6 +12,7 @@ from wardlake.functions.text import as_code, as_title, is_filled
 from wardlake.functions.times import time_column, utc_date
 from wardlake.operators.changes import ChangeLayout, changed_keys, merge_in_phases, replay_in_order
 from wardlake.operators.relational import first_per_key
+from wardlake.operators.sizing import spread_if_small
 
 ENCOUNTER_CHANGES = ChangeLayout(key="encounter_id", value="status")
 
@@ -38,7 +39,7 @@ def clean(raw: DataFrame) -> DataFrame:
 
     Ids are never trimmed or recased, and cleaning a cleaned table changes nothing.
     """
-    normalised = raw.where(is_filled("patient_id")).select(
+    normalised = spread_if_small(raw.where(is_filled("patient_id")), "encounter_id").select(
         "encounter_id",
         "patient_id",
         time_column(raw, "event_time").alias("event_time"),

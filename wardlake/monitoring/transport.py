@@ -13,6 +13,7 @@ from wardlake.monitoring.health import MAX_NULL_RATE, met_or_breached
 from wardlake.operators.ordered import scan_in_order, sequence_axis
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.relational import join_on_groups
+from wardlake.operators.sizing import spread_if_small
 from wardlake.sources.broker import POSITION, payload_text, with_decoded_fields
 from wardlake.sources.feeds import MESSAGE_FIELDS
 
@@ -61,7 +62,7 @@ def field_drift(
     keys = F.when(F.col("outcome") == "ok", F.json_object_keys(payload_text()))
     # Undecodable records are dropped after counting; filtering first would parse each payload again.
     shapes = (
-        with_decoded_fields(records, fields=())
+        with_decoded_fields(spread_if_small(records, *POSITION), fields=())
         .select(*POSITION, utc_date("broker_time").alias("arrival_date"), keys.alias("keys"))
         .distinct()
         .groupBy(*group, "keys")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.relational import join_on_groups
+from wardlake.operators.sizing import fits_broadcast
 
 HOT_ROWS = 50_000
 
@@ -42,7 +43,7 @@ def join_lookup(
     its input partition: that parts exact copies too, and a retried task arrives at the same salts.
     """
     keys = list(keys)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     needed = F.least(F.ceil(F.col("_size") / hot_rows), F.lit(_MAX_SALTS)).cast("int")
@@ -55,8 +56,3 @@ def join_lookup(
     spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

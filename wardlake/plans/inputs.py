@@ -11,6 +11,7 @@ from wardlake.clinical.encounters import clean
 from wardlake.clinical.profiles import Facts, patient_profiles
 from wardlake.clinical.risk import with_risk
 from wardlake.layers.lakehouse import Lakehouse
+from wardlake.operators.sizing import spread_if_small
 from wardlake.session import run_together
 from wardlake.sources.feeds import CHANGE_FEED, CSV_FEEDS, raw_path, read_archived, write_change_feed, write_csv_feed
 from wardlake.sources.scratch import new_folder, temporary_folder
@@ -35,7 +36,8 @@ def raw_files(spark: SparkSession, archive: str, feeds: Iterable[str]) -> Iterat
 
         def restore(feed: str) -> None:
             write = write_csv_feed if feed in CSV_FEEDS else write_change_feed
-            write(read_archived(spark, archive, feed), raw_path(folder, feed))
+            rows = read_archived(spark, archive, feed)
+            write(spread_if_small(rows, rows.columns[0]), raw_path(folder, feed))
 
         run_together(spark, restore, feeds)
         yield folder

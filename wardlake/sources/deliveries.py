@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.sizing import spread_if_small
+
 _LINE_END = r"\r?\n"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
@@ -58,7 +60,8 @@ def delivered_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     header, fields = F.col("header"), F.col("fields")
     lines = (
-        files.select("file_name", "content", _header().alias("header"))
+        spread_if_small(files, "file_name")
+        .select("file_name", "content", _header().alias("header"))
         .select("file_name", "header", F.posexplode(F.split("content", _LINE_END)).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.col("line") != ""))
         .withColumn("fields", _split_fields(F.col("line")))
