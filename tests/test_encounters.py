@@ -120,14 +120,14 @@ def test_a_replay_refuses_a_feed_without_an_order(tables):
         replay_in_order(base, log.drop("change_seq"), LAYOUT)
 
 
-@pytest.mark.parametrize("slice_rows", [1, 1000])
-def test_the_audit_tells_what_each_change_met(histories, tables, slice_rows):
-    assert_rows(audit_changes(*tables, LAYOUT, slice_rows), one_at_a_time(*histories)[1])
+@pytest.mark.parametrize("hot_rows", [1, 1000])
+def test_the_audit_tells_what_each_change_met(histories, tables, hot_rows):
+    assert_rows(audit_changes(*tables, LAYOUT, hot_rows), one_at_a_time(*histories)[1])
 
 
-@pytest.mark.parametrize("slice_rows", [1, 1000])
-def test_the_history_shows_the_table_at_any_position(histories, tables, slice_rows):
-    (base, log), history = histories, version_history(*tables, LAYOUT, slice_rows)
+@pytest.mark.parametrize("hot_rows", [1, 1000])
+def test_the_history_shows_the_table_at_any_position(histories, tables, hot_rows):
+    (base, log), history = histories, version_history(*tables, LAYOUT, hot_rows)
     for position in (-1, 57, 1000, 1999, 10**6):
         expected, _ = one_at_a_time(base, [change for change in log if change[0] <= position])
         assert_rows(as_of(history, position).select("id", "ward", "status"), expected)

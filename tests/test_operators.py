@@ -15,7 +15,7 @@ from tests.support import assert_rows, at, frame, rows_of
 from wardlake.operators.asof import nearest_in_time
 from wardlake.operators.components import connected_components
 from wardlake.operators.frequent import frequent_values
-from wardlake.operators.ordered import Axis, scan_in_order
+from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.pagerank import pagerank
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.similar_text import similar_pairs
@@ -31,8 +31,8 @@ def minute(number):
     return at("2025-03-09 00:00") + timedelta(minutes=number)
 
 
-@pytest.mark.parametrize("slice_rows", [1, 7, 1000])
-def test_an_ordered_scan_sees_across_slices(spark, slice_rows):
+@pytest.mark.parametrize("hot_rows", [1, 7, 1000])
+def test_an_ordered_scan_sees_across_slices(spark, hot_rows):
     pick, positions = Random(1).choice, [*range(40), -(10**9)]
     rows = [(pick(SKEWED_KEYS), pick(positions), id_, pick([id_, None, None])) for id_ in range(300)]
     value = F.col("value")
@@ -40,7 +40,7 @@ def test_an_ordered_scan_sees_across_slices(spark, slice_rows):
         frame(spark, "key string, position int, id int, value int", rows),
         ["key"],
         ["position", "id"],
-        Axis(F.col("position"), widest=5, slice_rows=slice_rows),
+        hot_rows=hot_rows,
         previous={"before": value},
         following={"after": value},
         running={"total": value},
@@ -62,7 +62,7 @@ def test_the_nearest_row_within_reach_is_matched(spark, direction):
     probes = [(random.choice(SKEWED_KEYS), minute(random.randrange(10, 90))) for _ in range(200)]
     offers = [(random.choice(SKEWED_KEYS), minute(random.randrange(100)), id_) for id_ in range(90)]
     tables = frame(spark, EVENTS, probes), frame(spark, f"{EVENTS}, id int", offers)
-    matched = nearest_in_time(*tables, ["key"], "time", direction, reach, pin, slice_rows=5)
+    matched = nearest_in_time(*tables, ["key"], "time", direction, reach, pin, hot_rows=5)
 
     def nearest(key, time):
         first, last, best = (time - reach, time, max) if direction == "previous" else (time, time + reach, min)

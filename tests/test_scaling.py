@@ -74,11 +74,12 @@ def test_a_small_lookup_costs_no_shuffle(spark):
     assert nodes(join_lookup(spark.range(10**9), spark.range(10), ["id"]), "Exchange") == 0
 
 
-def test_one_patient_with_all_stays_is_spread_over_tasks(wide_spark):
+@pytest.mark.parametrize("seconds_apart", [10, 0])
+def test_one_patient_with_all_stays_is_spread_over_tasks(wide_spark, seconds_apart):
     stays = wide_spark.range(200_000).selectExpr(
-        "string(id) AS encounter_id",
+        "lpad(string(id), 6, '0') AS encounter_id",
         "'shared' AS patient_id",
-        "timestamp_seconds(id * 10) AS event_time",
+        f"timestamp_seconds(id * {seconds_apart}) AS event_time",
         "date(event_time) AS event_date",
         "'N' AS facility",
         "'Inpatient' AS encounter_type",

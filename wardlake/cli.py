@@ -47,8 +47,10 @@ def load_deliveries(options: Namespace) -> None:
 def land_messages(options: Namespace) -> None:
     """Land the JSON-lines messages of an inbox in Bronze: those that are there, or continuously."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    folders = options.inbox, options.root, options.checkpoint
-    landing.land_messages(build_session(), *folders, options.files_per_batch, **trigger).awaitTermination()
+    paths = options.inbox, options.root, options.checkpoint
+    query = landing.land_messages(build_session(), *paths, options.files_per_batch, **trigger)
+    query.awaitTermination(options.stop_after)
+    query.stop()
 
 
 def compact(options: Namespace) -> None:
@@ -121,6 +123,7 @@ def _parser() -> ArgumentParser:
 
     streaming = add(land_messages, "inbox", "root", "checkpoint")
     streaming.add_argument("--every", help="keep running, and look for files this often, such as '10 seconds'")
+    streaming.add_argument("--stop-after", type=float, metavar="SECONDS", help="the next run resumes from there")
     streaming.add_argument("--files-per-batch", type=int, default=1, help="0 takes all that have arrived")
 
     compacting = add(compact, "table")

@@ -15,7 +15,7 @@ from wardlake.clinical.messages import first_deliveries, patient_events
 from wardlake.functions.text import as_code
 from wardlake.functions.times import parse_time, seconds_between
 from wardlake.operators.asof import nearest_in_time
-from wardlake.operators.ordered import scan_in_order, time_axis
+from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.pagerank import pagerank
 from wardlake.operators.relational import stack_labelled
 from wardlake.operators.skew import join_lookup
@@ -39,7 +39,6 @@ def timeline(encounters: DataFrame, messages: DataFrame) -> DataFrame:
         pin(stack_labelled("source", sources)),
         ["patient_id"],
         ["event_time", "source", "record_id"],
-        time_axis("event_time"),
         previous={"previous_time": F.col("event_time")},
         running={"entry_no": F.lit(1)},
     )
@@ -53,7 +52,7 @@ def inpatient_returns(encounters: DataFrame, within_days: int = 30) -> DataFrame
     stays = pin(encounters.where(is_stay).select("patient_id", "facility", "event_date", *_VISIT_ORDER))
     following = {"next": F.struct("encounter_id", "facility", "event_date")}
     days = F.datediff("next.event_date", "event_date")
-    return scan_in_order(stays, ["patient_id"], _VISIT_ORDER, time_axis("event_time"), following=following).select(
+    return scan_in_order(stays, ["patient_id"], _VISIT_ORDER, following=following).select(
         "encounter_id",
         "patient_id",
         "facility",
@@ -91,7 +90,7 @@ def handoffs(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     visits = join_lookup(encounters.select("patient_id", "provider_id", *_VISIT_ORDER), registered, ["provider_id"])
     previous = {"source": F.col("provider_id")}
     return (
-        scan_in_order(pin(visits), ["patient_id"], _VISIT_ORDER, time_axis("event_time"), previous=previous)
+        scan_in_order(pin(visits), ["patient_id"], _VISIT_ORDER, previous=previous)
         .where(F.col("source") != F.col("provider_id"))
         .groupBy("source", F.col("provider_id").alias("target"))
         .agg(F.count("*").alias("weight"))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wardlake.clinical.messages import latency_seconds
 from wardlake.functions.times import utc_date
 from wardlake.monitoring.health import MAX_NULL_RATE, met_or_breached
-from wardlake.operators.ordered import scan_in_order, sequence_axis
+from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.relational import join_on_groups
 from wardlake.operators.sizing import spread_if_small
 from wardlake.sources.broker import POSITION, payload_text, with_decoded_fields
 from wardlake.sources.feeds import MESSAGE_FIELDS
+from wardlake.sources.scratch import pin
 
 # The latency objective: 95% of messages arrive in less than this many seconds.
 LATENCY_TARGET_SECONDS = 45
@@ -37,10 +38,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """The runs of offsets missing between the records of each topic and partition."""
     offset, before = F.col("record_offset"), F.col("before.record_offset")
     neighbours = scan_in_order(
-        records.select(*POSITION, "broker_time").distinct(),
+        pin(records.select(*POSITION, "broker_time").distinct()),
         ["topic", "partition_no"],
         ["record_offset"],
-        sequence_axis("record_offset"),
         previous={"before": F.struct("record_offset", "broker_time")},
     )
     return neighbours.where(offset - before > 1).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import micros, shifted
-from wardlake.operators.ordered import scan_in_order, time_axis
+from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.relational import overall, stack
 from wardlake.operators.skew import HOT_ROWS
 from wardlake.sources.scratch import Pin
@@ -27,7 +27,7 @@ def nearest_in_time(
     direction: Literal["previous", "following"],
     within: timedelta,
     pin: Pin,
-    slice_rows: int = HOT_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """One row per distinct ``keys`` and non-null ``time`` of ``probes``, with its ``match``.
 
@@ -44,7 +44,7 @@ def nearest_in_time(
     # At equal times a probe must sort so that the candidates lie on the side it looks at.
     merged = stack([asked, offered]).withColumn("_turn", is_probe if direction == "previous" else ~is_probe)
     look = {direction: {"match": F.col("_offer")}}
-    scanned = scan_in_order(merged, keys, [time, "_turn", "_offer"], time_axis(time, slice_rows), **look)
+    scanned = scan_in_order(merged, keys, [time, "_turn", "_offer"], **look, hot_rows=hot_rows, pin=pin)
     distance = F.abs(F.unix_micros(F.col("match")[time]) - F.unix_micros(time))
     in_reach = F.when(distance <= micros(within), F.col("match"))
     return scanned.where(is_probe).select(*keys, time, in_reach.alias("match"))

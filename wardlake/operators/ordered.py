@@ -1,69 +1,49 @@
 """Previous value, next value and running total per key, without sending a hot key to one task.
 
-A plain window sorts all rows of a key in one task. Here the few keys with very many rows are cut
-into slices along their order. Each slice is summarised, the summaries are chained, and what lies
-before and after a slice enters its window as two extra rows. Other keys are one slice each.
+A plain window sorts all rows of a key in one task. Here the rows of hot keys are range-partitioned
+into slices of equal size, however they cluster in time. Each slice is summarised, the summaries
+are chained, and what lies before and after a slice enters its window as two extra rows. Every
+other key is one slice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import micros
 from wardlake.operators.relational import join_on_groups, stack
 from wardlake.operators.skew import HOT_ROWS, hot_keys
+from wardlake.sources.scratch import Pin, pin
 
-_BEFORE, _DATA, _AFTER = range(3)
-
-
-@dataclass(frozen=True)
-class Axis:
-    """Where to cut hot keys.
-
-    ``position`` is a non-null number that never decreases along the order. Slices are equally
-    wide and hold ``slice_rows`` on average; ``widest`` keeps a stray outlier from stretching them.
-    """
-
-    position: Column
-    widest: float = float("inf")
-    slice_rows: int = HOT_ROWS
-
+# Slices are hashed to tasks, so each task needs several for their loads to even out.
+_SLICES_PER_TASK = 4
 
-def time_axis(time: str, slice_rows: int = HOT_ROWS) -> Axis:
-    """Cut along a timestamp column, into slices of an hour at most."""
-    return Axis(F.unix_micros(time), micros(timedelta(hours=1)), slice_rows)
-
-
-def sequence_axis(number: str, slice_rows: int = HOT_ROWS) -> Axis:
-    """Cut along a sequence number, into slices of ten million positions at most."""
-    return Axis(F.col(number), 10_000_000, slice_rows)
+_BEFORE, _DATA, _AFTER = range(3)
 
 
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    axis: Axis,
     *,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
+    hot_rows: int = HOT_ROWS,
+    pin: Pin = pin,
 ) -> DataFrame:
     """Add columns that look along each key's rows, which ``order`` must rank without ties.
 
     Each mapping gives new column names and the expressions behind them: ``previous`` and
     ``following`` take the nearest non-null value in an earlier or a later row, and ``running``
-    sums up to and including the row. ``rows`` are read three times, so pin them if they are costly.
+    sums up to and including the row. ``rows`` are read several times, so pin them if they are costly.
     """
     previous, following, running = previous or {}, following or {}, running or {}
-    sliced = _with_slices(rows, keys, axis).withColumns({**previous, **following, **running})
 
-    def look_along(window: WindowSpec, last_summed: int) -> dict[str, Column]:
+    def look_along(window: WindowSpec, last_summed: int = Window.currentRow) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         summed = window.rowsBetween(Window.unboundedPreceding, last_summed)
         return {
@@ -75,9 +55,16 @@ def scan_in_order(
     def rank_if_set(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(*order))
 
+    hot = pin(hot_keys(rows, keys, hot_rows))
+    tasks = math.ceil(sum(size for (size,) in hot.select("_size").collect()) / hot_rows)
+    rows = rows.withColumns({**previous, **following, **running})
+    if not tasks:
+        return rows.withColumns(look_along(Window.partitionBy(*keys).orderBy(*order)))
+
+    hot = F.broadcast(hot)
+    sliced = pin(_with_slices(join_on_groups(rows, hot, keys, "left_semi"), [*keys, *order], tasks))
     surroundings = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(
             *[F.max_by(name, rank_if_set(name)).alias(name) for name in previous],
             *[F.min_by(name, rank_if_set(name)).alias(name) for name in following],
@@ -86,22 +73,17 @@ def scan_in_order(
         .withColumns(look_along(Window.partitionBy(*keys).orderBy("_slice"), last_summed=-1))
         .withColumn("_role", F.explode(F.lit([_BEFORE, _AFTER])))
     )
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy("_role", *order)
+    data = stack([join_on_groups(rows, hot, keys, "left_anti"), sliced]).withColumn("_role", F.lit(_DATA))
     return (
-        stack([sliced.withColumn("_role", F.lit(_DATA)), surroundings])
-        .withColumns(look_along(within_slice, last_summed=Window.currentRow))
+        stack([data, surroundings])
+        .withColumns(look_along(Window.partitionBy(*keys, "_slice").orderBy("_role", *order)))
         .where(F.col("_role") == _DATA)
         .drop("_slice", "_role")
     )
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], axis: Axis) -> DataFrame:
-    """Add ``_slice``: ascending along the order for hot keys, null for all others."""
-    position, size = axis.position.cast("double"), F.col("_size")
-    width = F.least((F.col("_high") - F.col("_low")) / size * axis.slice_rows, F.lit(float(axis.widest)))
-    hot = hot_keys(rows, keys, axis.slice_rows, F.min(position).alias("_low"), F.max(position).alias("_high"))
-    return (
-        join_on_groups(rows, F.broadcast(hot.select(*keys, "_low", width.alias("_width"))), keys, "left")
-        .withColumn("_slice", F.floor(F.try_divide(position - F.col("_low"), "_width")))
-        .drop("_low", "_width")
-    )
+def _with_slices(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    """Add an ascending ``_slice``. Its cuts are sampled anew on every evaluation, so pin the result."""
+    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(_SLICES_PER_TASK * min(tasks, available), *order)
+    return ranged.withColumn("_slice", F.spark_partition_id())

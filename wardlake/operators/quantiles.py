@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.ordered import Axis, scan_in_order
+from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.relational import join_on_groups
 from wardlake.sources.scratch import pin
 
@@ -43,7 +43,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions:
     )
 
     candidates = join_on_groups(binned, targets, [*keys, "_bin"]).groupBy(*keys, "_name", "_rank", value).count()
-    ranked = scan_in_order(candidates, [*keys, "_name"], [value], Axis(number), running={"_reached": size})
+    ranked = scan_in_order(pin(candidates), [*keys, "_name"], [value], running={"_reached": size})
     return (
         ranked.where(F.col("_reached") >= rank)
         .groupBy(*keys)

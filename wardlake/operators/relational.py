@@ -30,7 +30,7 @@ def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on grouping keys, where null is a value that matches null."""
+    """An inner, left, semi or anti join on grouping keys, where null is a value that matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

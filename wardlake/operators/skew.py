@@ -23,9 +23,9 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], above: int, *measures: Column) -> DataFrame:
-    """The keys with more than ``above`` rows, their ``_size`` and ``measures``. Always fit to broadcast."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *measures)
+def hot_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
+    """The keys with more than ``above`` rows, with their ``_size``. Always fit to broadcast."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     return sizes.where(F.col("_size") > above).orderBy(F.desc("_size"), *keys).limit(_MAX_HOT_KEYS)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.clinical import volume
 from wardlake.clinical.journeys import provider_centrality
-from wardlake.clinical.profiles import provider_profiles
+from wardlake.clinical.profiles import PROFILED_COLUMNS, provider_profiles
 from wardlake.clinical.risk import is_high, tiers_by_facility
 from wardlake.plans import inputs
 from wardlake.sources.feeds import read_archived
+from wardlake.sources.scratch import temporary_pins
 
 
 def gold_encounter_daily(spark: SparkSession, archive: str) -> DataFrame:
@@ -41,10 +42,11 @@ def facility_risk_summary(spark: SparkSession, archive: str) -> DataFrame:
 
 def provider_360(spark: SparkSession, archive: str) -> DataFrame:
     """Store each provider's workload, reach and number of HIGH-risk patients."""
-    high_risk = inputs.scored_profiles(spark, archive).where(is_high())
-    providers = read_archived(spark, archive, "providers")
-    profiles = provider_profiles(providers, inputs.encounters(spark, archive), high_risk)
-    return inputs.new_lakehouse(spark).provider_360.replace(profiles).read()
+    with temporary_pins(spark) as pin:
+        encounters = pin(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS))
+        high_risk = inputs.scored_profiles(spark, archive, encounters).where(is_high())
+        profiles = provider_profiles(read_archived(spark, archive, "providers"), encounters, high_risk)
+        return inputs.new_lakehouse(spark).provider_360.replace(profiles).read()
 
 
 def provider_handoff_rank(spark: SparkSession, archive: str) -> DataFrame:

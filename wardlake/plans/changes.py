@@ -16,7 +16,6 @@ from wardlake.clinical.encounters import (
     touched_by,
     typed_changes,
 )
-from wardlake.clinical.profiles import patient_profiles
 from wardlake.clinical.risk import scores_moved_by
 from wardlake.clinical.volume import daily_volume
 from wardlake.layers import gold, silver
@@ -92,12 +91,12 @@ def gold_daily_refresh(spark: SparkSession, archive: str) -> DataFrame:
 
 def patient_360_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Store the profiles, then bring them up to date with the changes, recomputing only their patients."""
-    lake, changes, facts = inputs.new_lakehouse(spark), inputs.changes(spark, archive), inputs.facts(spark, archive)
+    lake, changes = inputs.new_lakehouse(spark), inputs.changes(spark, archive)
     with temporary_pins(spark) as pin:
-        facts = facts._replace(encounters=pin(facts.encounters))
-        lake.patient_360.replace(patient_profiles(read_archived(spark, archive, "demographics"), facts))
-        patients = pin(touched_by(changes, facts.encounters, "patient_id"))
-        return gold.refresh_profiles(lake, replay_changes(facts.encounters, changes), patients).read()
+        encounters = pin(inputs.encounters(spark, archive))
+        lake.patient_360.replace(inputs.profiles(spark, archive, encounters))
+        patients = pin(touched_by(changes, encounters, "patient_id"))
+        return gold.refresh_profiles(lake, replay_changes(encounters, changes), patients).read()
 
 
 def risk_score_changes(spark: SparkSession, archive: str) -> DataFrame:

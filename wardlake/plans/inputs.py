@@ -53,16 +53,17 @@ def changes(spark: SparkSession, archive: str) -> DataFrame:
     return read_archived(spark, archive, CHANGE_FEED)
 
 
-def facts(spark: SparkSession, archive: str) -> Facts:
-    """Cleaned encounters with the raw claims and labs."""
-    return Facts(encounters(spark, archive), *[read_archived(spark, archive, feed) for feed in ("claims", "labs")])
+def facts(spark: SparkSession, archive: str, cleaned: DataFrame | None = None) -> Facts:
+    """Cleaned encounters with the raw claims and labs. Pass ``cleaned`` if they are at hand already."""
+    claims, labs = (read_archived(spark, archive, feed) for feed in ("claims", "labs"))
+    return Facts(encounters(spark, archive) if cleaned is None else cleaned, claims, labs)
 
 
-def profiles(spark: SparkSession, archive: str) -> DataFrame:
+def profiles(spark: SparkSession, archive: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The patient profiles."""
-    return patient_profiles(read_archived(spark, archive, "demographics"), facts(spark, archive))
+    return patient_profiles(read_archived(spark, archive, "demographics"), facts(spark, archive, cleaned))
 
 
-def scored_profiles(spark: SparkSession, archive: str) -> DataFrame:
+def scored_profiles(spark: SparkSession, archive: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The patient profiles with their rule-based risk."""
-    return with_risk(profiles(spark, archive))
+    return with_risk(profiles(spark, archive, cleaned))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.clinical import facts, identity, journeys, risk
-from wardlake.clinical.profiles import most_seen
+from wardlake.clinical.profiles import PROFILED_COLUMNS, most_seen
 from wardlake.plans import inputs
 from wardlake.sources.feeds import read_all_archived, read_archived
+from wardlake.sources.scratch import pin
 
 
 def patient_360(spark: SparkSession, archive: str) -> DataFrame:
@@ -32,7 +33,8 @@ def risk_score_breakdown(spark: SparkSession, archive: str) -> DataFrame:
 
 def patient_risk_recent(spark: SparkSession, archive: str, days: int = 30) -> DataFrame:
     """Score risk on recent encounters only, beside the lifetime score."""
-    return risk.recent_risk(inputs.profiles(spark, archive), inputs.encounters(spark, archive), days)
+    encounters = pin(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS, "event_date"))
+    return risk.recent_risk(inputs.profiles(spark, archive, encounters), encounters, days)
 
 
 def risk_alerts(spark: SparkSession, archive: str) -> DataFrame:
@@ -91,4 +93,5 @@ def patient_identity_clusters(spark: SparkSession, archive: str) -> DataFrame:
 
 def person_360(spark: SparkSession, archive: str) -> DataFrame:
     """Build profiles and risk per person, revealing HIGH-risk people whose history is split over records."""
-    return identity.person_profiles(patient_identity_clusters(spark, archive), inputs.facts(spark, archive))
+    encounters = pin(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS))
+    return identity.person_profiles(patient_identity_clusters(spark, archive), inputs.facts(spark, archive, encounters))
