@@ -14,7 +14,6 @@ from wardlake.sources.files import Files
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,7 +1,6 @@
 """Stored tables stay whole through failed writes, and nothing that others made is ever removed."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from wardlake.operators.compaction import compact
+from wardlake.sources.files import Files
 from wardlake.sources.scratch import pin, shared_folder, temporary_pins
 from wardlake.sources.tables import Position, Table
 
@@ -93,15 +93,18 @@ def test_a_log_shows_a_micro_batch_whole_and_once(spark, lake):
 
 
 def test_temporary_pins_remove_their_own_files_and_no_others(spark):
-    lasting, folder = pin(spark.range(1)), Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(folder.iterdir())
+    def exist(files):
+        return {Files(spark, file).exists(file) for file in files}
+
     with temporary_pins(spark) as hold:
-        assert_rows(hold(lasting), [(0,)])
-        assert set(folder.iterdir()) > before
-    assert set(folder.iterdir()) == before
+        passing, lasting = hold(spark.range(1)).inputFiles(), pin(spark.range(1)).inputFiles()
+        assert exist(passing) == {True}
+    assert (exist(passing), exist(lasting)) == ({False}, {True})
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"

@@ -91,6 +91,7 @@ def provider_profiles(providers: DataFrame, encounters: DataFrame, high_risk: Da
             F.count("facility").alias("facilities_served"),
         )
     )
+    # After the distinct, even the busiest patient has no more rows than there are providers.
     reach = (
         encounters.select("provider_id", "patient_id")
         .distinct()

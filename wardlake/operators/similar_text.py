@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.relational import stack
+from wardlake.operators.skew import join_lookup
+from wardlake.sources.scratch import pin
 
 _CROWDED_ABOVE = 200
 
@@ -67,15 +69,16 @@ def _near_spellings(spellings: DataFrame, max_edits: int, crowded_above: int) ->
     ]
     segments = _segment_keys(spellings, own_places, len(parts))
     probes = _segment_keys(spellings, probed_places, len(parts))
-    crowded = (
-        segments.where(F.length("text") <= _LONGEST_FOR_DELETIONS)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > crowded_above)
-    )
-    deletions = _deletion_keys(probes.join(crowded, "key", "left_semi").drop("key").distinct(), max_edits)
+    sharing = segments.where(F.length("text") <= _LONGEST_FOR_DELETIONS).groupBy("key").count()
+    crowded = pin(sharing.where(F.col("count") > crowded_above))
+    if crowded.isEmpty():
+        return _verified(segments, probes, max_edits).distinct()
+
+    segments, probes = (join_lookup(keyed, crowded, ["key"], "left") for keyed in (segments, probes))
+    is_crowded = F.col("count").isNotNull()
+    deletions = _deletion_keys(probes.where(is_crowded).select("block", "text").distinct(), max_edits)
     found = [
-        _verified(segments.join(crowded, "key", "left_anti"), probes, max_edits),
+        _verified(segments.where(~is_crowded), probes.where(~is_crowded), max_edits),
         _verified(deletions, deletions, max_edits),
     ]
     return stack(found).distinct()
