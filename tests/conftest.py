@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")

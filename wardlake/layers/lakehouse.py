@@ -28,7 +28,7 @@ class Lakehouse:
         self.batch_counts = self.log("bronze/hl7_batch_counts", _BATCH_COUNTS)
         self.broker_messages = self.table("bronze/broker_messages", "broker_date")
 
-        self.encounters = self.silver("encounters")
+        self.encounters = self.table("silver/encounters", "event_date")
         self.encounter_history = self.table("silver/encounter_history")
         self.change_ledger = self.log("silver/change_ledger", CHANGE_SCHEMA)
         self.typed_facts = self.table("silver/typed_facts", "feed")
@@ -78,7 +78,7 @@ class Lakehouse:
 
     def silver(self, feed: str) -> Table:
         """A CSV feed as consumers use it."""
-        return self.table(f"silver/{feed}", "event_date" if feed == "encounters" else None)
+        return self.encounters if feed == "encounters" else self.table(f"silver/{feed}")
 
     def demographics_for(self, role: str) -> DataFrame:
         """Silver demographics as ``role`` may see them."""
