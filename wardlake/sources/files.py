@@ -45,11 +45,14 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(draft, path)
