@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.skew import join_lookup
-from wardlake.sources.scratch import pin, temporary_pins
+from wardlake.sources.scratch import Pin, pin, temporary_pins
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Pin = pin) -> DataFrame:
     """For undirected edges (``a``, ``b``): each ``node`` that is linked to another, with the
-    smallest node of its ``component`` and the component's ``size``.
+    smallest node of its ``component`` and the component's ``size``. ``keep`` stores the result.
     """
     with temporary_pins(edges.sparkSession) as hold:
         remaining = hold(edges.where(F.col("a") != F.col("b")).select("a", "b"))
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for leaders in reversed(steps):
             roots = hold(_follow(leaders, roots))
         summary = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return pin(join_lookup(roots, summary, ["leader"]).drop("leader"))
+        return keep(join_lookup(roots, summary, ["leader"]).drop("leader"))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
