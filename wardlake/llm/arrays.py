@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,6 +50,12 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
     return heads
 
 
+def chunks_by_cost(costs: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive slices, none empty, each of which exceeds ``budget`` by one element at most."""
+    firsts = np.flatnonzero(run_heads(offsets_of(costs)[:-1] // budget)).tolist()
+    return [slice(first, end) for first, end in pairwise([*firsts, len(costs)])]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     ordered = np.sort(values)

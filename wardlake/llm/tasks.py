@@ -7,7 +7,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
-from itertools import pairwise
 from weakref import WeakSet
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlake.llm.arrays import offsets_of, run_heads
+from wardlake.llm.arrays import chunks_by_cost
 from wardlake.sources.files import Files
 from wardlake.sources.scratch import new_folder
 
@@ -78,21 +77,18 @@ def from_text(spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], resul
     _supply_library(spark)
 
     def on_batch(texts):
-        return pa.concat_arrays([kernel(texts[start:end]) for start, end in _slice_bounds(texts, SLICE_BYTES)])
+        return pa.concat_arrays([kernel(texts[rows]) for rows in _slices(texts, SLICE_BYTES)])
 
     return F.arrow_udf(on_batch, result_type)(whole_text())
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows. A slice exceeds ``slice_bytes`` by one text at most and is never empty."""
-    for batch in batches:
-        for start, end in _slice_bounds(batch["text"], slice_bytes):
-            yield batch[start:end]
+    return (batch[rows] for batch in batches for rows in _slices(batch["text"], slice_bytes))
 
 
-def _slice_bounds(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return pairwise([*np.flatnonzero(run_heads(starts // slice_bytes)).tolist(), len(texts)])
+def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+    return chunks_by_cost(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -12,14 +12,13 @@ Blocks are independent of each other and are decoded in parallel.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import binary_rows, offsets_of, run_heads
+from wardlake.llm.arrays import binary_rows, chunks_by_cost, offsets_of
 from wardlake.llm.rans import FrequencyTable, decode_block, encode_block
 from wardlake.llm.tasks import Columns, id_and_text, map_partitions, text_slices
 from wardlake.llm.tokenizing import TOKENIZING_SLICE_BYTES, SharedTokenizer
@@ -54,9 +53,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: SharedTokenizer,
         table, written = FrequencyTable(frequencies), 0
         for batch in text_slices(batches, TOKENIZING_SLICE_BYTES):
             ids, offsets = tokenizer.encode(batch["text"])
-            for first, end in pairwise([*np.flatnonzero(run_heads(offsets[:-1] // block_tokens)), len(batch)]):
-                block = ids[offsets[first] : offsets[end]]
-                doc_ids, lengths = batch["doc_id"][first:end].to_pylist(), np.diff(offsets[first : end + 1])
+            for rows in chunks_by_cost(np.diff(offsets), block_tokens):
+                block = ids[offsets[rows.start] : offsets[rows.stop]]
+                doc_ids, lengths = batch["doc_id"][rows].to_pylist(), np.diff(offsets)[rows]
                 yield batch["shard"][:1], [written], [len(block)], [doc_ids], [lengths], [encode_block(block, table)]
                 written += len(block)
 

@@ -37,14 +37,14 @@ class Words:
         """The text to which each word belongs."""
         return rows_of(self.counts)
 
+    def of(self, text: int) -> np.ndarray:
+        """The hashed words of one text."""
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the first word of every run of ``size`` words within one text."""
-        runs = max(len(self.hashes) - size + 1, 0)
-        hashes = self.hashes[:runs].copy()
-        for step in range(1, size):
-            hashes *= GOLDEN
-            hashes += self.hashes[step : step + runs]
-        firsts = np.flatnonzero(self.text_of[:runs] == self.text_of[size - 1 :])
+        hashes = gram_hashes(self.hashes, size)
+        firsts = np.flatnonzero(self.text_of[: len(hashes)] == self.text_of[size - 1 :])
         return hashes[firsts], firsts
 
     def character_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +55,16 @@ class Words:
         return starts - origins, ends - origins
 
 
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` hashed words."""
+    runs = max(len(words) - size + 1, 0)
+    hashes = words[:runs].copy()
+    for step in range(1, size):
+        hashes *= GOLDEN
+        hashes += words[step : step + runs]
+    return hashes
+
+
 def _in_word(data: np.ndarray) -> np.ndarray:
     raw = bytearray(data)
     inside = np.frombuffer(raw.translate(_IN_WORD), bool)
