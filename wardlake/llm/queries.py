@@ -9,10 +9,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import packing, token_files, top_k
+from wardlake.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    token_files,
+    top_k,
+)
+from wardlake.llm.ordinal import OrdinalModel
+from wardlake.llm.personal_spans import CERTAIN_KINDS
+from wardlake.llm.starter_examples import starter_annotations, starter_findings
 from wardlake.llm.tokenizing import SharedTokenizer
 from wardlake.sources.scratch import new_folder
 
@@ -21,6 +35,71 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{archive}/{name}.parquet")
 
 
+def leaked_secrets(spark: SparkSession, archive: str) -> DataFrame:
+    """Every credential in the documents, with its place, kind and probability, and a digest in place of its value."""
+    forest = secret_scan.train_forest(starter_findings(spark))
+    found = secret_scan.scan_secrets(read_table(spark, archive, "documents"), forest)
+    return found.withColumn("value_sha256", F.sha2("value", 256)).drop("value")
+
+
+def license_matches(spark: SparkSession, archive: str) -> DataFrame:
+    """Every license text or notice in the documents, with its span and how much of the wording is there."""
+    return licenses.scan_licenses(read_table(spark, archive, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, archive: str) -> DataFrame:
+    """Per document: how many well-formed values of each kind it holds, their digest, and all spans to redact."""
+    detector = personal_data.train_detector(starter_annotations(spark))
+    found = personal_data.find_personal_data(read_table(spark, archive, "documents"), detector)
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def archive_grader(spark: SparkSession, archive: str) -> OrdinalModel:
+    """A quality model fitted to the archive's labelled documents."""
+    ratings = quality.grades_from_labels(read_table(spark, archive, "labels"))
+    return quality.train_grader(read_table(spark, archive, "documents"), ratings)
+
+
+def document_grades(spark: SparkSession, archive: str) -> DataFrame:
+    """Each document's expected grade, its probability of being neither junk nor toxic, and whether to keep it."""
+    return quality.grade_documents(read_table(spark, archive, "documents"), archive_grader(spark, archive))
+
+
+def near_duplicate_classes(spark: SparkSession, archive: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, at 0.8 on shingles of five words."""
+    return near_duplicates.similarity_classes(read_table(spark, archive, "documents"))
+
+
+def repeated_passages(spark: SparkSession, archive: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur again, and a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, archive, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_items(spark: SparkSession, archive: str) -> DataFrame:
+    return decontamination.split_answers(read_table(spark, archive, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, archive: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and how closely."""
+    docs = read_table(spark, archive, "documents")
+    return decontamination.contamination_report(docs, benchmark_items(spark, archive))
+
+
 def nearest_embeddings(spark: SparkSession, archive: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the highest inner product."""
     vectors = top_k.quantize(read_table(spark, archive, "embeddings"))
