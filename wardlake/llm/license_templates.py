@@ -81,8 +81,8 @@ TEMPLATES = (
         for verb in ("Licensed", "Released")
     ),
     Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved"),
-    Template("MIT", "text", _MIT, "sublicense"),
-    Template("ISC", "text", _ISC, "fee"),
+    Template("MIT", "text", _MIT),
+    Template("ISC", "text", _ISC),
     Template("BSD-2-Clause", "text", _BSD),
     Template("BSD-3-Clause", "text", _BSD + _BSD_THIRD_CLAUSE, "endorse"),
     Template("Unlicense", "text", _UNLICENSE, "unencumbered"),
