@@ -66,6 +66,7 @@ def awkward_feeds(seed: int = 1) -> dict[str, list[tuple]]:
         "broker_records": with_repeats([_record(random, offset) for offset in random.sample(range(200), 150)]),
         "service_uptime": with_repeats([(*map(pick, ("ab", report_dates, minutes, minutes)),) for _ in range(70)]),
         "patient_outcomes": [(id_, date(2025, 6, pick([1, 21, 22])), pick([0, 0, 1, 2, None])) for id_ in REGISTERED],
+        "message_bodies": [_arrived_body(random, number) for number in range(400)],
     }
 
 
@@ -117,3 +118,32 @@ def _record(random: Random, offset: int) -> tuple:
     odd = [None, b"", b"{}", b"[1]", b"null", b"text", b'{"a":"\xff"}', whole[:-4], whole + b"x"]
     payload = whole if random.random() < 0.6 else random.choice([*odd, b'{"facility":7,"x":{}}'])
     return (offset, random.choice(["adt", "labs"]), random.choice([0, 0, 0, 1]), time, None, payload)
+
+
+def _arrived_body(random: Random, number: int) -> tuple:
+    """Few encounters and times, so that most results are reported several times and in both standards."""
+    pick = random.choice
+    encounter, patient, facility = pick(["E1", "E1", "E2", ""]), pick(REGISTERED[:3]), pick(["SITE0", "SITE1", ""])
+    time, start, end = (FIRST_MESSAGE + timedelta(hours=random.randrange(30)) for _ in range(3))
+    value, stay = pick([0, 5, 9, 9, 11, 12]), f"S{random.randrange(40)}"
+    header = f"MSH|^~\\&||{facility}|||||{{}}|B{number}\rPID|1||{patient}\r"
+    observation = {
+        "resourceType": "Observation",
+        "status": pick(["preliminary", "final", "final", "amended", "entered-in-error", "unknown"]),
+        "encounter": {"reference": f"Encounter/{encounter}"},
+        "effectiveDateTime": pick([time.isoformat()] * 9 + ["soon"]),
+        "code": {"coding": [{"code": pick("KN")}]},
+        "valueInteger": value,
+        "referenceRange": [{"high": {"value": 5}}],
+    }
+    result = (
+        f"{header.format('ORU')}PV1{'|' * 19}{encounter}\r"
+        f"OBX|1|NM|{pick('KN')}||{value}{pick(['', '', '~7', '~'])}||1-5||||{pick('PFFCX')}|||{time:%Y%m%d%H%M}"
+    )
+    admission = (
+        f"{header.format('ADT^' + pick(['A01', 'A03', 'A08', 'A11']))}EVN||{time:%Y%m%d%H%M}\r"
+        f"PV1{'|' * 19}{stay}{'|' * 25}{start:%Y%m%d%H%M}|{pick([f'{end:%Y%m%d%H%M}', ''])}"
+    )
+    odd = pick([None, "", "text", result[4:], json.dumps(observation)[:-3], "MSH|^~\\&|"])
+    body = pick([json.dumps(observation)] * 3 + [result] * 4 + [admission] * 2 + [odd])
+    return (number * 2, FIRST_MESSAGE + timedelta(hours=random.randrange(5, 20), minutes=30), 1, body)

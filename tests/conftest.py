@@ -61,18 +61,24 @@ def stop_before_publishing():
 
 @pytest.fixture
 def stop_after_publishing():
-    """The same, but the job dies just after the rows have become visible."""
+    """The same, but the job dies once they are bound to become visible, in the middle of moving files."""
     return partial(_stopping, published=True)
 
 
 def _stopping(table, published):
     publish = Files.publish
+    layer, _, name = table.rpartition("/")
+    commits = (f"{layer}/_loads/{name}/pending", f"{table}/stream_id=")
+    moving = []
 
     def publish_or_stop(files, finished, target):
-        stops = f"/{table}/" in target
-        if published or not stops:
-            publish(files, finished, target)
-        if stops:
+        is_commit = not moving and any(commit in target for commit in commits)
+        if is_commit and not published:
+            raise InterruptedError(target)
+        publish(files, finished, target)
+        if is_commit and target.endswith("/pending"):
+            moving.append(target)
+        elif is_commit or (moving and moving[0] in finished + target):
             raise InterruptedError(target)
 
     return patch.object(Files, "publish", publish_or_stop)

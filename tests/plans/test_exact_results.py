@@ -82,6 +82,7 @@ EXPECTED = {
     monitoring.availability_error_budget: monitoring_sql.ERROR_BUDGET,
     monitoring.operations_scorecard: monitoring_sql.HEADLINE_FIGURES,
     streams.stream_batch_counts: streams_sql.BATCH_COUNTS,
+    streams.stream_message_health: streams_sql.DELIVERY_NULL_CHECKS,
     streams.stream_broker_landing: streams_sql.BROKER_TOTALS,
     streams.stream_message_dedup: inputs_sql.FIRST_DELIVERIES,
     streams.stream_message_volume: streams_sql.MESSAGE_VOLUME,

@@ -29,11 +29,11 @@ def write(path, *lines):
     return path.parent
 
 
-def test_feeds_changes_and_deliveries_all_reach_gold(spark, lake, tmp_path, run, capsys):
+def test_feeds_changes_and_deliveries_all_reach_gold(spark, lake, tmp_path, run):
     for feed, line in RAW_LINES.items():
         raw = write(tmp_path / "raw" / f"{feed}.csv", ",".join(CSV_FEEDS[feed]), line)
     write(raw / "encounters_cdc.json", '{"op": "U", "encounter_id": "E1", "status": "AMENDED"}')
-    assert run("refresh", raw, lake.root, "--one-row-per-line") == 0
+    assert run("refresh", raw, lake.root) == 0
     assert run("health", lake.root) == 0
     assert run("health", lake.root, "--not-before", "2025-03-02") == 1
 
@@ -49,14 +49,20 @@ def test_feeds_changes_and_deliveries_all_reach_gold(spark, lake, tmp_path, run,
     exported = spark.read.parquet(f"{tmp_path}/export")
     assert_rows(exported.select("date_of_birth", "total_encounters", "total_claim_amount"), [("1971-**-**", 3, 120.5)])
 
-    capsys.readouterr()
-    run("folders", lake.encounters.path)
-    assert sorted(line[-10:] for line in capsys.readouterr().out.split()) == ["2025-03-01", "2025-03-02"]
+    deletion = write(tmp_path / "deletion" / "1.json", '{"op": "D", "encounter_id": "E2"}')
+    assert run("check", lake.encounters.path) == 1
+    run("merge", lake.encounters.path, deletion)
+    assert run("check", lake.encounters.path) == 0
+    assert lake.encounters.partitions() == {"2025-03-01"}
 
 
-def test_waiting_messages_are_landed(lake, tmp_path, run):
-    run("land-messages", write(tmp_path / "inbox" / "1.json", '{"message_id": "M1"}'), lake.root, tmp_path / "progress")
+def test_waiting_messages_are_landed_checked_and_announced(lake, tmp_path, run, capsys):
+    inbox = write(tmp_path / "inbox" / "1.json", '{"message_id": "M1", "message_type": "ADT"}')
+    run("land-messages", inbox, lake.root, tmp_path / "landing")
+    run("check-messages", inbox, lake.root, tmp_path / "checking")
     assert_rows(lake.landed_messages.read().select("message_id"), [("M1",)])
+    shown = capsys.readouterr().err
+    assert "1.json has 1 messages (ADT 1)" in shown and "BREACHED" in shown and "patient_id 100.0% null" in shown
 
 
 def test_plans_are_listed_with_their_purpose_and_shown_masked(run, awkward_archive, capsys):

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 from wardlake.clinical.encounters import faults
-from wardlake.layers import gates, gold, semantic, silver
+from wardlake.layers import gates, gold, maintenance, semantic, silver
 from wardlake.layers.refresh import refresh_all
 from wardlake.plans import changes_sql, ingestion_sql, inputs
-from wardlake.sources.feeds import CHANGE_FEED, CHANGE_SCHEMA, CSV_FEEDS, read_all_archived, read_archived
+from wardlake.sources.feeds import CHANGE_FEED, CHANGE_SCHEMA, CSV_FEEDS, raw_path, read_all_archived, read_archived
 
 
 @pytest.fixture
@@ -32,31 +32,57 @@ def test_a_refresh_that_stopped_midway_can_be_run_again(spark, lake, awkward_arc
     assert spark.sql("SELECT DISTINCT name FROM demographics_clinician").count() > 1
 
 
-def test_gold_catches_up_with_changes_that_reached_only_silver(spark, stocked, awkward_archive):
-    gold.sync(stocked)
+def rewritten_dates(table, earlier_files):
+    return {file.split("/")[0].removeprefix("event_date=") for file in table.files() ^ earlier_files}
+
+
+@pytest.mark.parametrize("stops_at", ["gold/patient_360", "silver/encounters"])
+def test_gold_stays_level_with_changes_across_a_stop(spark, stocked, awkward_archive, stop_after_publishing, stops_at):
+    gold.publish_profiles(stocked)
     changes = inputs.changes(spark, awkward_archive)
-    for piece in (changes.where("change_seq < 400"), changes):
-        silver.replay_feed(stocked, piece)
-    gold.sync(stocked)
+    with stop_after_publishing(stops_at), pytest.raises(InterruptedError):
+        silver.replay_feed(stocked, changes, gold.FOLLOWERS)
+    silver.replay_feed(stocked, changes, gold.FOLLOWERS)
     assert_matches_sql(stocked.encounter_daily.read(), changes_sql.REFRESHED_DAILY_VOLUME, awkward_archive)
     assert_matches_sql(stocked.patient_360.read(), changes_sql.REFRESHED_PROFILES, awkward_archive)
-
-    gold.sync(stocked)
-    assert (stocked.encounter_daily.version(), stocked.patient_360.version()) == (2, 2)
+    assert_matches_sql(spark.read.parquet(stocked.encounters.path), changes_sql.REPLAYED_ENCOUNTERS, awkward_archive)
 
 
 def test_changes_rewrite_only_their_dates_and_remove_an_emptied_one(spark, stocked):
-    gold.sync_daily_volume(stocked)
+    files = {table: table.files() for table in (stocked.encounters, gold.publish_daily_volume(stocked))}
     moved, *deleted = [row[0] for row in rows_of(stocked.encounters.read(["1970-01-02"]))]
     changes = [(number, "D", key, *[None] * 6) for number, key in enumerate(deleted, start=1)]
     changes.append((0, "I", moved, "P1", "2025-06-01", *[None] * 4))
-    silver.replay_feed(stocked, frame(spark, CHANGE_SCHEMA, changes))
-    gold.sync_daily_volume(stocked)
-    for table in (stocked.encounters, stocked.encounter_daily):
-        assert table.changed_since(1) == {"1970-01-02", "2025-06-01"}
+    silver.replay_feed(stocked, frame(spark, CHANGE_SCHEMA, changes), gold.FOLLOWERS)
+    for table, earlier in files.items():
+        assert rewritten_dates(table, earlier) == {"1970-01-02", "2025-06-01"}
         assert "1970-01-02" not in table.partitions()
 
 
+def test_one_patients_change_rewrites_one_file_of_profiles(spark, stocked):
+    profiles = stocked.patient_360.replace(gold.publish_profiles(stocked).read().repartitionByRange(5, "patient_id"))
+    earlier = profiles.files()
+    change = frame(spark, CHANGE_SCHEMA, [(1, "I", "new", "P29", "2025-03-02", *[None] * 4)])
+    silver.replay_feed(stocked, change, [gold.follow_with_profiles])
+    assert (len(earlier), len(earlier - profiles.files())) == (5, 1)
+    assert_rows(profiles.read().where("patient_id = 'P29'").select("total_encounters"), [(1,)])
+
+
+def test_a_table_that_another_tool_wrote_is_maintained_in_place(spark, tmp_path, awkward_archive, stop_after_publishing):
+    folder = f"{tmp_path}/theirs"
+    inputs.encounters(spark, awkward_archive).repartition(3).write.parquet(folder, partitionBy="event_date")
+    with inputs.raw_files(spark, awkward_archive, [CHANGE_FEED]) as raw_folder:
+        with stop_after_publishing("theirs"), pytest.raises(InterruptedError):
+            maintenance.maintain(spark, folder, raw_path(raw_folder, CHANGE_FEED))
+        report = maintenance.maintain(spark, folder, raw_path(raw_folder, CHANGE_FEED))
+    assert_matches_sql(spark.read.parquet(folder), changes_sql.MERGED_ENCOUNTERS, awkward_archive)
+    files = list(Path(folder).rglob("*.parquet"))
+    assert len(files) == len({file.parent for file in files}) == len(list(Path(folder).glob("event_date=*")))
+    stored = sum(pq.read_metadata(file).num_rows for file in files)
+    assert report.count() == 14
+    assert_rows(report.where("stage = 'after' AND check_name = 'row_count'").select("measure"), [(stored,)])
+
+
 def test_a_period_is_read_from_its_own_files_alone(stocked):
     files = silver.encounters_between(stocked, date(2025, 3, 3), date(2025, 3, 9)).inputFiles()
     assert {Path(file).parent.name for file in files} == {"event_date=2025-03-03", "event_date=2025-03-09"}
@@ -70,9 +96,9 @@ def test_deliveries_may_be_loaded_in_any_grouping_and_twice(spark, stocked, awkw
         silver.load_deliveries(stocked, load)
     assert_matches_sql(stocked.encounters.read(), ingestion_sql.ENCOUNTERS_WITH_DELIVERIES, awkward_archive)
 
-    folders, refused = stocked.encounters.current_folders(), rows_of(stocked.refused_files.read())
+    stored, refused = stocked.encounters.files(), rows_of(stocked.refused_files.read())
     silver.load_deliveries(stocked, files)
-    assert refused and stocked.encounters.current_folders() == folders
+    assert refused and stocked.encounters.files() == stored
     assert_rows(stocked.refused_files.read(), refused)
 
 
@@ -82,8 +108,9 @@ def test_compaction_leaves_few_files_of_consecutive_patients(stocked, rows_per_f
     stocked.encounters.replace(stocked.encounters.read().repartition(3), arranged=True)
     silver.compact_encounters(stocked, rows_per_file)
     assert_rows(stocked.encounters.read(), before)
-    assert len(stocked.encounters.current_folders()) == len(stocked.encounters.partitions())
-    for folder in map(Path, stocked.encounters.current_folders()):
+    folders = list(Path(stocked.encounters.path).glob("event_date=*"))
+    assert len(folders) == len({row[-1] for row in before})
+    for folder in folders:
         files = [pq.read_table(file)["patient_id"].to_pylist() for file in folder.glob("*.parquet")]
         assert len(files) < 2 * math.ceil(sum(map(len, files)) / rows_per_file)
         assert all(len(patients) <= rows_per_file and patients == sorted(patients) for patients in files)
@@ -102,13 +129,32 @@ def test_a_load_is_published_or_held_whole_and_drift_publishes_nothing(stocked):
     rows = stocked.encounters.read().withColumn("provider_id", F.when(is_broken, F.col("provider_id")).otherwise("D1"))
     with pytest.raises(gates.SchemaDriftError, match="ward"):
         gates.publish_healthy_loads(rows.withColumnRenamed("facility", "ward"), published, held)
-    assert published.version() == 0
+    assert not published.exists()
 
     gates.publish_healthy_loads(rows, published, held)
     assert_rows(published.read(), rows_of(rows.where(~is_broken)))
     assert_rows(held.read(), rows_of(rows.where(is_broken)))
 
 
+def test_daily_loads_add_up_and_a_mended_load_leaves_the_holding_table(stocked):
+    tables = published, held = stocked.published_encounters, stocked.held_encounters
+    for day, provider in (("2025-03-02", "D1"), ("2025-03-09", None), ("2025-03-09", "D1")):
+        load = stocked.encounters.read([day]).withColumn("provider_id", F.lit(provider).cast("string"))
+        gates.publish_healthy_loads(load, *tables)
+    assert (published.partitions(), held.partitions()) == ({"2025-03-02", "2025-03-09"}, set())
+
+
+def test_the_version_with_a_patient_is_exported_and_an_unreadable_value_keeps_its_text(spark, empty_archive):
+    feeds = read_all_archived(spark, empty_archive, CSV_FEEDS)
+    versions = [("L1", "", "K", "4.1"), ("L1", "PT1", "K", "<0.10"), ("L2", "PT1", "A", "?"), ("L2", "PT1", "K", "5")]
+    feeds["labs"] = frame(spark, feeds["labs"].schema.toDDL(), versions)
+    exported = semantic.build_objects(feeds, "analyst")["lab_result"]
+    assert_rows(
+        exported.select("lab_id", "patient_id", "result_value", "result_value_text"),
+        [("L1", "PT1", None, "<0.10"), ("L2", "PT1", 5.0, "5")],
+    )
+
+
 def test_no_birth_date_reaches_the_analysts_folder(spark, lake, awkward_archive):
     gold.publish_for_analysts(lake, inputs.scored_profiles(spark, awkward_archive))
     stored = spark.read.parquet(f"{lake.root}/analyst", recursiveFileLookup=True)

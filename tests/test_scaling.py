@@ -7,25 +7,48 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, largest_task_share, physical_plan, rows_of
 from wardlake.clinical.encounters import clean
+from wardlake.clinical.identity import possible_duplicates
 from wardlake.clinical.journeys import inpatient_returns
 from wardlake.monitoring.health import check_table
-from wardlake.monitoring.transport import offset_gaps
+from wardlake.monitoring.transport import latency_report, offset_gaps
 from wardlake.operators.similar_text import similar_pairs
 from wardlake.operators.skew import join_lookup
 from wardlake.plans import activity, changes, ingestion, inputs, monitoring, patients
 from wardlake.sources.feeds import ENCOUNTER_COLUMNS, read_archived
+from wardlake.sources.scratch import pin
 
 
 def nodes(result, name):
     return len(re.findall(rf"^\(\d+\) {name}", physical_plan(result), re.MULTILINE))
 
 
-def test_cleaning_shuffles_once_and_thins_out_a_large_feeds_copies_first(spark, awkward_archive):
-    small = inputs.encounters(spark, awkward_archive)
-    assert (nodes(small, "Scan"), nodes(small, "Exchange")) == (1, 1)
+def test_cleaning_shuffles_once_and_thins_out_copies_first_at_every_size(spark, awkward_archive):
     large = clean(spark.range(10**9).select(*[F.col("id").cast("string").alias(name) for name in ENCOUNTER_COLUMNS]))
-    assert nodes(large, "Exchange") == 1
-    assert "row_number(), 1, Partial" in physical_plan(large).partition(") Exchange")[0]
+    for cleaned in (inputs.encounters(spark, awkward_archive), large):
+        assert (nodes(cleaned, "(Scan|Range)"), nodes(cleaned, "Exchange")) == (1, 1)
+        assert "row_number(), 1, Partial" in physical_plan(cleaned).partition(") Exchange")[0]
+
+
+@pytest.mark.parametrize("plan", [changes.cdc_ordered_replay, changes.encounter_lineage])
+def test_a_merge_reads_and_shuffles_table_and_feed_once_each(wide_spark, awkward_archive, plan):
+    merged = plan(wide_spark, awkward_archive)
+    assert (nodes(merged, "Scan"), nodes(merged, "Exchange")) == (2, 2)
+
+
+def test_repeated_ids_take_one_scan_per_feed(wide_spark, awkward_archive):
+    found = monitoring.duplicate_keys(wide_spark, awkward_archive)
+    assert (nodes(found, "Scan"), nodes(found, "Exchange")) == (4, 8)
+
+
+def test_latencies_are_parsed_once(spark, awkward_archive):
+    plans = []
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return pin(rows)
+
+    record(latency_report(read_archived(spark, awkward_archive, "hl7_messages"), pin=record))
+    assert sum("event_time" in plan for plan in plans) == 1
 
 
 def test_all_health_checks_share_one_scan(spark, awkward_archive):
@@ -46,7 +69,7 @@ def test_profiles_read_each_feed_once_and_never_read_names_or_numbers(spark, awk
         changes.encounter_lineage,
         activity.facility_risk_summary,
         patients.patient_financials,
-        patients.patient_match_candidates,
+        lambda spark, archive: possible_duplicates(read_archived(spark, archive, "demographics"), pin=pin),
         monitoring.orphan_references,
         monitoring.daily_volume_anomalies,
     ],
@@ -85,7 +108,7 @@ def test_one_patient_with_all_stays_is_spread_over_tasks(wide_spark, seconds_apa
         "'Inpatient' AS encounter_type",
         "'FINAL' AS status",
     )
-    returns = inpatient_returns(stays)
+    returns = inpatient_returns(stays, pin=pin)
     assert largest_task_share(returns) < 0.3
     assert returns.where("bigint(next_encounter_id) = bigint(encounter_id) + 1").count() == 199_999
 
@@ -97,14 +120,15 @@ def test_one_broker_partition_with_all_records_is_spread_over_tasks(wide_spark):
         "id + id DIV 100 AS record_offset",
         "timestamp_seconds(id) AS broker_time",
     )
-    gaps = offset_gaps(records)
+    gaps = offset_gaps(records, pin=pin)
     assert largest_task_share(gaps) < 0.3 and gaps.count() == 5_999
 
 
-def test_a_filler_birth_date_with_one_first_name_is_not_compared_pair_by_pair(wide_spark):
+@pytest.mark.parametrize("length", [20, 200])
+def test_a_filler_birth_date_with_one_first_name_is_not_compared_pair_by_pair(wide_spark, length):
     """All pairs of these would be 200 million comparisons."""
     names = wide_spark.range(20_000).selectExpr(
-        "id", "'filler' AS block", "'unknown ' || left(md5(string(id)), 12) AS text"
+        "id", "'filler' AS block", f"rpad('', {length - 12}, 'unknown ') || left(md5(string(id)), 12) AS text"
     )
     misspelt = names.where("id < 50").selectExpr("-id - 1 AS id", "block", "text || 'x' AS text")
     assert similar_pairs(names.union(misspelt), 2).count() == 50

@@ -1,6 +1,5 @@
 """File formats and payloads. All messages, the corrupted ones included, are made up for the tests."""
 
-import json
 from uuid import uuid4
 
 import pytest
@@ -8,13 +7,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, at, frame
-from wardlake.layers.message_bodies import clinical_items, publish_items
+from wardlake.layers.bronze import land_feed
 from wardlake.sources.broker import decode_records, from_kafka, with_decoded_fields
 from wardlake.sources.deliveries import delivered_rows, header_drift, read_deliveries
 from wardlake.sources.feeds import read_change_feed, read_csv_feed, write_csv_feed
 
-BODIES = "message_id string, body string"
-
 
 @pytest.fixture(scope="module")
 def outbox(tmp_path_factory):
@@ -27,7 +24,26 @@ def outbox(tmp_path_factory):
 def test_every_character_survives_a_csv_feed(spark, outbox, texts):
     rows, path = [(text, str(number), text) for number, text in enumerate(texts)], f"{outbox}/{uuid4().hex}"
     write_csv_feed(frame(spark, "first string, id string, last string", rows), path)
-    assert_rows(read_csv_feed(spark, path), [tuple(value or None for value in row) for row in rows])
+    landed = read_csv_feed(spark, path).drop("_source_file")
+    assert_rows(landed, [tuple(value or None for value in row) for row in rows])
+
+
+def test_one_large_file_is_landed_by_several_tasks(wide_spark, lake, tmp_path):
+    wide_spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    rows = [(str(number), f'é "{number}", x') for number in range(20_000)]
+    (tmp_path / "labs.csv").write_text("id,note\n" + "".join(f'{id_},"é ""{id_}"", x"\n' for id_, _ in rows))
+    lake.spark = wide_spark
+    landed = land_feed(lake, str(tmp_path), "labs")
+    assert len(landed.files()) > 4
+    assert_rows(landed.read().select("id", "note"), rows)
+
+
+def test_an_undeclared_line_break_fails_the_read_instead_of_shifting_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note,ward\n1,"two\nlines",N\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv_feed(spark, str(tmp_path)).collect()
+    declared = read_csv_feed(spark, str(tmp_path), line_breaks_in_values=True)
+    assert_rows(declared.drop("_source_file"), [("1", "two\nlines", "N")])
 
 
 def test_a_feed_whose_files_disagree_on_their_columns_is_refused(spark, tmp_path):
@@ -87,51 +103,3 @@ def test_records_in_the_shape_of_the_kafka_source_are_decoded_once(spark):
     record = (None, b'{"message_id": "M1"}', "adt", 2, 40, at("2025-05-01"))
     decoded = decode_records(from_kafka(frame(spark, schema, [record, record])), ["message_id"])
     assert_rows(decoded, [("adt", 2, 40, at("2025-05-01"), "ok", "M1")])
-
-
-def test_an_hl7_result_gives_one_row_per_observation(spark):
-    segments = [
-        "MSH|^~\\&|LAB|NORTH|||202505010830+0200||ORU^R01|M1|P|2.5",
-        "PID|1||P1^^^GROUP~OTHER",
-        "OBX|1|NM|GLU^Glucose||5.4|mmol/L|||||F|||20250501060000.25",
-        "OBX|2|ST|REM^Salt \\T\\ water||<1 \\F\\ low||||||P",
-    ]
-    items = clinical_items(frame(spark, BODIES, [("M1", "\r".join(segments))]))
-    assert_rows(items.select("item_kind", "patient_id", "facility").distinct(), [("observation", "P1", "NORTH")])
-    assert_rows(
-        items.select("item_no", "event_time", "code", "label", "value_text", "numeric_value", "unit", "status"),
-        [
-            (1, at("2025-05-01 06:00:00.25"), "GLU", "Glucose", "5.4", 5.4, "mmol/L", "F"),
-            (2, at("2025-05-01 06:30"), "REM", "Salt & water", "<1 | low", None, None, "P"),
-        ],
-    )
-
-
-def test_hl7_times_may_stop_at_any_unit(spark):
-    times = {
-        "20250309": at("2025-03-09 00:00"),
-        "2025030902": at("2025-03-09 02:00"),
-        "20250309023015.5-0330": at("2025-03-09 06:00:15.5"),
-        **dict.fromkeys(["20250230", "2025030925", "202503090", "20250309+9900", "soon", ""]),
-    }
-    bodies = [(time, f"MSH|^~\\&|||||{time}||ADT^A01\rPV1|1") for time in times]
-    assert_rows(clinical_items(frame(spark, BODIES, bodies)).select("message_id", "event_time"), times.items())
-
-
-def test_each_kind_of_item_reaches_its_table_and_unreadable_messages_are_listed(spark, lake):
-    order = {"resourceType": "ServiceRequest", "subject": {"reference": "Patient/P2"}, "authoredOn": "2025-05-02"}
-    bound = {"resourceType": "Observation", "valueQuantity": {"comparator": "<", "value": 0.1}}
-    bundle = {"resourceType": "Bundle", "entry": [{"resource": item} for item in ({"resourceType": "Patient"}, bound)]}
-    bodies = [
-        ("own delimiters", "MSH#*~\\&#EHR#SOUTH###20250501##ADT*A01\nPID#1##P1*x\nPV1#1#I"),
-        ("alone", json.dumps(order)),
-        ("bundled", json.dumps(bundle)),
-        ("cut off", json.dumps(order)[:-5]),
-        ("no items", "MSH|^~\\&|||||||ACK"),
-        ("no body", None),
-    ]
-    tables = publish_items(lake, frame(spark, BODIES, bodies))
-    assert_rows(tables["admission"].select("patient_id", "facility", "status", "code"), [("P1", "SOUTH", "A01", "I")])
-    assert_rows(tables["order"].select("patient_id", "event_time"), [("P2", at("2025-05-02"))])
-    assert_rows(tables["observation"].select("message_id", "value_text", "numeric_value"), [("bundled", "<0.1", None)])
-    assert_rows(tables["unread"], [("cut off",), ("no items",), ("no body",)])

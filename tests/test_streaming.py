@@ -3,18 +3,23 @@
 import json
 import os
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import plain_decoding
 from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of
+from wardlake.clinical.encounters import clean
 from wardlake.plans import activity_sql, inputs, inputs_sql, streams_sql
 from wardlake.sources.batch_log import BATCH_COLUMNS
-from wardlake.sources.feeds import CHANGE_SCHEMA, MESSAGE_SCHEMA, read_archived
+from wardlake.sources.feeds import ARCHIVE_SCHEMAS, CHANGE_SCHEMA, read_archived
 from wardlake.sources.scratch import pin
-from wardlake.streaming import activity, landing, monitors, patients, replication, scoring
+from wardlake.sources.tables import Table
+from wardlake.streaming import activity, landing, monitors, patients, replication, results, scoring
 
 
 @pytest.fixture
@@ -31,7 +36,7 @@ def deliver(spark, lake, tmp_path):
 
 @pytest.fixture
 def deliver_with_stops(deliver, stop_before_publishing, stop_after_publishing):
-    """Process one micro-batch three times: stopping just before and just after it reaches ``table``."""
+    """Process one micro-batch three times: stopping just before it reaches ``table``, and halfway in."""
 
     def run(rows, table, job, *lookups):
         for stop, new_rows in ((stop_before_publishing, rows), (stop_after_publishing, rows.limit(0))):
@@ -61,12 +66,13 @@ ANY_ORDER = {
         lambda lake: lake.message_volume.read().drop("period_date"),
         streams_sql.MESSAGE_VOLUME,
     ),
-    "live/patient_status": (
+    "live/message_latency": (
         "hl7_messages",
-        patients.track_status,
-        lambda lake: lake.patient_status.read().drop("bucket"),
-        streams_sql.PATIENT_STATUS,
+        monitors.track_latency,
+        lambda lake: lake.message_latency.read().select("facility", "hour_start", "measured"),
+        f"SELECT facility, hour_start, len(ascending) AS measured FROM ({streams_sql.LATENCIES_BY_HOUR})",
     ),
+    "live/patient_status": ("hl7_messages", patients.track_status, patients.current_status, streams_sql.PATIENT_STATUS),
     "live/patient_sessions": ("hl7_messages", activity.track_sessions, activity.sessions, streams_sql.PATIENT_SESSIONS),
     "live/link_activity": ("hl7_messages", activity.track_links, activity.silences, streams_sql.LINK_SILENCES),
     "live/order_results": (
@@ -94,19 +100,107 @@ def test_order_and_stops_do_not_matter(spark, lake, awkward_archive, deliver, de
     assert_matches_sql(result(lake), sql, awkward_archive)
 
 
+def test_results_and_their_alerts_survive_stops(spark, lake, awkward_archive, deliver, stop_after_publishing):
+    halves = scattered(read_archived(spark, awkward_archive, "message_bodies"))
+    for half, table in zip(halves, ("current_results", "observation_alerts")):
+        with stop_after_publishing(table), pytest.raises(StreamingQueryException, match="InterruptedError"):
+            deliver(half, results.watch_observations)
+    deliver(halves[0].limit(0), results.watch_observations)
+    expected = list(plain_decoding.episodes(awkward_archive))
+    assert expected
+    assert_rows(lake.observation_alerts.read().drop("event_date"), expected)
+    assert lake.landed_bodies.read().count() == 400
+    assert not lake.rejected_bodies.read().isEmpty() and not lake.unplaced_observations.read().isEmpty()
+
+
+def received(spark, patient, *hours, kind="ADT"):
+    """One message of a patient at each of these hours."""
+    times = [at("2025-03-01") + timedelta(hours=hour) for hour in hours]
+    rows = [(f"{patient} {time}", time.isoformat(), patient, kind, "N", time, 1) for time in times]
+    return frame(spark, ARCHIVE_SCHEMAS["hl7_messages"], rows)
+
+
+def test_a_message_that_is_read_weeks_late_is_still_measured(spark, lake, deliver):
+    for hour in (1000, 1001, 0):
+        deliver(received(spark, "P1", hour), monitors.track_latency)
+    assert_rows(lake.message_latency.read().select("measured"), [(1,)] * 3)
+
+
 def test_a_very_late_message_rewrites_only_the_dates_that_it_can_reach(spark, lake, deliver):
-    def messages(patient, *hours):
-        times = [at("2025-03-01") + timedelta(hours=hour) for hour in hours]
-        return frame(spark, MESSAGE_SCHEMA, [(None, time.isoformat(), patient, "ADT", None) for time in times])
-
-    deliver(messages("long stay", *range(0, 85, 2)).union(messages("short stay", 156)), activity.track_sessions)
-    version = lake.patient_sessions.version()
-    deliver(messages("long stay", 11, -996), activity.track_sessions)
-    assert lake.patient_sessions.changed_since(version) == {"2025-01-18", "2025-03-04"}
+    stays = received(spark, "long stay", *range(0, 85, 2)).union(received(spark, "short stay", 156))
+    deliver(stays, activity.track_sessions)
+    earlier = lake.patient_sessions.files()
+    deliver(received(spark, "long stay", 11, -996), activity.track_sessions)
+    rewritten = {Path(file).parent.name for file in lake.patient_sessions.files() ^ earlier}
+    assert rewritten == {"last_date=2025-01-18", "last_date=2025-03-04"}
     sizes = activity.sessions(lake).select("patient_id", "messages")
     assert_rows(sizes, [("long stay", 1), ("long stay", 44), ("short stay", 1)])
 
 
+@pytest.mark.parametrize("table", ["patient_sessions", "order_results", "message_alerts"])
+def test_one_patients_message_leaves_the_others_of_that_date_alone(spark, lake, deliver, table):
+    scored = frame(spark, "patient_id string, risk_score int, risk_tier string", [(id_, 70, "HIGH") for id_ in "AB"])
+    job = {
+        "patient_sessions": [activity.track_sessions],
+        "order_results": [patients.match_orders],
+        "message_alerts": [scoring.raise_alerts, scored],
+    }[table]
+    stored = getattr(lake, table)
+    deliver(received(spark, "A", 1, 12, kind="ORM"), *job)
+    earlier = stored.files()
+    deliver(received(spark, "B", 13, kind="ORM"), *job)
+    assert earlier < stored.files()
+    assert_rows(stored.read_files(stored.files() - earlier).select("patient_id"), [("B",)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        patients.track_status,
+        landing.deduplicate_messages,
+        replication.replicate_changes,
+        replication.maintain_daily_volume,
+    ],
+)
+def test_a_micro_batch_reads_and_writes_its_own_rows_and_not_the_history(spark, lake, deliver, job):
+    """There are 40 days of 50 keys each. Ten rows then bring five new keys and a better version of five old ones."""
+
+    def rows(numbers, version):
+        return numbers.selectExpr(
+            *[f"string(id) AS {name}" for name in ("message_id", "encounter_id", "patient_id")],
+            "string(date_add('2025-01-01', int(id DIV 50))) AS event_time",
+            "timestamp_seconds(id DIV 50 * 86400) AS received_at",
+            *[f"'{9 - version}' AS {name}" for name in ("facility", "encounter_type", "provider_id", "status")],
+            "'ADT' AS message_type",
+            "'I' AS op",
+            f"{version}0000 + id AS change_seq",
+        )
+
+    lake.encounters.replace(clean(rows(spark.range(1000), 0)))
+    deliver(rows(spark.range(2000), 1), job)
+    moved, read_files, load = [], Table.read_files, Table._load
+
+    def counted(rows):
+        moved.append(rows.count())
+        return rows
+
+    def counted_load(table, replaced, rows, *rest):
+        load(table, replaced, counted(pin(rows)), *rest)
+
+    with (
+        patch.object(Table, "read_files", lambda table, files: counted(read_files(table, files))),
+        patch.object(Table, "_load", counted_load),
+    ):
+        deliver(rows(spark.range(1995, 2005), 2), job)
+    assert 10 <= max(moved) <= 60
+
+
+def test_superseded_statuses_are_dropped_now_and_then(spark, lake, deliver):
+    for hour in (1, 2):
+        deliver(received(spark, "P1", hour), partial(patients.track_status, compact_every=2))
+    assert_rows(spark.read.parquet(lake.patient_status.path).select("patient_id", "messages"), [("P1", 2)])
+
+
 def test_a_restart_raises_no_alert_twice(spark, lake, awkward_archive, deliver, deliver_with_stops):
     messages, is_early = read_archived(spark, awkward_archive, "hl7_messages"), F.col("batch_no") < 1
     scored = pin(inputs.scored_profiles(spark, awkward_archive))
@@ -124,17 +218,6 @@ def test_a_restart_scores_no_message_twice(spark, lake, awkward_archive, deliver
     assert_matches_sql(stored, streams_sql.RULE_SCORED_MESSAGES, awkward_archive)
 
 
-def test_a_restart_measures_no_latency_twice(spark, lake, awkward_archive, deliver, deliver_with_stops):
-    messages, is_early = read_archived(spark, awkward_archive, "hl7_messages"), F.col("batch_no") < 1
-    first, second = scattered(messages.where(is_early))
-    deliver(first, monitors.track_latency)
-    deliver_with_stops(second, "message_latency", monitors.track_latency)
-    deliver(messages.where(~is_early), monitors.track_latency)
-    counts = f"SELECT facility, hour_start, len(ascending) AS measured FROM ({streams_sql.LATENCIES_BY_HOUR})"
-    measured = lake.message_latency.read().select("facility", "hour_start", "measured")
-    assert_matches_sql(measured, counts, awkward_archive)
-
-
 def test_the_sequence_decides_and_not_the_arrival(spark, lake, empty_archive, deliver, deliver_with_stops):
     def changes(*entries):
         rows = [(number, op, key, "P1", "2025-03-01", None, None, None, status) for number, op, key, status in entries]
@@ -149,31 +232,34 @@ def test_the_sequence_decides_and_not_the_arrival(spark, lake, empty_archive, de
     assert_rows(lake.encounters.read().select("encounter_id", "status"), [("waiting", "new"), ("updated", "new")])
 
 
-def test_each_file_is_landed_and_counted_once(spark, lake, tmp_path, stop_before_publishing):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def test_each_waiting_delivery_is_landed_and_counted_whole_and_once(spark, lake, tmp_path, stop_before_publishing):
+    inbox = tmp_path / "in box"
 
     def send(number, *kinds):
-        file = Path(inbox, f"{number}.json")
-        file.write_text("".join(json.dumps({"message_type": kind} if kind else {}) + "\n" for kind in kinds))
-        os.utime(file, (number, number))
+        """A delivery of one file per message, and a cut-off line that is made up for the test."""
+        folder = inbox / str(number)
+        folder.mkdir(parents=True)
+        for part, kind in enumerate(kinds):
+            (folder / f"{part}.json").write_text(json.dumps({"message_type": kind} if kind else {}))
+        (folder / "last.json").write_text('{"message_id": "M')
+        (inbox / f"{number}.ready").write_text("ready")
+        os.utime(inbox / f"{number}.ready", (number + 1, number + 1))
 
     def land():
         folders = str(inbox), lake.root, f"{tmp_path}/progress"
         landing.land_messages(spark, *folders, availableNow=True).awaitTermination()
 
-    send(1, "ADT", "ADT", None)
-    send(2, "ORU")
+    for number in range(7):
+        send(number, None, *["ADT"] * (number + 1))
     with stop_before_publishing("hl7_batch_counts"), pytest.raises(StreamingQueryException):
         land()
     land()
-    send(3, "ADT")
-    land()
     landed = rows_of(lake.landed_messages.read())
     land()
-    assert len(landed) == 5
+    assert len(landed) == 35
     assert_rows(lake.landed_messages.read(), landed)
     assert_rows(
-        landing.counts_by_batch(lake).select("batch_id", "message_type", "messages", "batch_total"),
-        [(0, "ADT", 2, 3), (0, None, 1, 3), (1, "ORU", 1, 1), (2, "ADT", 1, 1)],
+        landing.counts_by_batch(lake).select("batch_id", "delivery", "message_type", "messages", "batch_total"),
+        [(n, str(n), kind, count, n + 2) for n in range(7) for kind, count in ((None, 1), ("ADT", n + 1))],
     )
+    assert_rows(lake.broken_lines.read().select("broken_line"), [('{"message_id": "M',)] * 7)

@@ -1,16 +1,20 @@
-"""Stored tables stay whole through failed writes, and nothing that others made is ever removed."""
+"""Stored tables are plain Parquet folders that survive failed writes, and no earlier file is ever deleted."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from wardlake.operators.compaction import compact
+from wardlake.operators.upsert import with_keys_replaced
+from wardlake.sources.batch_log import Batch
 from wardlake.sources.files import Files
-from wardlake.sources.scratch import pin, shared_folder, temporary_pins
-from wardlake.sources.tables import Position, Table
+from wardlake.sources.scratch import pin, pins_its_steps, shared_folder, temporary_pins
+from wardlake.sources.tables import Table
 
 SCHEMA = "day date, id int"
 FIRST, SECOND, UNDATED = (date(2025, 3, 1), 1), (date(2025, 3, 2), 2), (None, 3)
@@ -25,38 +29,54 @@ def failing(rows):
     return rows.withColumn("id", F.when(F.col("id") == 2, F.raise_error("stopped")).otherwise(F.col("id")))
 
 
+def assert_any_reader_finds(table, rows):
+    assert_rows(table.spark.read.parquet(table.path).select("day", "id"), rows)
+    everything = pq.read_table(table.path, partitioning=None)
+    assert_rows(everything.select(["id"]), [row[1:] for row in rows])
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_itself(table):
-    earlier = table.read()
-    assert_rows(table.replace(earlier.where("id > 1")).read(), [SECOND, UNDATED])
-    assert_rows(earlier, [FIRST, SECOND, UNDATED])
+    assert_any_reader_finds(table.replace(table.read().where("id > 1")), [SECOND, UNDATED])
     assert table.partitions() == {"2025-03-02", None}
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_a_table_can_be_emptied_and_filled_again(spark, lake, partition_by):
+    table = lake.table("visits", partition_by)
+    for rows in ([FIRST, SECOND], [], [], [SECOND]):
+        assert_any_reader_finds(table.replace(frame(spark, SCHEMA, rows)), rows)
+    table.replace(frame(spark, SCHEMA, [])).append(frame(spark, SCHEMA, [FIRST]))
+    assert_any_reader_finds(table, [FIRST])
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing(table.read()), arranged=True)
-    assert_rows(Table.open(spark, table.path).read(), [FIRST, SECOND, UNDATED])
+    assert_any_reader_finds(table, [FIRST, SECOND, UNDATED])
 
 
 def test_a_rewrite_leaves_other_partitions_files_alone_and_drops_emptied_ones(spark, table):
     untouched = table.read(["2025-03-01"]).inputFiles()
     table.rewrite(["2025-03-02", None], frame(spark, SCHEMA, [(None, 4)]))
-    assert_rows(table.read(), [FIRST, (None, 4)])
+    assert_any_reader_finds(table, [FIRST, (None, 4)])
     assert table.read(["2025-03-01"]).inputFiles() == untouched
-    assert table.changed_since(1) == {"2025-03-02", None}
-    assert_rows(spark.read.parquet(*table.current_folders()), [(1,), (4,)])
-    assert_rows(spark.read.parquet(*table.superseded_folders()), [(2,), (3,)])
+    assert table.partitions() == {"2025-03-01", None}
+    replaced = Path(table.path).parent.glob("_loads/visits/*/old/*/*.parquet")
+    assert sorted(pq.read_table(file, partitioning=None)["id"][0].as_py() for file in replaced) == [2, 3]
+
 
+def test_the_next_job_completes_an_exchange_that_stopped_midway(spark, table, stop_after_publishing):
+    with stop_after_publishing("visits"), pytest.raises(InterruptedError):
+        table.replace(table.read().withColumn("id", -F.col("id")))
+    assert_any_reader_finds(Table.open(spark, table.path).resume(), [(FIRST[0], -1), (SECOND[0], -2), (None, -3)])
 
-def test_neither_kept_versions_nor_a_running_write_count_as_superseded(spark, table, stop_before_publishing):
-    first = table.current_folders()
-    table.replace(frame(spark, SCHEMA, [FIRST]))
-    with stop_before_publishing("visits"), pytest.raises(InterruptedError):
-        table.replace(frame(spark, SCHEMA, [SECOND]))
-    assert table.superseded_folders() == first
-    assert table.superseded_folders(keep_versions=2) == []
-    table.append(frame(spark, SCHEMA, []))
-    assert len(table.superseded_folders()) == len(first) + 1
+
+def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, table):
+    table.append(frame(spark, SCHEMA, [(FIRST[0], 5)]))
+    staying = table.files_holding(frame(spark, "id int", [(3,), (5,)]))
+    with_keys_replaced(table, frame(spark, "id int", [(1,), (2,)]), frame(spark, SCHEMA, [(None, 1)])).store()
+    assert_any_reader_finds(table, [(FIRST[0], 5), UNDATED, (None, 1)])
+    assert len(staying) == 2 and staying < table.files() and table.partitions() == {"2025-03-01", None}
 
 
 def test_appends_keep_earlier_files_until_compaction_unites_them(spark, table):
@@ -69,12 +89,12 @@ def test_appends_keep_earlier_files_until_compaction_unites_them(spark, table):
     assert len(table.read().inputFiles()) == 3
 
 
-def test_a_table_remembers_each_source_that_it_follows(spark, table):
-    table.append(frame(spark, SCHEMA, []), Position("a", 4))
-    table.append(frame(spark, SCHEMA, []), Position("b", 0))
+def test_a_table_recognises_the_micro_batches_that_it_has_loaded(spark, table):
+    table.append(frame(spark, SCHEMA, []), Batch("a", 4))
+    table.append(frame(spark, SCHEMA, []), Batch("b", 0))
     reopened = Table.open(spark, table.path)
-    asked = [Position("a", 4), Position("b", 0), Position("a", 5), Position("c", 0)]
-    assert list(map(reopened.has_reached, asked)) == [True, True, False, False]
+    asked = [Batch("a", 4), Batch("b", 0), Batch("a", 5), Batch("c", 0)]
+    assert list(map(reopened.has_batch, asked)) == [True, True, False, False]
 
 
 def test_reading_an_unpublished_table_says_so(lake):
@@ -85,10 +105,10 @@ def test_reading_an_unpublished_table_says_so(lake):
 def test_a_log_shows_a_micro_batch_whole_and_once(spark, lake):
     log, rows = lake.log("visits", SCHEMA), pin(frame(spark, SCHEMA, [FIRST, SECOND]))
     with pytest.raises(Exception, match="stopped"):
-        log.append(failing(rows), Position("a", 0))
+        log.append(failing(rows), Batch("a", 0))
     assert log.read().isEmpty()
     for _ in range(2):
-        log.append(rows, Position("a", 0))
+        log.append(rows, Batch("a", 0))
     assert_rows(log.read(), [(*FIRST, "a", 0), (*SECOND, "a", 0)])
 
 
@@ -102,6 +122,18 @@ def test_temporary_pins_remove_their_own_files_and_no_others(spark):
     assert (exist(passing), exist(lasting)) == ({False}, {True})
 
 
+def test_only_a_functions_result_outlives_it(spark):
+    steps = []
+
+    @pins_its_steps
+    def doubled(rows, *, pin):
+        steps.append(pin(rows))
+        return steps[0].union(steps[0])
+
+    assert doubled(spark.range(2)).count() == 4
+    assert not any(Files(spark, file).exists(file) for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.clinical.privacy import view_for_role
-from wardlake.layers import gold, silver
+from wardlake.layers import gold, maintenance, silver
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.layers.refresh import refresh_all
 from wardlake.monitoring.health import check_table
@@ -20,37 +21,57 @@ from wardlake.session import build_session
 from wardlake.sources.deliveries import read_deliveries
 from wardlake.sources.feeds import read_change_feed
 from wardlake.sources.tables import Table
-from wardlake.streaming import landing
+from wardlake.streaming import landing, monitors, results
 
 Command = Callable[[Namespace], int | None]
 
 
 def refresh(options: Namespace) -> None:
     """Rebuild Bronze, Silver and Gold from the raw feed files."""
-    refresh_all(build_session(), options.raw_folder, options.root, not options.one_row_per_line).show(truncate=False)
+    refresh_all(build_session(), options.raw_folder, options.root, options.multiline).show(truncate=False)
 
 
 def apply_changes(options: Namespace) -> None:
     """Replay a JSON-lines change feed onto Silver, and bring Gold level with it."""
     lake = Lakehouse(build_session(), options.root)
-    silver.replay_feed(lake, read_change_feed(lake.spark, options.changes))
-    gold.sync(lake)
+    silver.replay_feed(lake, read_change_feed(lake.spark, options.changes), gold.FOLLOWERS)
 
 
 def load_deliveries(options: Namespace) -> None:
     """Upsert a folder of encounter CSV files into Silver, and bring Gold level with it."""
     lake = Lakehouse(build_session(), options.root)
-    silver.load_deliveries(lake, read_deliveries(lake.spark, options.deliveries))
-    gold.sync(lake)
+    silver.load_deliveries(lake, read_deliveries(lake.spark, options.deliveries), gold.FOLLOWERS)
 
 
 def land_messages(options: Namespace) -> None:
-    """Land the JSON-lines messages of an inbox in Bronze: those that are there, or continuously."""
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    paths = options.inbox, options.root, options.checkpoint
-    query = landing.land_messages(build_session(), *paths, options.files_per_batch, **trigger)
-    query.awaitTermination(options.stop_after)
-    query.stop()
+    """Land the JSON-lines deliveries of an inbox in Bronze, and show each one's counts."""
+    _stream(landing.land_messages, options)
+
+
+def check_messages(options: Namespace) -> None:
+    """Check the null rates of each JSON-lines delivery in an inbox, and show its verdict and alerts."""
+    _stream(monitors.check_deliveries, options)
+
+
+def land_results(options: Namespace) -> None:
+    """Keep current lab results and vital signs from the HL7 and FHIR bodies that reach an inbox."""
+    _stream(results.land_results, options)
+
+
+def maintain(options: Namespace) -> None:
+    """Check, merge, compact and check again an encounters table in any Parquet folder."""
+    report = maintenance.maintain(build_session(), options.table, options.changes)
+    report.orderBy(report.stage.desc(), "check_no").show(truncate=False)
+
+
+def check(options: Namespace) -> int:
+    """Check an encounters table in any Parquet folder; the exit status is 1 if the objective is breached."""
+    return _verdict(maintenance.check_folder(build_session(), options.table, options.not_before))
+
+
+def merge(options: Namespace) -> None:
+    """Merge a JSON-lines change feed, in phases, into an encounters table in any Parquet folder."""
+    maintenance.merge_into_folder(build_session(), options.table, options.changes)
 
 
 def compact(options: Namespace) -> None:
@@ -60,11 +81,10 @@ def compact(options: Namespace) -> None:
 
 
 def health(options: Namespace) -> int:
-    """Check the Silver encounters; the exit status is 1 if the objective is breached."""
+    """Check the Silver encounters and store the report; the exit status is 1 if the objective is breached."""
     lake = Lakehouse(build_session(), options.root)
-    report = lake.health_report.replace(check_table(lake.encounters.read(), not_before=options.not_before)).read()
-    report.orderBy("check_no").show(truncate=False)
-    return 0 if report.where(report.status == "BREACHED").isEmpty() else 1
+    report = check_table(lake.encounters.read(), not_before=options.not_before)
+    return _verdict(lake.health_report.replace(report).read())
 
 
 def export(options: Namespace) -> None:
@@ -72,13 +92,6 @@ def export(options: Namespace) -> None:
     _present(Table.open(build_session(), options.table).read(), options)
 
 
-def folders(options: Namespace) -> None:
-    """List the Parquet folders that make up a stored table, or those it no longer uses."""
-    table = Table.open(build_session(), options.table)
-    for folder in table.superseded_folders(options.keep_versions) if options.superseded else table.current_folders():
-        print(folder)
-
-
 def plans(options: Namespace) -> None:
     """List the plans that can be run on an archive."""
     for name, plan in all_plans().items():
@@ -96,6 +109,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(options) or 0
 
 
+def _stream(job: Callable[..., StreamingQuery], options: Namespace) -> None:
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    query = job(build_session(), options.inbox, options.root, options.checkpoint, **trigger)
+    query.awaitTermination(options.stop_after)
+    query.stop()
+
+
+def _verdict(report: DataFrame) -> int:
+    report.orderBy("check_no").show(truncate=False)
+    return 0 if report.where(report.status == "BREACHED").isEmpty() else 1
+
+
 def _present(rows: DataFrame, options: Namespace) -> None:
     visible = view_for_role(rows, options.role)
     if options.output:
@@ -116,28 +141,28 @@ def _parser() -> ArgumentParser:
         return options
 
     add(refresh, "raw_folder", "root").add_argument(
-        "--one-row-per-line", action="store_true", help="no value holds a line break, so large files can be split"
+        "--multiline", action="store_true", help="values may hold line breaks, so each file is read by one task"
     )
     add(apply_changes, "changes", "root")
     add(load_deliveries, "deliveries", "root")
 
-    streaming = add(land_messages, "inbox", "root", "checkpoint")
-    streaming.add_argument("--every", help="keep running, and look for files this often, such as '10 seconds'")
-    streaming.add_argument("--stop-after", type=float, metavar="SECONDS", help="the next run resumes from there")
-    streaming.add_argument("--files-per-batch", type=int, default=1, help="0 takes all that have arrived")
+    for command in (land_messages, check_messages, land_results):
+        streaming = add(command, "inbox", "root", "checkpoint")
+        streaming.add_argument("--every", help="keep running, and look for files this often, such as '10 seconds'")
+        streaming.add_argument("--stop-after", type=float, metavar="SECONDS", help="the next run resumes from there")
+
+    add(maintain, "table", "changes")
+    add(merge, "table", "changes")
 
     compacting = add(compact, "table")
     compacting.add_argument("cluster_by", nargs="+", help="the columns to sort by, ending with a unique one")
     compacting.add_argument("--rows-per-file", type=int, default=5_000_000)
     compacting.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
 
-    add(health, "root").add_argument(
-        "--not-before", type=date.fromisoformat, metavar="YYYY-MM-DD", help="alert if the latest encounter is older"
-    )
-
-    listing = add(folders, "table")
-    listing.add_argument("--superseded", action="store_true")
-    listing.add_argument("--keep-versions", type=int, default=10, help="versions that slow readers may still need")
+    for checking in (add(health, "root"), add(check, "table")):
+        checking.add_argument(
+            "--not-before", type=date.fromisoformat, metavar="YYYY-MM-DD", help="alert if the latest encounter is older"
+        )
 
     add(plans)
     running = add(run)

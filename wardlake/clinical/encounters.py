@@ -11,14 +11,23 @@ from wardlake.clinical.privacy import LINEAGE_COLUMN, tag_lineage
 from wardlake.functions.text import as_code, as_title, is_filled
 from wardlake.functions.times import time_column, utc_date
 from wardlake.operators.changes import ChangeLayout, changed_keys, merge_in_phases, replay_in_order
-from wardlake.operators.relational import first_per_key
-from wardlake.operators.sizing import spread_if_small
+from wardlake.operators.relational import first_per_key, nulls_last
+
+SILVER_SCHEMA = (
+    "encounter_id string, patient_id string, event_time timestamp, facility string, encounter_type string, "
+    "provider_id string, status string, event_date date"
+)
+
+# Within a date, compacted files follow this order, so that a patient's encounters lie in few of them.
+CLUSTER_ORDER = ("patient_id", "encounter_id")
 
 ENCOUNTER_CHANGES = ChangeLayout(key="encounter_id", value="status")
 
 # The statuses of an encounter that was altered after it had been recorded.
 CHANGED_STATUSES = ("AMENDED", "CANCELLED")
 
+_TIE_BREAKS = ("patient_id", "facility", "encounter_type", "provider_id", "status")
+
 
 def faults(raw: DataFrame) -> dict[str, Column]:
     """The reasons for which a raw encounter is invalid, by name. No condition is ever null."""
@@ -28,10 +37,14 @@ def faults(raw: DataFrame) -> dict[str, Column]:
     }
 
 
-def survivor_order() -> list[Column]:
-    """Which row of an encounter id is kept: the latest, with ties broken so that reruns agree."""
-    tie_breaks = ("patient_id", "facility", "encounter_type", "provider_id", "status")
-    return [F.desc_nulls_last("event_time"), *map(F.asc_nulls_last, tie_breaks)]
+def survivor_precedence() -> Column:
+    """Least for the row of an encounter id that is kept: the latest, with ties broken so that reruns agree."""
+    return nulls_last(-F.unix_micros("event_time"), *map(F.col, _TIE_BREAKS))
+
+
+def valid_versions(raw: DataFrame) -> DataFrame:
+    """Every valid row of a table or stream, normalised, with its UTC ``event_date``."""
+    return _dated(_normalised(raw))
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -39,7 +52,13 @@ def clean(raw: DataFrame) -> DataFrame:
 
     Ids are never trimmed or recased, and cleaning a cleaned table changes nothing.
     """
-    normalised = spread_if_small(raw.where(is_filled("patient_id")), "encounter_id").select(
+    # Unreadable times rank last and are dropped afterwards; filtering first would parse each time twice.
+    order = [F.desc_nulls_last("event_time"), *map(F.asc_nulls_last, _TIE_BREAKS)]
+    return _dated(first_per_key(_normalised(raw), ["encounter_id"], order))
+
+
+def _normalised(raw: DataFrame) -> DataFrame:
+    return raw.where(is_filled("patient_id")).select(
         "encounter_id",
         "patient_id",
         time_column(raw, "event_time").alias("event_time"),
@@ -48,9 +67,10 @@ def clean(raw: DataFrame) -> DataFrame:
         "provider_id",
         as_code("status").alias("status"),
     )
-    # Unreadable times rank last and are dropped afterwards; filtering first would parse each time twice.
-    survivors = first_per_key(normalised, ["encounter_id"], survivor_order())
-    return survivors.where(F.col("event_time").isNotNull()).withColumn("event_date", utc_date("event_time"))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("event_time").isNotNull()).withColumn("event_date", utc_date("event_time"))
 
 
 def typed_changes(changes: DataFrame) -> DataFrame:

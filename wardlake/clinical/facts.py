@@ -10,7 +10,7 @@ from wardlake.functions.text import as_code
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.relational import stack_labelled
 from wardlake.operators.skew import join_lookup
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 # Each fact feed's id, category and value columns.
 _FACT_COLUMNS = {
@@ -63,10 +63,12 @@ def patient_balances(demographics: DataFrame, claims: DataFrame, billing: DataFr
     return demographics.select("patient_id").join(balances, "patient_id", "left").fillna(0)
 
 
-def outlying_results(labs: DataFrame, low: float = 0.025, high: float = 0.975) -> DataFrame:
+@pins_its_steps
+def outlying_results(labs: DataFrame, low: float = 0.025, high: float = 0.975, *, pin: Pin) -> DataFrame:
     """The distinct lab results outside the exact ``low`` and ``high`` quantiles of their test."""
     results = pin(_readable_results(labs.distinct()))
-    limits = pin(exact_quantiles(results, ["test_name"], "result_value", {"low_limit": low, "high_limit": high}))
+    fractions = {"low_limit": low, "high_limit": high}
+    limits = pin(exact_quantiles(results, ["test_name"], "result_value", fractions, pin=pin))
     value = F.col("result_value")
     direction = F.when(value < F.col("low_limit"), "LOW").when(value > F.col("high_limit"), "HIGH")
     return (

@@ -11,17 +11,20 @@ from wardlake.functions.text import as_name, is_filled
 from wardlake.operators.components import connected_components
 from wardlake.operators.similar_text import similar_pairs
 from wardlake.operators.skew import join_lookup
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 _FILLER_SSN = "000000000"
 
 
-def possible_duplicates(demographics: DataFrame, max_edits: int = 2) -> DataFrame:
+@pins_its_steps
+def possible_duplicates(demographics: DataFrame, max_edits: int = 2, *, pin: Pin) -> DataFrame:
     """All pairs of records with the same birth date and names at most ``max_edits`` apart. Holds no PHI."""
     records = _named_records(demographics).toDF("id", "block", "text")
-    return similar_pairs(records, max_edits).toDF("patient_id_a", "patient_id_b", "edits")
+    return similar_pairs(records, max_edits, pin=pin).toDF("patient_id_a", "patient_id_b", "edits")
 
 
-def resolve_people(demographics: DataFrame) -> DataFrame:
+@pins_its_steps
+def resolve_people(demographics: DataFrame, *, pin: Pin) -> DataFrame:
     """Each record's ``person_id``, the smallest id of its person, and that person's number of ``records``.
 
     Records are one person if a chain of links connects them. A link is the same nine-digit social
@@ -31,7 +34,7 @@ def resolve_people(demographics: DataFrame) -> DataFrame:
     numbered = demographics.select("patient_id", F.regexp_replace("ssn", "[^0-9]", "").alias("digits")).where(
         (F.length(digits) == len(_FILLER_SSN)) & (digits != _FILLER_SSN)
     )
-    linked = connected_components(_links(numbered).unionByName(_links(_named_records(demographics))))
+    linked = connected_components(_links(numbered).unionByName(_links(_named_records(demographics))), pin)
     return demographics.join(linked, F.col("patient_id") == F.col("node"), "left").select(
         "patient_id",
         F.coalesce("component", "patient_id").alias("person_id"),

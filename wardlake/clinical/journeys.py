@@ -19,12 +19,13 @@ from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.pagerank import pagerank
 from wardlake.operators.relational import stack_labelled
 from wardlake.operators.skew import join_lookup
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 _VISIT_ORDER = ("event_time", "encounter_id")
 
 
-def timeline(encounters: DataFrame, messages: DataFrame) -> DataFrame:
+@pins_its_steps
+def timeline(encounters: DataFrame, messages: DataFrame, *, pin: Pin) -> DataFrame:
     """Each patient's encounters and distinct messages, numbered in order of time."""
 
     def entries_of(rows: DataFrame, record_id: str, kind: str) -> DataFrame:
@@ -41,18 +42,20 @@ def timeline(encounters: DataFrame, messages: DataFrame) -> DataFrame:
         ["event_time", "source", "record_id"],
         previous={"previous_time": F.col("event_time")},
         running={"entry_no": F.lit(1)},
+        pin=pin,
     )
     pause = seconds_between("previous_time", "event_time").alias("seconds_since_previous")
     return numbered.select("patient_id", "entry_no", "event_time", "source", "record_id", "kind", "facility", pause)
 
 
-def inpatient_returns(encounters: DataFrame, within_days: int = 30) -> DataFrame:
+@pins_its_steps
+def inpatient_returns(encounters: DataFrame, within_days: int = 30, *, pin: Pin) -> DataFrame:
     """Each inpatient stay that was not cancelled, with the patient's next one at any facility."""
     is_stay = (F.col("encounter_type") == "Inpatient") & ~F.col("status").eqNullSafe("CANCELLED")
     stays = pin(encounters.where(is_stay).select("patient_id", "facility", "event_date", *_VISIT_ORDER))
     following = {"next": F.struct("encounter_id", "facility", "event_date")}
     days = F.datediff("next.event_date", "event_date")
-    return scan_in_order(stays, ["patient_id"], _VISIT_ORDER, following=following).select(
+    return scan_in_order(stays, ["patient_id"], _VISIT_ORDER, following=following, pin=pin).select(
         "encounter_id",
         "patient_id",
         "facility",
@@ -64,8 +67,9 @@ def inpatient_returns(encounters: DataFrame, within_days: int = 30) -> DataFrame
     )
 
 
+@pins_its_steps
 def messages_in_context(
-    messages: DataFrame, encounters: DataFrame, within: timedelta = timedelta(hours=72)
+    messages: DataFrame, encounters: DataFrame, within: timedelta = timedelta(hours=72), *, pin: Pin
 ) -> DataFrame:
     """Every message with the latest encounter of its patient and facility that began ``within`` reach."""
     keys = ["patient_id", "site"]
@@ -84,23 +88,25 @@ def messages_in_context(
     )
 
 
-def handoffs(encounters: DataFrame, providers: DataFrame) -> DataFrame:
+@pins_its_steps
+def handoffs(encounters: DataFrame, providers: DataFrame, *, pin: Pin) -> DataFrame:
     """How often (``weight``) a patient went from one registered provider (``source``) to another (``target``)."""
     registered = providers.select("provider_id")
     visits = join_lookup(encounters.select("patient_id", "provider_id", *_VISIT_ORDER), registered, ["provider_id"])
     previous = {"source": F.col("provider_id")}
     return (
-        scan_in_order(pin(visits), ["patient_id"], _VISIT_ORDER, previous=previous)
+        scan_in_order(pin(visits), ["patient_id"], _VISIT_ORDER, previous=previous, pin=pin)
         .where(F.col("source") != F.col("provider_id"))
         .groupBy("source", F.col("provider_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
 
 
-def provider_centrality(encounters: DataFrame, providers: DataFrame, damping: float = 0.85) -> DataFrame:
+@pins_its_steps
+def provider_centrality(encounters: DataFrame, providers: DataFrame, damping: float = 0.85, *, pin: Pin) -> DataFrame:
     """Each provider's hand-offs in and out, and their PageRank ``score`` in the flow of patients."""
-    edges = pin(handoffs(encounters, providers))
-    ranked = pagerank(providers.select(F.col("provider_id").alias("node")), edges, damping)
+    edges = pin(handoffs(encounters, providers, pin=pin))
+    ranked = pagerank(providers.select(F.col("provider_id").alias("node")), edges, damping, keep=pin)
     ends = {"handoffs_in": "target", "handoffs_out": "source"}
     for name, end in ends.items():
         ranked = ranked.join(edges.groupBy(end).sum("weight").toDF("node", name), "node", "left")

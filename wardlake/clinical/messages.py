@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import is_filled
 from wardlake.functions.times import parse_time, seconds_between
-from wardlake.operators.relational import first_per_key
+from wardlake.operators.relational import first_per_key, nulls_last
 from wardlake.sources.feeds import MESSAGE_FIELDS
 
 # The HL7 message types of an order and of a result.
 ORDER, RESULT = "ORM", "ORU"
 
 
-def delivery_order() -> list[Column]:
-    """Which delivery of a message id is the first; ties are broken so that reruns agree."""
-    return [F.asc_nulls_last(name) for name in ("received_at", *MESSAGE_FIELDS[1:])]
+def delivery_precedence() -> Column:
+    """Least for the first delivery of a message id; ties are broken so that reruns agree."""
+    return nulls_last(*map(F.col, ("received_at", *MESSAGE_FIELDS[1:])))
+
+
+def identified_deliveries(messages: DataFrame) -> DataFrame:
+    """The fields and arrival of the messages that have an id."""
+    return messages.where(is_filled("message_id")).select(*MESSAGE_FIELDS, "received_at")
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message id once, as first delivered. Rows without an id are left out."""
-    identified = messages.where(is_filled("message_id")).select(*MESSAGE_FIELDS, "received_at")
-    return first_per_key(identified, ["message_id"], delivery_order())
+    return first_per_key(identified_deliveries(messages), ["message_id"], [delivery_precedence()])
 
 
 def patient_events(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_TEXT = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+UNSIGNED_NUMBER = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL_TEXT = rf"^ *+[+-]?{UNSIGNED_NUMBER} *+\z"
 
 # From here on a double no longer holds cents, and the amount no longer fits the exact type.
 _EXACT_BELOW = 1e15

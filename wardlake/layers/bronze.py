@@ -14,14 +14,14 @@ from wardlake.sources.feeds import CSV_FEEDS, ENCOUNTER_COLUMNS, raw_path, read_
 from wardlake.sources.tables import Table
 
 
-def land_feed(lake: Lakehouse, raw_folder: str, feed: str, line_breaks_in_values: bool = True) -> Table:
+def land_feed(lake: Lakehouse, raw_folder: str, feed: str, line_breaks_in_values: bool = False) -> Table:
     """Replace a Bronze table with ``<feed>.csv`` (a file or folder), stamped with time and source file."""
     arrived = read_csv_feed(lake.spark, raw_path(raw_folder, feed), line_breaks_in_values)
-    stamps = {"_ingested_at": F.current_timestamp(), "_source_file": F.col("_metadata.file_path")}
-    return lake.bronze(feed).replace(arrived.withColumns(stamps))
+    stamped = arrived.selectExpr("* EXCEPT (_source_file)", "current_timestamp() AS _ingested_at", "_source_file")
+    return lake.bronze(feed).replace(stamped)
 
 
-def land_feeds(lake: Lakehouse, raw_folder: str, line_breaks_in_values: bool = True) -> None:
+def land_feeds(lake: Lakehouse, raw_folder: str, line_breaks_in_values: bool = False) -> None:
     """Land all CSV feeds side by side."""
     run_together(lake.spark, lambda feed: land_feed(lake, raw_folder, feed, line_breaks_in_values), CSV_FEEDS)
 

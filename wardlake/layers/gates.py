@@ -23,7 +23,8 @@ def quarantine(rows: DataFrame, faults: Mapping[str, Column], accepted: Table, r
     """Split rows over two tables. Rejected rows list all their faults in ``reasons``."""
     judged = rows.withColumn("reasons", names_where(faults))
     is_valid = F.col("reasons") == ""
-    _replace_all({accepted: judged.where(is_valid).drop("reasons"), rejected: judged.where(~is_valid)})
+    contents = {accepted: judged.where(is_valid).drop("reasons"), rejected: judged.where(~is_valid)}
+    run_together(rows.sparkSession, lambda table: table.replace(contents[table]), contents)
 
 
 def publish_healthy_loads(
@@ -31,23 +32,22 @@ def publish_healthy_loads(
 ) -> DataFrame:
     """Publish each date that meets the null objective whole, and hold every other date back whole.
 
-    Returns each date's verdict with its stored rows in both tables. If the column names have
-    drifted, nothing is written and ``SchemaDriftError`` is raised.
+    Only the dates in ``rows`` are replaced, so earlier loads stay. Returns each date's verdict with its
+    stored rows in both tables. If the column names have drifted, nothing is written and
+    ``SchemaDriftError`` is raised.
     """
     if drift := SchemaDrift.of(rows, expected.columns):
         raise SchemaDriftError(str(drift))
     report = pin(load_verdicts(rows, expected))
     statuses = dict(report.select(F.col(expected.date_column).cast("string"), "status").collect())
+    targets = {"MET": published, "BREACHED": held}
 
-    def loads_with(wanted: str) -> DataFrame:
-        return rows.where(published.within([load for load, status in statuses.items() if status == wanted]))
+    def store(wanted: str) -> None:
+        loads = [load for load, status in statuses.items() if status == wanted]
+        targets[wanted].create(rows.schema).rewrite(statuses, rows.where(published.within(loads)))
 
-    _replace_all({published: loads_with("MET"), held: loads_with("BREACHED")})
+    run_together(published.spark, store, targets)
     for name, table in {"published_rows": published, "held_rows": held}.items():
-        stored = table.read().groupBy(expected.date_column).agg(F.count("*").alias(name))
+        stored = table.read(statuses).groupBy(expected.date_column).agg(F.count("*").alias(name))
         report = join_on_groups(report, stored, [expected.date_column], "left").fillna(0, subset=[name])
     return report
-
-
-def _replace_all(contents: Mapping[Table, DataFrame]) -> None:
-    run_together(next(iter(contents)).spark, lambda table: table.replace(contents[table]), contents)

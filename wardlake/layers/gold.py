@@ -1,4 +1,4 @@
-"""Gold: summaries and profiles, built from Silver and refreshed only where Silver has changed."""
+"""Gold: summaries and profiles, built from Silver and refreshed only where Silver changes."""
 
 from __future__ import annotations
 
@@ -12,63 +12,54 @@ from wardlake.clinical.profiles import PROFILED_COLUMNS, Facts, patient_profiles
 from wardlake.clinical.volume import daily_volume
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import stack
+from wardlake.operators.upsert import Revision
 from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Partition, Position, Table
+from wardlake.sources.tables import Partition, Table
 
-_SILVER_ENCOUNTERS = "silver/encounters"
 
+def publish_daily_volume(lake: Lakehouse) -> Table:
+    """Rebuild the daily table from the stored encounters."""
+    return lake.encounter_daily.replace(daily_volume(lake.encounters.read()))
 
-def sync(lake: Lakehouse) -> None:
-    """Bring the daily volume and the profiles level with the stored encounters.
 
-    Each table remembers which version of the encounters it reflects, so only what was written
-    since is looked at, and a run that stopped between two tables is completed by the next.
-    """
-    sync_daily_volume(lake)
-    sync_profiles(lake)
-
-
-def sync_daily_volume(lake: Lakehouse) -> None:
-    """Recompute the dates that were written to the encounters since the daily table last followed them."""
-    current = _encounters_now(lake)
-    reflected = lake.encounter_daily.position_in(current.source)
-    if reflected is None:
-        lake.encounter_daily.replace(daily_volume(lake.encounters.read()), current)
-    elif dates := lake.encounters.changed_since(reflected):
-        refresh_daily_volume(lake, lake.encounters.read(dates), dates, current)
-
-
-def refresh_daily_volume(
-    lake: Lakehouse, encounters: DataFrame, dates: Collection[Partition], position: Position | None = None
-) -> None:
+def refresh_daily_volume(lake: Lakehouse, encounters: DataFrame, dates: Collection[Partition]) -> None:
     """Recompute ``dates`` of the daily table from the current ``encounters``; emptied dates disappear."""
-    daily = lake.encounter_daily
-    daily.rewrite(dates, daily_volume(encounters.where(daily.within(dates))), position)
+    daily = lake.encounter_daily.resume()
+    daily.rewrite(dates, daily_volume(encounters.where(daily.within(dates))))
 
 
-def sync_profiles(lake: Lakehouse) -> None:
-    """Recompute the patients whose encounters differ from those that the profiles last followed."""
-    current = _encounters_now(lake)
-    reflected = lake.patient_360.position_in(current.source)
-    if reflected is None:
-        publish_profiles(lake)
-    elif dates := lake.encounters.changed_since(reflected):
-        with temporary_pins(lake.spark) as pin:
-            patients = pin(_patients_who_differ(lake.encounters.read(dates, reflected), lake.encounters.read(dates)))
-            refresh_profiles(lake, lake.encounters.read(), patients, current)
+def follow_with_daily_volume(lake: Lakehouse, revision: Revision) -> None:
+    """Recompute the dates that a revision of the encounters affects."""
+    if not lake.encounter_daily.resume().exists():
+        publish_daily_volume(lake)
+    if dates := revision.partitions():
+        refresh_daily_volume(lake, revision.outcome(dates), dates)
 
 
 def publish_profiles(lake: Lakehouse) -> Table:
     """Rebuild all patient profiles from the stored Silver tables."""
     facts = Facts(*[lake.silver(feed).read() for feed in Facts._fields])
-    return lake.patient_360.replace(patient_profiles(lake.silver("demographics").read(), facts), _encounters_now(lake))
+    return lake.patient_360.replace(patient_profiles(lake.silver("demographics").read(), facts))
+
 
+def refresh_profiles(lake: Lakehouse, encounters: DataFrame, patients: DataFrame) -> Table:
+    """Recompute ``patients`` from the current ``encounters``, and rewrite only the files that hold their profiles."""
+    profiles = lake.patient_360.resume()
+    if files := profiles.files_holding(patients):
+        profiles.rewrite_files(files, recompute_profiles(profiles.read_files(files), encounters, patients))
+    return profiles
 
-def refresh_profiles(
-    lake: Lakehouse, encounters: DataFrame, patients: DataFrame, position: Position | None = None
-) -> Table:
-    """Upsert the stored profiles of ``patients``, recomputed from the current ``encounters``."""
-    return lake.patient_360.replace(recompute_profiles(lake.patient_360.read(), encounters, patients), position)
+
+def follow_with_profiles(lake: Lakehouse, revision: Revision) -> None:
+    """Recompute the patients whose encounters a revision alters, if profiles have been published."""
+    if lake.patient_360.resume().exists():
+        with temporary_pins(lake.spark) as pin:
+            patients = pin(_patients_who_differ(revision.replaced_rows(), revision.rows))
+            refresh_profiles(lake, revision.outcome(), patients)
+
+
+# Pass these to the jobs in ``silver`` to keep all of Gold level with the encounters.
+FOLLOWERS = (follow_with_daily_volume, follow_with_profiles)
 
 
 def publish_for_analysts(lake: Lakehouse, scored: DataFrame) -> Table:
@@ -76,10 +67,6 @@ def publish_for_analysts(lake: Lakehouse, scored: DataFrame) -> Table:
     return lake.analyst_patient_360.replace(tag_lineage(view_for_role(scored, "analyst"), "patient_360"))
 
 
-def _encounters_now(lake: Lakehouse) -> Position:
-    return Position(_SILVER_ENCOUNTERS, lake.encounters.version())
-
-
 def _patients_who_differ(before: DataFrame, after: DataFrame) -> DataFrame:
     """An encounter whose profiled columns are unchanged occurs twice, once in each state."""
     versions = stack([before, after]).groupBy("encounter_id", *PROFILED_COLUMNS).count()

@@ -5,41 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.numbers import parse_number
+from wardlake.clinical.items import OWN_COLUMNS, SHARED_COLUMNS, clinical_items
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.relational import stack_labelled
 from wardlake.session import run_together
-from wardlake.sources.fhir import fhir_items
-from wardlake.sources.hl7 import hl7_items, is_hl7
 from wardlake.sources.scratch import temporary_pins
 
-_SHARED = ("message_id", "standard", "item_no", "item_id", "patient_id", "facility", "event_time", "status", "code")
-
-# Each kind of item, its table and its columns. Messages from which nothing could be read are listed too.
-_ITEM_TABLES = {
-    "admission": ("silver/admissions", _SHARED),
-    "order": ("silver/orders", (*_SHARED, "label")),
-    "observation": ("silver/observations", (*_SHARED, "label", "value_text", "numeric_value", "unit")),
-    "unread": ("quarantine/unread_messages", ("message_id",)),
-}
-
-
-def clinical_items(messages: DataFrame) -> DataFrame:
-    """One row per item of each message (``message_id``, ``body``), or one of kind unread if it has none."""
-    bodies = messages.select("message_id", "body")
-    in_hl7 = is_hl7().eqNullSafe(True)
-    parts = {"HL7v2": hl7_items(bodies.where(in_hl7)), "FHIR": fhir_items(bodies.where(~in_hl7))}
-    items = stack_labelled("standard", parts).fillna({"item_kind": "unread"})
-    return items.withColumn("numeric_value", parse_number("value_text"))
-
 
 def publish_items(lake: Lakehouse, messages: DataFrame) -> dict[str, DataFrame]:
-    """Parse the messages once, replace the table of each kind of item and return the stored rows by kind."""
+    """Parse the messages once, replace the table of each kind of item and return the stored rows by kind.
+
+    Bodies that yield no item are kept whole in the quarantine.
+    """
     with temporary_pins(lake.spark) as pin:
-        items = pin(clinical_items(messages))
+        items = pin(clinical_items(messages.select("receipt_no", "received_at", "body")))
 
         def store(kind: str) -> DataFrame:
-            name, columns = _ITEM_TABLES[kind]
-            return lake.table(name).replace(items.where(F.col("item_kind") == kind).select(*columns)).read()
+            own = items.where(F.col("item_kind") == kind)
+            rows = own.select("receipt_no", "item_no", "received_at", *SHARED_COLUMNS, *OWN_COLUMNS[kind])
+            return lake.table(f"silver/{kind}s").replace(rows).read()
+
+        lake.unread_bodies.replace(without_items(messages, items))
+        return dict(zip(OWN_COLUMNS, run_together(lake.spark, store, OWN_COLUMNS)))
+
 
-        return dict(zip(_ITEM_TABLES, run_together(lake.spark, store, _ITEM_TABLES)))
+def without_items(messages: DataFrame, items: DataFrame) -> DataFrame:
+    """The messages that are unreadable or hold no admission, order or observation."""
+    return messages.join(items.where(F.col("item_kind").isNull()), "receipt_no", "left_semi")

@@ -14,12 +14,12 @@ from wardlake.sources.feeds import CHANGE_FEED, CSV_FEEDS, raw_path, read_change
 _VIEW_ROLES = ("clinician", "analyst")
 
 
-def refresh_all(spark: SparkSession, raw_folder: str, root: str, line_breaks_in_values: bool = True) -> DataFrame:
+def refresh_all(spark: SparkSession, raw_folder: str, root: str, line_breaks_in_values: bool = False) -> DataFrame:
     """Rebuild the lakehouse at ``root`` and return one ``metric_value`` per ``metric`` of the run.
 
     ``raw_folder`` holds ``<feed>.csv`` for the six feeds and ``encounters_cdc.json``. The daily
     volume is built before the changes are merged and the profiles after; call
-    ``gold.sync_daily_volume`` to bring it level. Every stage replaces its table, so the run can
+    ``gold.publish_daily_volume`` to bring it level. Every stage replaces its table, so the run can
     be repeated after a stop at any point. Demographics are left as the temporary views
     ``demographics_clinician`` and ``demographics_analyst``.
     """
@@ -27,7 +27,7 @@ def refresh_all(spark: SparkSession, raw_folder: str, root: str, line_breaks_in_
     bronze.land_feeds(lake, raw_folder, line_breaks_in_values)
     landed = {feed: lake.bronze(feed).read() for feed in CSV_FEEDS}
     silver.publish(lake, landed)
-    gold.sync_daily_volume(lake)
+    gold.publish_daily_volume(lake)
     merge_counts = silver.merge_feed(lake, read_change_feed(spark, raw_path(raw_folder, CHANGE_FEED)))
     profiles = gold.publish_profiles(lake).read()
     health = lake.health_report.replace(check_table(lake.encounters.read())).read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.clinical.encounters import clean
 from wardlake.clinical.privacy import redact_numbers, tag_lineage, view_for_role
 from wardlake.functions.numbers import parse_number
-from wardlake.functions.text import as_code, as_title
+from wardlake.functions.text import as_code, as_title, is_filled
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import first_per_key, overall, stack
 from wardlake.operators.skew import join_lookup
@@ -83,9 +83,14 @@ def export(lake: Lakehouse, feeds: Mapping[str, DataFrame], role: str = "analyst
 
 
 def _one_per_id(raw: DataFrame, value: str) -> DataFrame:
-    """Among conflicting versions of a record, prefer one that has a patient and a readable value."""
+    """Among conflicting versions of a record, prefer one that has a patient, and then a readable value.
+
+    The value becomes a number. Its text stays beside it, redacted, since ``<0.10`` says more than null.
+    """
     key, *others = raw.columns
-    return first_per_key(raw.withColumn(value, parse_number(value)), [key], [F.asc_nulls_last(c) for c in others])
+    typed = raw.withColumns({value: parse_number(value), f"{value}_text": redact_numbers(value)})
+    preferred = [is_filled("patient_id").desc(), F.col(value).isNull()]
+    return first_per_key(typed, [key], [*preferred, *map(F.asc_nulls_last, [*others, f"{value}_text"])])
 
 
 def _catalogue_entry(rows: DataFrame, kind: str, name: str, keys: list[str]) -> DataFrame:

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.clinical.encounters import ENCOUNTER_CHANGES, clean, count_changed, survivor_order, typed_changes
+from wardlake.clinical.encounters import (
+    CLUSTER_ORDER,
+    ENCOUNTER_CHANGES,
+    clean,
+    count_changed,
+    survivor_precedence,
+    typed_changes,
+)
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.changes import changed_keys, merge_in_phases, replay_in_order
 from wardlake.operators.compaction import compact
-from wardlake.operators.relational import stack_labelled
-from wardlake.operators.upsert import apply_changes, keep_best
+from wardlake.operators.relational import stack
+from wardlake.operators.upsert import Applier, Revision, with_best_rows, with_changes
 from wardlake.session import run_together
+from wardlake.sources.batch_log import Batch
 from wardlake.sources.deliveries import delivered_rows, has_columns, header_drift
 from wardlake.sources.feeds import ENCOUNTER_COLUMNS
-from wardlake.sources.tables import Partition, Position
+from wardlake.sources.scratch import pin, temporary_pins
+from wardlake.sources.tables import Partition
+
+# Brings a table that is derived from the encounters level with a revision of them; see ``gold.FOLLOWERS``.
+Follower = Callable[[Lakehouse, Revision], None]
 
 
 def publish(lake: Lakehouse, bronze: Mapping[str, DataFrame]) -> None:
@@ -35,58 +48,76 @@ def encounters_between(lake: Lakehouse, first: date, last: date) -> DataFrame:
     return lake.encounters.read(dates).where(F.col("event_date").between(first, last))
 
 
-def merge_feed(lake: Lakehouse, changes: DataFrame) -> DataFrame:
-    """Replace the stored encounters with their merge in phases, and return one row of counts.
+def store(lake: Lakehouse, revision: Revision, followers: Sequence[Follower] = (), batch: Batch | None = None) -> None:
+    """Store a revision of the encounters, after the tables that follow them.
+
+    In that order a job that stops finds the same revision when it is run again, so no follower misses it.
+    """
+    with temporary_pins(lake.spark) as hold:
+        if followers:
+            revision = replace(revision, rows=hold(revision.rows))
+        for follow in followers:
+            follow(lake, revision)
+        revision.store(batch)
+
+
+def merge_feed(lake: Lakehouse, changes: DataFrame, followers: Sequence[Follower] = ()) -> DataFrame:
+    """Merge changes in phases into the stored encounters, and return one row of counts.
 
-    Dates that the feed does not touch keep their files.
+    Files that hold no changed encounter stay as they are.
     """
-    before = lake.encounters.read()
-    apply_changes(lake.encounters, typed_changes(changes), ENCOUNTER_CHANGES, merge_in_phases)
-    return _both_states(before, lake.encounters.read()).agg(*_merge_counts())
+    rows_before = F.lit(lake.encounters.resume().read().count()).cast("bigint").alias("rows_before")
+    _apply_feed(lake, changes, merge_in_phases, followers)
+    counts = rows_before, F.count("*").alias("rows_after"), count_changed().alias("status_changed")
+    return lake.encounters.read().agg(*counts)
 
 
-def replay_feed(lake: Lakehouse, changes: DataFrame, position: Position | None = None) -> None:
-    """Replay changes in order onto the stored encounters, rewriting only the dates they touch."""
-    apply_changes(lake.encounters, typed_changes(changes), ENCOUNTER_CHANGES, replay_in_order, position)
+def replay_feed(lake: Lakehouse, changes: DataFrame, followers: Sequence[Follower] = ()) -> None:
+    """Replay changes in order onto the stored encounters, rewriting only the files they touch."""
+    _apply_feed(lake, changes, replay_in_order, followers)
 
 
-def changes_by_date(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per date, whether it held a changed encounter in either state, and its counts in both."""
+def replay_and_count(lake: Lakehouse, changes: DataFrame) -> DataFrame:
+    """``replay_feed``, and per date whether it held a changed encounter before or after, and its counts."""
     named = changed_keys(changes, ENCOUNTER_CHANGES).withColumn("named", F.lit(True))
-    return (
-        _both_states(before, after)
-        .join(named, "encounter_id", "left")
-        .groupBy("event_date")
-        .agg((F.count("named") > 0).alias("touched"), *_merge_counts())
-    )
+    figures = {"rows_after": F.count("*"), "status_changed": count_changed()}
 
+    def by_date(**counts: Column) -> DataFrame:
+        stored = lake.encounters.resume().read().join(named, "encounter_id", "left").groupBy("event_date")
+        return stored.agg(F.count("named").alias("named"), *[count.alias(name) for name, count in counts.items()])
 
-def upsert_encounters(lake: Lakehouse, raw: DataFrame, position: Position | None = None) -> None:
+    with temporary_pins(lake.spark) as hold:
+        before = hold(by_date(rows_before=F.count("*")))
+        replay_feed(lake, changes)
+        totals = [F.sum(name).alias(name) for name in ("rows_before", *figures)]
+        both = stack([before, by_date(**figures)]).fillna(0).groupBy("event_date")
+        return pin(both.agg((F.sum("named") > 0).alias("touched"), *totals))
+
+
+def upsert_encounters(lake: Lakehouse, raw: DataFrame, followers: Sequence[Follower] = ()) -> None:
     """Clean raw encounters into the stored ones, as if both had been cleaned together."""
     incoming = clean(raw)
-    keep_best(lake.encounters.create(incoming.schema), incoming, "encounter_id", survivor_order(), position)
+    encounters = lake.encounters.create(incoming.schema)
+    with temporary_pins(lake.spark) as hold:
+        store(lake, with_best_rows(encounters, incoming, "encounter_id", survivor_precedence(), hold), followers)
 
 
-def load_deliveries(lake: Lakehouse, files: DataFrame) -> None:
+def load_deliveries(lake: Lakehouse, files: DataFrame, followers: Sequence[Follower] = ()) -> None:
     """Upsert delivered encounter files. Those that lack a column are recorded as refused instead."""
     complete = has_columns(ENCOUNTER_COLUMNS)
     refused = header_drift(files.where(~complete), ENCOUNTER_COLUMNS).drop("status")
     lake.refused_files.replace(lake.refused_files.create(refused.schema).read().unionByName(refused).distinct())
-    upsert_encounters(lake, delivered_rows(files.where(complete), ENCOUNTER_COLUMNS).dropna(subset=["encounter_id"]))
+    delivered = delivered_rows(files.where(complete), ENCOUNTER_COLUMNS)
+    upsert_encounters(lake, delivered.dropna(subset=["encounter_id"]), followers)
 
 
 def compact_encounters(
     lake: Lakehouse, rows_per_file: int = 100_000, dates: Collection[Partition] | None = None
 ) -> None:
     """Rewrite ``dates`` (by default all) into few files sorted by patient, so that lookups read little."""
-    compact(lake.encounters, ["patient_id", "encounter_id"], rows_per_file, dates)
-
-
-def _both_states(before: DataFrame, after: DataFrame) -> DataFrame:
-    keys = ("encounter_id", "event_date")
-    return stack_labelled("state", {"before": before.select(*keys), "after": after.select(*keys, "status")})
+    compact(lake.encounters, CLUSTER_ORDER, rows_per_file, dates)
 
 
-def _merge_counts() -> list[Column]:
-    rows = [F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in ("before", "after")]
-    return [*rows, count_changed().alias("status_changed")]
+def _apply_feed(lake: Lakehouse, changes: DataFrame, apply: Applier, followers: Sequence[Follower]) -> None:
+    with temporary_pins(lake.spark) as hold:
+        store(lake, with_changes(lake.encounters, hold(typed_changes(changes)), ENCOUNTER_CHANGES, apply), followers)

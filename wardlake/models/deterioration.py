@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlake.clinical.risk import STANDARD_RULES, RiskRules, decided_outcomes
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.relational import overall, stack
+from wardlake.operators.relational import overall
 from wardlake.sources.files import Files
 
 _MODEL_FOLDER = "models/deterioration"
@@ -43,17 +43,24 @@ def with_cohorts(profiles: DataFrame, outcomes: DataFrame, test_from: date) -> D
 
 
 def train(cohorts: DataFrame, as_of: date, rules: RiskRules = STANDARD_RULES) -> PipelineModel:
-    """Fit on the train cohort alone. Age and recency are measured at ``as_of``."""
+    """Fit on the train cohort alone. Age and recency are measured at ``as_of``.
+
+    A cohort with only one outcome gives everyone that outcome, and an empty one even chances.
+    """
+    examples = cohorts.where(F.col("cohort") == "train")
+    patients, ill_share = examples.agg(F.count("*"), F.avg("label")).first()
+    if ill_share in (None, 0, 1):
+        chance = 0.5 if ill_share is None else ill_share
+        constant = SQLTransformer(statement=f"SELECT *, {1 - chance}D AS _well, {chance}D AS _ill FROM __THIS__")
+        return PipelineModel([constant, VectorAssembler(inputCols=["_well", "_ill"], outputCol="chances")])
+
     features = _features(as_of, rules)
-    # Laplace smoothing: one featureless case of each label keeps a tiny or one-sided cohort fittable.
-    prior = cohorts.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
-    examples = stack([cohorts.where(F.col("cohort") == "train"), prior])
     prepared = ", ".join(f"coalesce(CAST({sql} AS DOUBLE), 0) AS {name}" for name, sql in features.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
         VectorAssembler(inputCols=list(features), outputCol="features"),
         # The penalty acts as a fixed prior on the weights, so it fades as the cohort grows.
-        LogisticRegression(regParam=30 / examples.count(), maxIter=50, tol=1e-4, probabilityCol="chances"),
+        LogisticRegression(regParam=30 / patients, maxIter=50, tol=1e-4, probabilityCol="chances"),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import share
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 _LEVEL_WEEKS = 4
 _PATTERN_WEEKS = 8
@@ -61,7 +61,8 @@ def forecast_from(counts: DataFrame, first_day: date, days: int = 14) -> DataFra
     )
 
 
-def backtest(encounters: DataFrame, days: int = 14) -> DataFrame:
+@pins_its_steps
+def backtest(encounters: DataFrame, days: int = 14, *, pin: Pin) -> DataFrame:
     """Forecast the data's last ``days`` from the dates before them, beside what actually happened."""
     counts = pin(daily_counts(encounters))
     last_day = counts.agg(F.max("event_date")).first()[0] or date.max

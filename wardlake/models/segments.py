@@ -9,15 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 USE_MEASURES = ("total_encounters", "facilities_visited", "total_claim_amount", "total_labs")
 
 _ATTEMPTS = 10
 
 
+@pins_its_steps
 def assign_segments(
-    profiles: DataFrame, segments: int = 5, measures: Sequence[str] = USE_MEASURES, seed: int = 1
+    profiles: DataFrame, segments: int = 5, measures: Sequence[str] = USE_MEASURES, seed: int = 1, *, pin: Pin
 ) -> DataFrame:
     """Each patient's ``segment`` and ``point``: the standardised logarithms of their ``measures``."""
     logs = pin(profiles.select("patient_id", *[F.log1p(F.greatest(m, F.lit(0))).alias(m) for m in measures]))

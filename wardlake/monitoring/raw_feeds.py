@@ -13,7 +13,6 @@ from wardlake.functions.text import as_code, is_filled, names_where
 from wardlake.monitoring.health import MAX_NULL_RATE, ok_or_alert
 from wardlake.operators.frequent import frequent_values
 from wardlake.operators.relational import join_on_groups, stack_labelled
-from wardlake.operators.skew import join_lookup
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -44,11 +43,8 @@ def repeated_ids(feed: DataFrame, id_column: str) -> DataFrame:
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    # Counting the ids alone first leaves the costly comparison to the few rows that need it.
-    repeated = feed.groupBy(id_column).count().where(F.col("count") > 1).select(id_column)
     return (
-        join_lookup(feed, repeated, [id_column])
-        .groupBy(*feed.columns)
+        feed.groupBy(*feed.columns)
         .count()
         .groupBy(F.col(id_column).alias("record_id"))
         .agg(
@@ -56,6 +52,7 @@ def repeated_ids(feed: DataFrame, id_column: str) -> DataFrame:
             F.count("*").alias("versions"),
             names_where({name: differs(name) for name in feed.columns if name != id_column}).alias("differing_columns"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

@@ -11,11 +11,13 @@ from wardlake.monitoring.availability import AVAILABILITY_SLO, monthly_availabil
 from wardlake.monitoring.health import met_or_breached
 from wardlake.monitoring.transport import LATENCY_TARGET_SECONDS, latency_report
 from wardlake.operators.relational import stack_labelled
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 
-def scorecard(messages: DataFrame, scored: DataFrame, uptime: DataFrame, health: DataFrame) -> DataFrame:
+@pins_its_steps
+def scorecard(messages: DataFrame, scored: DataFrame, uptime: DataFrame, health: DataFrame, *, pin: Pin) -> DataFrame:
     """One ``value`` per ``indicator``, with a ``target`` and ``status`` where there is an objective."""
-    latency = latency_report(messages.withColumn("facility", F.lit("all")))
+    latency = latency_report(messages.withColumn("facility", F.lit("all")), pin=pin)
     slowest = F.max("p95_seconds")
     available = share(F.sum("uptime_minutes"), F.sum("window_minutes"))
     passed = share(F.count_if(F.col("status") == "OK"), F.count_if(F.col("status").isin("OK", "ALERT")))

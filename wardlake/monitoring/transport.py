@@ -4,37 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.clinical.messages import latency_seconds
 from wardlake.functions.times import utc_date
-from wardlake.monitoring.health import MAX_NULL_RATE, met_or_breached
+from wardlake.monitoring.health import MAX_NULL_RATE, met_or_breached, ok_or_alert
 from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.relational import join_on_groups
-from wardlake.operators.sizing import spread_if_small
 from wardlake.sources.broker import POSITION, payload_text, with_decoded_fields
 from wardlake.sources.feeds import MESSAGE_FIELDS
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 # The latency objective: 95% of messages arrive in less than this many seconds.
 LATENCY_TARGET_SECONDS = 45
 
 
-def latency_report(messages: DataFrame, target_seconds: float = LATENCY_TARGET_SECONDS) -> DataFrame:
+@pins_its_steps
+def latency_report(messages: DataFrame, target_seconds: float = LATENCY_TARGET_SECONDS, *, pin: Pin) -> DataFrame:
     """Each facility's exact median, 95th percentile and greatest latency, against the target."""
-    latencies = messages.select("facility", latency_seconds().alias("latency"))
+    latencies = pin(messages.select("facility", latency_seconds().alias("latency")))
     counts = latencies.groupBy("facility").agg(
         F.count("latency").alias("measured"), F.count_if(F.col("latency").isNull()).alias("unmeasured")
     )
     fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1}
-    quantiles = exact_quantiles(latencies, ["facility"], "latency", fractions)
+    quantiles = exact_quantiles(latencies, ["facility"], "latency", fractions, pin=pin)
     report = join_on_groups(counts, quantiles, ["facility"], "left")
     return report.withColumn("status", met_or_breached(F.col("p95_seconds") < target_seconds))
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+def null_checks(
+    messages: DataFrame, columns: Sequence[str] = MESSAGE_FIELDS, max_rate: float = MAX_NULL_RATE
+) -> DataFrame:
+    """Each column's null rate and status, for all ``messages`` and per facility, with that group's verdict."""
+    total = F.col("messages")
+    passes = {name: F.col(f"{name}_nulls") / total < max_rate for name in columns}
+
+    def check(name: str) -> Column:
+        nulls = F.col(f"{name}_nulls")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            total,
+            nulls.alias("null_count"),
+            F.round(nulls / total, 4).alias("null_rate"),
+            ok_or_alert(passes[name]).alias("status"),
+        )
+
+    counts = [F.count_if(F.col(name).isNull()).alias(f"{name}_nulls") for name in columns]
+    scope = F.when(F.grouping("sender") == 1, "delivery").otherwise("facility").alias("scope")
+    verdict = met_or_breached(~F.array_contains(F.array(*passes.values()), False)).alias("verdict")
+    return (
+        messages.withColumn("sender", F.col("facility"))
+        .rollup("sender")
+        .agg(scope, F.count("*").alias("messages"), *counts)
+        .select("scope", F.col("sender").alias("facility"), F.inline(F.array(*map(check, columns))), verdict)
+    )
+
+
+@pins_its_steps
+def offset_gaps(records: DataFrame, *, pin: Pin) -> DataFrame:
     """The runs of offsets missing between the records of each topic and partition."""
     offset, before = F.col("record_offset"), F.col("before.record_offset")
     neighbours = scan_in_order(
@@ -42,6 +71,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         ["topic", "partition_no"],
         ["record_offset"],
         previous={"before": F.struct("record_offset", "broker_time")},
+        pin=pin,
     )
     return neighbours.where(offset - before > 1).select(
         "topic",
@@ -62,7 +92,7 @@ def field_drift(
     keys = F.when(F.col("outcome") == "ok", F.json_object_keys(payload_text()))
     # Undecodable records are dropped after counting; filtering first would parse each payload again.
     shapes = (
-        with_decoded_fields(spread_if_small(records, *POSITION), fields=())
+        with_decoded_fields(records, fields=())
         .select(*POSITION, utc_date("broker_time").alias("arrival_date"), keys.alias("keys"))
         .distinct()
         .groupBy(*group, "keys")

@@ -1,19 +1,18 @@
 """Applying a change feed of inserts, updates and deletes to a table with one row per key.
 
 The feed is first reduced to each key's last insert, update and delete. That aggregation combines
-map-side, so a record with millions of changes costs no more than others, and the table is joined
-only once. Spark broadcasts the reduced feed if it is small enough.
+map-side, so a record with millions of changes costs no more than others, and one full outer join
+with the table then settles every key. Table and feed are each read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import first_per_key
-
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 
@@ -50,37 +49,21 @@ def changed_keys(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     return changes.where(layout.is_a(INSERT, UPDATE, DELETE)).select(layout.key).distinct()
 
 
-def decisive_changes(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """Each key's last insert, update and delete: all that can still matter, whatever comes later."""
-    effective = changes.where(layout.is_a(INSERT, DELETE) | layout.sets_value())
-    return first_per_key(effective, [layout.key, layout.operation], [F.desc(layout.sequence)])
-
-
 def merge_in_phases(base: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """Apply all updates, then all deletes, then all inserts, whatever the order of the log.
 
     An inserted row therefore survives every delete and misses every update. The sequence only
     decides among a key's changes of one kind; without one, the greatest values win.
     """
-    last = _last_changes(base, changes, layout)
-    return _surviving_rows(base, last, layout).unionByName(_inserted_rows(last, layout).select(*base.columns))
+    return _settle(base, changes, layout, outlasts_insert=lambda change: F.lit(False))
 
 
 def replay_in_order(base: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """The table that results from applying the changes one at a time, in sequence order."""
     if layout.sequence not in changes.columns:
         raise ValueError(f"an ordered replay needs the column {layout.sequence}")
-    last = _last_changes(base, changes, layout)
-
-    def follows_insert(change: str) -> Column:
-        return F.coalesce(F.col(change)[layout.sequence] > F.col(layout.sequence), F.lit(False))
-
-    inserted = (
-        _inserted_rows(last, layout)
-        .where(~follows_insert("_delete"))
-        .withColumns(_updated_if(follows_insert("_update"), layout))
-    )
-    return _surviving_rows(base, last, layout).unionByName(inserted.select(*base.columns))
+    inserted_at = F.col("_insert")[layout.sequence]
+    return _settle(base, changes, layout, outlasts_insert=lambda change: change[layout.sequence] > inserted_at)
 
 
 def aligned_changes(base: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
@@ -107,20 +90,26 @@ def _last_changes(base: DataFrame, changes: DataFrame, layout: ChangeLayout) ->
     )
 
 
-def _surviving_rows(base: DataFrame, last: DataFrame, layout: ChangeLayout) -> DataFrame:
-    displaced = F.col("_insert").isNotNull() | F.col("_delete").isNotNull()
-    effects = last.select(layout.key, "_update", displaced.alias("_displaced"))
-    return (
-        base.join(effects, layout.key, "left")
-        .where(~F.col("_displaced").eqNullSafe(True))
-        .withColumns(_updated_if(F.col("_update").isNotNull(), layout))
-        .select(*base.columns)
-    )
-
+def _settle(
+    base: DataFrame, changes: DataFrame, layout: ChangeLayout, outlasts_insert: Callable[[Column], Column]
+) -> DataFrame:
+    """Start from each key's last insert, or else its stored row, and apply the update and delete that reach it."""
+    is_inserted = F.col("_insert").isNotNull()
 
-def _inserted_rows(last: DataFrame, layout: ChangeLayout) -> DataFrame:
-    return last.where(F.col("_insert").isNotNull()).select(layout.key, "_insert.*", "_update", "_delete")
+    def applies(change: Column) -> Column:
+        return change.isNotNull() & (~is_inserted | outlasts_insert(change).eqNullSafe(True))
 
+    def settled(name: str) -> Column:
+        if name == layout.key:
+            return F.col(name)
+        value = F.when(is_inserted, F.col("_insert")[name]).otherwise(F.col(name))
+        if name in layout.updated_columns:
+            value = F.when(applies(F.col("_update")), F.col("_update")[name]).otherwise(value)
+        return value.alias(name)
 
-def _updated_if(applies: Column, layout: ChangeLayout) -> dict[str, Column]:
-    return {name: F.when(applies, F.col("_update")[name]).otherwise(F.col(name)) for name in layout.updated_columns}
+    return (
+        base.withColumn("_stored", F.lit(True))
+        .join(_last_changes(base, changes, layout), layout.key, "full")
+        .where((F.col("_stored") | is_inserted) & ~applies(F.col("_delete")))
+        .select(*map(settled, base.columns))
+    )

@@ -23,7 +23,7 @@ def compact(
     are complete.
     """
     partition = F.col(table.partition_by)
-    stored = table.read(partitions)
+    stored = table.resume().read(partitions)
     sizes = dict(stored.groupBy(partition).count().select(partition.cast("string"), "count").collect())
     large = {name for name, rows in sizes.items() if rows > rows_per_file}
 

@@ -9,23 +9,29 @@ from wardlake.operators.changes import DELETE, INSERT, UPDATE, ChangeLayout, ali
 from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.relational import stack
 from wardlake.operators.skew import HOT_ROWS
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 _STARTS_VERSION = ("inserted", "replaced", "updated")
 
 
-def audit_changes(base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows: int = HOT_ROWS) -> DataFrame:
+@pins_its_steps
+def audit_changes(
+    base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows: int = HOT_ROWS, *, pin: Pin
+) -> DataFrame:
     """One row per distinct change, with its ``outcome`` and the record's value just before it.
 
     The outcomes are inserted, replaced, updated, unchanged, deleted, no_target (the record did
     not exist) and bad_op.
     """
-    return _trace(base, changes, layout, hot_rows).select(
+    return _trace(base, changes, layout, hot_rows, pin).select(
         layout.sequence, layout.operation, layout.key, "outcome", F.col("_value").alias(f"{layout.value}_before")
     )
 
 
-def version_history(base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows: int = HOT_ROWS) -> DataFrame:
+@pins_its_steps
+def version_history(
+    base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows: int = HOT_ROWS, *, pin: Pin
+) -> DataFrame:
     """Every version of every record, valid from ``valid_from_seq`` until before ``valid_to_seq``.
 
     Rows of ``base`` are first versions without a start. Each insert starts a version, and so does
@@ -33,7 +39,8 @@ def version_history(base: DataFrame, changes: DataFrame, layout: ChangeLayout, h
     """
     key, sequence = layout.key, F.col(layout.sequence)
     starts_version = F.col("outcome").isin(*_STARTS_VERSION)
-    effective = pin(_trace(base, changes, layout, hot_rows).where(starts_version | (F.col("outcome") == "deleted")))
+    traced = _trace(base, changes, layout, hot_rows, pin)
+    effective = pin(traced.where(starts_version | (F.col("outcome") == "deleted")))
 
     first_changes = effective.groupBy(key).agg(F.min(sequence).alias("valid_to_seq"))
     original = base.join(first_changes, key, "left").select(
@@ -47,6 +54,7 @@ def version_history(base: DataFrame, changes: DataFrame, layout: ChangeLayout, h
             [key],
             [layout.sequence],
             hot_rows=hot_rows,
+            pin=pin,
             following={"valid_to_seq": sequence},
             running={"_started": starts_version.cast("int")},
         )
@@ -68,7 +76,7 @@ def as_of(history: DataFrame, sequence: int) -> DataFrame:
     return history.where((start.isNull() | (start <= sequence)) & (end.isNull() | (end > sequence)))
 
 
-def _trace(base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows: int) -> DataFrame:
+def _trace(base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows: int, pin: Pin) -> DataFrame:
     """Distinct changes with their ``outcome`` and the ``_record`` and ``_value`` that they met.
 
     A stored row enters the scan as an insert just before its key's first change. A record then
@@ -83,6 +91,7 @@ def _trace(base: DataFrame, changes: DataFrame, layout: ChangeLayout, hot_rows:
         [layout.key],
         [layout.sequence, "_is_change"],
         hot_rows=hot_rows,
+        pin=pin,
         previous={
             "_reset": F.when(layout.is_a(INSERT, DELETE), F.struct(F.when(layout.is_a(INSERT), row).alias("row"))),
             "_set": F.when(layout.is_a(INSERT) | layout.sets_value(), F.struct(layout.value)),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.relational import join_on_groups, stack
 from wardlake.operators.skew import HOT_ROWS, hot_keys
-from wardlake.sources.scratch import Pin, pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 # Slices are hashed to tasks, so each task needs several for their loads to even out.
 _SLICES_PER_TASK = 4
@@ -24,6 +24,7 @@ _SLICES_PER_TASK = 4
 _BEFORE, _DATA, _AFTER = range(3)
 
 
+@pins_its_steps
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,7 +34,7 @@ def scan_in_order(
     following: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
     hot_rows: int = HOT_ROWS,
-    pin: Pin = pin,
+    pin: Pin,
 ) -> DataFrame:
     """Add columns that look along each key's rows, which ``order`` must rank without ties.
 

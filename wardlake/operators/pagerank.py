@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.relational import overall
 from wardlake.operators.skew import join_lookup
-from wardlake.sources.scratch import pin, temporary_pins
+from wardlake.sources.scratch import Pin, pin, temporary_pins
 
 _STEPS_PER_CHECK = 4
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, keep: Pin = pin
+) -> DataFrame:
     """Each ``node`` with a ``score``; scores sum to 1 and lie within ``tolerance`` of their limits.
 
     ``edges`` has one row per ``source`` and ``target``, both among the nodes, with a positive ``weight``.
+    ``keep`` stores the result.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -43,7 +46,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
                 break
 
         mass = F.col("inflow") + even_share
-        return pin(inflows.select("node", (mass / overall(inflows, F.sum(mass))).alias("score")))
+        return keep(inflows.select("node", (mass / overall(inflows, F.sum(mass))).alias("score")))
 
 
 def _step(links: DataFrame, inflows: DataFrame, even_share: float) -> DataFrame:

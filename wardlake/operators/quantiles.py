@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.ordered import scan_in_order
 from wardlake.operators.relational import join_on_groups
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 # Bins are about 0.4% wide, so the whole range of doubles has fewer than 400,000 of them.
 _BINS_PER_LOG_UNIT = 256
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+@pins_its_steps
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], *, pin: Pin
+) -> DataFrame:
     """One row per group that has values, and one column per name in ``fractions``.
 
     The quantile q of n non-null, finite values is the one at ascending rank q·n, rounded up.
@@ -43,7 +46,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions:
     )
 
     candidates = join_on_groups(binned, targets, [*keys, "_bin"]).groupBy(*keys, "_name", "_rank", value).count()
-    ranked = scan_in_order(pin(candidates), [*keys, "_name"], [value], running={"_reached": size})
+    ranked = scan_in_order(pin(candidates), [*keys, "_name"], [value], running={"_reached": size}, pin=pin)
     return (
         ranked.where(F.col("_reached") >= rank)
         .groupBy(*keys)

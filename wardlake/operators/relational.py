@@ -19,6 +19,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def nulls_last(*values: Column) -> Column:
+    """One value that sorts as ``values`` do, each ascending with nulls last, for use in ``min`` and ``min_by``."""
+    return F.struct(*[part for value in values for part in (value.isNull(), value)])
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, aligned by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -1,6 +1,6 @@
 """All pairs of records in a block whose texts are a few edits apart, without comparing all pairs.
 
-Equal texts are first collapsed into one spelling. Candidates then come from two exact filters:
+Equal texts are first collapsed into one spelling. Candidates then come from exact filters:
 
 * Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Cut the shorter text into k + 1 parts;
   k edits leave one part intact, near its place. This is cheap, but a common part such as a first
@@ -8,6 +8,9 @@ Equal texts are first collapsed into one spelling. Candidates then come from two
 * Deletions (Bocek, Hunt and Stiller, "FastSS", 2007), used instead for such crowded parts. Texts
   within k edits become equal when up to k characters are deleted from each. There are more keys
   per text, but hardly any false candidates, however large the block.
+* Rare chunks (Qin, Wang, Lu, Xiao and Lin, 2011), in place of deletions where those would be too
+  many. Of a long text's many short chunks, any k + 1 will do, so the rarest are taken. Should even
+  these be crowded, the comparisons are spread over tiles.
 """
 
 from __future__ import annotations
@@ -15,19 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import stack
+from wardlake.operators.relational import first_per_key, stack
 from wardlake.operators.skew import join_lookup
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import Pin, pins_its_steps
 
 _CROWDED_ABOVE = 200
 
-# Deletion keys grow with the square of the length, while long segments rarely coincide by chance.
-_LONGEST_FOR_DELETIONS = 64
+# Deletion keys grow with a power of the length, and chunks only in proportion to it.
+_LONGEST_FOR_DELETIONS = 32
+_CHUNK_CHARACTERS = 4
 
 _RECORDS_PER_TILE = 256
 
 
-def similar_pairs(records: DataFrame, max_edits: int, crowded_above: int = _CROWDED_ABOVE) -> DataFrame:
+@pins_its_steps
+def similar_pairs(records: DataFrame, max_edits: int, crowded_above: int = _CROWDED_ABOVE, *, pin: Pin) -> DataFrame:
     """For records (``id``, ``block``, ``text``): each pair ``id_a`` < ``id_b`` with its ``edits``.
 
     An edit inserts, deletes or replaces one character. Blocks and texts must not be null.
@@ -35,7 +40,7 @@ def similar_pairs(records: DataFrame, max_edits: int, crowded_above: int = _CROW
     tiles = F.ceil(F.count("*") / _RECORDS_PER_TILE).cast("int")
     spellings = records.groupBy("block", "text").agg(F.count("*").alias("copies"), tiles.alias("tiles"))
     equal = spellings.where(F.col("copies") > 1).select("block", "text", F.col("text").alias("other"))
-    near = _near_spellings(spellings.select("block", "text"), max_edits, crowded_above)
+    near = _near_spellings(spellings.select("block", "text"), max_edits, crowded_above, pin)
     matches = near.unionByName(equal.withColumn("edits", F.lit(0)))
 
     # Every pair below is a result. Tiles spread those of a much-repeated spelling over many tasks.
@@ -55,7 +60,7 @@ def similar_pairs(records: DataFrame, max_edits: int, crowded_above: int = _CROW
     )
 
 
-def _near_spellings(spellings: DataFrame, max_edits: int, crowded_above: int) -> DataFrame:
+def _near_spellings(spellings: DataFrame, max_edits: int, crowded_above: int, pin: Pin) -> DataFrame:
     """Each pair of different spellings within ``max_edits`` once: block, text, other, edits."""
     parts = range(max_edits + 1)
     own_places = [(0, part, 0) for part in parts]
@@ -69,17 +74,20 @@ def _near_spellings(spellings: DataFrame, max_edits: int, crowded_above: int) ->
     ]
     segments = _segment_keys(spellings, own_places, len(parts))
     probes = _segment_keys(spellings, probed_places, len(parts))
-    sharing = segments.where(F.length("text") <= _LONGEST_FOR_DELETIONS).groupBy("key").count()
-    crowded = pin(sharing.where(F.col("count") > crowded_above))
+    crowded = pin(segments.groupBy("key").count().where(F.col("count") > crowded_above))
     if crowded.isEmpty():
         return _verified(segments, probes, max_edits).distinct()
 
     segments, probes = (join_lookup(keyed, crowded, ["key"], "left") for keyed in (segments, probes))
     is_crowded = F.col("count").isNotNull()
-    deletions = _deletion_keys(probes.where(is_crowded).select("block", "text").distinct(), max_edits)
+    crowd = pin(probes.where(is_crowded).select("block", "text").distinct())
+    # The shorter text of a pair decides which filter finds it; it must have k + 1 whole chunks to use those.
+    length, longest = F.length("text"), max(_LONGEST_FOR_DELETIONS, _CHUNK_CHARACTERS * len(parts))
+    deletions = _deletion_keys(crowd.where(length <= longest + max_edits), max_edits)
     found = [
         _verified(segments.where(~is_crowded), probes.where(~is_crowded), max_edits),
         _verified(deletions, deletions, max_edits),
+        _verified(*_rare_chunk_keys(crowd.where(length > longest), max_edits, pin), max_edits),
     ]
     return stack(found).distinct()
 
@@ -115,6 +123,32 @@ def _deletion_keys(spellings: DataFrame, max_edits: int) -> DataFrame:
     return variants.select("block", "text", F.xxhash64("block", rest).alias("key"))
 
 
+def _rare_chunk_keys(spellings: DataFrame, max_edits: int, pin: Pin) -> tuple[DataFrame, DataFrame]:
+    """Keys for each text's rarest chunks, and for every place in a text to which edits could have moved one."""
+
+    def chunks(max_shift: int) -> DataFrame:
+        start = F.col("chunk") * _CHUNK_CHARACTERS + F.col("shift")
+        key = F.xxhash64("block", "chunk", F.substring("text", start + 1, _CHUNK_CHARACTERS))
+        last = ((F.length("text") + max_shift) / _CHUNK_CHARACTERS).cast("int") - 1
+        return (
+            spellings.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
+            .withColumn("shift", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
+            .where(start >= 0)
+            .select("block", "text", key.alias("key"))
+        )
+
+    counted = join_lookup(chunks(0), pin(chunks(0).groupBy("key").count()), ["key"])
+    rarest = pin(first_per_key(counted, ["block", "text"], [F.asc("count"), F.asc("key")], max_edits + 1))
+    tiles = pin(rarest.groupBy("key").agg(F.ceil(F.count("*") / _RECORDS_PER_TILE).cast("int").alias("tiles")))
+
+    def tiled(keyed: DataFrame, tile: Column) -> DataFrame:
+        placed = join_lookup(keyed, tiles, ["key"]).withColumn("tile", tile)
+        return placed.select("block", "text", F.xxhash64("key", "tile").alias("key"))
+
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return tiled(rarest, F.pmod(F.hash("text"), "tiles")), tiled(chunks(max_edits), every_tile)
+
+
 def _verified(shorter: DataFrame, longer: DataFrame, max_edits: int) -> DataFrame:
     def rank(text: str) -> Column:
         return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))

@@ -4,23 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark starts at most one task per 4 MB of files, however many rows are compressed into them.
-_FEW_TASKS_BYTES = 16 * 2**20
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` lie within the session's broadcast threshold."""
     return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a small input by ``keys`` before costly parsing, which would otherwise use few cores.
-
-    A larger one is left alone: its scan is parallel already, and one of its keys could be hot.
-    """
-    is_small = not rows.isStreaming and _estimated_bytes(rows) <= _FEW_TASKS_BYTES
-    return rows.repartition(*keys) if is_small else rows
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

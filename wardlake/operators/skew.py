@@ -12,21 +12,21 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import join_on_groups
+from wardlake.operators.relational import join_on_groups, overall
 from wardlake.operators.sizing import fits_broadcast
 
 HOT_ROWS = 50_000
 
-# Bounds the broadcast. A key beyond this rank holds at most 1/10,000 of the rows and stays whole.
-_MAX_HOT_KEYS = 10_000
-
-_MAX_SALTS = 4096
+# A key is hot only with more than one part in so many of all rows. So there are fewer hot keys than that,
+# and fewer than twice as many salts, while no other key holds more than an even share of so many tasks.
+_PARTS = 100_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
-    """The keys with more than ``above`` rows, with their ``_size``. Always fit to broadcast."""
+    """The hot keys above so many rows, with their ``_size`` and how many ``_salts`` they need. Fit to broadcast."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > above).orderBy(F.desc("_size"), *keys).limit(_MAX_HOT_KEYS)
+    salts = F.ceil(F.col("_size") / F.greatest(overall(sizes, F.sum("_size")) / _PARTS, F.lit(above)))
+    return sizes.withColumn("_salts", salts.cast("int")).where(F.col("_salts") > 1)
 
 
 def join_lookup(
@@ -46,8 +46,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    needed = F.least(F.ceil(F.col("_size") / hot_rows), F.lit(_MAX_SALTS)).cast("int")
-    hot = F.broadcast(hot_keys(rows, keys, hot_rows).select(*keys, needed.alias("_salts")))
+    hot = F.broadcast(hot_keys(rows, keys, hot_rows).drop("_size"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -1,52 +1,75 @@
-"""Changing a stored, partitioned table by key while leaving the files of other partitions alone."""
+"""Changing a stored table by key, while every file that holds none of the keys stays as it is."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.changes import ChangeLayout, changed_keys
-from wardlake.operators.relational import stack
-from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Position, Table
+from wardlake.operators.relational import first_per_key, join_on_groups, stack
+from wardlake.sources.batch_log import Batch
+from wardlake.sources.scratch import Pin
+from wardlake.sources.tables import Partition, Table
 
 Applier = Callable[[DataFrame, DataFrame, ChangeLayout], DataFrame]
 
 
-def apply_changes(
-    table: Table, changes: DataFrame, layout: ChangeLayout, apply: Applier, position: Position | None = None
-) -> None:
-    """Merge or replay changes onto a table, rewriting only partitions that hold a changed key.
+@dataclass(frozen=True)
+class Revision:
+    """A change that is planned but not yet stored: ``rows`` are to take the place of ``files``."""
 
-    Those are found by scanning the key column alone. A row that lands in any other partition is
-    appended to it, and a partition that loses all its rows disappears.
-    """
-    stored = table.read()
-    holders = table.partitions_of(stored.join(changed_keys(changes, layout), layout.key, "left_semi"))
-    table.rewrite(holders, apply(stored.where(table.within(holders)), changes, layout), position)
+    table: Table
+    files: set[str]
+    rows: DataFrame
+
+    def replaced_rows(self) -> DataFrame:
+        return self.table.read_files(self.files)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that lose or gain rows."""
+        return self.table.partitions_of(stack([self.replaced_rows(), self.rows]))
+
+    def outcome(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table as it will be: all of it, or some partitions that include the affected ones."""
+        kept = self.table.files(self.table.partitions() if partitions is None else partitions) - self.files
+        return self.table.read_files(kept).unionByName(self.rows)
+
+    def store(self, batch: Batch | None = None) -> None:
+        self.table.rewrite_files(self.files, self.rows, batch)
+
+
+def with_changes(
+    table: Table,
+    changes: DataFrame,
+    layout: ChangeLayout,
+    apply: Applier,
+    partitions: Collection[Partition] | None = None,
+) -> Revision:
+    """Merge or replay changes onto a table. ``partitions`` are all that may hold a changed key, if that is known."""
+    files = table.resume().files_holding(changed_keys(changes, layout), partitions)
+    return Revision(table, files, apply(table.read_files(files), changes, layout))
+
+
+def with_keys_replaced(
+    table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition] | None = None
+) -> Revision:
+    """Drop the stored rows that equal one of ``keys`` in its columns, within ``partitions``, and add ``rows``."""
+    files = table.files_holding(keys, partitions)
+    staying = join_on_groups(table.read_files(files), keys, keys.columns, "left_anti")
+    return Revision(table, files, staying.unionByName(rows) if files else rows)
 
 
-def keep_best(
-    table: Table, incoming: DataFrame, key: str, order: Sequence[Column], position: Position | None = None
-) -> None:
-    """Upsert rows, one per key, each replacing the stored row only if it comes first in ``order``.
+def with_best_rows(table: Table, incoming: DataFrame, key: str, precedence: Column, pin: Pin) -> Revision:
+    """Upsert rows, one per key, each replacing the stored row only if its ``precedence`` is less.
 
-    Only partitions that lose a row are rewritten, so rows that are sent again change no file.
+    Rows that are sent again therefore change no file.
     """
-    stored, is_new = table.read(), F.col("_new")
-    wins = F.row_number().over(Window.partitionBy(key).orderBy(*order, is_new)) == 1
-    with temporary_pins(table.spark) as pin:
-        incoming = pin(incoming)
-        holders = table.partitions_of(stored.join(incoming, key, "left_semi"))
-        if not holders:
-            table.append(incoming, position)
-            return
-        rivals = pin(stored.where(table.within(holders)).join(incoming, key, "left_semi"))
-        challengers = incoming.join(rivals, key, "left_semi")
-        contest = stack([rivals.withColumn("_new", F.lit(False)), challengers.withColumn("_new", F.lit(True))])
-        losers = pin(contest.withColumn("_wins", wins).where(~F.col("_wins")).select(key, table.partition_by, is_new))
-        stale = table.partitions_of(losers.where(~is_new))
-        staying = stored.where(table.within(stale)).join(losers.where(~is_new), key, "left_anti")
-        table.rewrite(stale, staying.unionByName(incoming.join(losers.where(is_new), key, "left_anti")), position)
+    incoming, is_new = pin(incoming), F.col("_new")
+    holders = table.read_files(table.resume().files_holding(incoming.select(key)))
+    rivals = pin(holders.join(incoming, key, "left_semi"))
+    contest = stack([rivals.withColumn("_new", F.lit(False)), incoming.withColumn("_new", F.lit(True))])
+    winners = pin(first_per_key(contest, [key], [precedence, is_new]).where(is_new).drop("_new"))
+    return with_keys_replaced(table, winners.select(key), winners, table.partitions_of(rivals))

@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.plans import activity, changes, governance, ingestion, learning, monitoring, patients, streams
+from wardlake.plans import activity, bodies, changes, governance, ingestion, learning, monitoring, patients, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, changes, activity, patients, governance, monitoring, streams, learning)
+_MODULES = (ingestion, changes, activity, patients, governance, monitoring, streams, bodies, learning)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -51,10 +51,7 @@ def cdc_ordered_replay(spark: SparkSession, archive: str) -> DataFrame:
 
 def cdc_partition_merge(spark: SparkSession, archive: str) -> DataFrame:
     """Replay the change log onto the stored encounters, rewriting only touched dates, and count by date."""
-    lake, changes = inputs.lakehouse_with_encounters(spark, archive), inputs.changes(spark, archive)
-    before = lake.encounters.read()
-    silver.replay_feed(lake, changes)
-    return silver.changes_by_date(before, lake.encounters.read(), changes)
+    return silver.replay_and_count(inputs.lakehouse_with_encounters(spark, archive), inputs.changes(spark, archive))
 
 
 def cdc_change_audit(spark: SparkSession, archive: str) -> DataFrame:
@@ -66,8 +63,9 @@ def cdc_change_audit(spark: SparkSession, archive: str) -> DataFrame:
 def encounter_history(spark: SparkSession, archive: str) -> DataFrame:
     """Store every version of each encounter with the log positions between which it was valid."""
     changes = typed_changes(inputs.changes(spark, archive))
-    versions = version_history(inputs.encounters(spark, archive), changes, ENCOUNTER_CHANGES)
-    return inputs.new_lakehouse(spark).encounter_history.replace(versions).read()
+    with temporary_pins(spark) as pin:
+        versions = version_history(inputs.encounters(spark, archive), changes, ENCOUNTER_CHANGES, pin=pin)
+        return inputs.new_lakehouse(spark).encounter_history.replace(versions).read()
 
 
 def encounters_as_of(spark: SparkSession, archive: str, position: int | None = None) -> DataFrame:

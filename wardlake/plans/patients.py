@@ -8,7 +8,7 @@ from wardlake.clinical import facts, identity, journeys, risk
 from wardlake.clinical.profiles import PROFILED_COLUMNS, most_seen
 from wardlake.plans import inputs
 from wardlake.sources.feeds import read_all_archived, read_archived
-from wardlake.sources.scratch import pin
+from wardlake.sources.scratch import pin, temporary_pins
 
 
 def patient_360(spark: SparkSession, archive: str) -> DataFrame:
@@ -33,8 +33,9 @@ def risk_score_breakdown(spark: SparkSession, archive: str) -> DataFrame:
 
 def patient_risk_recent(spark: SparkSession, archive: str, days: int = 30) -> DataFrame:
     """Score risk on recent encounters only, beside the lifetime score."""
-    encounters = pin(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS, "event_date"))
-    return risk.recent_risk(inputs.profiles(spark, archive, encounters), encounters, days)
+    with temporary_pins(spark) as hold:
+        encounters = hold(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS, "event_date"))
+        return pin(risk.recent_risk(inputs.profiles(spark, archive, encounters), encounters, days))
 
 
 def risk_alerts(spark: SparkSession, archive: str) -> DataFrame:
@@ -87,11 +88,14 @@ def patient_match_candidates(spark: SparkSession, archive: str) -> DataFrame:
 
 def patient_identity_clusters(spark: SparkSession, archive: str) -> DataFrame:
     """Store a common id for all records of one person, following chains of shared identifiers."""
-    people = identity.resolve_people(read_archived(spark, archive, "demographics"))
-    return inputs.new_lakehouse(spark).people.replace(people).read()
+    with temporary_pins(spark) as hold:
+        people = identity.resolve_people(read_archived(spark, archive, "demographics"), pin=hold)
+        return inputs.new_lakehouse(spark).people.replace(people).read()
 
 
 def person_360(spark: SparkSession, archive: str) -> DataFrame:
     """Build profiles and risk per person, revealing HIGH-risk people whose history is split over records."""
-    encounters = pin(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS))
-    return identity.person_profiles(patient_identity_clusters(spark, archive), inputs.facts(spark, archive, encounters))
+    people = patient_identity_clusters(spark, archive)
+    with temporary_pins(spark) as hold:
+        encounters = hold(inputs.encounters(spark, archive).select(*PROFILED_COLUMNS))
+        return pin(identity.person_profiles(people, inputs.facts(spark, archive, encounters)))

@@ -19,18 +19,24 @@ from wardlake.sources.batch_log import BATCH_COLUMNS
 from wardlake.sources.feeds import MESSAGE_FIELDS, read_archived
 from wardlake.sources.scratch import temporary_pins
 from wardlake.streaming import activity, landing, monitors, patients, replication, scoring
-from wardlake.streaming.replay import delivery_number, in_any_order, in_time_order, replay, replay_files
+from wardlake.streaming.replay import delivery_number, in_any_order, in_time_order, replay, replay_deliveries
 
 
 def stream_message_landing(spark: SparkSession, archive: str) -> DataFrame:
     """Land the JSON-lines message stream in Bronze, one delivery per micro-batch."""
-    return _landed(spark, archive).landed_messages.read().drop(*BATCH_COLUMNS)
+    return _after_deliveries(spark, archive, landing.land_messages).landed_messages.read().drop(*BATCH_COLUMNS)
 
 
 def stream_batch_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Report how many messages each micro-batch brought, in total and by message type."""
-    counts = landing.counts_by_batch(_landed(spark, archive))
-    return counts.select(delivery_number("first_file").alias("batch_no"), "message_type", "messages", "batch_total")
+    counts = landing.counts_by_batch(_after_deliveries(spark, archive, landing.land_messages))
+    return counts.select(delivery_number("delivery").alias("batch_no"), "message_type", "messages", "batch_total")
+
+
+def stream_message_health(spark: SparkSession, archive: str) -> DataFrame:
+    """Check each delivery's null rates against the objective, as a whole and by facility."""
+    checks = _after_deliveries(spark, archive, monitors.check_deliveries).delivery_checks.read()
+    return checks.select(delivery_number("delivery").alias("batch_no"), "*").drop("delivery", *BATCH_COLUMNS)
 
 
 def stream_broker_landing(spark: SparkSession, archive: str) -> DataFrame:
@@ -67,7 +73,7 @@ def stream_patient_sessions(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_patient_status(spark: SparkSession, archive: str) -> DataFrame:
     """Keep a table of where each patient was last heard of, and by which message."""
-    return _after_messages(spark, archive, patients.track_status).patient_status.read().drop("bucket")
+    return patients.current_status(_after_messages(spark, archive, patients.track_status))
 
 
 def stream_order_results(spark: SparkSession, archive: str) -> DataFrame:
@@ -113,13 +119,10 @@ def stream_encounter_daily(spark: SparkSession, archive: str) -> DataFrame:
     return lake.encounter_daily.read()
 
 
-def _landed(spark: SparkSession, archive: str) -> Lakehouse:
-    lake = inputs.new_lakehouse(spark)
-
-    def land(inbox: str, checkpoint: str) -> StreamingQuery:
-        return landing.land_messages(spark, inbox, lake.root, checkpoint, files_per_batch=None)
-
-    replay_files(read_archived(spark, archive, "hl7_messages"), F.col("batch_no"), "json", land, MESSAGE_FIELDS)
+def _after_deliveries(spark: SparkSession, archive: str, job: Callable[..., StreamingQuery]) -> Lakehouse:
+    """A new lakehouse after ``job`` has taken all deliveries of messages from its inbox."""
+    lake, messages = inputs.new_lakehouse(spark), read_archived(spark, archive, "hl7_messages")
+    replay_deliveries(messages, MESSAGE_FIELDS, F.col("batch_no"), job, lake.root)
     return lake
 
 

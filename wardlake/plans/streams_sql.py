@@ -12,6 +12,23 @@ SELECT batch_no, message_type, count(*) AS messages,
 FROM hl7_messages GROUP BY batch_no, message_type
 """
 
+DELIVERY_NULL_CHECKS = """
+WITH cells AS (
+    SELECT batch_no, facility,
+           unnest(['message_id', 'event_time', 'patient_id', 'message_type', 'facility']) AS column_name,
+           unnest([message_id, event_time, patient_id, message_type, facility]) AS content
+    FROM hl7_messages
+), counted AS (
+    SELECT batch_no, if(grouping(facility) = 1, 'delivery', 'facility') AS scope, facility, column_name,
+           count(*) AS messages, count(*) - count(content) AS null_count
+    FROM cells GROUP BY batch_no, column_name, ROLLUP (facility)
+)
+SELECT *, (20000 * null_count + messages) // (2 * messages) / 10000 AS null_rate,
+       if(50 * null_count < messages, 'OK', 'ALERT') AS status,
+       if(bool_and(status = 'OK') OVER (PARTITION BY batch_no, scope, facility), 'MET', 'BREACHED') AS verdict
+FROM counted
+"""
+
 BROKER_TOTALS = f"""
 SELECT topic, partition_no, count(*) FILTER (outcome = 'ok') AS landed,
        count(*) FILTER (outcome = 'empty') AS dead_empty, count(*) FILTER (outcome = 'malformed') AS dead_malformed,

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.sources.files import Files
-from wardlake.sources.tables import Position
 
 BATCH_COLUMNS = ("stream_id", "batch_id")
 
 
+class Batch(NamedTuple):
+    """One micro-batch of one stream."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """A plain Parquet table with one ``stream_id=…/batch_id=…`` folder per micro-batch.
@@ -26,16 +36,20 @@ class BatchLog:
     path: str
     schema: str
 
-    def append(self, rows: DataFrame, batch: Position) -> None:
+    def append(self, rows: DataFrame, batch: Batch) -> None:
         """Store this log's columns of a micro-batch, unless it is stored already."""
-        files = Files(self.spark, self.path)
-        target = f"{self.path}/stream_id={batch.source}/batch_id={batch.number}"
+        files, target = Files(self.spark, self.path), self._folder(batch)
         if not files.exists(target):
             draft = f"{self.path}/_draft-{uuid4().hex}"
             rows.select(*StructType.fromDDL(self.schema).names).write.parquet(draft)
             files.publish(draft, target)
 
-    def read(self) -> DataFrame:
-        """All stored rows, with the ``stream_id`` and ``batch_id`` that brought them."""
-        folders = [self.path] if Files(self.spark, self.path).exists(self.path) else []
-        return self.spark.read.schema(f"{self.schema}, stream_id string, batch_id bigint").parquet(*folders)
+    def read(self, batch: Batch | None = None) -> DataFrame:
+        """The rows of one micro-batch or of all, with the ``stream_id`` and ``batch_id`` that brought them."""
+        reader = self.spark.read.schema(f"{self.schema}, stream_id string, batch_id bigint")
+        if not Files(self.spark, self.path).exists(self.path):
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(self._folder(batch) if batch else self.path)
+
+    def _folder(self, batch: Batch) -> str:
+        return f"{self.path}/stream_id={batch.stream}/batch_id={batch.number}"

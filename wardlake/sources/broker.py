@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.sizing import spread_if_small
 from wardlake.sources.feeds import MESSAGE_FIELDS, text_schema
 
 POSITION = ("topic", "partition_no", "record_offset")
@@ -60,5 +59,5 @@ def with_decoded_fields(records: DataFrame, fields: Sequence[str] = MESSAGE_FIEL
 
 def decode_records(records: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
     """One decoded row per position. Decoding comes first, so that a large feed's payloads are never shuffled."""
-    decoded = with_decoded_fields(spread_if_small(records, *POSITION), fields)
+    decoded = with_decoded_fields(records, fields)
     return decoded.select(*POSITION, "broker_time", "outcome", *fields).distinct()

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlake.sources.files import Files
 
 ENCOUNTER_COLUMNS = ("encounter_id", "patient_id", "event_time", "facility", "encounter_type", "provider_id", "status")
 MESSAGE_FIELDS = ("message_id", "event_time", "patient_id", "message_type", "facility")
@@ -30,6 +34,7 @@ def text_schema(columns: Iterable[str]) -> str:
 
 MESSAGE_SCHEMA = text_schema(MESSAGE_FIELDS)
 CHANGE_SCHEMA = f"change_seq bigint, op string, {text_schema(ENCOUNTER_COLUMNS)}"
+BODY_SCHEMA = "receipt_no bigint, received_at timestamp, batch_no int, body string"
 
 ARCHIVE_SCHEMAS = {
     **{feed: text_schema(columns) for feed, columns in CSV_FEEDS.items()},
@@ -42,6 +47,7 @@ ARCHIVE_SCHEMAS = {
     ),
     "service_uptime": "service string, report_date date, uptime_minutes double, window_minutes double",
     "patient_outcomes": "patient_id string, reviewed_on date, deteriorated int",
+    "message_bodies": BODY_SCHEMA,
 }
 
 
@@ -60,18 +66,42 @@ def raw_path(raw_folder: str, feed: str) -> str:
     return f"{raw_folder}/{feed}.{'json' if feed == CHANGE_FEED else 'csv'}"
 
 
-def read_csv_feed(spark: SparkSession, path: str, line_breaks_in_values: bool = True) -> DataFrame:
-    """Headed CSV files as text columns named by the header; empty fields are null.
+def read_csv_feed(spark: SparkSession, path: str, line_breaks_in_values: bool = False) -> DataFrame:
+    """Headed CSV files as text columns named by the header, and their ``_source_file``; empty fields are null.
 
-    Files whose headers disagree fail the read rather than shift values into other columns. Spark
-    can split one large file over several tasks only if ``line_breaks_in_values`` is false.
+    A record is one line, so that a large file is split over many tasks. Files in which values hold
+    line breaks can only be read whole. Set ``line_breaks_in_values`` for them, or let the sender put
+    those few records in ``<feed>.multiline.csv``. A record with too few or too many fields, or a file
+    whose header differs, fails the read rather than shift values into other columns.
     """
-    return spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_values, enforceSchema=False)
+    sources = {path: line_breaks_in_values}
+    if Files(spark, path).exists(_multiline_path(path)):
+        sources[_multiline_path(path)] = True
+    parts = [
+        spark.read.csv(source, header=True, escape='"', multiLine=whole, enforceSchema=False, mode="FAILFAST")
+        for source, whole in sources.items()
+    ]
+    named = [part.withColumn("_source_file", F.col("_metadata.file_path")) for part in parts]
+    return reduce(lambda upper, lower: upper.unionByName(lower), named)
 
 
 def write_csv_feed(rows: DataFrame, path: str) -> None:
     """Export rows as headed CSV files from which ``read_csv_feed`` gets every character back."""
-    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    record = F.concat_ws("", *rows.columns)
+    spans_lines = record.contains("\n") | record.contains("\r")
+    rows.where(~spans_lines).write.csv(path, **options)
+    if not rows.where(spans_lines).isEmpty():
+        rows.where(spans_lines).write.csv(_multiline_path(path), **options)
+
+
+def _multiline_path(path: str) -> str:
+    return f"{path.rstrip('/').removesuffix('.csv')}.multiline.csv"
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines messages with their five fields as text. A line that is not one has its text in ``broken_line``."""
+    return spark.read.json(path, f"{MESSAGE_SCHEMA}, broken_line string", columnNameOfCorruptRecord="broken_line")
 
 
 def read_change_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -6,44 +6,104 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import parse_time
+from wardlake.sources.hl7 import by_kind
 
 # The resource types that are read, and what kind of item each is.
 _ITEM_KINDS = {"Encounter": "admission", "ServiceRequest": "order", "Observation": "observation"}
 
+# Where an observation or one of its components has its value. The rarer types are kept as their JSON text.
+_NUMBER_PATHS = ("valueQuantity.value", "valueInteger")
+_TEXT_PATHS = (
+    "valueString",
+    "valueCodeableConcept.coding[0].code",
+    "valueCodeableConcept.text",
+    "valueBoolean",
+    "valueDateTime",
+    "valueTime",
+    "valuePeriod",
+    "valueRange",
+    "valueRatio",
+    "valueSampledData",
+)
+
 
 def fhir_items(messages: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per item, in the shape that ``hl7_items`` also gives.
+    """Replace ``body`` by one row per admission, order and observed value, as ``hl7_items`` does.
 
-    A body without items, or one that is not JSON, keeps one row whose ``item_kind`` is null.
+    An observation gives its own value and then each component; one with neither gives a row without a
+    value. A body without items, or that is not one JSON object, keeps one row whose ``item_kind`` is null.
     """
 
-    def text(*paths: str, of: Column | str = "resource") -> Column:
-        return F.coalesce(*[F.try_variant_get(of, f"$.{path}", "string") for path in paths])
+    def of_value(*paths: str) -> Column:
+        return by_kind(observation=_text("part", *paths))
+
+    def of_item(*paths: str) -> Column:
+        return _text("resource", *paths)
+
+    def target_of(link: str) -> Column:
+        return F.substring_index(F.substring_index(of_item(f"{link}.reference"), "/_history/", 1), "/", -1)
+
+    is_admission = F.col("item_kind") == "admission"
+    times = {
+        "event_time": by_kind(
+            admission=of_item("meta.lastUpdated"),
+            order=of_item("authoredOn"),
+            observation=of_item("effectiveDateTime", "effectivePeriod.start"),
+        ),
+        "admitted_at": by_kind(admission=of_item("period.start")),
+        "discharged_at": by_kind(admission=of_item("period.end")),
+    }
+    texts = {
+        "patient_id": target_of("subject"),
+        "encounter_id": F.when(is_admission, of_item("id")).otherwise(target_of("encounter")),
+        "event_code": of_item("status"),
+        "provider_id": by_kind(admission=target_of("participant[0].individual"), order=target_of("requester")),
+        "class_code": by_kind(admission=of_item("class.code")),
+        "order_id": by_kind(order=of_item("id"), observation=target_of("basedOn[0]")),
+        "code": F.when(~is_admission, _text("part", "code.coding[0].code")),
+        "number": of_value(*_NUMBER_PATHS),
+        "comparator": of_value("valueQuantity.comparator"),
+        "text": of_value(*_TEXT_PATHS),
+        "unit": of_value("valueQuantity.unit"),
+        "low": of_value("referenceRange[0].low.value"),
+        "high": of_value("referenceRange[0].high.value"),
+    }
+    filled = {name: F.nullif(name, F.lit("")) for name in ("message_id", "facility", *texts)}
+    items = _items_with_parts(messages).withColumns(texts | times).drop("resource", "part")
+    return items.withColumns(filled | {name: parse_time(name) for name in times})
 
-    def target_of(*links: str) -> Column:
-        reference = text(*[f"{link}.reference" for link in links])
-        return F.nullif(F.substring_index(reference, "/", -1), F.lit(""))
 
-    entries = F.try_variant_get("document", "$.entry", "array<struct<resource variant>>")
-    resources = F.coalesce(entries["resource"], F.array("document"))
-    items = F.filter(resources, lambda resource: text("resourceType", of=resource).isin(*_ITEM_KINDS))
-    kind = F.coalesce(*[F.when(text("resourceType") == name, kind) for name, kind in _ITEM_KINDS.items()])
-    quantity = F.concat(F.coalesce(text("valueQuantity.comparator"), F.lit("")), text("valueQuantity.value"))
+def _items_with_parts(messages: DataFrame) -> DataFrame:
+    """One numbered row per ``resource`` and ``part`` of it that carries a code and a value."""
+
+    def items_of(resource: Column) -> Column:
+        resource_type = _text(resource, "resourceType")
+        kind = F.coalesce(*[F.when(resource_type == name, kind) for name, kind in _ITEM_KINDS.items()])
+        components = F.try_variant_get(resource, "$.component", "array<variant>")
+        has_value = _text(resource, *_NUMBER_PATHS, "valueQuantity", *_TEXT_PATHS).isNotNull()
+        several = F.when(has_value, F.concat(F.array(resource), components)).otherwise(components)
+        parts = F.when(F.size(components) > 0, several).otherwise(F.array(resource))
+        context = kind.alias("item_kind"), resource.alias("resource")
+        return F.when(kind.isNotNull(), F.transform(parts, lambda part: F.struct(*context, part.alias("part"))))
+
+    # Spark's parser ignores what follows the first value, so the body must be followed by a seal of its own hash.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]')))
+    is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
+    entries = F.try_variant_get("document", "$.entry", "array<struct<resource variant>>")["resource"]
+    resources = F.when(_text("document", "resourceType") == "Bundle", entries).otherwise(F.array("document"))
+    of_message = {"message_id": _text("document", "id"), "facility": _text("document", "meta.source")}
+    carried = [*messages.drop("body").columns, *of_message]
+    items = F.flatten(F.array_compact(F.transform(resources, items_of)))
     return (
-        messages.withColumn("document", F.try_parse_json("body"))
-        .select("*", F.posexplode_outer(items).alias("index", "resource"))
-        .select(
-            *[name for name in messages.columns if name != "body"],
-            kind.alias("item_kind"),
-            (F.col("index") + 1).alias("item_no"),
-            parse_time(text("period.start", "authoredOn", "effectiveDateTime")).alias("event_time"),
-            target_of("subject").alias("patient_id"),
-            target_of("serviceProvider", "performer[0]").alias("facility"),
-            text("id").alias("item_id"),
-            text("class.code", "code.coding[0].code").alias("code"),
-            text("class.display", "code.coding[0].display", "code.text").alias("label"),
-            text("status").alias("status"),
-            F.coalesce(quantity, text("valueString", "valueCodeableConcept.text")).alias("value_text"),
-            text("valueQuantity.unit").alias("unit"),
-        )
+        messages.withColumn("sealed", sealed)
+        .withColumn("document", F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant")))
+        .withColumns(of_message)
+        .select(*carried, F.posexplode_outer(items).alias("index", "item"))
+        .select(*carried, (F.col("index") + 1).alias("item_no"), "item.*")
     )
+
+
+def _text(element: Column | str, *paths: str) -> Column:
+    """The text at the first of ``paths`` that is present."""
+    return F.coalesce(*[F.try_variant_get(element, f"$.{path}", "string") for path in paths])

@@ -24,10 +24,11 @@ class Files:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden and marker files; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder))
+
+    def holds_data(self, folder: str) -> bool:
+        """Whether ``names_in`` would find anything."""
+        return any(self._visible_names(folder))
 
     def publish(self, finished: str, target: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
@@ -37,6 +38,16 @@ class Files:
         if not self._system.rename(self._path(finished), self._path(target)):
             raise OSError(f"could not rename {finished} to {target}")
 
+    def merge_into(self, finished: str, target: str) -> None:
+        """Move a finished folder's files under ``target``, beside those already there. It can be repeated."""
+        if not self.exists(target):
+            self.publish(finished, target)
+        elif self._system.isFile(self._path(target)):
+            raise FileExistsError(f"{target} already exists; is a second writer running?")
+        else:
+            for name in self.names_in(finished):
+                self.merge_into(f"{finished}/{name}", f"{target}/{name}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -66,3 +77,8 @@ class Files:
             yield own_folder
         finally:
             self._system.delete(self._path(own_folder), True)
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))

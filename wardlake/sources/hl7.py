@@ -1,6 +1,8 @@
 """Clinical items from HL7 version 2 messages: visits (PV1), orders (OBR) and observations (OBX).
 
-A message declares its own delimiters in the first characters of its MSH segment.
+A message declares its own five special characters after ``MSH``. They are first exchanged for fixed
+stand-ins, so that all later steps can use constant patterns. An item takes each of its fields from the
+nearest segment of that name at or before it.
 """
 
 from __future__ import annotations
@@ -8,100 +10,133 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.numbers import UNSIGNED_NUMBER
 from wardlake.functions.times import parse_time
 
-# The segment that carries the items of each message type, and what kind of item it is.
-_ITEM_SEGMENTS = {"ADT": ("PV1", "admission"), "ORM": ("OBR", "order"), "ORU": ("OBX", "observation")}
-
-# Escape letters and the place in a message of the delimiter that each stands for.
-_DELIMITER_PLACES = {"F": 4, "S": 5, "R": 6, "T": 8, "E": 7}
+# The escape letters in the order in which a message declares their characters, and Unicode
+# noncharacters to stand in for them: field, component, repetition, escape and subcomponent.
+_ESCAPE_LETTERS = "FSRET"
+_STAND_INS = _FIELD, _COMPONENT, _REPETITION, _ESCAPE, _SUBCOMPONENT = tuple(map(chr, range(0xFDD0, 0xFDD5)))
 
+_SEGMENTS = ("MSH", "EVN", "PID", "PV1", "ORC", "OBR", "OBX")
 _TIME = r"^(\d{8}(?:\d\d){0,3})((?:\.\d+)?(?:[+-]\d{4})?)\z"
+_NUMBER = rf" *([+-]?{UNSIGNED_NUMBER}) *"
 
 
 def is_hl7() -> Column:
-    """Whether ``body`` begins like an HL7 version 2 message."""
-    return F.col("body").rlike(r"^MSH[^\p{Alnum}\s]{5}")
+    """Whether ``body`` begins like an HL7 version 2 message. Never null."""
+    return F.col("body").rlike(r"^MSH[^\p{Alnum}\s]{5}").eqNullSafe(True)
+
+
+def by_kind(**values: Column) -> Column:
+    """The value named after a row's ``item_kind``; null for other kinds."""
+    return F.coalesce(*[F.when(F.col("item_kind") == kind, value) for kind, value in values.items()])
 
 
 def hl7_items(messages: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per item, in the shape that ``fhir_items`` also gives.
+    """Replace ``body`` by one row per admission, order and observed value, as ``fhir_items`` does.
 
     A message without items keeps one row whose ``item_kind`` is null.
     """
-
-    def first_segment(name: str) -> Column:
-        return F.get(F.filter("segments", lambda segment: segment.startswith(name)), 0)
-
-    def by_type(**values: Column) -> Column:
-        return F.coalesce(*[F.when(F.col("type") == name, value) for name, value in values.items()])
-
-    header, item = F.col("header"), F.col("item")
-    wanted = by_type(**{name: F.lit(segment) for name, (segment, _) in _ITEM_SEGMENTS.items()})
-    kind = by_type(**{name: F.lit(kind) for name, (_, kind) in _ITEM_SEGMENTS.items()})
-    # In MSH the field separator is itself field 1, so the others sit one place earlier.
-    of_message = {
-        "facility": _part(header, 3),
-        "sent_at": _part(header, 6),
-        "type": _part(header, 8),
-        "trigger": _part(header, 8, 2),
-        "patient_id": _part(F.col("patient"), 3),
+    value = F.col("value")
+    patient_ids = F.split(_field("PID", 3), _REPETITION)
+    record_numbers = F.filter(patient_ids, lambda patient: F.get(F.split(patient, _COMPONENT), 4) == "MR")
+    value_type, components = _first_part(_field("OBX", 2)), F.split(value, _COMPONENT)
+    is_bound = (value_type == "SN") & (F.size(components) == 2)
+    usual_range = by_kind(observation=_first_part(_field("OBX", 7)))
+    texts = {
+        "message_id": _field("MSH", 10),
+        "facility": _field("MSH", 4),
+        "patient_id": F.coalesce(F.get(record_numbers, 0), F.get(patient_ids, 0)),
+        "encounter_id": _field("PV1", 19),
+        "event_code": by_kind(
+            admission=F.get(F.split(_field("MSH", 9), _COMPONENT), 1),
+            order=_field("ORC", 1),
+            observation=_field("OBX", 11),
+        ),
+        "provider_id": by_kind(admission=_field("PV1", 7), order=_field("OBR", 16)),
+        "class_code": by_kind(admission=_field("PV1", 2)),
+        "order_id": by_kind(order=_field("OBR", 2), observation=_field("OBR", 2)),
+        "code": by_kind(order=_field("OBR", 4), observation=_field("OBX", 3)),
+        "number": F.when(value_type == "NM", value).when(is_bound, components[1]),
+        "comparator": F.when(is_bound, components[0]),
+        "text": F.when((value_type == "NM") | is_bound, None)
+        .when(value_type == "SN", F.array_join(components, ""))
+        .otherwise(value),
+        "unit": by_kind(observation=_field("OBX", 6)),
+        "low": F.when(usual_range.rlike(rf"^(?:>|{_NUMBER}-){_NUMBER}\z"), F.regexp_extract(usual_range, _NUMBER, 1)),
+        "high": F.regexp_extract(usual_range, rf"^(?:<|{_NUMBER}-){_NUMBER}\z", 2),
     }
-    of_item = {
-        "item_id": by_type(ADT=_part(item, 19), ORM=_part(item, 2), ORU=_part(item, 21)),
-        "code": by_type(ADT=_part(item, 2), ORM=_part(item, 4), ORU=_part(item, 3)),
-        "label": by_type(ORM=_part(item, 4, 2), ORU=_part(item, 3, 2)),
-        "status": by_type(ADT=F.col("trigger"), ORM=_part(item, 25), ORU=_part(item, 11)),
-        "value_text": by_type(ORU=_part(item, 5)),
-        "unit": by_type(ORU=_part(item, 6)),
+    times = {
+        "event_time": by_kind(
+            admission=_field("EVN", 2),
+            order=_field("ORC", 9),
+            observation=F.coalesce(_first_part(_field("OBX", 14)), _field("OBR", 7)),
+        ),
+        "admitted_at": by_kind(admission=_field("PV1", 44)),
+        "discharged_at": by_kind(admission=_field("PV1", 45)),
     }
-    item_time = by_type(ADT=_part(item, 44), ORM=_part(item, 6), ORU=_part(item, 14))
-    items = (
-        messages.withColumns({"delimiters": F.substring("body", 1, 8), "segments": F.split("body", r"[\r\n]+")})
-        .withColumns({"header": first_segment("MSH"), "patient": first_segment("PID")})
-        .withColumns(of_message)
-        .select("*", F.posexplode_outer(F.filter("segments", lambda s: s.startswith(wanted))).alias("index", "item"))
-        .withColumns({**of_item, "time": item_time})
-        .withColumn("time", F.coalesce(_unless_empty("time"), "sent_at"))
+    carried = [*messages.drop("body").columns, "item_no", "item_kind"]
+    fields = [_first_part(field).alias(name) for name, field in (texts | times).items()]
+    decoded = [*[_unescape(name).alias(name) for name in texts], *[_read_time(name).alias(name) for name in times]]
+    return _items_with_segments(messages).select(*carried, "delimiters", *fields).select(*carried, *decoded)
+
+
+def _items_with_segments(messages: DataFrame) -> DataFrame:
+    """One numbered row per item and ``value``, with the fields of the segments that apply to it."""
+    text = F.col("body")
+    for place, stand_in in enumerate(_STAND_INS, start=4):
+        text = F.replace(text, F.substring("body", place, 1), F.lit(stand_in))
+    segments = F.transform(F.split(text, r"[\r\n]+"), lambda segment: F.split(segment, _FIELD))
+
+    def places_of(name: str) -> Column:
+        return F.array_compact(F.transform("segments", lambda fields, place: F.when(fields[0] == name, place)))
+
+    def nearest(name: str, place: Column) -> Column:
+        return F.get("segments", F.array_max(F.filter(f"{name}_places", lambda other: other <= place)))
+
+    def items_of(fields: Column, place: Column) -> Column:
+        name, message_type = fields[0], _first_part(F.get(nearest("MSH", place), 8))
+        kind = (
+            F.when(name == "OBX", "observation")
+            .when((name == "PV1") & (message_type == "ADT"), "admission")
+            .when((name == "OBR") & (message_type == "ORM"), "order")
+        )
+        values = F.split(F.coalesce(F.when(name == "OBX", F.get(fields, 5)), F.lit("")), _REPETITION)
+        context = [kind.alias("item_kind"), *[nearest(segment, place).alias(segment) for segment in _SEGMENTS]]
+        return F.when(kind.isNotNull(), F.transform(values, lambda value: F.struct(value.alias("value"), *context)))
+
+    carried = [*messages.drop("body").columns, "delimiters"]
+    items = F.flatten(F.array_compact(F.transform("segments", items_of)))
+    return (
+        messages.withColumns({"delimiters": F.substring("body", 4, 5), "segments": segments})
+        .withColumns({f"{name}_places": places_of(name) for name in _SEGMENTS})
+        .select(*carried, F.posexplode_outer(items).alias("index", "item"))
+        .select(*carried, (F.col("index") + 1).alias("item_no"), "item.*")
     )
-    return items.select(
-        *[name for name in messages.columns if name != "body"],
-        F.when(item.isNotNull(), kind).alias("item_kind"),
-        (F.col("index") + 1).alias("item_no"),
-        _read_time("time").alias("event_time"),
-        *[_unescape(_unless_empty(name)).alias(name) for name in ("patient_id", "facility", *of_item)],
-    )
-
-
-def _delimiter(letter: str) -> Column:
-    return F.substring("delimiters", _DELIMITER_PLACES[letter], 1)
 
 
-def _part(segment: Column, field: int, component: int = 1) -> Column:
-    """A component of a field's first repetition; empty if absent."""
-    for letter, place in (("F", field + 1), ("R", 1), ("S", component)):
-        segment = _piece(segment, _delimiter(letter), place)
-    return segment
+def _field(segment: str, number: int) -> Column:
+    """In MSH the field separator is itself field 1, so the others sit one place earlier."""
+    return F.get(segment, number - (segment == "MSH"))
 
 
-def _piece(text: Column, delimiter: Column, place: int) -> Column:
-    """Like ``split_part``, but without splitting the whole text by a pattern."""
-    padded = F.concat(text, F.repeat(delimiter, place))
-    head = F.call_function("substring_index", padded, delimiter, F.lit(place))
-    return F.call_function("substring_index", head, delimiter, F.lit(-1))
+def _first_part(field: Column) -> Column:
+    """The text up to the first separator; null if that is empty."""
+    return F.regexp_substr(field, F.lit(f"^[^{_COMPONENT}{_REPETITION}{_SUBCOMPONENT}]+"))
 
 
-def _unless_empty(name: str) -> Column:
-    return F.when(F.col(name) != "", F.col(name))
+def _unescape(name: str) -> Column:
+    """Splitting at the escape character leaves the escape letters at the odd places. Unknown ones stay as sent."""
+    escape = F.substring("delimiters", _ESCAPE_LETTERS.index("E") + 1, 1)
 
+    def decode(piece: Column, place: Column) -> Column:
+        declared = F.substring("delimiters", F.position(piece, F.lit(_ESCAPE_LETTERS)), 1)
+        meaning = F.when(piece.rlike(f"^[{_ESCAPE_LETTERS}]$"), declared).otherwise(F.concat(escape, piece, escape))
+        return F.when(place % 2 == 0, piece).otherwise(meaning)
 
-def _unescape(text: Column) -> Column:
-    """Splitting at the escape character leaves the escape letters at the odd places."""
-    escape = _delimiter("E")
-    meanings = F.create_map(*[part for letter in _DELIMITER_PLACES for part in (F.lit(letter), _delimiter(letter))])
-    pieces = F.split(text, F.concat(F.lit("\\"), escape))
-    decoded = F.transform(pieces, lambda piece, place: F.when(place % 2 == 0, piece).otherwise(meanings[piece]))
-    return F.when(text.contains(escape), F.array_join(decoded, "", " ")).otherwise(text)
+    text = F.col(name)
+    return F.when(text.contains(_ESCAPE), F.array_join(F.transform(F.split(text, _ESCAPE), decode), "")).otherwise(text)
 
 
 def _read_time(name: str) -> Column:

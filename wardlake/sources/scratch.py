@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts lineage and shows Spark their true size, so that it broadcasts them only if they
     are small enough.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession))
+    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
 
 
 def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -50,9 +51,26 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
 def temporary_pins(spark: SparkSession) -> Iterator[Pin]:
     """A ``pin`` for results that are not needed after the ``with`` block."""
     with temporary_folder(spark) as folder:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid4().hex}")
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def pins_its_steps(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make the keyword ``pin`` optional for a function whose first argument is a DataFrame.
+
+    A caller that passes its own ``pin`` gets a lazy result. Otherwise the steps are pinned only
+    while the function runs, and nothing but its result outlives it.
+    """
+
+    @wraps(build)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        if "pin" in options:
+            return build(rows, *arguments, **options)
+        with temporary_pins(rows.sparkSession) as hold:
+            return pin(build(rows, *arguments, **options, pin=hold))
+
+    return run
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,25 +1,24 @@
-"""Parquet tables that are replaced by writing first and publishing afterwards.
+"""Tables as plain Parquet folders, which any Parquet reader can open and any tool may have written.
 
-Overwriting a Parquet folder destroys it if the job stops halfway or is reading that same folder.
-So every write goes to a new ``load-*`` folder, and only then a small file in ``_versions`` lists
-the folders that now make up the table::
+Overwriting a folder destroys the table if the job stops halfway or is reading that same folder. So
+Spark writes the new files beside the table, and only when they are complete do they change places
+with the files that they replace::
 
-    encounters/load-1-3f2a/event_date=2025-03-01/part-*.parquet
-    encounters/load-2-91bc/event_date=2025-03-02/part-*.parquet
-    encounters/_versions/0000000002.json
+    silver/encounters/event_date=2025-03-01/part-*.parquet    the table, and nothing else
+    silver/_loads/encounters/pending/new/...                  finished files on their way in
+    silver/_loads/encounters/<load>/old/...                   the files that this load replaced
 
-Readers see the old table or the new one, never a mixture. A table has one writer at a time.
-Nothing is deleted here; ``superseded_folders`` names what a retention job may expire.
+The next job completes an exchange that was stopped. Replaced files are kept, never deleted, and
+are not needed to read the table. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from datetime import datetime, timezone
 from functools import cached_property
-from typing import NamedTuple
+from itertools import groupby
+from posixpath import basename, dirname, join
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -27,28 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.operators.relational import join_on_groups
+from wardlake.sources.batch_log import Batch
 from wardlake.sources.files import Files
 
 # A partition is named by its value as text, or by None for the null value.
 Partition = str | None
 
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_LOAD_NAME = re.compile(r"load-(?P<version>\d+)-\w+")
 
-
-class Position(NamedTuple):
-    """How far a table has followed a source: a stream's micro-batch or another table's version."""
-
-    source: str
-    number: int
-
-
-@dataclass(frozen=True)
-class _Listing:
-    schema: dict
-    partition_by: str | None
-    folders: list[str] = field(default_factory=list)
-    positions: dict[str, int] = field(default_factory=dict)
+# Spark writes no file for a partitioned table without rows, and readers could then not tell its columns.
+_PLACEHOLDER = "no-rows.parquet"
 
 
 class Table:
@@ -58,77 +46,90 @@ class Table:
         self, spark: SparkSession, path: str, partition_by: str | None = None, small_partitions: bool = False
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.small_partitions = small_partitions
-        self._last_seen = 0
-        self._listed: dict[int, DataFrame] = {}
+        self._loads = join(dirname(self.path), "_loads", basename(self.path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, partitioned as it was written."""
-        return cls(spark, path, cls(spark, path)._listing().partition_by)
-
-    def version(self) -> int:
-        """How many times the table has been published; 0 if it does not exist."""
-        if not self._last_seen:
-            names = self._files.names_in(f"{self.path}/_versions")
-            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
-        # Probing onwards spares a long-running stream from listing all its versions again and again.
-        while self._files.exists(self._listing_path(self._last_seen + 1)):
-            self._last_seen += 1
-        return self._last_seen
-
-    def read(self, partitions: Collection[Partition] | None = None, version: int | None = None) -> DataFrame:
-        """The rows now or at ``version``, which later writes do not disturb. Other partitions are not listed."""
-        version = version or self.version()
-        if partitions is not None:
-            return self._read(version, partitions)
-        # A version never changes, so the jobs of one run can share the listing of its files.
-        if version not in self._listed:
-            self._listed = {version: self._read(version)}
-        return self._listed[version]
+        """An existing table, partitioned as its folder names say."""
+        columns = [name.partition("=")[0] for name in Files(spark, path).names_in(path) if "=" in name]
+        return cls(spark, path, columns[0] if columns else None)
+
+    def exists(self) -> bool:
+        return self._files.holds_data(self.path)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows, until the table is next changed. Other partitions than those named are not listed."""
+        return self.read_files([""] if partitions is None else self._folders_of(partitions))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows in these files or folders of the table."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[join(self.path, name) for name in files]).select(*self.schema.names)
 
     def create(self, schema: StructType) -> Table:
-        """Publish an empty table unless there is one already."""
-        if not self.version():
-            self._publish(1, _Listing(schema.jsonValue(), self.partition_by))
+        """Make an empty table unless there is one already."""
+        if not self.resume().exists():
+            with self._files.temporary_folder(self._loads) as draft:
+                self._write_placeholder(schema, draft, self.path)
+            self.schema = schema
         return self
 
-    def replace(self, rows: DataFrame, position: Position | None = None, arranged: bool = False) -> Table:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> Table:
         """Make ``rows`` the whole table. They may be computed from the table itself.
 
         Rows that are already ``arranged`` with few partitions per task are not shuffled again.
         """
-        version = self.version()
-        folders = self._write(version + 1, rows if arranged else self._spread(rows))
-        self._publish(version + 1, _Listing(rows.schema.jsonValue(), self.partition_by, folders, _marks(position)))
+        self.resume()._load(self._files.names_in(self.path), rows if arranged else self._spread(rows), batch)
+        self.schema = rows.schema
         return self
 
-    def append(self, rows: DataFrame, position: Position | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` and leave all stored files as they are."""
-        self.rewrite((), rows, position)
+        self.resume().rewrite((), rows, batch)
 
     def rewrite(
         self,
         partitions: Collection[Partition],
         rows: DataFrame,
-        position: Position | None = None,
+        batch: Batch | None = None,
         arranged: bool = False,
         rows_per_file: int | None = None,
     ) -> None:
-        """Drop ``partitions`` and add ``rows`` in one step. Rows of other partitions are appended."""
-        version = self.version()
-        listing = self._listing(version)
-        kept = [folder for folder in listing.folders if _partition(folder) not in partitions]
-        aligned = rows.select(*StructType.fromJson(listing.schema).names)
-        added = self._write(version + 1, aligned if arranged else self._spread(aligned), rows_per_file)
-        positions = listing.positions | _marks(position)
-        self._publish(version + 1, _Listing(listing.schema, self.partition_by, kept + added, positions))
+        """Put ``rows`` in the place of ``partitions``. Rows of other partitions are appended."""
+        aligned = rows.select(*self.schema.names)
+        self._load(self._folders_of(partitions), aligned if arranged else self._spread(aligned), batch, rows_per_file)
+
+    def rewrite_files(self, files: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put ``rows`` in the place of ``files``. A partition that is left without files disappears."""
+        replaced = []
+        for folder, group in groupby(sorted(files), dirname):
+            inside = list(group)
+            is_whole = folder and len(inside) == len(self._files.names_in(join(self.path, folder)))
+            replaced += [folder] if is_whole else inside
+        self._load(replaced, self._spread(rows.select(*self.schema.names)), batch)
+
+    def resume(self) -> Table:
+        """Complete an exchange of files that was stopped. A job that changes the table does this before reading it."""
+        pending = join(self._loads, "pending")
+        if self._files.exists(pending):
+            load, *replaced = self._files.read_text(join(pending, "replaces")).split("\n")
+            for name in replaced:
+                if not self._files.exists(join(pending, "old", name)):
+                    self._files.publish(join(self.path, name), join(pending, "old", name))
+            self._files.merge_into(join(pending, "new"), self.path)
+            self._files.publish(pending, join(self._loads, load))
+        return self
+
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a micro-batch has been loaded already, as it may have been when it is replayed."""
+        return self.resume()._files.exists(join(self._loads, str(batch)))
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return set(map(_partition, self._listing().folders))
+        return {_partition(name) for name in self._files.names_in(self.path) if "=" in name}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions to which ``rows`` belong."""
@@ -141,42 +142,38 @@ class Table:
         named = value.isin([name for name in partitions if name is not None])
         return named | value.isNull() if None in partitions else named
 
-    def changed_since(self, version: int) -> set[Partition]:
-        """The partitions that were written or dropped after ``version``."""
-        return set(map(_partition, {*self._listing(version).folders} ^ {*self._listing().folders}))
-
-    def position_in(self, source: str) -> int | None:
-        """The last position in ``source`` that was published together with its rows."""
-        return self._listing().positions.get(source) if self.version() else None
-
-    def has_reached(self, position: Position) -> bool:
-        """Whether the table already reflects ``position``, as it does when a micro-batch is replayed."""
-        reached = self.position_in(position.source)
-        return reached is not None and reached >= position.number
+    def files(self, partitions: Collection[Partition] | None = None) -> set[str]:
+        """The data files, named from the table's folder."""
+        return set(map(self._relative, self.read(partitions).inputFiles()))
 
-    def current_folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table, for readers outside this library."""
-        return [f"{self.path}/{folder}" for folder in sorted(self._listing().folders)]
-
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that neither the last ``keep_versions`` nor a running write can use."""
-        oldest = max(1, self.version() - keep_versions + 1)
-        loads = filter(None, map(_LOAD_NAME.fullmatch, self._files.names_in(self.path)))
-        stored = {folder for load in loads if int(load["version"]) <= oldest for folder in self._folders_of(load[0])}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - {*self._listing(oldest).folders})]
+    def files_holding(self, keys: DataFrame, partitions: Collection[Partition] | None = None) -> set[str]:
+        """The files with a row that equals one of ``keys`` in its columns. No other column is read."""
+        if partitions is not None and not self._folders_of(partitions):
+            return set()
+        stored = self.read(partitions).select(*keys.columns, "_metadata.file_path")
+        holders = join_on_groups(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
+        return {self._relative(address) for (address,) in holders.collect()}
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
-    def _read(self, version: int, partitions: Collection[Partition] | None = None) -> DataFrame:
-        listing = self._listing(version)
-        schema = StructType.fromJson(listing.schema)
-        folders = [f for f in listing.folders if partitions is None or _partition(f) in partitions]
-        reader = self.spark.read.schema(schema)
-        if self.partition_by:
-            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns as this object last wrote them, or else as Spark finds them."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        found = self.spark.read.parquet(self.path)
+        # The name of the null partition alone does not tell that the column is a date.
+        untyped = [name for name, kind in found.dtypes if kind == "void"]
+        return found.withColumns({name: F.col(name).cast("date") for name in untyped}).schema
+
+    def _relative(self, address: str) -> str:
+        return unquote("/".join(address.split("/")[-2 if self.partition_by else -1 :]))
+
+    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        names = self._files.names_in(self.path) if partitions else []
+        return [name for name in names if "=" in name and _partition(name) in partitions]
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that tasks do not each write a file per date."""
@@ -187,34 +184,30 @@ class Table:
         # Unlike a plain repartition, a rebalance lets Spark split an oversized date over many tasks.
         return rows.hint("rebalance", self.partition_by)
 
-    def _write(self, version: int, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
-        load = f"load-{version}-{uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-        writer.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
-        return self._folders_of(load)
-
-    def _folders_of(self, load: str) -> list[str]:
-        if not self.partition_by:
-            return [load]
-        return [f"{load}/{name}" for name in self._files.names_in(f"{self.path}/{load}")]
-
-    def _listing(self, version: int | None = None) -> _Listing:
-        version = version or self.version()
-        if not version:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return _Listing(**json.loads(self._files.read_text(self._listing_path(version))))
-
-    def _publish(self, version: int, listing: _Listing) -> None:
-        self._files.write_text(self._listing_path(version), json.dumps(asdict(listing)))
-
-    def _listing_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}.json"
+    def _load(
+        self, replaced: list[str], rows: DataFrame, batch: Batch | None, rows_per_file: int | None = None
+    ) -> None:
+        files = self._files
+        load = str(batch) if batch else f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        with files.temporary_folder(self._loads) as draft:
+            new = join(draft, "new")
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+            writer.parquet(new, partitionBy=self.partition_by)
+            if files.holds_data(new):
+                if files.exists(join(self.path, _PLACEHOLDER)):
+                    replaced = sorted({*replaced, _PLACEHOLDER})
+            elif set(files.names_in(self.path)) <= set(replaced):
+                self._write_placeholder(rows.schema, draft, new)
+            files.write_text(join(draft, "replaces"), "\n".join([load, *replaced]))
+            files.publish(draft, join(self._loads, "pending"))
+        self.resume()
+
+    def _write_placeholder(self, schema: StructType, draft: str, folder: str) -> None:
+        blank = join(draft, "blank")
+        self.spark.read.schema(schema).parquet().write.parquet(blank)
+        self._files.publish(join(blank, self._files.names_in(blank)[0]), join(folder, _PLACEHOLDER))
 
 
 def _partition(folder: str) -> Partition:
     value = folder.partition("=")[2]
-    return None if value in ("", _NULL_FOLDER_VALUE) else unquote(value)
-
-
-def _marks(position: Position | None) -> dict[str, int]:
-    return {position.source: position.number} if position else {}
+    return None if value == _NULL_FOLDER_VALUE else unquote(value)

@@ -70,11 +70,12 @@ def _track_spells(
     checkpoint: str,
     **trigger: Trigger,
 ) -> StreamingQuery:
-    """Spells are stored by their last date, and only dates that a micro-batch can reach are rewritten."""
+    """Spells are stored by their last date. A micro-batch merges only its own keys' spells, on dates it can reach."""
     last_date = {"last_date": utc_date("last_time")}
     return maintain_summary(
         events,
         table,
+        [key],
         summarise=lambda rows: spell_pieces(rows, [key], time, gap, counts).withColumns(last_date),
         merge=lambda stored, fresh: merge_spells(stored.unionByName(fresh), [key], gap, counts).withColumns(last_date),
         affected=lambda fresh: _dates_within_reach(table, fresh, gap),

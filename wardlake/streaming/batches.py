@@ -1,9 +1,8 @@
 """Running a job on each micro-batch so that a restart neither loses nor doubles its effect.
 
-Most jobs here must count a message however late it comes, so a watermark could never release
-their state. They keep it in stored tables instead of the state store and rewrite only the
-partitions that a micro-batch affects. A table is published together with the micro-batch's
-number, which makes a replayed micro-batch recognisable.
+Jobs here count a message however late it comes, so none has a watermark. What a job must remember
+per key lies in Spark's state store, or in its own table where a key's date tells where to look. A
+table's load is named after the micro-batch, which makes a replayed one recognisable.
 
 Every job takes ``**trigger`` as ``DataStreamWriter.trigger`` does, such as ``availableNow=True``
 or ``processingTime="30 seconds"``.
@@ -11,65 +10,91 @@ or ``processingTime="30 seconds"``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager, nullcontext
+import sys
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.times import utc_date
-from wardlake.sources.tables import Partition, Position, Table
+from wardlake.operators.relational import join_on_groups
+from wardlake.operators.upsert import with_keys_replaced
+from wardlake.sources.batch_log import Batch
+from wardlake.sources.scratch import temporary_pins
+from wardlake.sources.tables import Partition, Table
 
 Trigger = str | bool
 
+READY_SUFFIX = ".ready"
+
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Position], None],
-    checkpoint: str,
-    cache: bool = True,
-    **trigger: Trigger,
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, **trigger: Trigger
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch's new or updated rows, saving progress in ``checkpoint``.
 
-    Turn ``cache`` off for a handler that reads the rows only once.
+    If the stream has state, ``handle`` must read all rows exactly once, also those of a replay.
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with _cached(rows) if cache else nullcontext():
-            handle(rows, Position(stream_id, batch_id))
+        handle(rows, Batch(stream_id, batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def for_each_delivery(
+    spark: SparkSession, inbox: str, handle: Callable[[str, Batch], None], checkpoint: str, **trigger: Trigger
+) -> StreamingQuery:
+    """Call ``handle`` with the path of one whole delivery per micro-batch, oldest first, however many are waiting.
+
+    A delivery is one file ``NAME.json``, or a folder ``NAME`` of any number of files. A folder is
+    complete once its sender has put a file ``NAME.ready`` beside it, which must not be empty.
+    """
+    announcements = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFilesPerTrigger", 1)
+        .load(f"{inbox}/*{{.json,{READY_SUFFIX}}}")
+    )
+
+    def run(files: DataFrame, batch: Batch) -> None:
+        for (path,) in files.collect():
+            handle(path.removesuffix(READY_SUFFIX), batch)
+
+    return for_each_batch(announcements.select("path"), run, checkpoint, **trigger)
+
+
 def maintain_summary(
     stream: DataFrame,
     table: Table,
+    keys: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     checkpoint: str,
     affected: Callable[[DataFrame], Collection[Partition]] | None = None,
     **trigger: Trigger,
 ) -> StreamingQuery:
-    """Keep a mergeable summary current.
+    """Keep a mergeable summary current, recomputing only the ``keys`` that a micro-batch brings.
 
-    Each micro-batch is summarised, and ``merge(stored, fresh)`` replaces the stored partitions
-    that are ``affected`` by it: at least, and by default, those in which the fresh summary has rows.
+    Each micro-batch is summarised, and ``merge(stored, fresh)`` replaces those keys' stored rows in the
+    partitions that are ``affected``: at least, and by default, those in which the fresh summary has rows.
     """
     table.create(summarise(stream).schema)
 
-    def fold(rows: DataFrame, batch: Position) -> None:
-        with _cached(summarise(rows)) as fresh:
-            # Evaluated even for a replay: a stateful operator upstream saves its state only when read.
-            partitions = (affected or table.partitions_of)(fresh)
-            if partitions and not table.has_reached(batch):
-                table.rewrite(partitions, merge(table.read(partitions), fresh), batch)
+    def fold(rows: DataFrame, batch: Batch) -> None:
+        with temporary_pins(table.spark) as pin:
+            fresh = pin(summarise(rows))
+            if not table.has_batch(batch) and (partitions := (affected or table.partitions_of)(fresh)):
+                touched = fresh.select(*keys)
+                stored = join_on_groups(table.read(partitions), touched, keys, "left_semi")
+                with_keys_replaced(table, touched, merge(stored, fresh), partitions).store(batch)
 
-    return for_each_batch(stream, fold, checkpoint, cache=False, **trigger)
+    return for_each_batch(stream, fold, checkpoint, **trigger)
 
 
 def dates_spanned(rows: DataFrame, first: Column, last: Column) -> set[str]:
@@ -79,8 +104,14 @@ def dates_spanned(rows: DataFrame, first: Column, last: Column) -> set[str]:
     return {date for (date,) in dates.collect()}
 
 
+def announce(batch: Batch, report: str) -> None:
+    """Tell the operator, on standard error, what a micro-batch brought."""
+    print(f"micro-batch {batch.number}: {report}", file=sys.stderr, flush=True)
+
+
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows at hand while several tables are written from them."""
     try:
         yield rows.persist()
     finally:

@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.clinical.messages import delivery_order, first_deliveries
+from wardlake.clinical.messages import delivery_precedence, identified_deliveries
 from wardlake.functions.text import is_filled
 from wardlake.functions.times import utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import stack
-from wardlake.operators.upsert import keep_best
-from wardlake.sources.batch_log import BATCH_COLUMNS
+from wardlake.operators.upsert import with_keys_replaced
+from wardlake.session import run_together
+from wardlake.sources.batch_log import BATCH_COLUMNS, Batch
 from wardlake.sources.broker import POSITION, with_decoded_fields
-from wardlake.sources.feeds import MESSAGE_FIELDS, MESSAGE_SCHEMA
-from wardlake.sources.tables import Position, Table
-from wardlake.streaming.batches import Trigger, for_each_batch
+from wardlake.sources.feeds import MESSAGE_FIELDS, read_messages
+from wardlake.sources.scratch import temporary_pins
+from wardlake.sources.tables import Table
+from wardlake.streaming.batches import Trigger, announce, cached, for_each_batch, for_each_delivery
+from wardlake.streaming.keyed import homes_of, improved_rows
+
+_TYPES_SHOWN = 20
 
 
-def land_messages(
-    spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int | None = 1, **trigger: Trigger
-) -> StreamingQuery:
-    """Append the JSON-lines messages in ``inbox`` to Bronze as sent, and record each micro-batch's counts.
+def land_messages(spark: SparkSession, inbox: str, root: str, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
+    """Append each JSON-lines delivery in ``inbox`` to Bronze as sent, and record and announce its counts.
 
-    A delivery is normally one file, and so is a micro-batch. With ``files_per_batch=None`` a
-    micro-batch takes whatever has arrived.
+    See ``for_each_delivery`` for the inbox. Lines that are not JSON objects are kept in the quarantine.
     """
     lake = Lakehouse(spark, root)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stamps = {"_ingested_at": F.current_timestamp(), "_source_file": F.col("_metadata.file_path")}
-
-    def land(messages: DataFrame, batch: Position) -> None:
-        lake.landed_messages.append(messages, batch)
-        lake.batch_counts.append(_counts_with_total(messages), batch)
-
-    return for_each_batch(reader.json(inbox).withColumns(stamps), land, checkpoint, **trigger)
+    is_broken = F.col("broken_line").isNotNull()
+
+    def land(path: str, batch: Batch) -> None:
+        delivery = F.lit(basename(path))
+        with cached(read_messages(spark, path)) as lines:
+            messages = lines.where(~is_broken)
+            outputs = {
+                lake.landed_messages: messages.withColumn("_ingested_at", F.current_timestamp()),
+                lake.broken_lines: lines.where(is_broken).withColumn("delivery", delivery),
+                lake.batch_counts: _counts_with_total(messages).withColumn("delivery", delivery),
+            }
+            run_together(spark, lambda log: log.append(outputs[log], batch), outputs)
+        counts = lake.batch_counts.read(batch).orderBy(F.desc("is_total"), F.desc("messages"), "message_type")
+        total, *by_type = counts.take(1 + _TYPES_SHOWN) or [None]
+        listed = ", ".join(f"{row.message_type} {row.messages}" for row in by_type)
+        announce(batch, f"{basename(path)} has {total.messages if total else 0} messages ({listed})")
+
+    return for_each_delivery(spark, inbox, land, checkpoint, **trigger)
 
 
 def counts_by_batch(lake: Lakehouse) -> DataFrame:
-    """The recorded ``messages`` of each micro-batch and type, with its ``batch_total`` and ``first_file``."""
+    """The recorded ``messages`` of each micro-batch and type, with its ``delivery`` and ``batch_total``."""
     counts, is_total = lake.batch_counts.read(), F.col("is_total")
-    totals = counts.where(is_total).select(*BATCH_COLUMNS, F.col("messages").alias("batch_total"), "first_file")
-    return counts.where(~is_total).drop("is_total", "first_file").join(totals, list(BATCH_COLUMNS))
+    totals = counts.where(is_total).select(*BATCH_COLUMNS, F.col("messages").alias("batch_total"))
+    return counts.where(~is_total).drop("is_total").join(totals, list(BATCH_COLUMNS))
 
 
 def land_broker_records(records: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
@@ -64,10 +76,11 @@ def land_broker_records(records: DataFrame, lake: Lakehouse, checkpoint: str, **
             lake.dead_letters: decoded.where(~is_ok).drop(*MESSAGE_FIELDS),
         }
 
-    def land(decoded: DataFrame, batch: Position) -> None:
-        dates = lake.broker_messages.partitions_of(decoded)
-        for table, rows in routed(decoded).items():
-            table.append(rows.distinct().join(table.read(dates), list(POSITION), "left_anti"), batch)
+    def land(decoded: DataFrame, batch: Batch) -> None:
+        with cached(decoded):
+            dates = lake.broker_messages.partitions_of(decoded)
+            for table, rows in routed(decoded).items():
+                table.append(rows.distinct().join(table.read(dates), list(POSITION), "left_anti"))
 
     stream = with_decoded_fields(records).withColumns(raw_bytes | stamps)
     for table, rows in routed(stream).items():
@@ -93,25 +106,24 @@ def broker_totals(lake: Lakehouse) -> DataFrame:
 def deduplicate_messages(messages: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
     """Keep each message id's first delivery in Silver, in whatever order deliveries are read.
 
-    Rows without an id cannot be deduplicated and go to a side table.
+    The state store knows which ids have been seen, so new ones are appended and repeats dropped without
+    reading Silver. Rows without an id cannot be deduplicated and go to a side table.
     """
+    deliveries = identified_deliveries(messages).withColumn("received_date", utc_date("received_at"))
+    table, has_id = lake.messages.create(deliveries.schema), is_filled("message_id")
 
-    def candidates(rows: DataFrame) -> DataFrame:
-        return first_deliveries(rows).withColumn("received_date", utc_date("received_at"))
-
-    def deduplicate(rows: DataFrame, batch: Position) -> None:
-        lake.messages_without_id.append(rows.where(~is_filled("message_id")), batch)
-        if not lake.messages.has_reached(batch):
-            keep_best(lake.messages, candidates(rows), "message_id", delivery_order(), batch)
+    def deduplicate(rows: DataFrame, batch: Batch) -> None:
+        with temporary_pins(lake.spark) as pin:
+            rows = pin(rows)
+            lake.messages_without_id.append(rows.where(~has_id), batch)
+            if not table.has_batch(batch):
+                firsts = rows.where(has_id).select(*deliveries.columns)
+                with_keys_replaced(table, firsts.select("message_id"), firsts, homes_of(rows, table)).store(batch)
 
-    lake.messages.create(candidates(messages).schema)
-    return for_each_batch(messages, deduplicate, checkpoint, **trigger)
+    improved = improved_rows(deliveries, "message_id", delivery_precedence(), "received_date")
+    return for_each_batch(stack([improved, messages.where(~has_id)]), deduplicate, checkpoint, **trigger)
 
 
 def _counts_with_total(messages: DataFrame) -> DataFrame:
-    by_file = messages.groupBy("message_type", "_source_file").count()
-    return by_file.rollup("message_type").agg(
-        (F.grouping("message_type") == 1).alias("is_total"),
-        F.sum("count").alias("messages"),
-        F.min("_source_file").alias("first_file"),
-    )
+    is_total = F.grouping("message_type") == 1
+    return messages.rollup("message_type").agg(is_total.alias("is_total"), F.count("*").alias("messages"))

@@ -1,22 +1,28 @@
-"""Live figures on the message stream itself: volume by event time and latency by arrival."""
+"""Live figures on the message stream itself: volume by event time, latency by arrival and health by delivery."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.clinical.messages import latency_seconds
 from wardlake.functions.times import parse_time, period_start, shifted, utc_date
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.relational import first_per_key
-from wardlake.streaming.batches import Trigger, maintain_summary
+from wardlake.monitoring.transport import null_checks
+from wardlake.sources.batch_log import Batch
+from wardlake.sources.feeds import read_messages
+from wardlake.streaming.batches import Trigger, announce, for_each_delivery, maintain_summary
 
 # Estimated percentiles are off by at most 1 / 1,000 of the group's rows in rank.
 _PERCENTILE_ACCURACY = 1_000
 
+_HOUR = timedelta(hours=1)
+_ALERTS_SHOWN = 20
+
 
 def count_messages(
     messages: DataFrame,
@@ -42,38 +48,47 @@ def count_messages(
     def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return stored.unionByName(fresh).groupBy(*group).sum("messages", "late_messages").toDF(*fresh.columns)
 
-    return maintain_summary(events, lake.message_volume, count, add, checkpoint, **trigger)
+    return maintain_summary(events, lake.message_volume, group, count, add, checkpoint, **trigger)
 
 
-def track_latency(
-    messages: DataFrame, lake: Lakehouse, checkpoint: str, max_disorder: str = "1 day", **trigger: Trigger
-) -> StreamingQuery:
-    """Estimate the median and 95th-percentile latency per facility and hour of arrival.
+def track_latency(messages: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
+    """Estimate the median and 95th-percentile latency per facility and hour of arrival, in any order of reading.
 
-    The state is one small sketch per facility and hour. Hours go by arrival, so a slow message is
-    never late here, and a watermark can release them. ``max_disorder`` is how far the reading of
-    one source partition may trail the others.
+    The state is one small mergeable sketch per facility and hour, however many messages there are.
     """
+    group = ("facility", "hour_start")
     percentiles = F.percentile_approx("latency", [0.5, 0.95], _PERCENTILE_ACCURACY)
     hourly = (
-        messages.select("facility", "received_at", latency_seconds().alias("latency"))
+        messages.withColumns({"hour_start": period_start("received_at", _HOUR), "latency": latency_seconds()})
         .where(F.col("latency").isNotNull())
-        .withWatermark("received_at", max_disorder)
-        .groupBy("facility", F.window("received_at", "1 hour"))
-        .agg(F.count("*").alias("measured"), percentiles.alias("percentiles"))
+        .groupBy(*group)
+        .agg(F.count("*").alias("measured"), percentiles[0].alias("p50_seconds"), percentiles[1].alias("p95_seconds"))
+    )
+    return maintain_summary(
+        hourly,
+        lake.message_latency,
+        group,
+        summarise=lambda updated: updated.withColumn("hour_date", utc_date("hour_start")),
+        merge=lambda stored, fresh: fresh,
+        checkpoint=checkpoint,
+        **trigger,
     )
 
-    def as_rows(updated: DataFrame) -> DataFrame:
-        return updated.select(
-            "facility",
-            F.col("window.start").alias("hour_start"),
-            "measured",
-            F.col("percentiles")[0].alias("p50_seconds"),
-            F.col("percentiles")[1].alias("p95_seconds"),
-            utc_date("window.start").alias("hour_date"),
-        )
 
-    def keep_newest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(fresh), ["facility", "hour_start"], [F.desc("measured")])
+def check_deliveries(spark: SparkSession, inbox: str, root: str, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
+    """Store and announce the null checks of each JSON-lines delivery, as a whole and by facility.
 
-    return maintain_summary(hourly, lake.message_latency, as_rows, keep_newest, checkpoint, **trigger)
+    See ``for_each_delivery`` for the inbox. A broken line counts as a message whose fields are null.
+    """
+    log = Lakehouse(spark, root).delivery_checks
+
+    def check(path: str, batch: Batch) -> None:
+        log.append(null_checks(read_messages(spark, path)).withColumn("delivery", F.lit(basename(path))), batch)
+        checks, is_alert = log.read(batch), F.col("status") == "ALERT"
+        whole = checks.where(F.col("scope") == "delivery").first()
+        shown = checks.where(is_alert).orderBy("scope", F.desc("null_count"), "facility").take(_ALERTS_SHOWN)
+        alerts = [f"{row.column_name} {row.null_rate:.1%} null in {row.facility or row.scope}" for row in shown]
+        total = f"{whole.messages} messages, {whole.verdict}" if whole else "no messages"
+        announce(batch, "; ".join([f"{basename(path)} has {total}", *alerts]))
+
+    return for_each_delivery(spark, inbox, check, checkpoint, **trigger)

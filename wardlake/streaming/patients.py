@@ -12,44 +12,46 @@ from wardlake.clinical.messages import ORDER, RESULT, patient_events
 from wardlake.functions.times import seconds_between, shifted, utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.asof import nearest_in_time
-from wardlake.operators.relational import stack
+from wardlake.operators.relational import first_per_key, join_on_groups, nulls_last, stack
+from wardlake.operators.upsert import with_keys_replaced
+from wardlake.sources.batch_log import Batch
 from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Position
-from wardlake.streaming.batches import Trigger, dates_spanned, for_each_batch, maintain_summary
+from wardlake.streaming.batches import Trigger, dates_spanned, for_each_batch
 
-_LAST_TEXTS = ("last_message_id", "last_message_type", "last_facility")
+_STATUS_TEXTS = ("message_id", "message_type", "facility")
 _ORDER_KEYS = ("patient_id", "facility")
 
 
 def track_status(
-    messages: DataFrame, lake: Lakehouse, checkpoint: str, buckets: int = 16, **trigger: Trigger
+    messages: DataFrame, lake: Lakehouse, checkpoint: str, compact_every: int = 100, **trigger: Trigger
 ) -> StreamingQuery:
-    """Upsert each patient's message count and latest message by event time.
+    """Upsert each patient's message count and latest message by event time. Read them with ``current_status``.
 
-    The table is split into ``buckets`` by patient, and only those that a micro-batch reaches are
-    rewritten. Their number must stay the same for the life of the table.
+    The figures are kept in the state store. A micro-batch appends only its own patients' new rows, and
+    every ``compact_every`` micro-batches the rows that these have superseded are dropped.
     """
-    latest = ("last_event_time", *_LAST_TEXTS)
-    nulls_last = [part for name in _LAST_TEXTS for part in (F.col(name).isNull(), F.col(name))]
-    precedence = F.struct(-F.unix_micros("last_event_time"), *nulls_last)
+    latest = F.struct(*[F.col(name).alias(f"last_{name}") for name in ("event_time", *_STATUS_TEXTS)])
+    precedence = nulls_last(-F.unix_micros("event_time"), *map(F.col, _STATUS_TEXTS))
+    statuses = (
+        patient_events(messages)
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("messages"), F.min_by(latest, precedence).alias("latest"))
+        .select("patient_id", "messages", "latest.*")
+    )
+    table = lake.patient_status.create(statuses.schema)
 
-    def as_status(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "patient_id",
-            F.pmod(F.xxhash64("patient_id"), F.lit(buckets)).alias("bucket"),
-            F.lit(1).cast("bigint").alias("messages"),
-            *[F.col(name.removeprefix("last_")).alias(name) for name in latest],
-        )
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        # A replay appends the same rows again, which changes no patient's current one.
+        table.append(changed)
+        if (batch.number + 1) % compact_every == 0:
+            table.replace(current_status(lake))
 
-    def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(fresh)
-            .groupBy("patient_id", "bucket")
-            .agg(F.sum("messages").alias("messages"), F.min_by(F.struct(*latest), precedence).alias("latest"))
-            .select("patient_id", "bucket", "messages", "latest.*")
-        )
+    return for_each_batch(statuses, upsert, checkpoint, **trigger)
 
-    return maintain_summary(patient_events(messages), lake.patient_status, as_status, merge, checkpoint, **trigger)
+
+def current_status(lake: Lakehouse) -> DataFrame:
+    """One row per patient: of those stored, the one that has counted the most messages."""
+    return first_per_key(lake.patient_status.read(), ["patient_id"], [F.desc("messages")])
 
 
 def match_orders(
@@ -57,8 +59,8 @@ def match_orders(
 ) -> StreamingQuery:
     """Give each order the patient's next result at that facility, if one follows ``within`` reach.
 
-    Either may arrive first and however late. A micro-batch rematches only the dates on which it
-    brings an order or can answer one.
+    Either may arrive first and however late. A micro-batch rematches only its own patients, on the
+    dates on which it brings an order or can answer one, and stores only the orders that are new or differ.
     """
     orders, results = lake.order_results, lake.results
     kind, time, date = F.col("message_type"), F.col("event_time"), F.col("event_date")
@@ -66,23 +68,30 @@ def match_orders(
     def of_kind(rows: DataFrame, wanted: str) -> DataFrame:
         return rows.where(kind == wanted).select(*_ORDER_KEYS, time, date)
 
-    def match(rows: DataFrame, batch: Position) -> None:
-        if not results.has_reached(batch):
-            results.append(of_kind(rows, RESULT).distinct(), batch)
-        if orders.has_reached(batch):
+    def match(arrived: DataFrame, batch: Batch) -> None:
+        if orders.has_batch(batch):
             return
-        dates = dates_spanned(rows, F.when(kind == RESULT, shifted(time, -within)).otherwise(time), time)
-        placed = stack([orders.read(dates), of_kind(rows, ORDER)])
-        answers = results.read(dates_spanned(placed, time, shifted(time, within))).drop("event_date")
-        columns = {"event_date": utc_date(time), "result_time": F.col("match.event_time")}
         with temporary_pins(lake.spark) as pin:
-            matched = nearest_in_time(placed, answers, _ORDER_KEYS, "event_time", "following", within, pin)
-            orders.rewrite(dates, matched.withColumns(columns).drop("match"), batch)
+            rows = pin(arrived)
+            if not results.has_batch(batch):
+                results.append(of_kind(rows, RESULT).distinct(), batch)
+
+            def of_these_patients(stored: DataFrame) -> DataFrame:
+                return join_on_groups(stored, rows.select(*_ORDER_KEYS).distinct(), _ORDER_KEYS, "left_semi")
+
+            dates = dates_spanned(rows, F.when(kind == RESULT, shifted(time, -within)).otherwise(time), time)
+            known = pin(of_these_patients(orders.read(dates)))
+            placed = stack([known, of_kind(rows, ORDER)])
+            answers = of_these_patients(results.read(dates_spanned(placed, time, shifted(time, within))))
+            matched = nearest_in_time(placed, answers.drop(date), _ORDER_KEYS, "event_time", "following", within, pin)
+            columns = {"event_date": utc_date(time), "result_time": F.col("match.event_time")}
+            changed = pin(matched.withColumns(columns).select(*known.columns).subtract(known))
+            with_keys_replaced(orders, changed.select(*_ORDER_KEYS, time), changed, dates).store(batch)
 
     events = patient_events(messages).where(kind.isin(ORDER, RESULT)).withColumn("event_date", utc_date(time))
     results.create(of_kind(events, RESULT).schema)
     orders.create(of_kind(events, ORDER).withColumn("result_time", time).schema)
-    return for_each_batch(events, match, checkpoint, **trigger)
+    return for_each_batch(events.select(*_ORDER_KEYS, kind, time, date), match, checkpoint, **trigger)
 
 
 def order_turnaround(lake: Lakehouse) -> DataFrame:

@@ -6,7 +6,8 @@ resumed from its checkpoint once on the way, so a replay also rehearses recovery
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.sources.files import Files
 from wardlake.sources.scratch import temporary_folder
+from wardlake.streaming.batches import READY_SUFFIX
 
 DELIVERIES = 3
 
@@ -31,44 +33,63 @@ def in_any_order(rows: DataFrame, deliveries: int = DELIVERIES) -> Column:
     return F.pmod(F.hash(*rows.columns), F.lit(deliveries))
 
 
-def delivery_number(file_path: Column | str) -> Column:
-    """The delivery to which a replayed file belonged."""
-    return F.regexp_extract(file_path, r"/delivery_(-?\d+)/[^/]*$", 1).cast("int")
+def delivery_number(delivery: Column | str) -> Column:
+    """The number in the name of a replayed delivery."""
+    return F.substring_index(delivery, "_", -1).cast("int")
 
 
 def replay(rows: DataFrame, delivery: Column, job: Callable[..., StreamingQuery], *arguments: object) -> None:
-    """Stream all ``rows`` through ``job(stream, *arguments, checkpoint)``, one micro-batch per ``delivery``."""
-
-    def start(inbox: str, checkpoint: str) -> StreamingQuery:
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-        return job(stream, *arguments, checkpoint)
-
-    replay_files(rows, delivery, "parquet", start)
+    """Stream all ``rows`` through ``job(stream, *arguments, checkpoint)``, one ``delivery`` after the other."""
+    with _Sender.staging(rows.withColumn("delivery", delivery), "parquet") as sender:
+        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(sender.inbox, recursiveFileLookup=True)
+        for numbers in sender.halves():
+            query = job(stream, *arguments, sender.checkpoint)
+            try:
+                for number in numbers:
+                    sender.send(number)
+                    query.processAllAvailable()
+                # A trigger that was already looking when the last delivery came may have missed it.
+                query.processAllAvailable()
+            finally:
+                query.stop()
 
 
-def replay_files(
-    rows: DataFrame,
-    delivery: Column,
-    file_format: str,
-    start: Callable[[str, str], StreamingQuery],
-    columns: Sequence[str] = ("*",),
+def replay_deliveries(
+    rows: DataFrame, columns: Sequence[str], delivery: Column, job: Callable[..., StreamingQuery], root: str
 ) -> None:
-    """``replay`` for a job that reads files itself: ``start(inbox, checkpoint)`` gets their ``columns``.
+    """Put ``columns`` as JSON lines in the inbox of ``job(spark, inbox, root, checkpoint)``.
 
-    A delivery is a folder of any number of files, written in parallel and moved into the inbox
-    at once. The next follows when the job has processed it.
+    Half of the deliveries are waiting at each of the two starts, so it is the job that keeps them apart.
     """
-    with temporary_folder(rows.sparkSession) as folder:
-        files, staged, inbox = Files(rows.sparkSession, folder), f"{folder}/staged", f"{folder}/inbox"
-        rows.select(*columns, delivery.alias("delivery")).write.save(staged, file_format, partitionBy="delivery")
-        numbers = sorted(int(name.removeprefix("delivery=")) for name in files.names_in(staged))
-        files.make_folder(inbox)
+    with _Sender.staging(rows.select(*columns, delivery.alias("delivery")), "json") as sender:
+        for numbers in sender.halves():
+            for number in numbers:
+                sender.files.write_text(f"{sender.send(number)}{READY_SUFFIX}", "ready")
+            job(rows.sparkSession, sender.inbox, root, sender.checkpoint, availableNow=True).awaitTermination()
+
+
+class _Sender:
+    """Deliveries are folders of any number of files, written in parallel and moved into the inbox whole."""
+
+    def __init__(self, files: Files, folder: str) -> None:
+        self.files = files
+        self.staged, self.inbox, self.checkpoint = f"{folder}/staged", f"{folder}/inbox", f"{folder}/checkpoint"
+
+    @classmethod
+    @contextmanager
+    def staging(cls, rows: DataFrame, file_format: str) -> Iterator[_Sender]:
+        with temporary_folder(rows.sparkSession) as folder:
+            sender = cls(Files(rows.sparkSession, folder), folder)
+            rows.write.save(sender.staged, file_format, partitionBy="delivery")
+            sender.files.make_folder(sender.inbox)
+            yield sender
+
+    def halves(self) -> tuple[list[int], list[int]]:
+        numbers = sorted(int(name.removeprefix("delivery=")) for name in self.files.names_in(self.staged))
         halfway = (len(numbers) + 1) // 2
-        for leg in (numbers[:halfway], numbers[halfway:]):
-            query = start(inbox, f"{folder}/checkpoint")
-            try:
-                for number in leg:
-                    files.publish(f"{staged}/delivery={number}", f"{inbox}/delivery_{number}")
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+        return numbers[:halfway], numbers[halfway:]
+
+    def send(self, number: int) -> str:
+        target = f"{self.inbox}/delivery_{number}"
+        self.files.publish(f"{self.staged}/delivery={number}", target)
+        return target

@@ -5,41 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.clinical.encounters import ENCOUNTER_CHANGES, clean
-from wardlake.clinical.volume import daily_volume
+from wardlake.clinical.encounters import ENCOUNTER_CHANGES, survivor_precedence, typed_changes, valid_versions
 from wardlake.layers import gold, silver
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.changes import changed_keys, decisive_changes
+from wardlake.operators.changes import replay_in_order
+from wardlake.operators.upsert import with_changes, with_keys_replaced
+from wardlake.sources.batch_log import Batch
 from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Position
 from wardlake.streaming.batches import Trigger, for_each_batch
+from wardlake.streaming.keyed import as_first_batch, deciding_changes, homes_of, improved_rows
 
 
 def replicate_changes(changes: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
     """Merge a change stream into the stored encounters; changes may come twice or out of order.
 
-    A ledger remembers the changes that can still decide a record. Each record that a micro-batch
-    names is settled again from all its ledger entries, so ``change_seq`` decides and not arrival:
-    a late insert revives no deleted record, and an early update waits for its insert.
+    Each record that a micro-batch names is settled again from the changes that can still decide it, so
+    ``change_seq`` decides and not arrival: a late insert revives no deleted record, and an early update
+    waits for its insert. The stored keys are read once, at the first start. From then on the stream
+    must be the only job that adds encounters or moves them to other dates.
     """
+    encounters = lake.encounters.resume()
+    stored_keys = as_first_batch(encounters, ["encounter_id", "event_date"], checkpoint)
 
-    def replicate(rows: DataFrame, batch: Position) -> None:
-        lake.change_ledger.append(decisive_changes(rows, ENCOUNTER_CHANGES), batch)
-        if not lake.encounters.has_reached(batch):
-            known = lake.change_ledger.read().join(changed_keys(rows, ENCOUNTER_CHANGES), "encounter_id", "left_semi")
-            with temporary_pins(lake.spark) as pin:
-                silver.replay_feed(lake, pin(known), batch)
+    def replicate(rows: DataFrame, batch: Batch) -> None:
+        with temporary_pins(lake.spark) as pin:
+            deciding = pin(rows)
+            if not encounters.has_batch(batch):
+                dates = homes_of(deciding, encounters)
+                with_changes(encounters, deciding, ENCOUNTER_CHANGES, replay_in_order, dates).store(batch)
 
-    return for_each_batch(changes, replicate, checkpoint, **trigger)
+    stream = deciding_changes(typed_changes(changes), stored_keys, ENCOUNTER_CHANGES, "event_date")
+    return for_each_batch(stream, replicate, checkpoint, **trigger)
 
 
 def maintain_daily_volume(raw: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
-    """Clean streaming encounters into Silver and recompute the dates of the daily table that change."""
+    """Clean streaming encounters into Silver and recompute the dates of the daily table that change.
 
-    def load(rows: DataFrame, batch: Position) -> None:
-        if not lake.encounters.has_reached(batch):
-            silver.upsert_encounters(lake, rows, batch)
-        gold.sync_daily_volume(lake)
-
-    lake.encounter_daily.create(daily_volume(clean(raw)).schema)
-    return for_each_batch(raw, load, checkpoint, cache=False, **trigger)
+    Encounters that Silver holds at the first start enter the first micro-batch, so the stream can take
+    over from nightly runs. From then on it must be the only job that adds or changes encounters.
+    """
+    arriving = valid_versions(raw)
+    encounters = lake.encounters.create(arriving.schema)
+    if not lake.encounter_daily.resume().exists():
+        gold.publish_daily_volume(lake)
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        with temporary_pins(lake.spark) as pin:
+            winners = pin(rows)
+            if not encounters.has_batch(batch):
+                dates = homes_of(winners, encounters) if batch.number else encounters.partitions()
+                revision = with_keys_replaced(encounters, winners.select("encounter_id"), winners.drop("_homes"), dates)
+                silver.store(lake, revision, [gold.follow_with_daily_volume], batch)
+
+    versions = arriving.unionByName(as_first_batch(encounters, arriving.columns, checkpoint))
+    stream = improved_rows(versions, "encounter_id", survivor_precedence(), "event_date")
+    return for_each_batch(stream, load, checkpoint, **trigger)

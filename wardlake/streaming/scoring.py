@@ -15,8 +15,9 @@ from wardlake.layers.lakehouse import Lakehouse
 from wardlake.models.deterioration import load_latest, with_probability
 from wardlake.operators.skew import join_lookup
 from wardlake.operators.throttle import throttle
+from wardlake.operators.upsert import with_keys_replaced
+from wardlake.sources.batch_log import Batch
 from wardlake.sources.scratch import temporary_pins
-from wardlake.sources.tables import Position
 from wardlake.streaming.batches import Trigger, dates_spanned, for_each_batch
 
 _ALERT = "patient_id string, alert_time timestamp, risk_score int, messages bigint, alert_date date"
@@ -28,7 +29,7 @@ def score_with_rules(
     """Store each message with its patient's risk from ``scored``. An unknown patient's is null, not LOW."""
     risks = scored.select("patient_id", "risk_score", "risk_tier", "alert")
 
-    def score(rows: DataFrame, batch: Position) -> None:
+    def score(rows: DataFrame, batch: Batch) -> None:
         lake.rule_scored_messages.append(join_lookup(rows, risks, ["patient_id"], "left"), batch)
 
     return for_each_batch(messages, score, checkpoint, **trigger)
@@ -43,7 +44,7 @@ def score_with_model(
     """
     model = load_latest(lake)
 
-    def score(rows: DataFrame, batch: Position) -> None:
+    def score(rows: DataFrame, batch: Batch) -> None:
         heard_of = profiles.join(rows.select("patient_id").distinct(), "patient_id", "left_semi")
         chances = with_probability(heard_of, model).select("patient_id", "probability")
         scored = join_lookup(rows, chances, ["patient_id"], "left")
@@ -62,8 +63,9 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Alert when a message arrives for a HIGH patient, unless an alert is less than ``quiet`` old.
 
-    Messages must be read in order of ``received_at``. Recent alerts re-enter the throttle as
-    arrivals that stand for all their messages, so each passes again and only its count grows.
+    Messages must be read in order of ``received_at``. The recent alerts of a micro-batch's own patients
+    re-enter the throttle as arrivals that stand for all their messages, so each passes again and only
+    its count grows.
     """
     alerts = lake.message_alerts.create(StructType.fromDDL(_ALERT))
     high_risk = scored.where(is_high()).select("patient_id", "risk_score")
@@ -77,18 +79,20 @@ def raise_alerts(
             utc_date("received_at").alias("alert_date"),
         )
 
-    def alert(rows: DataFrame, batch: Position) -> None:
-        if alerts.has_reached(batch):
+    def alert(rows: DataFrame, batch: Batch) -> None:
+        if alerts.has_batch(batch):
             return
-        dates = dates_spanned(rows, shifted("received_at", -quiet), F.col("received_at"))
         with temporary_pins(lake.spark) as pin:
-            events = pin(arrivals(rows).unionByName(alerts.read(dates)))
+            fresh = pin(arrivals(rows))
+            patients = fresh.select("patient_id").distinct()
+            dates = dates_spanned(fresh, shifted("alert_time", -quiet), F.col("alert_time"))
+            events = fresh.unionByName(pin(alerts.read(dates).join(patients, "patient_id", "left_semi")))
             raised = (
                 throttle(events, "patient_id", "alert_time", quiet, pin)
                 .groupBy("patient_id", "passed_at")
                 .agg(F.min_by("risk_score", "alert_time").alias("risk_score"), F.sum("messages").alias("messages"))
                 .withColumns({"alert_time": F.col("passed_at"), "alert_date": utc_date("passed_at")})
             )
-            alerts.rewrite(dates, raised.drop("passed_at"), batch)
+            with_keys_replaced(alerts, patients, raised.drop("passed_at"), dates).store(batch)
 
     return for_each_batch(messages.select("patient_id", "received_at"), alert, checkpoint, **trigger)
