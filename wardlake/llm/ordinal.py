@@ -16,6 +16,8 @@ from wardlake.llm.arrays import rows_of
 
 # Evidence that few features reach by chance. Up to it a weight stays 0, and at thrice it has half the widest prior.
 _CHANCE_EVIDENCE = 12.0
+_NEGLIGIBLE_WIDTH = 0.3
+_FITS = 3
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -43,19 +45,29 @@ def fit_ordinal(
     """The most probable model for rows of distinct feature numbers and their ``ratings``.
 
     Most words occur in a few texts only and could explain any rating. So each weight's Gaussian prior
-    is the narrower, the less its feature alone is linked with the grade.
+    is the narrower, the less its feature alone is linked with the grade. Each further fit then narrows
+    the priors of the weights that stayed small, and drops those that were not needed at all.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
-    weights = np.zeros(dimension, np.float32)
-    if len(grades) < 2:
-        return OrdinalModel(grades, np.empty(0), weights)
-
-    rows = rows_of(np.diff(offsets))
-    evidence = _evidence(features, rows, levels, dimension)
-    is_used = evidence > _CHANCE_EVIDENCE
-    rows, columns = rows[is_used[features]], (np.cumsum(is_used) - 1)[features[is_used[features]]]
-    widths = prior_width * (evidence[is_used] - _CHANCE_EVIDENCE) / (evidence[is_used] + _CHANCE_EVIDENCE)
-    cuts = len(grades) - 1
+    thresholds, weights = np.empty(0), np.zeros(dimension)
+    if len(grades) > 1:
+        rows = np.repeat(np.arange(len(levels), dtype=np.int32), np.diff(offsets))
+        evidence = _evidence(features, rows, levels, dimension)
+        widths = prior_width * (evidence - _CHANCE_EVIDENCE) / (evidence + _CHANCE_EVIDENCE)
+        for _ in range(_FITS):
+            is_used = widths > _NEGLIGIBLE_WIDTH
+            features, rows = features[is_used[features]], rows[is_used[features]]
+            columns, weights = (np.cumsum(is_used) - 1)[features], np.zeros(dimension)
+            thresholds, weights[is_used] = _most_probable(rows, columns, levels, widths[is_used])
+            widths = np.sqrt(np.abs(weights * widths))
+    return OrdinalModel(grades, thresholds, weights.astype(np.float32))
+
+
+def _most_probable(
+    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, widths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds and weights under priors of these ``widths``, for features at these rows and columns."""
+    cuts = levels.max()
     in_middle = np.bincount(levels)[1:-1]
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -73,8 +85,7 @@ def fit_ordinal(
         return loss + scaled @ scaled / 2, np.concatenate([onwards[:1], by_gap, by_weight])
 
     best = _minimize(loss_and_gradient, np.zeros(cuts + len(widths)))
-    weights[is_used] = best[cuts:] * widths
-    return OrdinalModel(grades, _thresholds(best[:cuts]), weights)
+    return _thresholds(best[:cuts]), best[cuts:] * widths
 
 
 def _thresholds(first_and_log_gaps: np.ndarray) -> np.ndarray:
@@ -91,7 +102,7 @@ def _evidence(features: np.ndarray, rows: np.ndarray, levels: np.ndarray, dimens
 
 
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 300
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 200
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     loss, gradient = objective(point)
@@ -112,6 +123,6 @@ def _minimize(
         if move @ (change := trial[1] - gradient) > 1e-12:
             history.append((move, change))
         point, gain, (loss, gradient) = point + move, loss - trial[0], trial
-        if gain < 1e-6 * loss:
+        if gain < 1e-5 * loss:
             break
     return point

@@ -1,8 +1,8 @@
 """Grading documents with an ordinal regression on hashed text, and selecting the good ones.
 
-A text's features are its distinct words and, hashed into the same space, marks for its shape: how much
-of it is capitals, digits or symbols, and how much it repeats itself. The model is fitted on a bounded
-sample of rated documents and has a fixed size. Scoring reads every whole text and shuffles nothing.
+A text's features are its distinct words and stems and, hashed into the same space, marks for its shape:
+how much of it is capitals, digits or symbols, and how much it repeats itself. The model is fitted on a
+bounded sample of rated documents and has a fixed size. Scoring reads every whole text and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ JUNK, TOXIC, GOOD = 0, 1, 2
 _CHARACTER_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!#$%&*+/<=>@[\\]^_`{|}~", b".?", b"\n")
 _CLASS_TABLES = [bytes(byte in members for byte in range(256)) for members in _CHARACTER_CLASSES]
 
+# Stems let the inflected forms of a rare word share what is learnt about any of them.
+_STEM_BYTES = (4, 6)
+
 # A shape is a share between 0 and 1, and sets one mark for each of these levels that it exceeds.
 _SHAPE_LEVELS = np.array([0.005, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 
@@ -110,8 +113,9 @@ def hashed_features(texts: pa.Array, words: Words, dimension: int) -> tuple[np.n
         shapes.append(repeats / (words.counts + 5))
 
     marked, marks = np.nonzero((np.column_stack(shapes)[:, :, None] > _SHAPE_LEVELS).reshape(len(texts), -1))
-    hashes = np.concatenate([words.hashes, mix(marks.astype(np.uint64) + 1)]).view(np.int64)
-    keys = distinct(np.concatenate([words.text_of, marked]) << 32 | hashes & dimension - 1)
+    stems, stemmed = map(np.concatenate, zip(*map(words.stems, _STEM_BYTES)))
+    hashes = np.concatenate([words.hashes, stems, mix(marks.astype(np.uint64) + 1)]).view(np.int64)
+    keys = distinct(np.concatenate([words.text_of, words.text_of[stemmed], marked]) << 32 | hashes & dimension - 1)
     return keys & 0xFFFFFFFF, np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
 
 

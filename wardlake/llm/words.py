@@ -41,6 +41,11 @@ class Words:
         """The hashed words of one text."""
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the first ``size`` bytes of every longer word, and which word that is."""
+        long = np.flatnonzero(self._ends - self._starts > size)
+        return ~hash_spans(self._data, self._starts[long], self._starts[long] + size), long
+
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the first word of every run of ``size`` words within one text."""
         hashes = gram_hashes(self.hashes, size)
