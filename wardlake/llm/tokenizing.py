@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wardlake.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
+from wardlake.llm.arrays import binary_rows, flat_bytes, hash_spans, offsets_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
-# Every slice hashes the table of known fragments anew, so tokenizing takes larger slices than other kernels.
+# Every slice copies the table of known fragments, so tokenizing takes larger slices than other kernels.
 TOKENIZING_SLICE_BYTES = 3 * 2**20
 
-_MAX_KNOWN_BYTES = 16 * 2**20
-_FRAGMENTS_PER_CALL = 4096
+_MAX_KNOWN_BYTES = 20 * 2**20
+_FRAGMENTS_PER_CALL = 256
 
 # The normalisers and pre-tokenizers, as a tokenizer file states them, that always split at the end of a word.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -45,6 +46,19 @@ _WORDWISE_NORMALIZERS = (
 _MAY_PRECEDE_END_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
+class _Rows(NamedTuple):
+    values: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, rows: np.ndarray) -> _Rows:
+        starts = self.offsets[rows]
+        counts = self.offsets[1:][rows] - starts
+        return _Rows(self.values[ranges(starts, counts)], offsets_of(counts))
+
+    def extended(self, more: _Rows) -> _Rows:
+        return _Rows(np.append(self.values, more.values), np.append(self.offsets, len(self.values) + more.offsets[1:]))
+
+
 class Encoder:
     """Encodes texts without special tokens. The spelling of a special token in a text is ordinary text."""
 
@@ -64,30 +78,46 @@ class Encoder:
         is_cut = _word_ends(data) if self._wordwise else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        entries = self._look_up(binary_rows(data, cuts).view(pa.large_string()))
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
-        offsets = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        entries = self._look_up(data, cuts)
+        spelling, spelling_offsets = self._spellings.take(entries)
+        if np.array_equal(spelling_offsets, cuts) and np.array_equal(spelling, data):
+            ids, offsets = self._ids.take(entries)
+            offsets = offsets[np.searchsorted(cuts, text_offsets)]
+        else:
+            ids, offsets = self._tokenize(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, fragments: pa.Array) -> np.ndarray:
-        """Each fragment's entry in the table, which gains the unseen ones."""
-        if self._known.nbytes > _MAX_KNOWN_BYTES:
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The entry with each fragment's hash; the table gains the unseen ones. Hashes may collide."""
+        if len(self._spellings.values) > _MAX_KNOWN_BYTES:
             self._forget()
-        seen = len(self._known)
-        numbered = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        ids, counts = [self._ids], [self._counts]
-        for start in range(seen, len(numbered.dictionary), _FRAGMENTS_PER_CALL):
-            unseen = numbered.dictionary[start : start + _FRAGMENTS_PER_CALL].to_pylist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
-            counts.append(np.fromiter(map(len, encoded), np.int64))
-        self._known, self._ids, self._counts = numbered.dictionary, np.concatenate(ids), np.concatenate(counts)
-        return numbered.indices.to_numpy()[seen:].astype(np.int64)
+        hashes, numbers = np.unique(hash_spans(data, cuts[:-1], cuts[1:]), return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        places = np.searchsorted(self._hashes, hashes)
+        entries, unseen = self._entries[places], np.flatnonzero(self._hashes[places] != hashes)
+        entries[unseen] = len(self._entries) + np.arange(len(unseen))
+
+        fresh = _Rows(data, cuts).take(examples[unseen])
+        self._ids = self._ids.extended(self._tokenize(binary_rows(*fresh).view(pa.large_string())))
+        self._spellings = self._spellings.extended(fresh)
+        self._hashes = np.insert(self._hashes, places[unseen], hashes[unseen])
+        self._entries = np.insert(self._entries, places[unseen], entries[unseen])
+        return entries.astype(np.int64)[numbers]
+
+    def _tokenize(self, texts: pa.Array) -> _Rows:
+        ids, counts = array("I"), []
+        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
+            some = texts[start : start + _FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                counts.append(len(encoding))
+        return _Rows(np.array(ids, TOKEN_ID), offsets_of(np.array(counts, np.int64)))
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids, self._counts = np.empty(0, TOKEN_ID), np.empty(0, np.int64)
+        """Keep only one empty entry under the highest hash, at which every search can end."""
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._spellings, self._ids = (_Rows(np.empty(0, kind), np.zeros(2, np.int64)) for kind in (np.uint8, TOKEN_ID))
 
 
 _worker_encoder: dict[str, Encoder] = {}
