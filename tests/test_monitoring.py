@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of
 from wardlake.monitoring.availability import error_budget, monthly_availability
 from wardlake.monitoring.facilities import volume_anomalies
 from wardlake.monitoring.health import Expectations, check_table
+from wardlake.monitoring.scorecard import scorecard
 from wardlake.sources.feeds import ARCHIVE_SCHEMAS
 
 EXPECTED = Expectations(columns=("id", "day"), date_column="day", rarely_null=("id",))
@@ -75,3 +76,23 @@ def test_a_silent_day_is_low_and_the_limits_themselves_are_ok(spark):
         judged.where("day(event_date) = 29").select("facility", "status"),
         [("silent", "LOW"), ("half", "OK"), ("double", "OK"), ("surge", "HIGH")],
     )
+
+
+def test_the_scorecard_holds_each_figure_against_its_objective(spark):
+    """Latencies are 27 to 46 seconds, so the 19th of the 20 is just not under the target."""
+    sent = [*(f"2025-03-01 00:00:{second}" for second in range(14, 34)), "soon"]
+    arrivals = [(time, at("2025-03-01 00:01")) for time in sent]
+    messages = frame(spark, "event_time string, received_at timestamp", arrivals)
+    scored = frame(spark, "risk_tier string", [("HIGH",), ("HIGH",), ("LOW",)])
+    uptime = frame(spark, ARCHIVE_SCHEMAS["service_uptime"], [("a", DAY, 9999.0, 1e4), ("b", DAY, 1e4, 1e4)])
+    health = frame(spark, "status string", [("OK",), ("OK",), ("OK",), ("ALERT",), ("BREACHED",)])
+    assert_rows(
+        scorecard(messages, scored, uptime, health),
+        [
+            ("messages", 21.0, None, None),
+            ("p95_latency_seconds", 45.0, 45.0, "BREACHED"),
+            ("high_risk_patients", 2.0, None, None),
+            ("availability", 0.99995, 0.9999, "MET"),
+            ("checks_passed", 0.75, 1.0, "BREACHED"),
+        ],
+    )

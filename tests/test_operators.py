@@ -104,7 +104,11 @@ def test_components_follow_long_chains_stars_and_loops(spark):
 def test_every_similar_pair_is_found_once(spark, max_edits, crowded_above):
     random = Random(5)
     texts = ["".join(random.choices("ab𝒸", k=random.randint(1, 8))) for _ in range(160)]
-    texts += ["x" * length + ending for length in range(61, 67) for ending in ("", "y")]
+    texts += ["x" * length + ending for length in (*range(29, 37), *range(61, 67)) for ending in ("", "y")]
+    long = "".join(random.choices("abc", k=42))
+    for _ in range(60):
+        place, earlier = random.randrange(42), random.choice([long, long, texts[-1]])
+        texts.append(earlier[:place] + random.choice(["", "z"]) + earlier[place + random.randrange(2) :])
     records = [(id_, random.choice("AAB"), text) for id_, text in enumerate(texts)]
     distances = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(records, 2) if a[1] == b[1]]
     found = similar_pairs(frame(spark, "id int, block string, text string", records), max_edits, crowded_above)

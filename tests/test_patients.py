@@ -8,7 +8,7 @@ from tests.support import assert_rows, at, frame
 from wardlake.clinical.identity import resolve_people
 from wardlake.clinical.privacy import leaked_numbers, tag_lineage, view_for_role
 from wardlake.clinical.profiles import Facts, patient_profiles
-from wardlake.clinical.risk import RiskRules, with_risk
+from wardlake.clinical.risk import RiskRules, score_breakdown, with_risk
 from wardlake.sources.feeds import ARCHIVE_SCHEMAS, text_schema
 
 DEMOGRAPHICS = ARCHIVE_SCHEMAS["demographics"]
@@ -30,6 +30,19 @@ def test_a_profile_unites_a_patients_facts_and_is_zero_without_any(spark):
     )
 
 
+def test_a_score_is_explained_feature_by_feature(spark):
+    profile = frame(spark, f"patient_id string, {FEATURES}", [("P1", 5, 8, 29999.99, None)])
+    assert_rows(
+        score_breakdown(profile).drop("patient_id"),
+        [
+            ("total_encounters", 5.0, 15, 10.0),
+            ("facilities_visited", 8.0, 20, None),
+            ("total_claim_amount", 29999.99, 0, 30000.0),
+            ("total_labs", None, 0, None),
+        ],
+    )
+
+
 def test_every_band_and_tier_starts_at_its_bound(spark):
     points = [
         {None: 0, 4: 0, 5: 15, 9: 15, 10: 30},

@@ -83,6 +83,8 @@ def test_only_one_whole_json_object_is_a_good_payload(spark):
         b' {"a": "\\u00e9\\n"}\n': "é\n",
         b'{"a": 1, "a": 2}': "2",
         b'{"a": "x", "a": null}': None,
+        b'{"b": {"a": 2.5}, "a": 1748700000.50000000001}': "1748700000.50000000001",
+        b'{"a": "1.50"}': "1.50",
         b'{"a": {"b": [1, true]}}': '{"b":[1,true]}',
         b'{"A": "x", "b": {"a": "y"}}': None,
     }

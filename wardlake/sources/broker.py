@@ -52,7 +52,7 @@ def with_decoded_fields(records: DataFrame, fields: Sequence[str] = MESSAGE_FIEL
     return (
         records.withColumn("_parsed", F.from_json(sealed, schema, _STRICT_JSON))
         .withColumn("outcome", outcome)
-        .withColumns({name: F.when(F.col("outcome") == "ok", message[name]) for name in fields})
+        .withColumns({name: F.when(F.col("outcome") == "ok", _as_sent(message[name], name)) for name in fields})
         .drop("_parsed")
     )
 
@@ -61,3 +61,10 @@ def decode_records(records: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -
     """One decoded row per position. Decoding comes first, so that a large feed's payloads are never shuffled."""
     decoded = with_decoded_fields(records, fields)
     return decoded.select(*POSITION, "broker_time", "outcome", *fields).distinct()
+
+
+def _as_sent(value: Column, name: str) -> Column:
+    """Spark prints a JSON fraction anew, as 1.7487E9 for example, so take its digits from the payload."""
+    spellings = F.regexp_extract_all(payload_text(), F.lit(rf'"\Q{name}\E"\s*:\s*(-?\d+[.eE][-+\deE]*)'))
+    sent = F.get(F.filter(spellings, lambda number: number.try_cast("double").cast("string") == value), 0)
+    return F.coalesce(F.when(value.rlike(r"^-?\d+\.\d"), sent), value)
