@@ -140,7 +140,8 @@ def _candidate_tiles(docs: DataFrame, sets: DataFrame, forest: Forest, block_set
     """The text of each candidate set, once for every tile (``low``, ``high``) in which it has a candidate.
 
     A node or a home may hold any share of the sets. Their aggregates are stored before being joined
-    back, because only then does adaptive execution split the hot partition of a join.
+    back, because only then does adaptive execution split the hot partition of a join. Tiles differ
+    much in size, so they are dealt to tasks by sampled ranges and not by hash.
     """
     leaves = hold(_shared_leaves(sets, forest, forest.prefix_length(_audit(sets, forest))))
     nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("leaves"))
@@ -161,12 +162,14 @@ def _candidate_tiles(docs: DataFrame, sets: DataFrame, forest: Forest, block_set
     meeting = hold(placed.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("others")))
     others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
     visits = placed.join(meeting, "node").groupBy(*identity).agg(others)
+    # Lists of blocks compress so well that their size on disk is no bound for a broadcast.
     return (
         _versioned_texts(docs)
-        .join(hold(visits), ["doc_id", "version"])
+        .join(hold(visits).hint("merge"), ["doc_id", "version"])
         .dropDuplicates(["doc_id"])
         .select("doc_id", "copies", "text", "block", F.explode("others").alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartitionByRange("low", "high")
     )
 
 
