@@ -1,11 +1,12 @@
 """The forest join equals comparing the shingles of every two documents."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 from tests.llm.support import VOCABULARY, corpus, documents_in, odd_rows, prose, words_of
 from tests.support import assert_rows, rows_of, sample_archive
-from wardlake.llm import queries
+from wardlake.llm import near_duplicates, queries
 from wardlake.llm.minhash import Forest
 from wardlake.llm.near_duplicates import drop_near_duplicates, similar_pairs, similarity_classes
 
@@ -15,19 +16,17 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(len(words) - 4)} or {tuple(words) or text or ""}
 
 
-def all_links(rows):
-    sets = sorted((doc_id, shingles(text)) for doc_id, text in dict(rows).items() if doc_id is not None)
-    pairs = ((a, b, len(left & right) / len(left | right)) for (a, left), (b, right) in combinations(sets, 2))
-    return [pair for pair in pairs if pair[2] >= 0.8]
-
-
 def brute_force(rows):
-    links = all_links(rows)
-    classes = {doc_id: doc_id for doc_id, _ in rows if doc_id is not None}
-    for a, b, _ in links:
-        low, high = sorted((classes[a], classes[b]))
-        classes = {doc_id: low if known == high else known for doc_id, known in classes.items()}
-    return [(doc_id, known, sum(doc_id in link[:2] for link in links)) for doc_id, known in classes.items()]
+    sets = {doc_id: set(map(hash, shingles(text))) for doc_id, text in rows if doc_id is not None}
+    classes, links = {doc_id: doc_id for doc_id in sets}, Counter()
+    for (a, left), (b, right) in combinations(sets.items(), 2):
+        common = len(left & right)
+        if common / (len(left) + len(right) - common) >= 0.8:
+            links.update((a, b))
+            low, high = sorted((classes[a], classes[b]))
+            if low != high:
+                classes = {doc_id: low if known == high else known for doc_id, known in classes.items()}
+    return [(doc_id, known, links[doc_id]) for doc_id, known in classes.items()]
 
 
 def edited(text, seed, edits):
@@ -66,6 +65,23 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_rows(kept.select("doc_id"), [(3,), (None,), (9,), (11,)])
 
 
+def test_a_crowd_is_thinned_without_comparing_all_with_all(spark, monkeypatch):
+    """The crowd fills 60 blocks, so all with all would send each text to 60 tiles."""
+    base = prose(0, 200)
+    fringe = [edited(base, seed, edits) for seed in range(4) for edits in (1, 5, 8)]
+    rows = list(enumerate([*fringe[::-1], edited(base, 4, 9), *(edited(base, seed, 1) for seed in range(10, 970))]))
+    sent, in_tiles = [], near_duplicates._Search.in_tiles
+
+    def counting(search, visits, *rest):
+        sent.extend(len(others) for (others,) in rows_of(visits.select("others")))
+        return in_tiles(search, visits, *rest)
+
+    monkeypatch.setattr(near_duplicates._Search, "in_tiles", counting)
+    kept = drop_near_duplicates(corpus(spark, rows), block_sets=16)
+    assert_rows(kept.select("doc_id"), {(known,) for _, known, _ in brute_force(rows)})
+    assert sum(sent) < 10 * len(rows)
+
+
 def test_the_prefix_is_shortened_until_theory_and_audit_reach_the_recall():
     assert [Forest(recall=recall).prefix_length({}) for recall in (0.99, 0.99999)] == [7, 6]
     assert Forest(threshold=0.5, recall=0.99).prefix_length({}) == 3

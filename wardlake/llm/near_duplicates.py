@@ -7,8 +7,9 @@
    bounded size, and two blocks meet in a task if they share a node. Any pair lies in just one such tile.
 4. A tile computes exact similarities, and reports a count of links and one edge for each set.
 
-So a group of copies costs nothing, however large. A group of n different but similar texts needs n²
-comparisons to count its links, which are spread over tiles.
+So a group of copies costs nothing, however large. A crowd of n different but similar texts needs n²
+comparisons, spread over tiles, to count its links. Dropping duplicates needs only the classes, so there
+a crowd is first connected by a ring of tiles, and sets known to be connected are not compared again.
 
 In all results a document is a ``doc_id``. Rows without one take no part, and of rows that share one,
 the text with the least hash counts. A null text is empty. See ``shingle_sets`` for very short texts.
@@ -16,7 +17,7 @@ the text with the least hash counts. A null text is empty. See ``shingle_sets``
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,11 +28,17 @@ from pyspark.sql import functions as F
 from wardlake.llm.minhash import LEVELS, Forest, jaccard_matrix, set_digests, shared_levels, shingle_sets
 from wardlake.llm.tasks import Columns, id_and_text, map_groups, map_partitions, map_texts, whole_text
 from wardlake.operators.components import connected_components
+from wardlake.operators.relational import join_on_groups
 from wardlake.sources.scratch import Pin, pin, temporary_pins
 
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 400_000
 
+# A node that fills more blocks than this is worth a pass of its own.
+_CROWD_BLOCKS = 8
+
+_VISITOR = ("doc_id", "version", "copies")
+
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_sets: int = BLOCK_SETS) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` and ``n_links``.
@@ -39,15 +46,28 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_sets: i
     ``n_links`` counts the other documents that are at least ``forest.threshold`` similar, copies included.
     A class is all that chains of links connect, and it is named after its smallest id.
     """
-    return _classes(docs, forest, block_sets).drop("version")
+    with temporary_pins(docs.sparkSession) as hold:
+        search = _Search(docs, forest, block_sets, hold)
+        edges = search.edges(search.candidate_visits())
+        components = connected_components(edges, hold).select(F.col("node").alias("doc_id"), "component")
+        links = edges.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
+        by_set = search.sets.join(links.join(components, "doc_id"), "doc_id", "left").select(
+            "digest",
+            F.coalesce("component", "doc_id").alias("class_id"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
+        return pin(search.members.join(hold(by_set), "digest").select("doc_id", "class_id", "n_links"))
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_sets: int = BLOCK_SETS) -> DataFrame:
     """Keep, with all its columns, one row of the first document of each class, and every row without an id."""
-    firsts = _classes(docs, forest, BLOCK_SETS).where(F.col("doc_id") == F.col("class_id"))
     key = ["doc_id", "version"]
-    keyed = docs.select(F.col("doc_id").cast("long"), _version(), F.struct("*").alias("row"))
-    kept = keyed.join(firsts, key, "left_semi").dropDuplicates(key).select("row.*")
+    with temporary_pins(docs.sparkSession) as hold:
+        search = _Search(docs, forest, block_sets, hold)
+        later = connected_components(search.connecting_edges(), hold).where(F.col("node") != F.col("component"))
+        firsts = pin(search.sets.join(later, F.col("doc_id") == F.col("node"), "left_anti").select(*key))
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()), F.struct("*")).toDF(*key, "row")
+    kept = keyed.join(firsts.hint("merge"), key, "left_semi").dropDuplicates(["doc_id"]).select("row.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
@@ -58,32 +78,101 @@ def similar_pairs(
     smallest id, and for every ``doc_id`` the ``set_id`` that stands for it.
     """
     with temporary_pins(docs.sparkSession) as hold:
-        members, sets = _sketch(docs, forest, hold)
-        tiles = _candidate_tiles(docs, sets, forest, block_sets, hold)
-        pairs = map_groups(tiles, ["low", "high"], partial(_list_links, forest=forest), "a long, b long, jaccard double")
-        named = members.join(sets.select("digest", F.col("doc_id").alias("set_id")), "digest")
+        search = _Search(docs, forest, block_sets, hold)
+        pairs = search.in_tiles(search.candidate_visits(), _list_links, "a long, b long, jaccard double")
+        named = search.members.join(search.sets.select("digest", F.col("doc_id").alias("set_id")), "digest")
         return pin(pairs), pin(named.select("doc_id", "set_id"))
 
 
-def _classes(docs: DataFrame, forest: Forest, block_sets: int) -> DataFrame:
-    with temporary_pins(docs.sparkSession) as hold:
-        members, sets = _sketch(docs, forest, hold)
-        tiles = _candidate_tiles(docs, sets, forest, block_sets, hold)
-        summarize = partial(_summarize_links, forest=forest)
-        linked = hold(map_groups(tiles, ["low", "high"], summarize, "a long, b long, links long"))
-
-        components = connected_components(linked, hold).select(F.col("node").alias("doc_id"), "component")
-        links = linked.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
-        by_set = sets.join(links.join(components, "doc_id"), "doc_id", "left").select(
-            "digest",
-            F.coalesce("component", "doc_id").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+class _Search:
+    """The forest of a corpus. *Visits* are sets with their ``block`` and the ``others`` that they must meet.
+
+    A node or a home may hold any share of the sets. Their aggregates are stored before being joined
+    back, because only then does adaptive execution split the hot partition of a join.
+    """
+
+    def __init__(self, docs: DataFrame, forest: Forest, block_sets: int, hold: Pin) -> None:
+        self._docs, self._forest, self._block_sets, self._hold = docs, forest, block_sets, hold
+        self.members, self.sets = _sketch(docs, forest, hold)
+        self._leaves = hold(_shared_leaves(self.sets, forest, forest.prefix_length(_audit(self.sets, forest))))
+        nodes = self._leaves.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("leaves"))
+        self._nodes = hold(nodes.where(F.col("leaves") > 1))
+
+    def candidate_visits(self, connected: DataFrame | None = None) -> DataFrame:
+        """Visits in which all sets that share a node meet, unless ``connected`` has them in one ``component``."""
+        # A set's home is its smallest candidate, so that similar sets mostly land in the same blocks.
+        candidates = (
+            self._leaves.join(self._nodes, "node")
+            .groupBy("doc_id")
+            .agg(F.min("first").alias("home"), F.collect_list("node").alias("nodes"))
+        )
+        if connected is None:
+            candidates = candidates.withColumn("component", F.lit(None).cast("long"))
+        else:
+            apart = F.when(F.col("component").isNotNull(), F.xxhash64("component")).otherwise(F.col("home"))
+            candidates = candidates.join(connected, "doc_id", "left").withColumn("home", apart)
+        placed = self._in_blocks(candidates).select(*_VISITOR, "block", "component", F.explode("nodes").alias("node"))
+
+        strangers = F.filter("blocks", lambda other: ~(other.component == F.col("component")).eqNullSafe(True))
+        meeting = self._hold(
+            placed.groupBy("node")
+            .agg(F.sort_array(F.collect_set(F.struct("block", "component"))).alias("blocks"))
+            .withColumn("component", F.explode(F.array_distinct("blocks.component")))
+            .select("node", "component", strangers["block"].alias("others"))
+        )
+        others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+        return join_on_groups(placed, meeting, ["node", "component"]).groupBy(*_VISITOR, "block").agg(others)
+
+    def connecting_edges(self) -> DataFrame:
+        """Enough edges to connect each class, without comparing the members of a crowd all with all."""
+        crowded = self._nodes.where(F.col("leaves") > _CROWD_BLOCKS * self._block_sets)
+        if crowded.isEmpty():
+            return self.edges(self.candidate_visits())
+        within_crowds = self.edges(self._ring_visits(crowded))
+        large = connected_components(within_crowds, self._hold).where(F.col("size") > self._block_sets)
+        connected = large.select(F.col("node").alias("doc_id"), "component")
+        return within_crowds.union(self.edges(self.candidate_visits(connected)))
+
+    def edges(self, visits: DataFrame) -> DataFrame:
+        """Per tile and linked set ``a``: a set ``b`` that it is connected to, and its ``links`` there."""
+        return self._hold(self.in_tiles(visits, _summarize_links, "a long, b long, links long"))
+
+    def in_tiles(self, visits: DataFrame, kernel: Callable[..., Columns], schema: str) -> DataFrame:
+        """Bring each set's text to its tiles. These differ much in size, so they go to tasks by sampled ranges."""
+        # Lists of blocks compress so well that their size on disk is no bound for a broadcast.
+        tiles = (
+            _versioned_texts(self._docs)
+            .join(self._hold(visits).hint("merge"), ["doc_id", "version"])
+            .dropDuplicates(["doc_id"])
+            .select("doc_id", "copies", "text", "block", F.explode("others").alias("other"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .repartitionByRange("low", "high")
+        )
+        return map_groups(tiles, ["low", "high"], partial(kernel, forest=self._forest), schema)
+
+    def _ring_visits(self, crowded: DataFrame) -> DataFrame:
+        """Crowded nodes that share a set are one crowd. Each of its blocks meets only the next and the previous."""
+        members = self._hold(
+            self._leaves.join(crowded, "node")
+            .groupBy("doc_id")
+            .agg(F.min("node").alias("node"), F.collect_list("node").alias("nodes"))
         )
-        return pin(members.join(hold(by_set), "digest").select("doc_id", "version", "class_id", "n_links"))
+        overlaps = members.select(F.col("node").alias("a"), F.explode("nodes").alias("b")).distinct()
+        housed = members.join(connected_components(overlaps, self._hold), "node", "left")
+        blocked = self._in_blocks(housed.select("doc_id", F.coalesce("component", "node").alias("home")))
+        neighbours = F.array_distinct(F.array(_block(further=-1), _block(further=1)))
+        return blocked.select(*_VISITOR, "block", neighbours.alias("others"))
 
+    def _in_blocks(self, housed: DataFrame) -> DataFrame:
+        """Deal the sets of each ``home`` over as many ``blocks`` as their number and their sizes need."""
+        sized = self._hold(housed.join(self.sets.select(*_VISITOR, "shingles"), "doc_id"))
+        needed = F.ceil(F.greatest(F.count("*") / self._block_sets, F.sum("shingles") / _BLOCK_SHINGLES))
+        homes = self._hold(sized.groupBy("home").agg(needed.alias("blocks")))
+        return self._hold(sized.join(homes, "home").withColumn("block", _block()))
 
-def _version() -> Column:
-    return F.xxhash64(whole_text()).alias("version")
+
+def _block(further: int = 0) -> Column:
+    return F.xxhash64("home", F.pmod(F.hash("doc_id").cast("long") + further, "blocks"))
 
 
 def _versioned_texts(docs: DataFrame) -> DataFrame:
@@ -136,43 +225,6 @@ def _shared_leaves(sets: DataFrame, forest: Forest, length: int) -> DataFrame:
     return map_partitions(leaves.orderBy("path", "doc_id"), walk, "node long, doc_id long")
 
 
-def _candidate_tiles(docs: DataFrame, sets: DataFrame, forest: Forest, block_sets: int, hold: Pin) -> DataFrame:
-    """The text of each candidate set, once for every tile (``low``, ``high``) in which it has a candidate.
-
-    A node or a home may hold any share of the sets. Their aggregates are stored before being joined
-    back, because only then does adaptive execution split the hot partition of a join. Tiles differ
-    much in size, so they are dealt to tasks by sampled ranges and not by hash.
-    """
-    leaves = hold(_shared_leaves(sets, forest, forest.prefix_length(_audit(sets, forest))))
-    nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("leaves"))
-    # A set's home is its smallest candidate, so that similar sets mostly land in the same blocks.
-    candidates = hold(
-        leaves.join(hold(nodes.where(F.col("leaves") > 1)), "node")
-        .groupBy("doc_id")
-        .agg(F.min("first").alias("home"), F.collect_list("node").alias("nodes"))
-        .join(sets.select("doc_id", "version", "copies", "shingles"), "doc_id")
-    )
-    needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("shingles") / _BLOCK_SHINGLES))
-    homes = hold(candidates.groupBy("home").agg(needed.alias("blocks")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    identity = ["doc_id", "version", "copies", "block"]
-    blocked = hold(candidates.join(homes, "home").select("doc_id", "version", "copies", block, "nodes"))
-
-    placed = blocked.select(*identity, F.explode("nodes").alias("node"))
-    meeting = hold(placed.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("others")))
-    others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-    visits = placed.join(meeting, "node").groupBy(*identity).agg(others)
-    # Lists of blocks compress so well that their size on disk is no bound for a broadcast.
-    return (
-        _versioned_texts(docs)
-        .join(hold(visits).hint("merge"), ["doc_id", "version"])
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", "copies", "text", "block", F.explode("others").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartitionByRange("low", "high")
-    )
-
-
 def _verify(tile: pa.RecordBatch, forest: Forest) -> np.ndarray:
     """The similarity of the pairs that belong to this tile and reach the threshold; 0 for all others."""
     similarity = jaccard_matrix(*shingle_sets(tile["text"], forest.shingle_words))
