@@ -85,7 +85,8 @@ def test_unseen_sentences_are_redacted_by_format_and_context(spark, detector):
         "The manual is hosted at example.com for now",
     ]
     docs = corpus(spark, enumerate([*personal, *harmless]))
-    assert_rows(redact_personal_data(docs, detector).select("doc_id", "text"), enumerate([*personal.values(), *harmless]))
+    redacted = redact_personal_data(docs, detector)
+    assert_rows(redacted.select("doc_id", "text"), enumerate([*personal.values(), *harmless]))
 
 
 def test_odd_rows_and_endless_runs_pass_through(spark, detector):

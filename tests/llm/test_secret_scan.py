@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, documents_in, odd_rows
-from tests.support import assert_rows, frame, physical_plan, rows_of, sample_archive
+from tests.support import assert_rows, frame, physical_plan, sample_archive
 from wardlake.llm.queries import read_table
 from wardlake.llm.secret_scan import find_candidates, scan_secrets, train_forest
 from wardlake.llm.starter_examples import starter_findings

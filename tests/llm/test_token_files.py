@@ -28,7 +28,7 @@ def tokenizer(spark):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([0, 0, 0, 1, 7, 70_000]), max_size=300), st.integers(1, 9), st.integers(1, 9), st.data())
+@given(st.lists(st.sampled_from([0, 0, 1, 7, 70_000]), max_size=300), st.integers(1, 9), st.integers(1, 9), st.data())
 def test_any_stretch_of_a_block_is_decoded(symbols, lanes, steps, data):
     table = table_for(np.array(symbols, int))
     block = encode_block(np.array(symbols), table, lanes, steps)

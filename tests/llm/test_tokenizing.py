@@ -15,8 +15,8 @@ from wardlake.llm import tokenizing
 from wardlake.llm.tokenizing import Encoder
 from wardlake.llm.words import Words
 
-PIECES = ["a", "The", "s", "'", "'ll", " ", " ", "\n", "\t", "\r", ",", "7", "é", "é", "Σ", "İ", "日", "𝒸", "\0"]
-SPACES = ["\x85", "\xa0", " ", "᠎", " ", " ", " ", "　", "\x1c"]
+PIECES = ["a", "The", "'ll", "e\u0301", *"s'  \n\t\r,7éÖ×÷Σİ日𝒸\0"]
+SPACES = ["\x85", "\xa0", "\u1680", "\u180e", "\u2003", "\u2028", "\u205f", "\u3000", "\x1c"]
 TEXTS = st.lists(st.lists(st.sampled_from([*PIECES, *SPACES, "<|endoftext|>"]), max_size=25).map("".join), min_size=1)
 
 
