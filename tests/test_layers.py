@@ -68,7 +68,7 @@ def test_one_patients_change_rewrites_one_file_of_profiles(spark, stocked):
     assert_rows(profiles.read().where("patient_id = 'P29'").select("total_encounters"), [(1,)])
 
 
-def test_a_table_that_another_tool_wrote_is_maintained_in_place(spark, tmp_path, awkward_archive, stop_after_publishing):
+def test_another_tools_table_is_maintained_in_place(spark, tmp_path, awkward_archive, stop_after_publishing):
     folder = f"{tmp_path}/theirs"
     inputs.encounters(spark, awkward_archive).repartition(3).write.parquet(folder, partitionBy="event_date")
     with inputs.raw_files(spark, awkward_archive, [CHANGE_FEED]) as raw_folder:
