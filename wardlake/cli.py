@@ -76,7 +76,8 @@ def merge(options: Namespace) -> None:
 
 def compact(options: Namespace) -> None:
     """Rewrite a table that is stored by date into few, sorted files."""
-    table = Table.open(build_session(), options.table)
+    spark = build_session()
+    table = Table.open(spark, Table(spark, options.table).resume().path)
     compaction.compact(table, options.cluster_by, options.rows_per_file, options.dates)
 
 

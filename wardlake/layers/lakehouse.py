@@ -9,7 +9,7 @@ from wardlake.sources.batch_log import BatchLog
 from wardlake.sources.feeds import BODY_SCHEMA, MESSAGE_SCHEMA
 from wardlake.sources.tables import Table
 
-_BATCH_COUNTS = "delivery string, message_type string, is_total boolean, messages bigint"
+_BATCH_COUNTS = "delivery string, message_type string, is_total boolean, messages bigint, broken_lines bigint"
 _DELIVERY_CHECKS = (
     "delivery string, scope string, facility string, column_name string, messages bigint, null_count bigint, "
     "null_rate double, status string, verdict string"

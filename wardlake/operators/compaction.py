@@ -22,6 +22,8 @@ def compact(
     which lets a very frequent value span tasks. The old files serve readers until the new ones
     are complete.
     """
+    if not table.partition_by:
+        raise ValueError(f"the table at {table.path} has no partitions to compact")
     partition = F.col(table.partition_by)
     stored = table.resume().read(partitions)
     sizes = dict(stored.groupBy(partition).count().select(partition.cast("string"), "count").collect())

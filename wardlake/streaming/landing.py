@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,17 +37,17 @@ def land_messages(spark: SparkSession, inbox: str, root: str, checkpoint: str, *
     def land(path: str, batch: Batch) -> None:
         delivery = F.lit(basename(path))
         with cached(read_messages(spark, path)) as lines:
-            messages = lines.where(~is_broken)
             outputs = {
-                lake.landed_messages: messages.withColumn("_ingested_at", F.current_timestamp()),
-                lake.broken_lines: lines.where(is_broken).withColumn("delivery", delivery),
-                lake.batch_counts: _counts_with_total(messages).withColumn("delivery", delivery),
+                lake.landed_messages: lines.where(~is_broken).withColumn("_ingested_at", F.current_timestamp()),
+                lake.batch_counts: _counts_with_total(lines).withColumn("delivery", delivery),
             }
             run_together(spark, lambda log: log.append(outputs[log], batch), outputs)
-        counts = lake.batch_counts.read(batch).orderBy(F.desc("is_total"), F.desc("messages"), "message_type")
-        total, *by_type = counts.take(1 + _TYPES_SHOWN) or [None]
+            counts = lake.batch_counts.read(batch).orderBy(F.desc("is_total"), F.desc("messages"), "message_type")
+            total, *by_type = counts.take(1 + _TYPES_SHOWN) or [Row(messages=0, broken_lines=0)]
+            if total.broken_lines:
+                lake.broken_lines.append(lines.where(is_broken).withColumn("delivery", delivery), batch)
         listed = ", ".join(f"{row.message_type} {row.messages}" for row in by_type)
-        announce(batch, f"{basename(path)} has {total.messages if total else 0} messages ({listed})")
+        announce(batch, f"{basename(path)} has {total.messages} messages ({listed}), {total.broken_lines} broken lines")
 
     return for_each_delivery(spark, inbox, land, checkpoint, **trigger)
 
@@ -124,6 +124,10 @@ def deduplicate_messages(messages: DataFrame, lake: Lakehouse, checkpoint: str,
     return for_each_batch(stack([improved, messages.where(~has_id)]), deduplicate, checkpoint, **trigger)
 
 
-def _counts_with_total(messages: DataFrame) -> DataFrame:
-    is_total = F.grouping("message_type") == 1
-    return messages.rollup("message_type").agg(is_total.alias("is_total"), F.count("*").alias("messages"))
+def _counts_with_total(lines: DataFrame) -> DataFrame:
+    counts = lines.rollup("message_type").agg(
+        (F.grouping("message_type") == 1).alias("is_total"),
+        F.count_if(F.col("broken_line").isNull()).alias("messages"),
+        F.count("broken_line").alias("broken_lines"),
+    )
+    return counts.where(F.col("is_total") | (F.col("messages") > 0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,8 +87,12 @@ def check_deliveries(spark: SparkSession, inbox: str, root: str, checkpoint: str
         checks, is_alert = log.read(batch), F.col("status") == "ALERT"
         whole = checks.where(F.col("scope") == "delivery").first()
         shown = checks.where(is_alert).orderBy("scope", F.desc("null_count"), "facility").take(_ALERTS_SHOWN)
-        alerts = [f"{row.column_name} {row.null_rate:.1%} null in {row.facility or row.scope}" for row in shown]
         total = f"{whole.messages} messages, {whole.verdict}" if whole else "no messages"
-        announce(batch, "; ".join([f"{basename(path)} has {total}", *alerts]))
+        announce(batch, "; ".join([f"{basename(path)} has {total}", *map(_describe_alert, shown)]))
 
     return for_each_delivery(spark, inbox, check, checkpoint, **trigger)
+
+
+def _describe_alert(check: Row) -> str:
+    place = "the delivery" if check.scope == "delivery" else check.facility or "messages without a facility"
+    return f"{check.column_name} {check.null_rate:.1%} null in {place}"
