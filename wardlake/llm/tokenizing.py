@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlake.llm.arrays import binary_rows, flat_bytes, hash_spans, offsets_of, ranges
 
@@ -29,7 +30,8 @@ TOKEN_ID = np.dtype("<u4")
 TOKENIZING_SLICE_BYTES = 3 * 2**20
 
 _MAX_KNOWN_BYTES = 20 * 2**20
-_FRAGMENTS_PER_CALL = 256
+_FRAGMENTS_PER_TEXT = 64
+_TEXTS_PER_CALL = 32
 
 # The normalisers and pre-tokenizers, as a tokenizer file states them, that always split at the end of a word.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -69,7 +71,8 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._wordwise = _splits_at_word_ends(json.loads(definition))
+        settings = json.loads(definition)
+        self._wordwise, self._token_bytes = _splits_at_word_ends(settings), _bytes_per_token(settings)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +87,7 @@ class Encoder:
             ids, offsets = self._ids.take(entries)
             offsets = offsets[np.searchsorted(cuts, text_offsets)]
         else:
-            ids, offsets = self._tokenize(texts)
+            ids, offsets = self._tokenize(_Rows(data, text_offsets))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -99,16 +102,26 @@ class Encoder:
         entries[unseen] = len(self._entries) + np.arange(len(unseen))
 
         fresh = _Rows(data, cuts).take(examples[unseen])
-        self._ids = self._ids.extended(self._tokenize(binary_rows(*fresh).view(pa.large_string())))
+        self._ids = self._ids.extended(self._tokenize_fragments(fresh))
         self._spellings = self._spellings.extended(fresh)
         self._hashes = np.insert(self._hashes, places[unseen], hashes[unseen])
         self._entries = np.insert(self._entries, places[unseen], entries[unseen])
         return entries.astype(np.int64)[numbers]
 
-    def _tokenize(self, texts: pa.Array) -> _Rows:
+    def _tokenize_fragments(self, fragments: _Rows) -> _Rows:
+        """Each text costs the tokenizer as much as a word does, so join fragments if their ids can be parted again."""
+        if not self._wordwise or self._token_bytes is None:
+            return self._tokenize(fragments)
+        is_joined = _word_ends(fragments.values)[fragments.offsets]
+        is_joined[::_FRAGMENTS_PER_TEXT] = False
+        ids = self._tokenize(_Rows(fragments.values, fragments.offsets[~is_joined])).values
+        return _Rows(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), fragments.offsets))
+
+    def _tokenize(self, spellings: _Rows) -> _Rows:
+        texts = binary_rows(*spellings).view(pa.large_string())
         ids, counts = array("I"), []
-        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
-            some = texts[start : start + _FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids.fromlist(encoding.ids)
                 counts.append(len(encoding))
@@ -156,9 +169,21 @@ def _splits_at_word_ends(definition: dict) -> bool:
     )
 
 
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, if the ids of a text spell all its bytes and nothing else."""
+    model = definition["model"]
+    is_plain = model.get("type") == "BPE" and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+    if not is_plain or definition["normalizer"] or definition["pre_tokenizer"] != _BYTE_LEVEL:
+        return None
+    lengths = np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int64)
+    return lengths if model["vocab"].keys() >= set(ByteLevel.alphabet()) else None
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions that no token spans: where an ASCII word ends, and where white space begins."""
+    """The positions that no token spans: where a word in Latin letters ends, and where white space begins."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # After the byte C3 come the accented letters of Latin-1, and the signs for multiplying and dividing.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     is_blank = (data == ord(" ")) | (data == ord("\n"))
