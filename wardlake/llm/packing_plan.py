@@ -86,9 +86,7 @@ def cheapest_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int
     """
     if not len(sizes):
         return []
-    basis = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
-    copies = np.maximum(inverse @ demand, 0)
+    basis, inverse, copies = _greedy_mix(sizes, demand, capacity)
     lower_bound = float(sizes @ demand) / capacity
     for _ in range(_MAX_PRICING_STEPS):
         prices = inverse.sum(axis=0)
@@ -111,19 +109,20 @@ def cheapest_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int
     return chosen
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A starting mix: fill a sequence longest first, and repeat that until one of its sizes is used up."""
-    basis = np.zeros((len(sizes), len(sizes)), np.int64)
-    left, in_stock = demand.astype(float), np.ones(len(sizes), bool)
-    for configuration in basis:
-        room = capacity
+def _greedy_mix(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A starting basis, its inverse and its copies: fill a sequence longest first until one of its sizes is used up.
+
+    The inverse is built by pivoting, because a threaded LAPACK can deadlock in a process that has forked.
+    """
+    basis, inverse, copies = np.zeros((len(sizes), len(sizes)), np.int64), np.eye(len(sizes)), demand.astype(float)
+    in_stock = np.ones(len(sizes), bool)
+    while in_stock.any():
+        configuration, room = np.zeros(len(sizes), np.int64), capacity
         while len(fitting := np.flatnonzero(in_stock & (sizes <= room))):
             configuration[fitting[0]], room = divmod(room, sizes[fitting[0]])
-        used = np.flatnonzero(configuration)
-        scarcest = used[np.argmin(left[used] / configuration[used])]
-        left -= left[scarcest] / configuration[scarcest] * configuration
-        in_stock[scarcest] = False
-    return basis
+        scarcest = _pivot(inverse, copies, configuration)
+        basis[scarcest], in_stock[scarcest] = configuration, False
+    return basis, inverse, copies
 
 
 def _pivot(inverse: np.ndarray, copies: np.ndarray, direction: np.ndarray) -> int:
