@@ -21,7 +21,6 @@ from wardlake.llm.tasks import Columns, map_groups
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 2048
 _HIGHEST_SCORE = 2**63 - 1
-_OWN_ROW = -(2**63)
 
 # A list holds negated scores, so that ascending order puts high scores first and breaks ties by id.
 _LISTS = "query_id long, shard int, best array<struct<negated_score: long, vec_id: long>>"
@@ -86,22 +85,23 @@ def _search_shard(meeting: pa.RecordBatch, k: int) -> Columns:
     # Doubles are exact, and fast, as long as no sum can pass 2^53. Python's integers take the rest.
     largest = [np.abs(side, dtype=float).max(initial=0) for side in (queries, candidates)]
     exact_type = float if width * largest[0] * largest[1] < 2**53 else object
-
-    kept = min(k, len(vec_ids))
-    scores, found = np.full((len(query_ids), kept), _OWN_ROW), np.zeros((len(query_ids), kept), np.int64)
-    for columns in _tiles(len(vec_ids), _TILE_CANDIDATES):
-        shard_tile = candidates[columns].astype(exact_type).T
-        for rows in _tiles(len(query_ids), _TILE_QUERIES):
-            products = queries[rows].astype(exact_type) @ shard_tile
-            tile = products.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
-            tile[query_ids[rows, None] == vec_ids[columns]] = _OWN_ROW
-            tile_scores, tile_ids = _select(tile, np.broadcast_to(vec_ids[columns], tile.shape), kept)
-            rivals = np.hstack([scores[rows], tile_scores]), np.hstack([found[rows], tile_ids])
-            scores[rows], found[rows] = _select(*rivals, kept)
-
-    real = scores != _OWN_ROW
-    hits = pa.StructArray.from_arrays([-scores[real], found[real]], ["negated_score", "vec_id"])
-    lists = pa.ListArray.from_arrays(offsets_of(real.sum(axis=1)), hits)
+    queries, candidates = queries.astype(exact_type), candidates.astype(exact_type)
+
+    # A hit is a column of three numbers: the query's row, the negated score and the candidate's id.
+    found = [no_hits := np.empty((3, 0), np.int64)]
+    for rows in _tiles(len(query_ids), _TILE_QUERIES):
+        best = no_hits
+        for columns in _tiles(len(vec_ids), _TILE_CANDIDATES):
+            tile = queries[rows] @ candidates[columns].T
+            row, column = _contenders(tile, k + 1)
+            scores = tile[row, column].clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+            hits = np.array([rows.start + row, -scores, vec_ids[columns][column]])
+            best = _best_per_query(np.hstack([best, hits[:, hits[2] != query_ids[hits[0]]]]), k)
+        found.append(best)
+
+    row, *hits = np.hstack(found)
+    entries = pa.StructArray.from_arrays(hits, ["negated_score", "vec_id"])
+    lists = pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=len(query_ids))), entries)
     return query_ids, meeting["shard"][: len(query_ids)], lists
 
 
@@ -121,11 +121,18 @@ def _tiles(count: int, size: int) -> list[slice]:
     return [slice(start, start + size) for start in range(0, count, size)]
 
 
-def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's ``k`` highest scores in their present order, without sorting. Ties go to the left."""
-    if scores.shape[1] <= k:
-        return scores, ids
-    lowest = np.partition(scores, -k, axis=1)[:, -k, None]
-    above, tied = scores > lowest, scores == lowest
-    chosen = above | tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True))
-    return scores[chosen].reshape(-1, k), ids[chosen].reshape(-1, k)
+def _contenders(tile: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a few scores among which are each row's ``k`` best and all their ties.
+
+    If ``k`` stripes of a row each reach some score, then so do its ``k`` best. No row is sorted.
+    """
+    width = tile.shape[1]
+    stripes = min(4 * k, width)
+    maxima = np.maximum.reduceat(tile, np.arange(stripes) * width // stripes, axis=1)
+    place = max(stripes - k, 0)
+    return np.divmod(np.flatnonzero(tile >= np.partition(maxima, place, axis=1)[:, place, None]), width)
+
+
+def _best_per_query(hits: np.ndarray, k: int) -> np.ndarray:
+    hits = hits[:, np.lexsort(hits[::-1])]
+    return hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k]
