@@ -206,7 +206,8 @@ def _audit(sets: DataFrame, forest: Forest) -> dict[int, int]:
             similar = agree[agree.mean(axis=(1, 2)) >= forest.threshold]
             yield np.unique(np.logical_and.accumulate(similar, axis=2).sum(axis=2).max(axis=1), return_counts=True)
 
-    counts = map_partitions(sets.select("paths").orderBy(F.col("paths")[0]), neighbours, "shared int, links long")
+    in_extra_tree = sets.orderBy(F.col("paths")[0], "doc_id").select("paths")
+    counts = map_partitions(in_extra_tree, neighbours, "shared int, links long")
     return dict(counts.groupBy("shared").agg(F.sum("links")).collect())
 
 
