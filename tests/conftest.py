@@ -14,6 +14,8 @@ from wardlake.sources.files import Files
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # A failed task runs once more, as it would on a cluster.
+        "spark.master": "local[8,2]",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
