@@ -28,6 +28,13 @@ def test_every_character_survives_a_csv_feed(spark, outbox, texts):
     assert_rows(landed, [tuple(value or None for value in row) for row in rows])
 
 
+@pytest.mark.parametrize("rows", [[], [("1", "one line")], [("1", "two\nlines")]])
+def test_only_a_feed_with_line_breaks_gets_files_that_are_read_whole(spark, tmp_path, rows):
+    write_csv_feed(frame(spark, "id string, note string", rows), f"{tmp_path}/labs.csv")
+    assert (tmp_path / "labs.multiline.csv").exists() == any("\n" in note for _, note in rows)
+    assert_rows(read_csv_feed(spark, f"{tmp_path}/labs.csv").drop("_source_file"), rows)
+
+
 def test_one_large_file_is_landed_by_several_tasks(wide_spark, lake, tmp_path):
     wide_spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     rows = [(str(number), f'é "{number}", x') for number in range(20_000)]
