@@ -21,9 +21,13 @@ def land_feed(lake: Lakehouse, raw_folder: str, feed: str, line_breaks_in_values
     return lake.bronze(feed).replace(stamped)
 
 
-def land_feeds(lake: Lakehouse, raw_folder: str, line_breaks_in_values: bool = False) -> None:
-    """Land all CSV feeds side by side."""
-    run_together(lake.spark, lambda feed: land_feed(lake, raw_folder, feed, line_breaks_in_values), CSV_FEEDS)
+def land_feeds(lake: Lakehouse, raw_folder: str, line_breaks_in_values: bool = False) -> dict[str, DataFrame]:
+    """Land all CSV feeds side by side, and return each one's stored rows."""
+
+    def land(feed: str) -> tuple[str, DataFrame]:
+        return feed, land_feed(lake, raw_folder, feed, line_breaks_in_values).read()
+
+    return dict(run_together(lake.spark, land, CSV_FEEDS))
 
 
 def land_deliveries(lake: Lakehouse, files: DataFrame) -> Table:

@@ -11,6 +11,7 @@ from wardlake.clinical.privacy import tag_lineage, view_for_role
 from wardlake.clinical.profiles import PROFILED_COLUMNS, Facts, patient_profiles, recompute_profiles
 from wardlake.clinical.volume import daily_volume
 from wardlake.layers.lakehouse import Lakehouse
+from wardlake.monitoring.health import check_table
 from wardlake.operators.relational import stack
 from wardlake.operators.upsert import Revision
 from wardlake.sources.scratch import temporary_pins
@@ -62,6 +63,11 @@ def follow_with_profiles(lake: Lakehouse, revision: Revision) -> None:
 FOLLOWERS = (follow_with_daily_volume, follow_with_profiles)
 
 
+def publish_health(lake: Lakehouse) -> Table:
+    """Check the stored encounters, and store the report."""
+    return lake.health_report.replace(check_table(lake.encounters.read()))
+
+
 def publish_for_analysts(lake: Lakehouse, scored: DataFrame) -> Table:
     """Store scored profiles in the analysts' folder. They are masked before anything is written."""
     return lake.analyst_patient_360.replace(tag_lineage(view_for_role(scored, "analyst"), "patient_360"))

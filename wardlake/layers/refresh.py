@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlake.layers import bronze, gold, silver
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.monitoring.health import check_table
 from wardlake.operators.relational import stack
+from wardlake.session import run_together
 from wardlake.sources.feeds import CHANGE_FEED, CSV_FEEDS, raw_path, read_change_feed
 
 _VIEW_ROLES = ("clinician", "analyst")
@@ -24,13 +24,11 @@ def refresh_all(spark: SparkSession, raw_folder: str, root: str, line_breaks_in_
     ``demographics_clinician`` and ``demographics_analyst``.
     """
     lake = Lakehouse(spark, root)
-    bronze.land_feeds(lake, raw_folder, line_breaks_in_values)
-    landed = {feed: lake.bronze(feed).read() for feed in CSV_FEEDS}
+    landed = bronze.land_feeds(lake, raw_folder, line_breaks_in_values)
     silver.publish(lake, landed)
     gold.publish_daily_volume(lake)
     merge_counts = silver.merge_feed(lake, read_change_feed(spark, raw_path(raw_folder, CHANGE_FEED)))
-    profiles = gold.publish_profiles(lake).read()
-    health = lake.health_report.replace(check_table(lake.encounters.read())).read()
+    profiles, health = run_together(spark, lambda job: job(lake).read(), [gold.publish_profiles, gold.publish_health])
     for role in _VIEW_ROLES:
         lake.demographics_for(role).createOrReplaceTempView(f"demographics_{role}")
 

@@ -26,10 +26,9 @@ def bronze_encounters(spark: SparkSession, archive: str) -> DataFrame:
 
 def bronze_all_feeds(spark: SparkSession, archive: str) -> DataFrame:
     """Land all six CSV feeds and count the rows, nulls and characters stored for each column."""
-    lake = inputs.new_lakehouse(spark)
     with inputs.raw_files(spark, archive, CSV_FEEDS) as raw_folder:
-        bronze.land_feeds(lake, raw_folder)
-    totals = {feed: bronze.control_totals(lake.bronze(feed).read(), columns) for feed, columns in CSV_FEEDS.items()}
+        landed = bronze.land_feeds(inputs.new_lakehouse(spark), raw_folder)
+    totals = {feed: bronze.control_totals(landed[feed], columns) for feed, columns in CSV_FEEDS.items()}
     return stack_labelled("feed", totals)
 
 
