@@ -64,7 +64,7 @@ def test_the_plan_for_billions_of_pieces_is_small_and_nearly_full():
     histogram = {length: count * 10**5 for length, count in Counter(lengths.tolist()).items()}
     plan = plan_packing(histogram, 2048, 512, 0.125)
     assert len(plan) < 20_000
-    assert max(entry.first_sequence + entry.sequences for entry in plan) < 1.003 * lengths.sum() * 10**5 / 2048
+    assert max(entry.first_sequence + entry.sequences for entry in plan) < 1.001 * lengths.sum() * 10**5 / 2048
 
 
 def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark):

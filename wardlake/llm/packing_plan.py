@@ -44,6 +44,10 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int, small
     Pieces above ``small_share`` of the capacity are cut into ``groups`` groups of equal cardinality
     and rounded up to their group's longest. The cheapest mix of configurations for these few sizes
     is filled with the actual pieces, and whatever is left goes into the gaps by best fit.
+
+    Actual pieces are a little shorter than their slots, which would leave a sliver in every sequence.
+    So the pieces for each configuration's last slot are assigned by best fit too, once the true room
+    is known. Each has a slot that holds it, and the slivers gather into gaps that small pieces can use.
     """
     large = {length: count for length, count in histogram.items() if small_share * capacity < length < capacity}
     members = _linear_groups(large, groups)
@@ -52,7 +56,8 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int, small
 
     layout = _Layout(capacity)
     for configuration, copies in cheapest_configurations(sizes, demand, capacity):
-        layout.substitute(copies, [members[size] for size in np.repeat(sizes, configuration).tolist()])
+        slots = [members[size] for size in np.repeat(sizes, configuration).tolist()]
+        layout.substitute(copies, slots[:-1] or slots)
 
     rest = Counter({length: count for length, count in histogram.items() if length not in large})
     for queue in members.values():
