@@ -75,6 +75,14 @@ def test_a_line_in_most_texts_is_dealt_over_buckets_and_compared_across_them(wid
     assert_exact(result, rows, 200)
 
 
+def test_buckets_keep_their_size_with_few_shuffle_partitions(spark):
+    """Each text is one window and has one copy, so there are as many suffixes to sort as texts."""
+    docs = spark.range(32_000).selectExpr("id AS doc_id", "sha2(string(id DIV 2), 256) AS text").repartition(3)
+    plan = physical_plan(remove_repeats(docs, width=64, bucket_suffixes=320))
+    buckets = int(re.search(r"shufflepartitionidpassthrough\(.*?, (\d+)\)", plan)[1])
+    assert 80 <= buckets <= 120
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
 

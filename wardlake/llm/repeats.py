@@ -85,9 +85,13 @@ def _lone_anchors(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _sample_splitters(filtered: DataFrame, rows: int, width: int, bucket_suffixes: int) -> np.ndarray:
-    """The leading bytes at which each bucket but the first begins."""
+    """The leading bytes at which each bucket but the first begins.
+
+    The sample grows with the corpus, so that buckets keep their size however few shuffle partitions are set.
+    """
     spark, lead = filtered.sparkSession, lead_bytes(width)
-    one_in = max(rows // (_SAMPLED_TEXTS_PER_PARTITION * shuffle_partitions(spark)), 1)
+    sparsest = bucket_suffixes // _SAMPLED_SUFFIXES_PER_BUCKET
+    one_in = max(min(rows // (_SAMPLED_TEXTS_PER_PARTITION * shuffle_partitions(spark)), sparsest), 1)
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
