@@ -89,6 +89,16 @@ def test_unseen_sentences_are_redacted_by_format_and_context(spark, detector):
     assert_rows(redacted.select("doc_id", "text"), enumerate([*personal.values(), *harmless]))
 
 
+def test_a_grouped_card_is_found_whole_among_other_numbers(spark, detector):
+    """Together with its neighbours the card fails the check digit, so only an overlapping candidate can find it."""
+    settings = ["use {} 11/27 for it", "my card: {} 0529 737", "since 2019 {} was mine", "row 17 {} 4099 4100"]
+    cards = ["4242 4242 4242 4242", "5200-8282-8282-8210", "3714 496353 98431"]
+    texts = [(setting.format(card), setting.format("[CARD]")) for setting in settings for card in cards]
+    texts.append((years := "seasons " + " ".join(map(str, range(1990, 2025))), years))
+    redacted = redact_personal_data(corpus(spark, enumerate(text for text, _ in texts)), detector)
+    assert_rows(redacted.select("doc_id", "text"), enumerate(expected for _, expected in texts))
+
+
 def test_odd_rows_and_endless_runs_pass_through(spark, detector):
     docs = corpus(spark, [*odd_rows(), (1, "7" * 200_000), (2, "a" * 200_000 + "@"), (3, "0" * 5000 + ".999.1.1")])
     assert_rows(redact_personal_data(docs, detector), rows_of(docs))

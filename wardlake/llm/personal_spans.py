@@ -38,7 +38,6 @@ _GENERATORS = [
         ("email", rf"\w[\w.%+-]{{0,63}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}"),
         ("ip", r"[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}"),
         ("ip", r"[0-9]{1,3}(?:\[\.\][0-9]{1,3}){3}"),
-        ("card", r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}"),
         ("card", r"[0-9]{4}([ -])[0-9]{6}\1[0-9]{4,5}"),
         ("phone", r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
         ("phone", r"[0-9](?:[ ./-]?[0-9]){6,12}"),
@@ -49,6 +48,9 @@ _GENERATORS = [
     )
 ]
 
+# Groups of four digits may belong to a card or to the numbers beside it, so every group starts a candidate.
+_CARD_AHEAD = re.compile(r"(?<!\w)(?=([0-9]{4}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{1,7})(?!\w))")
+
 # Words that announce each kind of personal data, and last those that announce a harmless number.
 _CUES = [
     re.compile(rf"\b(?:{words})", re.IGNORECASE)
@@ -64,6 +66,9 @@ _CUES = [
 ]
 _CONTEXT_CHARACTERS = 32
 
+# How the numbers of the large card networks begin.
+_CARD_ISSUERS = ("22", "23", "24", "25", "26", "27", "3", "4", "5", "6")
+
 
 def certain_spans(text: str) -> list[Span]:
     """Well-formed e-mail and IP addresses, card numbers and international telephone numbers.
@@ -83,7 +88,8 @@ def certain_spans(text: str) -> list[Span]:
 def candidate_spans(text: str) -> list[Span]:
     """Whatever looks like personal data in a looser or disguised form. The spans may overlap."""
     found = (Span(kind, *match.span()) for kind, pattern in _GENERATORS for match in pattern.finditer(text))
-    return list(dict.fromkeys(found))
+    cards = (Span("card", *match.span(1)) for match in _CARD_AHEAD.finditer(text))
+    return list(dict.fromkeys([*found, *cards]))
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -99,7 +105,7 @@ def span_features(text: str, span: Span) -> list[float]:
         *(sum(groups), len(groups), groups[0], groups[-1], max(groups)),
         *(value.count(sign) for sign in (" ", "-", ".", ":", "/", "@", "(", "[", "dot")),
         value.startswith("0"),
-        _passes_luhn(_digits(value)),
+        value.startswith(_CARD_ISSUERS) and _passes_luhn(_digits(value)),
         bool(re.search(r"[0-9][ .)/:-]{1,2}\Z", before)),
         bool(re.match(r"[ ./:-][0-9]", after)),
         *(bool(cue.search(side)) for cue in _CUES for side in (before, after)),
