@@ -52,6 +52,12 @@ def test_edits_lower_the_coverage_and_lookalikes_are_no_match(spark):
     assert shares == pytest.approx([(len(words) - 6) / len(words), (len(words) - 6) / (len(words) - 3)])
 
 
+def test_a_tag_in_a_source_file_names_its_license_and_an_unknown_one_none(spark):
+    names = ["GPL-2.0-or-later", "LGPL-2.1", "CC-BY-NC-SA-4.0", "BSD-2-Clause", "EPL-2.0", "Zlib"]
+    docs = corpus(spark, enumerate(f"// SPDX-License-Identifier: {name}\nint main() {{}}" for name in names))
+    assert_rows(scan_licenses(docs).select("doc_id", "license"), enumerate(names[:4]))
+
+
 def test_each_repetition_and_each_row_is_reported(spark):
     rows = [(1, "𝒸İ " + "All rights reserved. " * 2000), *[(None, "all rights reserved")] * 2, *odd_rows()]
     expected = [*((1, 3 + 21 * number, 22 + 21 * number) for number in range(2000)), *[(None, 0, 19)] * 2]

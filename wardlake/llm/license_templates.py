@@ -74,7 +74,7 @@ _MOZILLA = """
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-TEMPLATES = (
+_WORDED = (
     *(
         Template(license, "notice", f"{verb} under {name}", key_words)
         for license, name, key_words in _NAMES
@@ -99,3 +99,11 @@ TEMPLATES = (
         )
     ),
 )
+
+# Source files often give only a license's identifier.
+_TAGS = tuple(
+    Template(license, "tag", f"SPDX-License-Identifier: {license}", f"SPDX {license}")
+    for license in dict.fromkeys(template.license for template in _WORDED)
+)
+
+TEMPLATES = (*_WORDED, *_TAGS)
