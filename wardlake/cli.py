@@ -14,7 +14,6 @@ from wardlake.clinical.privacy import view_for_role
 from wardlake.layers import gold, maintenance, silver
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.layers.refresh import refresh_all
-from wardlake.monitoring.health import check_table
 from wardlake.operators import compaction
 from wardlake.plans.catalog import all_plans
 from wardlake.session import build_session
@@ -84,8 +83,7 @@ def compact(options: Namespace) -> None:
 def health(options: Namespace) -> int:
     """Check the Silver encounters and store the report; the exit status is 1 if the objective is breached."""
     lake = Lakehouse(build_session(), options.root)
-    report = check_table(lake.encounters.read(), not_before=options.not_before)
-    return _verdict(lake.health_report.replace(report).read())
+    return _verdict(gold.publish_health(lake, options.not_before).read())
 
 
 def export(options: Namespace) -> None:

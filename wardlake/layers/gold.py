@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +64,9 @@ def follow_with_profiles(lake: Lakehouse, revision: Revision) -> None:
 FOLLOWERS = (follow_with_daily_volume, follow_with_profiles)
 
 
-def publish_health(lake: Lakehouse) -> Table:
-    """Check the stored encounters, and store the report."""
-    return lake.health_report.replace(check_table(lake.encounters.read()))
+def publish_health(lake: Lakehouse, not_before: date | None = None) -> Table:
+    """Check the stored encounters, and store the report. They are stale if all precede ``not_before``."""
+    return lake.health_report.replace(check_table(lake.encounters.read(), not_before=not_before))
 
 
 def publish_for_analysts(lake: Lakehouse, scored: DataFrame) -> Table:
