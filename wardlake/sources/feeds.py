@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.sources.files import Files
@@ -86,16 +86,13 @@ def read_csv_feed(spark: SparkSession, path: str, line_breaks_in_values: bool =
 
 
 def write_csv_feed(rows: DataFrame, path: str) -> None:
-    """Export rows as headed CSV files from which ``read_csv_feed`` gets every character back.
-
-    The rows are read once, and a second time only if that pass met a value with a line break.
-    """
+    """Export rows as headed CSV files from which ``read_csv_feed`` gets every character back."""
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     record = F.concat_ws("", *rows.columns)
     spans_lines = record.contains("\n") | record.contains("\r")
-    seen = Observation()
-    rows.observe(seen, F.bool_or(spans_lines).alias("line_break")).where(~spans_lines).write.csv(path, **options)
-    if seen.get.get("line_break"):
+    rows.where(~spans_lines).write.csv(path, **options)
+    # Observing the write would save this pass, but in Spark 4.1 the session could then run no freshly fitted model.
+    if not rows.where(spans_lines).isEmpty():
         rows.where(spans_lines).write.csv(_multiline_path(path), **options)
 
 
