@@ -28,6 +28,25 @@ def flattened(texts):
     return mix(np.array([word for text in texts for word in text], np.uint64)), offsets_of(list(map(len, texts)))
 
 
+def plain_leaks(rows, items, rules):
+    """Every item verified in every text, without retrieval."""
+
+    def covered(part, text):
+        size = min(rules.gram_words, len(part))
+        starts = [at for at in range(len(part) - size + 1) if f" {' '.join(part[at : at + size])} " in text]
+        return len({at + step for at in starts for step in range(size)})
+
+    texts = [(doc_id, f" {' '.join(words_of(text))} ") for doc_id, text in rows]
+    for item_id, *both in items:
+        parts = list(map(words_of, both))
+        length = sum(map(len, parts))
+        for doc_id, text in texts if length >= rules.gram_words else ():
+            counts = [covered(part, text) for part in parts]
+            shares = [count / len(part) if part else None for count, part in zip(counts, parts)]
+            if sum(counts) >= min(rules.min_words, length) and max(filter(None, shares)) >= rules.min_overlap:
+                yield doc_id, item_id, *shares
+
+
 @pytest.mark.parametrize(("threshold", "block_postings"), [(0.153, 1), (0.403, 4), (0.803, 64)])
 def test_block_max_wand_finds_exactly_the_entries_above_the_threshold(threshold, block_postings):
     random = Random(0)
@@ -65,6 +84,34 @@ def test_copies_are_found_anywhere_and_shuffled_words_are_not(spark, rules):
     assert_rows(leaks.drop("score"), [*whole, (300, 0, 1.0, 0.0), (302, 40, 0.75, None)])
 
 
+def test_a_short_question_or_answer_is_found_without_its_long_counterpart(spark):
+    items = [(0, prose(0, 9), prose(1, 50)), (1, prose(2, 50), prose(3, 9))]
+    rows = [(seed, f"{prose(900, 100)} {prose(seed, 9)} {prose(901, 100)}") for seed in (0, 3)]
+    expected = [(0, 0, 1.0, 0.0), (3, 1, 0.0, 1.0)]
+    assert list(plain_leaks(rows, items, LeakRules())) == expected
+    assert_rows(find_leaks(corpus(spark, rows), frame(spark, ITEMS, items)).drop("score"), expected)
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_overlap=0.3, min_words=2, gram_words=5)])
+def test_retrieval_loses_nothing_that_verification_accepts(spark, rules):
+    random, vocabulary = Random(0), prose(0, 60).split()
+
+    def drawn(words):
+        return " ".join(random.choices(vocabulary, [1 / rank for rank in range(1, 61)], k=words))
+
+    def piece(part):
+        first = random.randrange(len(words := part.split()) // 2 + 1)
+        return " ".join(words[first : first + random.choice([4, 5, 8, 40])])
+
+    lengths = [0, 1, 2, 3, 4, 7, 16, 150]
+    items = [(number, drawn(lengths[number // 8]), drawn(lengths[number % 8])) for number in range(64)]
+    pieces = [[piece(part) for part in parts * 2] for _, *parts in items * 2]
+    rows = list(enumerate(f" {drawn(random.choice([0, 3, 200]))} ".join(own) for own in pieces))
+    expected = list(plain_leaks(rows, items, rules))
+    assert len(expected) > 80
+    assert_rows(find_leaks(corpus(spark, rows), frame(spark, ITEMS, items), rules).drop("score"), expected)
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     item = prose(0, 20)
     clean = [(1, "harmless"), *odd_rows()]

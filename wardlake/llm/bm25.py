@@ -25,7 +25,10 @@ class Hits(NamedTuple):
 
 
 class Bm25Index:
-    """An index of entries, each some hashed words, that retrieves all entries scoring ``threshold`` or more."""
+    """An index of entries, each some hashed words, that retrieves all entries scoring ``threshold`` or more.
+
+    With ``enough``, each entry's threshold is lowered until any ``enough[entry]`` of its words reach it.
+    """
 
     def __init__(
         self,
@@ -35,6 +38,7 @@ class Bm25Index:
         k1: float = 1.2,
         b: float = 0.75,
         block_postings: int = 16,
+        enough: np.ndarray | None = None,
     ) -> None:
         lengths = np.diff(offsets)
         self._threshold = threshold
@@ -50,6 +54,14 @@ class Bm25Index:
         weights = rarity * occurrences * (k1 + 1) / (occurrences + damping)
         weights /= np.bincount(entries, weights)[entries]
 
+        # The search knows one threshold only, so an entry with a lower one has its weights raised instead.
+        self._boosts = np.ones(len(lengths))
+        if enough is not None:
+            each = rows_of(occurrences)
+            least = _least_scores((weights / occurrences)[each], entries[each], enough)
+            self._boosts = np.maximum((threshold + _SLACK) / least, 1)
+        weights *= self._boosts[entries]
+
         self._build_lists(keys, weights, len(vocabulary), block_postings)
         self._build_first_tier(terms, entries, weights, holders, len(vocabulary))
 
@@ -145,7 +157,7 @@ class Bm25Index:
             gains = self._weights[postings] * (self._keys[postings] == sought[scored])
             scores = np.bincount(asking[scored], gains, count)
             hits = np.flatnonzero(scores >= self._threshold)
-            found.append(Hits(hits, pivots[hits], scores[hits]))
+            found.append(Hits(hits, pivots[hits], scores[hits] / self._boosts[pivots[hits]]))
 
             # If it is not, nothing can score before one of these blocks ends or another list begins.
             skips = np.full(count, self._end)
@@ -156,6 +168,13 @@ class Bm25Index:
         return found
 
 
+def _least_scores(weights: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each entry's ``counts[entry]`` smallest weights."""
+    order = np.lexsort((weights, entries))
+    lightest = order[ranges(0, np.bincount(entries)) < counts[entries[order]]]
+    return np.bincount(entries[lightest], weights[lightest], minlength=len(counts))
+
+
 def _running_sums(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Cumulative sums of values that are not negative, starting afresh at every head."""
     totals = np.cumsum(values)

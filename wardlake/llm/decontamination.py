@@ -1,8 +1,9 @@
 """Finding and removing training documents that contain benchmark items.
 
-Items are cut into entries of at most ``stride`` words and indexed (``bm25``). Every document is cut into
-passages of twice that length, which overlap by half, so a copied entry lies wholly within one. Each
-passage is a query. What it retrieves is then verified word by word: BM25 ignores order, a leak does not.
+Questions and answers are indexed as entries of their own (``bm25``), whose terms are runs of words. Each
+whole document is a query, and what it retrieves is then verified word by word. An entry's threshold is the
+least score that a verified copy can have, so the result is that of verifying every item in every document.
+Single words would give no useful threshold: half of a question may consist of words that all texts have.
 
 The index travels to the documents, and no text is shuffled to search it. Benchmarks above
 ``max_index_bytes`` are split into several indexes, each with a pass of its own.
@@ -10,17 +11,17 @@ The index travels to the documents, and no text is shuffled to search it. Benchm
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import ranges, rows_of
+from wardlake.llm.arrays import offsets_of
 from wardlake.llm.bm25 import Bm25Index
 from wardlake.llm.tasks import Columns, id_and_text, map_texts, whole_text
 from wardlake.llm.words import Words, gram_hashes
@@ -33,16 +34,14 @@ _LEAKS = "doc_id long, item_id long, score double, question_overlap double, answ
 class LeakRules:
     """When a document counts as containing an item.
 
-    A passage must reach ``min_score`` of an entry's own BM25 score. Then runs of ``gram_words`` words
-    near it must cover ``min_overlap`` of the question or of the answer, and ``min_words`` of the item
-    or all of it. Items with fewer than ``gram_words`` words cannot be told from chance and are ignored.
+    Its runs of ``gram_words`` words must cover ``min_overlap`` of the question or of the answer, and
+    ``min_words`` of the item or all of it. Items with fewer than ``gram_words`` words cannot be told
+    from chance and are ignored.
     """
 
-    min_score: float = 0.4
     min_overlap: float = 0.5
     min_words: int = 8
     gram_words: int = 4
-    stride: int = 64
     max_index_bytes: int = 8 * 2**20
 
 
@@ -58,7 +57,7 @@ def split_answers(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row for each row of ``docs`` and item in it: ``doc_id``, ``item_id``, the best passage's ``score``,
+    """One row for each row of ``docs`` and item in it: ``doc_id``, ``item_id``, the best retrieved part's ``score``,
     and the covered shares ``question_overlap`` and ``answer_overlap`` (null for a part without words).
 
     Null texts, questions and answers are empty, null ids are reported as null, repeated items count
@@ -100,6 +99,42 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
     return docs.join(tainted, fingerprint == tainted["fingerprint"], "left_anti")
 
 
+class _Entries:
+    """What is indexed of ``parts``, which are each item's question and answer in turn.
+
+    Entry ``i`` belongs to ``items[i]`` and has the runs ``terms[offsets[i]:offsets[i + 1]]``. Every leak
+    holds ``enough[i]`` of them for some entry of its item.
+    """
+
+    def __init__(self, parts: Words, rules: LeakRules) -> None:
+        self.items, self.enough, self.run_sizes, runs = [], [], set(), []
+        for item in range(len(parts.counts) // 2):
+            for part, covered in _telling_parts(parts.of(2 * item), parts.of(2 * item + 1), rules):
+                size = min(rules.gram_words, len(part))
+                runs.append(gram_hashes(part, size))
+                self.items.append(item)
+                self.enough.append(max(ceil(covered / size), 1))
+                self.run_sizes.add(size)
+        self.terms = np.concatenate([np.empty(0, np.uint64), *runs])
+        self.offsets = offsets_of(np.array([len(own) for own in runs], np.int64))
+
+
+def _telling_parts(question: np.ndarray, answer: np.ndarray, rules: LeakRules) -> list[tuple[np.ndarray, int]]:
+    """Parts of an item, each with a number of words. A leak covers at least that many of one of them."""
+    shorter, longer = sorted((answer, question), key=len)
+    length = len(shorter) + len(longer)
+    if length < rules.gram_words:
+        return []
+    of_shorter, of_longer = (int(rules.min_overlap * len(part)) for part in (shorter, longer))
+    if not len(shorter):
+        return [(longer, of_longer)]
+    # An answer such as "yes" stands in most texts, so it is sought through the words it needs of the other part.
+    lacking = min(rules.min_words, length) - len(shorter)
+    if len(shorter) < rules.gram_words and lacking > 0:
+        return [(longer, min(of_longer, lacking))]
+    return [(longer, of_longer), (shorter, of_shorter)]
+
+
 class _ItemIndex:
     """The words of some items, and a BM25 index of their entries."""
 
@@ -108,12 +143,9 @@ class _ItemIndex:
         parts = Words(pa.array([part for _, *both in items for part in both], pa.string()))
         self._items = [(item[0], parts.of(2 * row), parts.of(2 * row + 1)) for row, item in enumerate(items)]
 
-        lengths = np.diff(parts.offsets[::2])
-        entries = np.where(lengths >= rules.gram_words, -(-lengths // rules.stride), 0)
-        self._item_of, numbers = rows_of(entries), ranges(0, entries)
-        starts, ends = (edge * lengths[self._item_of] // entries[self._item_of] for edge in (numbers, numbers + 1))
-        words = parts.hashes[ranges(parts.offsets[2 * self._item_of] + starts, ends - starts)]
-        self._index = Bm25Index(words, np.append(0, np.cumsum(ends - starts)), rules.min_score)
+        entries = _Entries(parts, rules)
+        self._item_of, self._run_sizes = np.array(entries.items, np.int64), sorted(entries.run_sizes)
+        self._index = Bm25Index(entries.terms, entries.offsets, 1.0, enough=np.array(entries.enough, np.int64))
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         doc_ids = batch["doc_id"].to_pylist()
@@ -122,22 +154,24 @@ class _ItemIndex:
 
     def _verified(self, words: Words) -> Iterator[tuple]:
         rules = self._rules
-        passages = np.maximum(-(-words.counts // rules.stride) - 1, 1)
-        rows = rows_of(passages)
-        starts = words.offsets[rows] + rules.stride * ranges(0, passages)
-        hits = self._index.search(words.hashes, starts, np.minimum(starts + 2 * rules.stride, words.offsets[rows + 1]))
-
-        retrieved = defaultdict(list)
-        for hit, pair in enumerate(zip(rows[hits.queries].tolist(), self._item_of[hits.entries].tolist())):
-            retrieved[pair].append(hit)
-        for (row, item), own in retrieved.items():
+        for (row, item), score in self._retrieved(words).items():
             item_id, *parts = self._items[item]
-            length, places = sum(map(len, parts)), starts[hits.queries[own]] - words.offsets[row]
-            nearby = words.of(row)[max(places.min() - length, 0) : places.max() + 2 * rules.stride + length]
-            covered = [_covered_words(part, nearby, rules.gram_words) for part in parts]
+            length = sum(map(len, parts))
+            covered = [_covered_words(part, words.of(row), rules.gram_words) for part in parts]
             shares = [count / len(part) if len(part) else None for count, part in zip(covered, parts)]
             if sum(covered) >= min(rules.min_words, length) and max(filter(None, shares)) >= rules.min_overlap:
-                yield row, item_id, hits.scores[own].max(), *shares
+                yield row, item_id, score, *shares
+
+    def _retrieved(self, words: Words) -> dict[tuple[int, int], float]:
+        """The best score of each text and item that may be in it."""
+        best = {}
+        for size in self._run_sizes:
+            runs, firsts = words.grams(size)
+            edges = np.searchsorted(firsts, words.offsets)
+            rows, entries, scores = self._index.search(runs, edges[:-1], edges[1:])
+            for row, item, score in zip(rows.tolist(), self._item_of[entries].tolist(), scores.round(12).tolist()):
+                best[row, item] = max(score, best.get((row, item), 0))
+        return best
 
 
 def _covered_words(part: np.ndarray, text: np.ndarray, gram_words: int) -> int:
