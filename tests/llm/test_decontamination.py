@@ -112,6 +112,17 @@ def test_retrieval_loses_nothing_that_verification_accepts(spark, rules):
     assert_rows(find_leaks(corpus(spark, rows), frame(spark, ITEMS, items), rules).drop("score"), expected)
 
 
+def test_scores_of_partial_copies_do_not_depend_on_the_number_of_indexes(spark):
+    items = [(n, f"{prose(100 + n % 3, 10)} {prose(n, 10 + n)}", prose(200 + n, 6)) for n in range(12)]
+    docs = corpus(spark, [(n, " ".join(question.split()[:18])) for n, question, _ in items])
+    items = frame(spark, ITEMS, [*items, (None, None, None)])
+    whole, split = (
+        dict(rows_of(find_leaks(docs, items, rules).where("doc_id = item_id").select("doc_id", "score")))
+        for rules in (LeakRules(), LeakRules(max_index_bytes=400))
+    )
+    assert len(whole) == 12 and max(whole.values()) < 1 and split == pytest.approx(whole)
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     item = prose(0, 20)
     clean = [(1, "harmless"), *odd_rows()]

@@ -24,10 +24,20 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Collection(NamedTuple):
+    """How many ``entries`` and ``words`` a collection has, and how many entries hold each of some sorted ``terms``."""
+
+    entries: int
+    words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+
 class Bm25Index:
     """An index of entries, each some hashed words, that retrieves all entries scoring ``threshold`` or more.
 
     With ``enough``, each entry's threshold is lowered until any ``enough[entry]`` of its words reach it.
+    Entries that are part of a larger ``collection`` score as they would in an index of all of it.
     """
 
     def __init__(
@@ -39,6 +49,7 @@ class Bm25Index:
         b: float = 0.75,
         block_postings: int = 16,
         enough: np.ndarray | None = None,
+        collection: Collection | None = None,
     ) -> None:
         lengths = np.diff(offsets)
         self._threshold = threshold
@@ -48,9 +59,10 @@ class Bm25Index:
 
         keys, occurrences = np.unique(self._key(term_of, rows_of(lengths)), return_counts=True)
         terms, entries = np.divmod(keys, self._end + 1)
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = k1 * (1 - b + b * lengths[entries] * len(lengths) / max(len(words), 1))
+        whole = collection or Collection(len(lengths), len(words), vocabulary, np.bincount(terms))
+        holders = whole.holders[np.searchsorted(whole.terms, vocabulary)][terms]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        damping = k1 * (1 - b + b * lengths[entries] * whole.entries / max(whole.words, 1))
         weights = rarity * occurrences * (k1 + 1) / (occurrences + damping)
         weights /= np.bincount(entries, weights)[entries]
 

@@ -6,24 +6,26 @@ least score that a verified copy can have, so the result is that of verifying ev
 Single words would give no useful threshold: half of a question may consist of words that all texts have.
 
 The index travels to the documents, and no text is shuffled to search it. Benchmarks above
-``max_index_bytes`` are split into several indexes, each with a pass of its own.
+``max_index_bytes`` are split into several indexes, each with a pass of its own. All of them weigh terms
+by the figures of the whole benchmark, so the split changes no score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import offsets_of
-from wardlake.llm.bm25 import Bm25Index
-from wardlake.llm.tasks import Columns, id_and_text, map_texts, whole_text
+from wardlake.llm.arrays import distinct, offsets_of
+from wardlake.llm.bm25 import Bm25Index, Collection
+from wardlake.llm.tasks import Columns, id_and_text, map_partitions, map_texts, whole_text
 from wardlake.llm.words import Words, gram_hashes
 from wardlake.sources.scratch import pin
 
@@ -67,13 +69,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     items = items.select(F.col("item_id").cast("long"), whole_text("question"), whole_text("answer")).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     shards = -(-size // rules.max_index_bytes)
+    items = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(shards)))
+    collections = _collections(items, shards, rules) if shards > 1 else [None]
 
-    def search(shard: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard)
-        index = context.broadcast(_ItemIndex(chosen.collect(), rules))
+    def search(shard: int, collection: Collection | None) -> DataFrame:
+        chosen = items.where(F.col("shard") == shard).drop("shard")
+        index = context.broadcast(_ItemIndex(chosen.collect(), rules, collection))
         return map_texts(id_and_text(docs), lambda batch: index.value.leaks(batch), _LEAKS)
 
-    return reduce(DataFrame.union, map(search, range(shards)))
+    return reduce(DataFrame.union, map(search, range(shards), collections))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -99,6 +103,29 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
     return docs.join(tainted, fingerprint == tainted["fingerprint"], "left_anti")
 
 
+def _collections(items: DataFrame, shards: int, rules: LeakRules) -> Iterator[Collection]:
+    """For each shard in turn, the figures of all items that concern its own terms."""
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        entries = _Entries(_parts(zip(batch["question"].to_pylist(), batch["answer"].to_pylist())), rules)
+        terms = [distinct(entries.terms[first:end]).view(np.int64) for first, end in pairwise(entries.offsets)]
+        return batch["shard"].to_numpy()[entries.items], np.diff(entries.offsets), terms
+
+    entries = map_partitions(items, lambda batches: map(describe, batches), "shard long, size long, terms array<long>")
+    count, words = entries.agg(F.count("*"), F.sum("size")).first()
+    own = entries.select("shard", F.explode("terms").alias("term")).groupBy("term", "shard").count()
+    everywhere = pin(own.withColumn("holders", F.sum("count").over(Window.partitionBy("term"))))
+    for shard in range(shards):
+        found = everywhere.where(F.col("shard") == shard).select("term", "holders").toArrow()
+        terms = found["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        yield Collection(count, words or 0, terms[order], found["holders"].to_numpy()[order])
+
+
+def _parts(pairs: Iterable[Sequence[str]]) -> Words:
+    return Words(pa.array([part for both in pairs for part in both], pa.string()))
+
+
 class _Entries:
     """What is indexed of ``parts``, which are each item's question and answer in turn.
 
@@ -138,14 +165,17 @@ def _telling_parts(question: np.ndarray, answer: np.ndarray, rules: LeakRules) -
 class _ItemIndex:
     """The words of some items, and a BM25 index of their entries."""
 
-    def __init__(self, items: list[tuple[int | None, str, str]], rules: LeakRules) -> None:
+    def __init__(
+        self, items: list[tuple[int | None, str, str]], rules: LeakRules, collection: Collection | None = None
+    ) -> None:
         self._rules = rules
-        parts = Words(pa.array([part for _, *both in items for part in both], pa.string()))
+        parts = _parts(item[1:] for item in items)
         self._items = [(item[0], parts.of(2 * row), parts.of(2 * row + 1)) for row, item in enumerate(items)]
 
         entries = _Entries(parts, rules)
         self._item_of, self._run_sizes = np.array(entries.items, np.int64), sorted(entries.run_sizes)
-        self._index = Bm25Index(entries.terms, entries.offsets, 1.0, enough=np.array(entries.enough, np.int64))
+        enough = np.array(entries.enough, np.int64)
+        self._index = Bm25Index(entries.terms, entries.offsets, 1.0, enough=enough, collection=collection)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         doc_ids = batch["doc_id"].to_pylist()
