@@ -2,8 +2,11 @@
 
 import hashlib
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -13,7 +16,7 @@ from tests.support import assert_rows, frame, rows_of, sample_archive
 from wardlake.llm import queries
 from wardlake.llm.boosting import fit_boosted_trees
 from wardlake.llm.personal_data import find_personal_data, redact_personal_data, train_detector
-from wardlake.llm.personal_spans import certain_spans
+from wardlake.llm.personal_spans import TRIGGER, candidate_spans, certain_spans
 from wardlake.llm.starter_examples import starter_annotations
 
 PLAIN_PATTERNS = {
@@ -53,6 +56,24 @@ def test_the_linear_patterns_equal_the_plain_ones(text):
     assert certain_spans(text) == plain_spans(text)
 
 
+def test_every_text_with_a_candidate_passes_the_prefilter():
+    def spellings(word, sign):
+        disguises = product(("", " "), "[(", [word], "])", ("", " "))
+        return [sign, f" {word} ", *map("".join, disguises)]
+
+    domains = ["example", "a_b", "-", "é", "٣", "²"]
+    addresses = product(["jane"], spellings("at", "@"), domains, spellings("dot", "."), domains)
+    texts = [*map("".join, addresses), "dead:beef::cafe", "FE::AB"]
+    assert all(map(candidate_spans, texts))
+    assert pc.match_substring_regex(pa.array(texts), TRIGGER).false_count == 0
+
+
+def test_a_disguised_address_needs_no_digit_elsewhere_in_the_text(detector):
+    texts = [f"Please email jane at example {dot} org soon" for dot in ("[dot]", "(dot)")]
+    found = detector.find(pa.array(texts))
+    assert all(found) and found == detector.find(pa.array([f"{text}{' ' * 40}7" for text in texts]))
+
+
 def test_boosted_probabilities_are_calibrated_on_unseen_rows():
     random = np.random.default_rng(0)
     rows = random.integers(0, 6, (9000, 3)).astype(float)

@@ -12,8 +12,13 @@ from typing import NamedTuple
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birth_date", "address")
 CERTAIN_KINDS = KINDS[:4]
 
-# No span of any kind occurs in a text without one of these.
-TRIGGER = r"[0-9@]|[\[(]at[\])]| at [\pL-]+(\.\pL| dot )"
+_AT, _DOT = r"(?:@| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+
+# Arrow runs TRIGGER, and its \w is ASCII only, so every other character may be part of a domain.
+_IN_DOMAIN = r"(?:[\w-]|[^\x00-\x7f])"
+
+# Every span has a digit or an @, except disguised e-mail addresses and IPv6 addresses of letters only.
+TRIGGER = rf"[0-9@]|{_AT}{_IN_DOMAIN}+{_DOT}{_IN_DOMAIN}|[A-Fa-f]:[A-Fa-f]*:"
 
 
 class Span(NamedTuple):
@@ -30,7 +35,6 @@ _DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_AT, _DOT = r"(?:@| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Way"
 _GENERATORS = [
     (kind, re.compile(rf"(?<!\w)(?:{pattern})(?!\w)"))
