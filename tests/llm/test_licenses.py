@@ -52,6 +52,26 @@ def test_edits_lower_the_coverage_and_lookalikes_are_no_match(spark):
     assert shares == pytest.approx([(len(words) - 6) / len(words), (len(words) - 6) / (len(words) - 3)])
 
 
+def test_a_license_is_matched_to_its_end_and_its_opening_alone_is_not_its_text(spark):
+    endings = {
+        "MIT": "DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "BSD-2-Clause": "SUCH DAMAGE",
+        "BSD-3-Clause": "SUCH DAMAGE",
+        "Unlicense": "unlicense.org",
+        "Apache-2.0": "limitations under the License",
+        "CC-BY-4.0": "jurisdiction or authority",
+    }
+    wording = {each.license: " ".join(each.text.split()) for each in TEMPLATES if each.form == "text"}
+    texts = [wording[name] for name in endings]
+    # Both alterations are made up for the test.
+    texts.append(wording["MIT"].partition("THE SOFTWARE IS")[0] + "We guarantee everything.")
+    texts.append(wording["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NonCommercial 4.0"))
+    found = sorted(rows_of(scan_licenses(corpus(spark, enumerate(texts)))))
+    assert [row[1:3] for row in found] == [*((name, "text") for name in endings), ("MIT", "opening")]
+    assert all(text[: row[4]].endswith(ending) for text, row, ending in zip(texts, found, endings.values()))
+
+
 def test_a_tag_in_a_source_file_names_its_license_and_an_unknown_one_none(spark):
     names = ["GPL-2.0-or-later", "LGPL-2.1", "CC-BY-NC-SA-4.0", "BSD-2-Clause", "EPL-2.0", "Zlib"]
     docs = corpus(spark, enumerate(f"// SPDX-License-Identifier: {name}\nint main() {{}}" for name in names))

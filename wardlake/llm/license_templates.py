@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from wardlake.llm.license_bodies import BODIES
+
 
 class Template(NamedTuple):
-    """A license's wording. A match must contain the ``key_words``, which tell it from its nearest relatives."""
+    """A license's wording. A match has all its ``key_words``, and none of the ``foreign_words`` of its relatives."""
 
     license: str
     form: str
     text: str
     key_words: str = ""
+    foreign_words: str = ""
 
 
 # How one-line notices name each license, and the words of that name that no other license shares.
@@ -41,10 +44,23 @@ _MIT = """
     to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
     copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 """
+_MIT_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+    OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 _ISC = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
     granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
+_ISC_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+    INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+    AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE.
+"""
 _BSD = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
     following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
@@ -56,6 +72,15 @@ _BSD_THIRD_CLAUSE = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
     products derived from this software without specific prior written permission.
 """
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _APACHE = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
     with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
@@ -73,6 +98,26 @@ _MOZILLA = """
     distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
+_UNLICENSE_TERMS = """
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+    or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions that
+    recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in the
+    software to the public domain. We make this dedication for the benefit of the public at large and to the detriment
+    of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+    present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+    OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+    PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+    SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+    <https://unlicense.org/>
+"""
+
+# Words found only in the Affero, NonCommercial and NoDerivatives licenses, whose bodies are otherwise nearly these.
+_FOREIGN_WORDS = {
+    "GPL-3.0": "remotely",
+    "CC-BY-4.0": "NonCommercial NoDerivatives",
+    "CC-BY-SA-4.0": "NonCommercial NoDerivatives",
+}
 
 _WORDED = (
     *(
@@ -81,11 +126,19 @@ _WORDED = (
         for verb in ("Licensed", "Released")
     ),
     Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved"),
-    Template("MIT", "text", _MIT),
-    Template("ISC", "text", _ISC),
-    Template("BSD-2-Clause", "text", _BSD),
-    Template("BSD-3-Clause", "text", _BSD + _BSD_THIRD_CLAUSE, "endorse"),
-    Template("Unlicense", "text", _UNLICENSE, "unencumbered"),
+    # Short licenses are often quoted without their disclaimer, which is too little of the text to match it.
+    *(
+        Template(license, form, wording, key_words)
+        for license, opening, rest, key_words in (
+            ("MIT", _MIT, _MIT_DISCLAIMER, ""),
+            ("ISC", _ISC, _ISC_DISCLAIMER, ""),
+            ("BSD-2-Clause", _BSD, _BSD_DISCLAIMER, ""),
+            ("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE, _BSD_DISCLAIMER, "endorse"),
+            ("Unlicense", _UNLICENSE, _UNLICENSE_TERMS, "unencumbered"),
+        )
+        for form, wording in (("text", opening + rest), ("opening", opening))
+    ),
+    *(Template(license, "text", body, "", _FOREIGN_WORDS.get(license, "")) for license, body in BODIES.items()),
     Template("Apache-2.0", "header", _APACHE, "Apache 2"),
     Template("MPL-2.0", "header", _MOZILLA, "Mozilla 2"),
     *(

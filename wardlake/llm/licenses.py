@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlake.llm.arrays import HashLookup, ranges
+from wardlake.llm.arrays import HashLookup, ranges, run_heads
 from wardlake.llm.license_templates import TEMPLATES, Template
 from wardlake.llm.tasks import Columns, id_and_text, map_texts
 from wardlake.llm.words import Words, gram_hashes
@@ -28,6 +28,9 @@ _FINE, _COARSE = (2, 2), (3, 4)
 _LONG_TEMPLATE_WORDS = 24
 _MIN_VOTE_SHARE = 0.25
 
+# Templates of this length repeat their own phrases, so that one copy votes for many beginnings near the true one.
+_REPETITIVE_TEMPLATE_WORDS = 500
+
 # An alignment is one integer, so that a maximum carries everything: its score, its matches and its start.
 _SCORE, _MATCH = 2**40, 2**20
 _REWARD, _PENALTY = 2 * _SCORE + _MATCH, _SCORE
@@ -112,13 +115,16 @@ class _Matcher:
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         wording = Words(pa.array([template.text for template in templates], pa.string()))
         keys = Words(pa.array([template.key_words for template in templates], pa.string()))
+        foreign = Words(pa.array([template.foreign_words for template in templates], pa.string()))
         if not len(templates) or wording.counts.min() < 3:
             raise ValueError("there must be a template, and each needs at least three words")
         self._templates, self._min_coverage = list(templates), min_coverage
         self._wording = [wording.of(number) for number in range(len(templates))]
         self._key_words = [set(keys.of(number).tolist()) for number in range(len(templates))]
+        self._foreign_words = [set(foreign.of(number).tolist()) for number in range(len(templates))]
         # The band stays narrower than the template, so that it cannot slip to a repetition beside it.
         self._drift = np.clip(wording.counts // 4, 3, wording.counts - 1)
+        self._repetitive = wording.counts >= _REPETITIVE_TEMPLATE_WORDS
 
         by_scale: dict[tuple[int, int], dict[int, np.ndarray]] = {}
         for number, own in enumerate(self._wording):
@@ -150,14 +156,20 @@ class _Matcher:
             limits = np.column_stack([words.offsets[texts[own]], words.offsets[texts[own] + 1]])
             for found in set(align_in_band(template, words.hashes, origins[own] - drift, limits, 2 * drift + 1)):
                 if found.matches >= self._min_coverage * len(template):
-                    if self._key_words[number] <= set(words.hashes[found.first : found.last + 1].tolist()):
+                    present = set(words.hashes[found.first : found.last + 1].tolist())
+                    if self._key_words[number] <= present and not self._foreign_words[number] & present:
                         yield number, found
 
     def _candidates(self, words: Words) -> np.ndarray:
         """The templates, texts and beginnings with enough votes, counting those that edits have shifted a little."""
         votes = np.hstack([index.votes(words) for index in self._indexes])
-        numbers, _, origins = proposed = np.unique(votes, axis=1)
+        proposed, own_votes = np.unique(votes, axis=1, return_counts=True)
+        numbers, texts, origins = proposed
         cast, centres = np.sort((votes[0] << 40) + votes[2]), (numbers << 40) + origins
         lowest, highest = centres - self._drift[numbers], centres + self._drift[numbers]
         support = np.searchsorted(cast, highest, side="right") - np.searchsorted(cast, lowest)
-        return proposed[:, support >= self._min_votes[numbers]]
+        # Of such beginnings within one band, the one with the most votes stands for all.
+        bands = origins // np.where(self._repetitive, self._drift, 1)[numbers]
+        order = np.lexsort((-own_votes, bands, texts, numbers))
+        order = order[(support >= self._min_votes[numbers])[order]]
+        return proposed[:, order[run_heads(numbers[order], texts[order], bands[order])]]
