@@ -47,6 +47,37 @@ def test_unseen_lines_are_judged_by_value_path_and_neighbours(spark, forest):
     assert_rows(scan_secrets(docs, forest).select("doc_id", "value", "kind"), expected)
 
 
+def test_passwords_are_found_whole_whatever_their_signs_length_and_alignment(spark, forest):
+    secrets = [
+        ('password="{}"', "P@ssw0rd2024!"),
+        ('password="{}"', "Tr0ub4dor&3"),
+        ("password={} next", "P@ssw0rd2024!"),
+        ("'db_pwd': '{}',", 'x7;Q,z=9"Lm'),
+        ('PRODUCTION_DATABASE_PASSWORD="{}"', "k9@Zt2"),
+        ("Password={};Timeout=5", "k9@Zt2"),
+        ("password =   {}", drawn(ascii_letters + digits, 14)),
+        (f"password{' ' * 90}={' ' * 90}'{{}}'", "k9@Zt2"),
+    ]
+    harmless = ["password = None", "use_auth: true", "max_tokens=256", 'password_hint = "Please type it again"']
+    docs = corpus(spark, enumerate([*(line.format(value) for line, value in secrets), *harmless]))
+    expected = [(number, line.index("{"), value) for number, (line, value) in enumerate(secrets)]
+    assert_rows(scan_secrets(docs, forest).select("doc_id", "start", "value"), expected)
+
+
+def test_a_quoted_value_is_one_candidate_unless_it_holds_another(spark):
+    cases = [
+        ('passphrase = "{}"', r"four small \"green\" boats"),
+        ('"Authorization": "Bearer {}"', drawn(HEX, 40)),
+        ('auth_url = "mysql://app:{}@db/"', drawn(HEX, 12)),
+        ('query = "user=jo&token={}&page=2"', drawn(HEX, 12)),
+        ('note: "I pasted {} by mistake"', drawn(HEX, 40)),
+        ('password = "{}', drawn(HEX, 12)),
+        ('password = "{}"', "a@" * 50_000),
+    ]
+    docs = corpus(spark, enumerate(line.format(value) for line, value in cases))
+    assert_rows(find_candidates(docs).select("doc_id", "value"), enumerate(value for _, value in cases))
+
+
 def test_held_out_findings_are_told_apart(spark, forest):
     unseen = starter_findings(spark, per_family=300).subtract(starter_findings(spark))
     docs = unseen.select(F.col("is_secret").alias("doc_id"), F.concat("before", "value", "after").alias("text"), "path")

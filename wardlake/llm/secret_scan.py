@@ -17,9 +17,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}(?:==?(?!\w))?(?!\p{L})"
-_ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[^\s"'`,;@&=]{8,}+"""
-_CANDIDATE = rf"(?<![\w+/\p{{L}}-])(?:{_LONG_TOKEN}|{_ASSIGNED_VALUE})"
 _CONTEXT_CHARACTERS = 40
+_SECRET_NAMES = "pass|pwd|secret|token|key|credential|auth|bearer"
+
+# A match includes what leads up to its value, because a lookbehind cannot span any number of blanks.
+_SIGN = r"""["']?[ \t]*+(?:=>|:=|[=:])"""
+_LEAD = rf"""^(?:{_SIGN})?[ \t]*+["'`]?"""
+_SECRET_NAME = rf"(?i:{_SECRET_NAMES})\w{{0,{_CONTEXT_CHARACTERS}}}"
+# A long name is itself a token, and may have taken the = for its padding.
+_AFTER_SECRET_NAME = rf"(?>(?<=\w)(?={_SIGN})(?<={_SECRET_NAME}){_SIGN}|(?<==)(?<={_SECRET_NAME}=))[ \t]*+"
+_AFTER_ANY_NAME = r"(?<=[=:])[ \t]*+"
+_PLAIN = r"""[^\s"'`,;@&=]"""
+
+
+def _quoted(shortest: int, inner_candidate: str) -> str:
+    """A pattern for a value up to its closing quote, unless it would hide an ``inner_candidate``."""
+    step = rf"(?!{inner_candidate})"
+    return "|".join(rf"{quote}(?:{step}(?:\\.|[^{quote}\r\n])){{{shortest},}}+(?={quote})" for quote in "\"'`")
+
+
+# Quoted headers, addresses and lists of settings are no secrets, but may hold some.
+_NESTED_SECRET = rf"[ \t,][\w+/-]{{20}}|://|[=:](?<={_SECRET_NAME}[\\\"' ]{{0,3}}.)"
+_NESTED_VALUE = rf"""{_NESTED_SECRET}|[\w+/-]{{20}}|[=:][ \t]*+["'`]?{_PLAIN}{{8}}"""
+_ADDRESS = rf"//|[\w+]++://[^\s/@:]*+:{_PLAIN}{{8,}}+@"
+# Without quotes, a separator ends a value only before a blank or the next setting.
+_BARE_SECRET = rf"""(?<!:)(?!{_ADDRESS}|=)(?:{_PLAIN}|[@=]|[,;&](?=[^\s"'`])(?![\w.-]++[=:]))++"""
+_CANDIDATE = "|".join(
+    (
+        rf"""{_AFTER_SECRET_NAME}(?:{_quoted(1, _NESTED_SECRET)}|["'`]?{_LONG_TOKEN}|{_BARE_SECRET}"""
+        rf"|(?!{_ADDRESS}|:){_PLAIN}++)",
+        rf"""{_AFTER_ANY_NAME}(?:{_quoted(8, _NESTED_VALUE)}|["']?(?:{_LONG_TOKEN}|(?!{_ADDRESS}){_PLAIN}{{8,}}+))""",
+        rf"(?<![\w+/\p{{L}}-]){_LONG_TOKEN}",
+    )
+)
 
 # How the keys of widely used services begin.
 _ISSUERS = {
@@ -30,7 +60,7 @@ _ISSUERS = {
     "json_web_token": "eyJ",
 }
 
-_SECRET_WORDS = "pass|pwd|secret|token|key|credential|auth|bearer|://\\w+:"
+_SECRET_WORDS = rf"{_SECRET_NAMES}|://\w+:"
 _HARMLESS_WORDS = "commit|sha\\d|md5|hash|checksum|digest|etag|uuid|_id|build|revision|integrity"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|mock|placeholder"
 _TEST_PATHS = "test|spec|example|sample|fixture|mock|docs?/"
@@ -88,8 +118,8 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Everything that could be a secret, for scoring or for review.
 
     Returns ``doc_id``, ``path``, ``start`` and ``end`` (code points, end exclusive), the ``value``, and
-    the text ``before`` and ``after`` it. Null texts and paths are empty. Rows are scanned one by one,
-    whatever their id, and other columns are ignored.
+    the text ``before`` and ``after`` it, the former with each run of blanks as one. Null texts and paths
+    are empty. Rows are scanned one by one, whatever their id, and other columns are ignored.
     """
     matched = docs.select(
         "doc_id",
@@ -103,12 +133,13 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     measured = cut.withColumn("steps", steps).withColumn("ends", _running_totals(F.col("steps")))
 
     def describe(end: Column, place: Column) -> Column:
-        earlier = F.concat_ws("", F.get(values, place - 1), gaps[place])
+        lead, value = F.regexp_extract(values[place], _LEAD, 0), F.regexp_replace(values[place], _LEAD, "")
+        earlier = F.regexp_replace(F.concat_ws("", F.get(values, place - 1), gaps[place], lead), r"[ \t]{2,}", " ")
         return F.struct(
-            (end - F.length(values[place])).cast("long").alias("start"),
+            (end - F.length(value)).cast("long").alias("start"),
             end.cast("long").alias("end"),
             F.right(earlier, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-            values[place].alias("value"),
+            value.alias("value"),
             F.left(gaps[place + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
         )
 
