@@ -97,6 +97,16 @@ def test_a_small_lookup_costs_no_shuffle(spark):
     assert nodes(join_lookup(spark.range(10**9), spark.range(10), ["id"]), "Exchange") == 0
 
 
+@pytest.mark.parametrize(("registered", "is_broadcast"), [(5_000, True), (50_000, False)])
+def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(wide_spark, registered, is_broadcast):
+    wide_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    patient = F.format_string("PT%09d", "id").alias("patient_id")
+    lookup = pin(wide_spark.range(registered).select(patient))
+    joined = join_lookup(wide_spark.range(200_000).select(patient), lookup, ["patient_id"])
+    assert len(joined.collect()) == registered
+    assert ("BroadcastHashJoin Inner" in physical_plan(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("seconds_apart", [10, 0])
 def test_one_patient_with_all_stays_is_spread_over_tasks(wide_spark, seconds_apart):
     stays = wide_spark.range(200_000).selectExpr(

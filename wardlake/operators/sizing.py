@@ -1,14 +1,42 @@
-"""Choices that depend on how large Spark expects a table to be. Unknown sizes count as huge."""
+"""Choices that depend on how large a table is. Unknown sizes count as huge.
+
+Spark judges a stored table by its compressed files. As a hash table, which a broadcast first builds
+in a single process, the same rows take some tens of times as much.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows that could grow by this factor and still fit are not worth a job to measure them.
+_SAFE_GROWTH = 100
+
+# What a hash table spends on each row and on each field, besides the contents of varying length.
+_ROW_BYTES, _FIELD_BYTES = 64, 8
+_VARYING_TYPES = ("string", "binary", "array", "map", "struct")
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` on its own estimate of their size."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` lie within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``rows`` lie within the session's broadcast threshold once in memory. In doubt, a job measures them."""
+    estimate, threshold = _estimated_bytes(rows), _broadcast_threshold(rows)
+    return estimate <= threshold and (estimate * _SAFE_GROWTH <= threshold or _bytes_in_memory(rows) <= threshold)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    varying = [F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith(_VARYING_TYPES)]
+    size = F.octet_length(F.concat_ws("", *varying)) + _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
+    return rows.agg(F.sum(size)).first()[0] or 0

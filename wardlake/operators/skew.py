@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.relational import join_on_groups, overall
-from wardlake.operators.sizing import fits_broadcast
+from wardlake.operators.sizing import fits_broadcast, looks_small
 
 HOT_ROWS = 50_000
 
@@ -38,7 +38,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a ``lookup`` with one row per key.
 
-    A lookup below the session's broadcast threshold is broadcast. Otherwise the rows of hot keys
+    A lookup that fits the session's broadcast threshold in memory is broadcast. Otherwise the rows of hot keys
     are salted, and only those keys' lookup rows are repeated. The salt is a hash of the row and
     its input partition: that parts exact copies too, and a retried task arrives at the same salts.
     """
@@ -54,4 +54,7 @@ def join_lookup(
 
     spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if looks_small(lookup):
+        # Without hot keys Spark plans the join anew, and would go by the size of the lookup's files.
+        repeated = repeated.hint("merge")
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
