@@ -12,14 +12,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import plain_decoding
-from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, frame, physical_plan, rows_of
 from wardlake.clinical.encounters import clean
 from wardlake.plans import activity_sql, inputs, inputs_sql, streams_sql
-from wardlake.sources.batch_log import BATCH_COLUMNS
+from wardlake.sources.batch_log import BATCH_COLUMNS, Batch
 from wardlake.sources.feeds import ARCHIVE_SCHEMAS, CHANGE_SCHEMA, read_archived
 from wardlake.sources.scratch import pin
 from wardlake.sources.tables import Table
 from wardlake.streaming import activity, landing, monitors, patients, replication, results, scoring
+from wardlake.streaming.keyed import KeyLog
 
 
 @pytest.fixture
@@ -29,7 +30,9 @@ def deliver(spark, lake, tmp_path):
     def run(rows, job, *lookups):
         rows.write.parquet(f"{tmp_path}/inbox", mode="append")
         stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
-        job(stream, *lookups, lake, f"{tmp_path}/progress", availableNow=True).awaitTermination()
+        query = job(stream, *lookups, lake, f"{tmp_path}/progress", availableNow=True)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -232,6 +235,38 @@ def test_the_sequence_decides_and_not_the_arrival(spark, lake, empty_archive, de
     assert_rows(lake.encounters.read().select("encounter_id", "status"), [("waiting", "new"), ("updated", "new")])
 
 
+def keys_in_memory(query):
+    return sum(operator.numRowsTotal for progress in query.recentProgress for operator in progress.stateOperators)
+
+
+def visits(spark, *entries):
+    """Raw encounters, each given by its id, patient and day in March."""
+    rows = [(key, patient, f"2025-03-{day:02}", "N", "Inpatient", "D1", "FINAL") for key, patient, day in entries]
+    return frame(spark, ARCHIVE_SCHEMAS["encounters"], rows)
+
+
+def test_changes_find_stored_and_moved_records_without_holding_keys_in_memory(spark, lake, deliver):
+    lake.encounters.replace(clean(visits(spark, ("moved", "P1", 1), ("deleted", "P1", 2), ("kept", "P1", 3))))
+    for entries in ([(1, "I", "moved", "old")], [(2, "U", "moved", "new"), (3, "D", "deleted", None)]):
+        rows = [(number, op, key, "P1", "2025-03-09", None, None, None, status) for number, op, key, status in entries]
+        assert keys_in_memory(deliver(frame(spark, CHANGE_SCHEMA, rows), replication.replicate_changes)) == 0
+    stored = lake.encounters.read().select("encounter_id", "status", F.day("event_date"))
+    assert_rows(stored, [("moved", "new", 9), ("kept", "FINAL", 3)])
+
+
+def test_notes_on_keys_outlast_compactions_and_replays(spark, tmp_path):
+    def notes(number):
+        return frame(spark, "key string, number int", [(key, number) for key in ("a", "b", None)])
+
+    log = KeyLog(spark, f"{tmp_path}/notes", ["key"], notes(0).schema, compact_every=2).begin_with(lambda: notes(-1))
+    for number in (0, 1, 2, 2, 3):
+        log.add(notes(number), Batch("stream", number))
+    found = log.earlier(frame(spark, "key string", [("a",), (None,)]), Batch("stream", 3))
+    assert_rows(found, [(key, number) for key in ("a", None) for number in range(-1, 3)])
+    assert len({Path(file).parent for file in found.inputFiles()}) <= 3
+    assert "EqualTo(key,a)" in physical_plan(found)
+
+
 def test_each_waiting_delivery_is_landed_and_counted_whole_and_once(spark, lake, tmp_path, stop_before_publishing):
     inbox = tmp_path / "in box"
 

@@ -28,6 +28,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= threshold and (estimate * _SAFE_GROWTH <= threshold or _bytes_in_memory(rows) <= threshold)
 
 
+def safe_to_join(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a join, barred from a broadcast if they only look small enough for one."""
+    return rows.hint("merge") if looks_small(rows) and not fits_broadcast(rows) else rows
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

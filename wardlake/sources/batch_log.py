@@ -44,6 +44,10 @@ class BatchLog:
             rows.select(*StructType.fromDDL(self.schema).names).write.parquet(draft)
             files.publish(draft, target)
 
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a micro-batch is stored already."""
+        return Files(self.spark, self.path).exists(self._folder(batch))
+
     def read(self, batch: Batch | None = None) -> DataFrame:
         """The rows of one micro-batch or of all, with the ``stream_id`` and ``batch_id`` that brought them."""
         reader = self.spark.read.schema(f"{self.schema}, stream_id string, batch_id bigint")

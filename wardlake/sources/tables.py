@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.operators.relational import join_on_groups
+from wardlake.operators.sizing import safe_to_join
 from wardlake.sources.batch_log import Batch
 from wardlake.sources.files import Files
 
@@ -151,7 +152,7 @@ class Table:
         if partitions is not None and not self._folders_of(partitions):
             return set()
         stored = self.read(partitions).select(*keys.columns, "_metadata.file_path")
-        holders = join_on_groups(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
+        holders = join_on_groups(stored, safe_to_join(keys), keys.columns, "left_semi").select("file_path").distinct()
         return {self._relative(address) for (address,) in holders.collect()}
 
     @cached_property

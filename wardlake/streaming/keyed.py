@@ -1,21 +1,83 @@
-"""Per-key state in Spark's state store, by which a micro-batch knows where its keys are stored.
+"""What a stream remembers about its keys, by which a micro-batch knows where they are stored.
 
 A table that is stored by date but changed by key would have to be searched whole for every
-micro-batch. These aggregations remember each key's dates instead. They return them in ``_homes``,
-which is null for a key that cannot be stored yet, so new keys are appended without reading anything.
+micro-batch. So each key's dates, its homes, are noted beside the stream's progress. Keys never expire,
+so the notes are Parquet files that are joined, and not state that executors would have to hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake.operators.changes import DELETE, INSERT, ChangeLayout
-from wardlake.operators.relational import stack
+from wardlake.operators.relational import first_per_key, join_on_groups
+from wardlake.operators.sizing import safe_to_join
+from wardlake.sources.batch_log import BATCH_COLUMNS, Batch, BatchLog
 from wardlake.sources.tables import Partition, Table
 
+# Up to so many keys are also given to the Parquet reader, which then skips the pages that hold none of them.
+_FEW_KEYS = 200
+
+# Stands for all that was known before a log's first micro-batch.
+_BEFORE = Batch("before", -1)
+
+
+@dataclass(frozen=True)
+class KeyLog:
+    """Notes on ``keys`` that one stream keeps in ``folder``. Each micro-batch must ``add`` before it looks any up.
+
+    Every ``compact_every`` micro-batches, what ``condense`` leaves of the notes is carried into a new
+    folder, so that a lookup opens few files. The folders before it are not read again.
+    """
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+    schema: StructType
+    condense: Callable[[DataFrame], DataFrame] = lambda notes: notes.distinct()
+    compact_every: int = 100
+
+    def begin_with(self, notes: Callable[[], DataFrame]) -> KeyLog:
+        """Take the ``notes`` that hold before the first micro-batch. They are asked for at the first start only."""
+        self._begin(0, notes)
+        return self
+
+    def add(self, notes: DataFrame, batch: Batch) -> None:
+        """Keep a micro-batch's notes, unless they are kept already."""
+        part = batch.number // self.compact_every
+        if part:
+            self._begin(part, lambda: self.condense(self._part(part - 1).read().drop(*BATCH_COLUMNS)))
+        self._write(part, notes, batch)
+
+    def earlier(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """What was noted on the keys of ``rows`` before ``batch``. Pin ``rows``, as they are read several times."""
+        notes = self._part(batch.number // self.compact_every).read().where(F.col("batch_id") < batch.number)
+        keys, leading = rows.select(*self.keys), F.col(self.keys[0])
+        if len(named := keys.take(_FEW_KEYS + 1)) <= _FEW_KEYS:
+            notes = notes.where(leading.isin({key[0] for key in named} - {None}) | leading.isNull())
+        return join_on_groups(notes.drop(*BATCH_COLUMNS), safe_to_join(keys), self.keys, "left_semi")
+
+    def _part(self, part: int) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{part}", self.schema.toDDL())
+
+    def _begin(self, part: int, notes: Callable[[], DataFrame]) -> None:
+        if not self._part(part).has_batch(_BEFORE):
+            self._write(part, notes(), _BEFORE)
+
+    def _write(self, part: int, notes: DataFrame, batch: Batch) -> None:
+        self._part(part).append(notes.select(*self.schema.names).sortWithinPartitions(*self.keys), batch)
+
+
+def log_of_homes(table: Table, keys: Sequence[str], checkpoint: str) -> KeyLog:
+    """Notes of the partitions in which each key may be stored, beginning with the table as it is at the first start."""
+    schema = StructType([table.schema[name] for name in (*keys, table.partition_by)])
+    return KeyLog(table.spark, f"{checkpoint}/homes", keys, schema).begin_with(table.read)
+
 
 def improved_rows(stream: DataFrame, key: str, precedence: Column, partition: str) -> DataFrame:
     """A key's row with the least ``precedence`` so far, in every micro-batch that brings a better one."""
@@ -37,22 +99,11 @@ def improved_rows(stream: DataFrame, key: str, precedence: Column, partition: st
     )
 
 
-def deciding_changes(changes: DataFrame, stored_keys: DataFrame, layout: ChangeLayout, partition: str) -> DataFrame:
-    """For each key that a micro-batch changes, its last insert, update and delete of all micro-batches.
-
-    These are all that can still matter, whatever comes later. ``stored_keys`` is a stream that brings,
-    in the first micro-batch, the key and ``partition`` of each row that the table began with.
-    """
-    inserts, updates, deletes = kinds = (layout.is_a(INSERT), layout.sets_value(), layout.is_a(DELETE))
-    latest = F.array(*[F.max(F.when(kind, F.struct(layout.sequence, F.struct(*changes.columns)))) for kind in kinds])
-    home = F.when(F.col(layout.operation).isNull() | inserts, F.struct(partition))
-    return (
-        stack([changes.where(inserts | updates | deletes), stored_keys])
-        .groupBy(layout.key)
-        .agg(latest.alias("latest"), F.collect_set(home).alias("_homes"))
-        .select(F.inline(F.array_compact("latest")).alias("sequence", "change"), "_homes")
-        .select("change.*", "_homes")
-    )
+def deciding_changes(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
+    """Each key's last insert, update and delete. These are all that can still matter, whatever comes later."""
+    effective = changes.where(layout.is_a(INSERT, DELETE) | layout.sets_value())
+    tie_breaks = changes.drop(layout.key, layout.operation, layout.sequence).columns
+    return first_per_key(effective, [layout.key, layout.operation], [*map(F.desc, (layout.sequence, *tie_breaks))])
 
 
 def homes_of(rows: DataFrame, table: Table) -> set[Partition]:

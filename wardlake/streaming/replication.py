@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.clinical.encounters import ENCOUNTER_CHANGES, survivor_precedence, typed_changes, valid_versions
 from wardlake.layers import gold, silver
 from wardlake.layers.lakehouse import Lakehouse
-from wardlake.operators.changes import replay_in_order
+from wardlake.operators.changes import INSERT, aligned_changes, replay_in_order
 from wardlake.operators.upsert import with_changes, with_keys_replaced
 from wardlake.sources.batch_log import Batch
 from wardlake.sources.scratch import temporary_pins
 from wardlake.streaming.batches import Trigger, for_each_batch
-from wardlake.streaming.keyed import as_first_batch, deciding_changes, homes_of, improved_rows
+from wardlake.streaming.keyed import KeyLog, as_first_batch, deciding_changes, homes_of, improved_rows, log_of_homes
 
 
 def replicate_changes(changes: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
@@ -24,18 +26,23 @@ def replicate_changes(changes: DataFrame, lake: Lakehouse, checkpoint: str, **tr
     waits for its insert. The stored keys are read once, at the first start. From then on the stream
     must be the only job that adds encounters or moves them to other dates.
     """
-    encounters = lake.encounters.resume()
-    stored_keys = as_first_batch(encounters, ["encounter_id", "event_date"], checkpoint)
+    encounters, typed, layout = lake.encounters.resume(), typed_changes(changes), ENCOUNTER_CHANGES
+    homes = log_of_homes(encounters, [layout.key], checkpoint)
+    latest = partial(deciding_changes, layout=layout)
+    history = KeyLog(lake.spark, f"{checkpoint}/changes", [layout.key], typed.schema, latest)
 
     def replicate(rows: DataFrame, batch: Batch) -> None:
+        if encounters.has_batch(batch):
+            return
         with temporary_pins(lake.spark) as pin:
-            deciding = pin(rows)
-            if not encounters.has_batch(batch):
-                dates = homes_of(deciding, encounters)
-                with_changes(encounters, deciding, ENCOUNTER_CHANGES, replay_in_order, dates).store(batch)
+            fresh = pin(latest(rows))
+            history.add(fresh, batch)
+            homes.add(aligned_changes(encounters.read(()), fresh.where(layout.is_a(INSERT)), layout), batch)
+            deciding = pin(latest(fresh.unionByName(history.earlier(fresh, batch))))
+            dates = encounters.partitions_of(homes.earlier(fresh, batch))
+            with_changes(encounters, deciding, layout, replay_in_order, dates).store(batch)
 
-    stream = deciding_changes(typed_changes(changes), stored_keys, ENCOUNTER_CHANGES, "event_date")
-    return for_each_batch(stream, replicate, checkpoint, **trigger)
+    return for_each_batch(typed, replicate, checkpoint, **trigger)
 
 
 def maintain_daily_volume(raw: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
