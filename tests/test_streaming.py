@@ -254,6 +254,20 @@ def test_changes_find_stored_and_moved_records_without_holding_keys_in_memory(sp
     assert_rows(stored, [("moved", "new", 9), ("kept", "FINAL", 3)])
 
 
+def test_a_later_version_moves_an_encounter_without_holding_keys_in_memory(spark, lake, deliver):
+    lake.encounters.replace(clean(visits(spark, ("stored", "P1", 1), ("kept", "P2", 5))))
+    for entries in ([("streamed", "P1", 2), ("kept", "P2", 4)], [("stored", "P1", 9), ("streamed", "P1", 9)]):
+        assert keys_in_memory(deliver(visits(spark, *entries), replication.maintain_daily_volume)) == 0
+    daily = lake.encounter_daily.read().select(F.day("event_date"), "encounters", "unique_patients")
+    assert_rows(daily, [(5, 1, 1), (9, 2, 1)])
+
+
+def test_repeated_messages_are_dropped_without_holding_ids_in_memory(spark, lake, deliver):
+    for hours in ((1, 2), (2, 30)):
+        assert keys_in_memory(deliver(received(spark, "P1", *hours), landing.deduplicate_messages)) == 0
+    assert lake.messages.read().count() == 3
+
+
 def test_notes_on_keys_outlast_compactions_and_replays(spark, tmp_path):
     def notes(number):
         return frame(spark, "key string, number int", [(key, number) for key in ("a", "b", None)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.changes import ChangeLayout, changed_keys
 from wardlake.operators.relational import first_per_key, join_on_groups, stack
+from wardlake.operators.sizing import safe_to_join
 from wardlake.sources.batch_log import Batch
 from wardlake.sources.scratch import Pin
 from wardlake.sources.tables import Partition, Table
@@ -58,8 +59,10 @@ def with_keys_replaced(
 ) -> Revision:
     """Drop the stored rows that equal one of ``keys`` in its columns, within ``partitions``, and add ``rows``."""
     files = table.files_holding(keys, partitions)
-    staying = join_on_groups(table.read_files(files), keys, keys.columns, "left_anti")
-    return Revision(table, files, staying.unionByName(rows) if files else rows)
+    if not files:
+        return Revision(table, files, rows)
+    staying = join_on_groups(table.read_files(files), safe_to_join(keys), keys.columns, "left_anti")
+    return Revision(table, files, staying.unionByName(rows))
 
 
 def with_best_rows(table: Table, incoming: DataFrame, key: str, precedence: Column, pin: Pin) -> Revision:

@@ -1,8 +1,8 @@
 """Running a job on each micro-batch so that a restart neither loses nor doubles its effect.
 
 Jobs here count a message however late it comes, so none has a watermark. What a job must remember
-per key lies in Spark's state store, or in its own table where a key's date tells where to look. A
-table's load is named after the micro-batch, which makes a replayed one recognisable.
+per key lies in a ``KeyLog``, in Spark's state store, or in its own table where a key's date tells where
+to look. A table's load is named after the micro-batch, which makes a replayed one recognisable.
 
 Every job takes ``**trigger`` as ``DataStreamWriter.trigger`` does, such as ``availableNow=True``
 or ``processingTime="30 seconds"``.

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.operators.changes import DELETE, INSERT, ChangeLayout
-from wardlake.operators.relational import first_per_key, join_on_groups
+from wardlake.operators.relational import first_per_key, join_on_groups, stack
 from wardlake.operators.sizing import safe_to_join
+from wardlake.operators.upsert import Revision, with_keys_replaced
 from wardlake.sources.batch_log import BATCH_COLUMNS, Batch, BatchLog
+from wardlake.sources.scratch import Pin
 from wardlake.sources.tables import Partition, Table
 
 # Up to so many keys are also given to the Parquet reader, which then skips the pages that hold none of them.
@@ -79,24 +81,22 @@ def log_of_homes(table: Table, keys: Sequence[str], checkpoint: str) -> KeyLog:
     return KeyLog(table.spark, f"{checkpoint}/homes", keys, schema).begin_with(table.read)
 
 
-def improved_rows(stream: DataFrame, key: str, precedence: Column, partition: str) -> DataFrame:
-    """A key's row with the least ``precedence`` so far, in every micro-batch that brings a better one."""
-    # In a stream this is the time of the micro-batch, which a replay repeats.
-    now = F.current_timestamp()
-    contender = F.struct(precedence.alias("precedence"), "_seen", F.struct(*stream.columns).alias("row"))
-    is_new = (F.col("first_seen") == now) & (F.col("last_seen") == now)
-    return (
-        stream.withColumn("_seen", now)
-        .groupBy(key)
-        .agg(
-            F.min(contender).alias("best"),
-            F.min("_seen").alias("first_seen"),
-            F.max("_seen").alias("last_seen"),
-            F.collect_set(F.struct(partition)).alias("homes"),
-        )
-        .where(F.col("best._seen") == now)
-        .select("best.row.*", F.when(~is_new, F.col("homes")).alias("_homes"))
-    )
+def improved_rows(table: Table, rows: DataFrame, homes: KeyLog, precedence: Column, batch: Batch, pin: Pin) -> Revision:
+    """Upsert a micro-batch's ``rows``, one per key, each replacing the stored row only if its ``precedence`` is less.
+
+    Only keys that have come before are looked up, so new ones are appended without reading the table.
+    """
+    rows, keys, is_new = pin(rows), homes.keys, F.col("_new")
+    homes.add(rows, batch)
+    known = pin(homes.earlier(rows, batch))
+    if not (partitions := table.partitions_of(known)):
+        return Revision(table, set(), rows)
+
+    sides = stack([table.read(partitions).withColumn("_new", F.lit(False)), rows.withColumn("_new", F.lit(True))])
+    contest = join_on_groups(sides, safe_to_join(known.select(*keys)), keys, "left_semi")
+    outcome = pin(first_per_key(contest, keys, [precedence, is_new]).select(*keys, is_new))
+    winners = join_on_groups(rows, safe_to_join(outcome.where(~is_new).select(*keys)), keys, "left_anti")
+    return with_keys_replaced(table, outcome.where(is_new).select(*keys), winners, partitions)
 
 
 def deciding_changes(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
@@ -109,11 +109,3 @@ def deciding_changes(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
 def homes_of(rows: DataFrame, table: Table) -> set[Partition]:
     """The partitions in which the keys of ``rows`` may be stored."""
     return table.partitions_of(rows.select(F.inline("_homes")))
-
-
-def as_first_batch(table: Table, columns: Sequence[str], checkpoint: str) -> DataFrame:
-    """A stream that brings a table's rows once, as they were at the first start with this checkpoint."""
-    initial = Table(table.spark, f"{checkpoint}/initial")
-    if not initial.resume().exists():
-        initial.replace(table.read().select(*columns))
-    return table.spark.readStream.schema(initial.schema).parquet(initial.path)

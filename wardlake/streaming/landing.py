@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.clinical.messages import delivery_precedence, identified_deliveries
+from wardlake.clinical.messages import delivery_precedence, first_deliveries, identified_deliveries
 from wardlake.functions.text import is_filled
 from wardlake.functions.times import utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.relational import stack
-from wardlake.operators.upsert import with_keys_replaced
 from wardlake.session import run_together
 from wardlake.sources.batch_log import BATCH_COLUMNS, Batch
 from wardlake.sources.broker import POSITION, with_decoded_fields
@@ -21,7 +20,7 @@ from wardlake.sources.feeds import MESSAGE_FIELDS, read_messages
 from wardlake.sources.scratch import temporary_pins
 from wardlake.sources.tables import Table
 from wardlake.streaming.batches import Trigger, announce, cached, for_each_batch, for_each_delivery
-from wardlake.streaming.keyed import homes_of, improved_rows
+from wardlake.streaming.keyed import improved_rows, log_of_homes
 
 _TYPES_SHOWN = 20
 
@@ -106,22 +105,21 @@ def broker_totals(lake: Lakehouse) -> DataFrame:
 def deduplicate_messages(messages: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
     """Keep each message id's first delivery in Silver, in whatever order deliveries are read.
 
-    The state store knows which ids have been seen, so new ones are appended and repeats dropped without
-    reading Silver. Rows without an id cannot be deduplicated and go to a side table.
+    The stream notes which ids it has seen and on which dates, so new ones are appended without reading
+    Silver. Rows without an id cannot be deduplicated and go to a side table.
     """
-    deliveries = identified_deliveries(messages).withColumn("received_date", utc_date("received_at"))
-    table, has_id = lake.messages.create(deliveries.schema), is_filled("message_id")
+    dated = {"received_date": utc_date("received_at")}
+    table = lake.messages.create(identified_deliveries(messages).withColumns(dated).schema)
+    homes = log_of_homes(table, ["message_id"], checkpoint)
 
     def deduplicate(rows: DataFrame, batch: Batch) -> None:
-        with temporary_pins(lake.spark) as pin:
-            rows = pin(rows)
-            lake.messages_without_id.append(rows.where(~has_id), batch)
-            if not table.has_batch(batch):
-                firsts = rows.where(has_id).select(*deliveries.columns)
-                with_keys_replaced(table, firsts.select("message_id"), firsts, homes_of(rows, table)).store(batch)
-
-    improved = improved_rows(deliveries, "message_id", delivery_precedence(), "received_date")
-    return for_each_batch(stack([improved, messages.where(~has_id)]), deduplicate, checkpoint, **trigger)
+        lake.messages_without_id.append(rows.where(~is_filled("message_id")), batch)
+        if not table.has_batch(batch):
+            with temporary_pins(lake.spark) as pin:
+                firsts = first_deliveries(rows).withColumns(dated)
+                improved_rows(table, firsts, homes, delivery_precedence(), batch, pin).store(batch)
+
+    return for_each_batch(messages, deduplicate, checkpoint, **trigger)
 
 
 def _counts_with_total(lines: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.clinical.encounters import ENCOUNTER_CHANGES, survivor_precedence, typed_changes, valid_versions
+from wardlake.clinical.encounters import ENCOUNTER_CHANGES, clean, survivor_precedence, typed_changes, valid_versions
 from wardlake.layers import gold, silver
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.operators.changes import INSERT, aligned_changes, replay_in_order
-from wardlake.operators.upsert import with_changes, with_keys_replaced
+from wardlake.operators.upsert import with_changes
 from wardlake.sources.batch_log import Batch
+from wardlake.sources.files import Files
 from wardlake.sources.scratch import temporary_pins
 from wardlake.streaming.batches import Trigger, for_each_batch
-from wardlake.streaming.keyed import KeyLog, as_first_batch, deciding_changes, homes_of, improved_rows, log_of_homes
+from wardlake.streaming.keyed import KeyLog, deciding_changes, improved_rows, log_of_homes
 
 
 def replicate_changes(changes: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
@@ -48,22 +49,20 @@ def replicate_changes(changes: DataFrame, lake: Lakehouse, checkpoint: str, **tr
 def maintain_daily_volume(raw: DataFrame, lake: Lakehouse, checkpoint: str, **trigger: Trigger) -> StreamingQuery:
     """Clean streaming encounters into Silver and recompute the dates of the daily table that change.
 
-    Encounters that Silver holds at the first start enter the first micro-batch, so the stream can take
-    over from nightly runs. From then on it must be the only job that adds or changes encounters.
+    The keys that Silver holds at the first start are read once, so the stream can take over from
+    nightly runs. From then on it must be the only job that adds or changes encounters.
     """
-    arriving = valid_versions(raw)
-    encounters = lake.encounters.create(arriving.schema)
-    if not lake.encounter_daily.resume().exists():
+    encounters = lake.encounters.create(valid_versions(raw).schema)
+    is_first_start = not Files(lake.spark, checkpoint).holds_data(checkpoint)
+    if is_first_start or not lake.encounter_daily.resume().exists():
         gold.publish_daily_volume(lake)
+    homes = log_of_homes(encounters, ["encounter_id"], checkpoint)
 
     def load(rows: DataFrame, batch: Batch) -> None:
+        if encounters.has_batch(batch):
+            return
         with temporary_pins(lake.spark) as pin:
-            winners = pin(rows)
-            if not encounters.has_batch(batch):
-                dates = homes_of(winners, encounters) if batch.number else encounters.partitions()
-                revision = with_keys_replaced(encounters, winners.select("encounter_id"), winners.drop("_homes"), dates)
-                silver.store(lake, revision, [gold.follow_with_daily_volume], batch)
+            revision = improved_rows(encounters, clean(rows), homes, survivor_precedence(), batch, pin)
+            silver.store(lake, revision, [gold.follow_with_daily_volume], batch)
 
-    versions = arriving.unionByName(as_first_batch(encounters, arriving.columns, checkpoint))
-    stream = improved_rows(versions, "encounter_id", survivor_precedence(), "event_date")
-    return for_each_batch(stream, load, checkpoint, **trigger)
+    return for_each_batch(raw, load, checkpoint, **trigger)
