@@ -40,6 +40,12 @@ def test_repeated_ids_take_one_scan_per_feed(wide_spark, awkward_archive):
     assert (nodes(found, "Scan"), nodes(found, "Exchange")) == (4, 8)
 
 
+def test_subtotals_do_not_copy_each_patient_into_every_grain(wide_spark, awkward_archive):
+    plan = physical_plan(activity.encounter_volume_rollup(wide_spark, awkward_archive))
+    (copied,) = re.findall(r"^\(\d+\) Expand.*\nInput (.*)", plan, re.MULTILINE)
+    assert "patient_id" not in copied
+
+
 def test_latencies_are_parsed_once(spark, awkward_archive):
     plans = []
 

@@ -17,13 +17,37 @@ def daily_volume(encounters: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(encounters: DataFrame) -> DataFrame:
-    """Volume per month, facility and type with all subtotals; ``grain`` tells them from null groups."""
-    grain = F.lit(["type", "facility", "month", "all"])[F.bit_count(F.grouping_id())]
+    """Volume per month, facility and type with all subtotals; ``grain`` tells them from null groups.
+
+    A patient is counted in a group at the first of their rows in it. Such counts add up, so no task
+    has to hold the patients of every grain.
+    """
+    grains = ["type", "facility", "month", "all"]
     levels = ("month_start", "facility", "encounter_type")
+    firsts = [f"first_in_{grain}" for grain in grains]
+    by_patient = Window.partitionBy("patient_id").orderBy(*levels)
+
+    def is_first(depth: int) -> Column:
+        group = F.struct("patient_id", *levels[:depth])
+        return F.col("patient_id").isNotNull() & ~group.eqNullSafe(F.lag(group).over(by_patient))
+
+    rolled_up = F.bit_count(F.grouping_id())
     return (
-        encounters.withColumn("month_start", F.trunc("event_date", "month"))
+        encounters.select("patient_id", F.trunc("event_date", "month").alias("month_start"), *levels[1:])
+        # Rebalanced by a hash, the tasks that count stay bounded; by the id itself, Spark could not split a hot one.
+        .withColumn("_spread", F.hash("patient_id"))
+        .hint("rebalance", "_spread")
+        .groupBy("patient_id", *levels)
+        .agg(F.count("*").alias("encounters"))
+        .withColumns({name: is_first(depth) for depth, name in enumerate(reversed(firsts))})
+        .groupBy(*levels)
+        .agg(F.sum("encounters").alias("encounters"), *[F.count_if(name).alias(name) for name in firsts])
         .rollup(*levels)
-        .agg(grain.alias("grain"), *_volume())
+        .agg(
+            F.lit(grains)[rolled_up].alias("grain"),
+            F.sum("encounters").alias("encounters"),
+            F.array(*map(F.sum, firsts))[rolled_up].alias("unique_patients"),
+        )
         .select("grain", *levels, "encounters", "unique_patients")
     )
 
