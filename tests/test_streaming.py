@@ -268,6 +268,13 @@ def test_repeated_messages_are_dropped_without_holding_ids_in_memory(spark, lake
     assert lake.messages.read().count() == 3
 
 
+def test_watching_observations_parses_each_body_once(spark, lake, awkward_archive, deliver):
+    with patch.object(results, "clinical_items", wraps=results.clinical_items) as parse:
+        query = deliver(read_archived(spark, awkward_archive, "message_bodies"), results.watch_observations)
+    assert (parse.call_count, keys_in_memory(query)) == (1, 0)
+    assert_rows(lake.observation_alerts.read().drop("event_date"), plain_decoding.episodes(awkward_archive))
+
+
 def test_notes_on_keys_outlast_compactions_and_replays(spark, tmp_path):
     def notes(number):
         return frame(spark, "key string, number int", [(key, number) for key in ("a", "b", None)])

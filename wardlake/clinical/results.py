@@ -35,7 +35,8 @@ def deciding_reports(observations: DataFrame) -> DataFrame:
     order = [authority.desc(), *map(F.desc, ("received_at", "receipt_no", "item_no"))]
     report = [*RESULT_KEY, "receipt_no", "event_type"]
     deciding = first_per_key(observations, RESULT_KEY, order).select(*report)
-    return join_on_groups(observations, deciding, report, "left_semi")
+    # Most results have one report, so this side is about as long as the other, however small its files are.
+    return join_on_groups(observations, deciding.hint("merge"), report, "left_semi")
 
 
 @pins_its_steps

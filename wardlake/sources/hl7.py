@@ -123,7 +123,9 @@ def _field(segment: str, number: int) -> Column:
 
 def _first_part(field: Column) -> Column:
     """The text up to the first separator; null if that is empty."""
-    return F.regexp_substr(field, F.lit(f"^[^{_COMPONENT}{_REPETITION}{_SUBCOMPONENT}]+"))
+    for separator in (_COMPONENT, _REPETITION, _SUBCOMPONENT):
+        field = F.substring_index(field, separator, 1)
+    return F.nullif(field, F.lit(""))
 
 
 def _unescape(name: str) -> Column:

@@ -24,13 +24,13 @@ from wardlake.clinical.results import (
 from wardlake.functions.times import utc_date
 from wardlake.layers.lakehouse import Lakehouse
 from wardlake.layers.message_bodies import without_items
-from wardlake.operators.relational import stack
+from wardlake.operators.sizing import safe_to_join
 from wardlake.operators.upsert import with_keys_replaced
 from wardlake.sources.batch_log import Batch
 from wardlake.sources.feeds import BODY_SCHEMA
 from wardlake.sources.scratch import Pin, temporary_pins
 from wardlake.streaming.batches import Trigger, announce, for_each_batch
-from wardlake.streaming.keyed import homes_of
+from wardlake.streaming.keyed import log_of_homes
 
 _EPISODE = (
     "encounter_id string, code string, started_at timestamp, alert_time timestamp, patient_id string, "
@@ -53,8 +53,9 @@ def maintain_results(bodies: DataFrame, lake: Lakehouse, checkpoint: str, **trig
     _create_tables(lake)
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        with temporary_pins(lake.spark) as pin:
-            _load_results(lake, rows, batch, pin)
+        if not lake.current_results.has_batch(batch):
+            with temporary_pins(lake.spark) as pin:
+                _load_results(lake, rows, batch, pin)
 
     return for_each_batch(bodies, load, checkpoint, **trigger)
 
@@ -70,25 +71,26 @@ def watch_observations(
     """``maintain_results``, and one stored alert per run of ``min_readings`` or more abnormal readings.
 
     Late readings, corrections and withdrawals can create, split, unite or end episodes, so each series
-    that a micro-batch touches is judged anew. The state store remembers on which dates a series has readings.
+    that a micro-batch touches is judged anew. The stream notes on which dates a series has readings.
     """
     _create_tables(lake)
     results, alerts = lake.current_results, lake.observation_alerts.create(StructType.fromDDL(_EPISODE))
-    homes = F.collect_set(F.when(names_a_result(), F.struct("event_date"))).alias("_homes")
-    touched_series = _observations(clinical_items(bodies)).groupBy(*SERIES).agg(homes)
+    homes = log_of_homes(results, SERIES, checkpoint)
 
     def watch(rows: DataFrame, batch: Batch) -> None:
+        if alerts.has_batch(batch):
+            return
         with temporary_pins(lake.spark) as pin:
-            rows, is_body = pin(rows), F.col("_homes").isNull()
-            _load_results(lake, rows.where(is_body).select(*bodies.columns), batch, pin)
-            if not alerts.has_batch(batch):
-                series, dates = rows.where(~is_body).select(*SERIES), homes_of(rows, results)
-                readings = results.read(dates).join(series, list(SERIES), "left_semi")
-                episodes = abnormal_episodes(readings, min_readings, pin=pin)
-                dated = episodes.withColumn("event_date", utc_date("started_at"))
-                with_keys_replaced(alerts, series, dated, dates).store(batch)
+            touched = pin(_load_results(lake, rows, batch, pin).select(*SERIES, "event_date").distinct())
+            homes.add(touched, batch)
+            dates = results.partitions_of(touched.unionByName(homes.earlier(touched, batch)))
+            series = touched.select(*SERIES)
+            readings = results.read(dates).join(safe_to_join(series), list(SERIES), "left_semi")
+            episodes = abnormal_episodes(readings, min_readings, pin=pin)
+            dated = episodes.withColumn("event_date", utc_date("started_at"))
+            with_keys_replaced(alerts, series, dated, dates).store(batch)
 
-    return for_each_batch(stack([bodies, touched_series]), watch, checkpoint, **trigger)
+    return for_each_batch(bodies, watch, checkpoint, **trigger)
 
 
 def _create_tables(lake: Lakehouse) -> None:
@@ -102,23 +104,26 @@ def _observations(items: DataFrame) -> DataFrame:
     return observed.select(*RESULT_COLUMNS, "received_at", utc_date("event_time").alias("event_date"))
 
 
-def _load_results(lake: Lakehouse, bodies: DataFrame, batch: Batch, pin: Pin) -> None:
+def _load_results(lake: Lakehouse, bodies: DataFrame, batch: Batch, pin: Pin) -> DataFrame:
+    """Store a micro-batch unless it is stored already, and return its observations that name a result."""
     results, withdrawn, key = lake.current_results, lake.withdrawn_results, list(RESULT_KEY)
-    if results.has_batch(batch):
-        return
     lake.landed_bodies.append(bodies.withColumn("_ingested_at", F.current_timestamp()), batch)
-    items = pin(clinical_items(bodies))
+    # Bodies compress well and are costly to parse, so the few tasks that read them would leave most cores idle.
+    items = pin(clinical_items(bodies.repartition(lake.spark.sparkContext.defaultParallelism, "receipt_no")))
+    fresh = _observations(items).where(names_a_result())
+    if results.has_batch(batch):
+        return fresh
+
     lake.rejected_bodies.append(without_items(bodies, items), batch)
     lake.unplaced_observations.append(_observations(items).where(~names_a_result()), batch)
-
-    fresh = _observations(items).where(names_a_result())
     if not withdrawn.has_batch(batch):
         withdrawn.append(fresh.where(is_withdrawn()).select(*key, "event_date").distinct(), batch)
-    dates, named = results.partitions_of(fresh), fresh.select(*key).distinct()
-    reports = results.read(dates).join(named, key, "left_semi").unionByName(fresh).distinct()
-    standing = deciding_reports(pin(reports)).join(withdrawn.read(dates), key, "left_anti")
+    dates, named = results.partitions_of(fresh), fresh.select(*key)
+    reports = results.read(dates).join(safe_to_join(named), key, "left_semi").unionByName(fresh).distinct()
+    standing = deciding_reports(pin(reports)).join(safe_to_join(withdrawn.read(dates).select(*key)), key, "left_anti")
     with_keys_replaced(results, named, standing, dates).store(batch)
     _announce_kinds(items, batch)
+    return fresh
 
 
 def _announce_kinds(items: DataFrame, batch: Batch) -> None:
